@@ -1,0 +1,139 @@
+"""Questions about pages and the links that they offer."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linklake.jobs import dataset
+from linklake.operators import links
+from linklake.operators.bloom import BloomTable
+from linklake.operators.ledger import unregistered, with_ledger_id
+from linklake.operators.links import PAGE_ORDER, SCRAPE_ORDER
+from linklake.reports import estimates, identity, listings, pages
+from linklake.sources.datasets import read_table, read_tables
+from linklake.sources.scratch import materialize
+
+
+def extract_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every anchor of every captured page with its position, raw address and text."""
+    parsed = links.parse_pages(read_table(spark, data_dir, "page_captures"))
+    return links.list_anchors(parsed).select(*PAGE_ORDER, "href", "label")
+
+
+def first_link_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what arbitrary web pages offer, with the first link under each name."""
+    found = links.discover_links(read_table(spark, data_dir, "pages"), distinct=False)
+    first = links.first_link_per_name(found.where(links.in_range()))
+    return first.select(*PAGE_ORDER, "name", "url")
+
+
+def unregistered_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dry run: list the names that captured pages offer and the ledger doesn't know yet."""
+    captures, ledger = read_tables(spark, data_dir, "page_captures", "file_ledger")
+    selected = links.discover_links(captures).where(links.in_range())
+    return unregistered(links.first_link_per_name(selected, n_links=F.count("*")), ledger)
+
+
+def known_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every scraped link whether the ledger has its name, and under which id."""
+    link_feed, ledger = read_tables(spark, data_dir, "link_feed", "file_ledger")
+    distinct = link_feed.select(*SCRAPE_ORDER, "name").distinct()
+    return with_ledger_id(distinct, ledger, keys_like=link_feed)
+
+
+def known_name_prefilter(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store a Bloom filter of the ledger's names, and screen the offered names against it."""
+    link_feed, ledger = read_tables(spark, data_dir, "link_feed", "file_ledger")
+    path = dataset.empty_workspace(spark, root).new_record("known-names")
+    summary = BloomTable.build(ledger, "name", path)
+    return summary.probe(link_feed.select("name").distinct(), "name", "maybe_known")
+
+
+def name_validation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Quarantine the links whose label can't be a file name, and sum them up by name."""
+    rejected = links.rejected_links(read_table(spark, data_dir, "link_feed"))
+    stored = materialize(rejected, dataset.empty_workspace(spark, root).new_record("quarantine"))
+    totals = {"reason": F.min("reason"), "n_links": F.count("*")}
+    return links.first_link_per_name(stored, SCRAPE_ORDER, **totals).select("name", *totals, "url")
+
+
+def page_link_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per page the anchors that each rule drops, so that changed layouts stand out."""
+    return pages.link_funnel(read_table(spark, data_dir, "page_captures"))
+
+
+def url_repair_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per site which ways of writing an address lead to working downloads."""
+    captures = read_table(spark, data_dir, "page_captures")
+    return pages.url_repair_outcomes(captures, dataset.recorded_web(spark, data_dir))
+
+
+def names_beyond_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find files that are never collected because they always stand too far down the page."""
+    return identity.names_beyond_range(*read_tables(spark, data_dir, "link_feed", "file_ledger"))
+
+
+def name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find labels shared by several addresses, where collecting by name skips files."""
+    link_feed = read_table(spark, data_dir, "link_feed")
+    return identity.name_collisions(link_feed, dataset.recorded_web(spark, data_dir))
+
+
+def url_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find addresses offered under several names, which are downloaded once per name."""
+    return identity.url_aliases(read_table(spark, data_dir, "link_feed"))
+
+
+def alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the names that lead to the same file through any chain of renames and moves."""
+    return identity.alias_groups(read_table(spark, data_dir, "link_feed"))
+
+
+def moved_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find registered files that are now offered at another address."""
+    return identity.moved_files(*read_tables(spark, data_dir, "file_ledger", "link_feed"))
+
+
+def redirect_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the redirects from each registered address to where the file lives now."""
+    return identity.redirect_targets(*read_tables(spark, data_dir, "file_ledger", "web_responses"))
+
+
+def dead_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the links in each page's latest scrape that can't be downloaded, with the cause."""
+    link_feed = read_table(spark, data_dir, "link_feed")
+    return listings.dead_links(link_feed, dataset.recorded_web(spark, data_dir))
+
+
+def page_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each page how much of what it offers now has reached the lake."""
+    return listings.page_coverage(*read_tables(spark, data_dir, "link_feed", "file_ledger"))
+
+
+def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each scrape of a page with the one before: files added, removed and moved."""
+    return listings.listing_changes(read_table(spark, data_dir, "link_feed"))
+
+
+def link_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show when each file was on offer on each page, withdrawals and returns included."""
+    return listings.link_lifetimes(read_table(spark, data_dir, "link_feed"))
+
+
+def release_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often each page brings new files, to choose how often to visit it."""
+    return listings.release_cadence(read_table(spark, data_dir, "link_feed"))
+
+
+def missed_scrape_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days on which a page's daily scrape didn't happen."""
+    return listings.missed_scrape_days(read_table(spark, data_dir, "link_feed"))
+
+
+def approx_distinct_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many different names and addresses each site offers, by month and overall."""
+    return estimates.distinct_offers(read_table(spark, data_dir, "link_feed"))
+
+
+def frequent_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the menu entries and download buttons that make up 0.5% of the links or more."""
+    return estimates.frequent_labels(read_table(spark, data_dir, "link_feed"))

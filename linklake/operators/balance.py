@@ -1,0 +1,73 @@
+"""Keeping tasks even when one key holds a large share of the rows.
+
+One label, address or host often has a tenth of a table or more. Aggregations cope, because they
+combine rows before the shuffle; joins need `lookup`, and windows need `ordering.Timeline`.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SALT = "_salt"
+_PROBE_FRACTION = 0.02
+_MAX_SALTED_KEYS = 256
+_SPLIT_BYTES = 128 << 20
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """Join `rows` to a `table` that has one row per key, however often a key occurs in `rows`.
+
+    The result is that of `rows.join(table, on, how)` for an inner, left, semi or anti join. If
+    the table is too large to be broadcast, the rows of the most frequent keys are salted over all
+    partitions and only those keys' table rows are repeated. Finding these keys reads `rows` once
+    more; if that is costly, name a cheaper DataFrame with the same frequent keys in `keys_like`.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if _will_be_broadcast(table):
+        return rows.join(table, keys, how)
+
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = _frequent_key_hashes(rows if keys_like is None else keys_like, keys, n_salts)
+    is_frequent = F.xxhash64(*keys).isin(frequent)
+    row_salt = F.when(is_frequent, F.pmod(F.hash(*rows.columns), F.lit(n_salts))).otherwise(0)
+    all_salts = F.sequence(F.lit(0), F.when(is_frequent, n_salts - 1).otherwise(0))
+    return (
+        rows.withColumn(_SALT, row_salt)
+        .join(table.withColumn(_SALT, F.explode(all_salts)), [*keys, _SALT], how)
+        .drop(_SALT)
+    )
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows out to every core, before work that costs far more than the rows' size shows."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
+def spread_if_small(df: DataFrame) -> DataFrame:
+    """Like `spread` for rows that carry content: a scan that fills the cores stays unshuffled."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return spread(df) if _estimated_bytes(df) < cores * _SPLIT_BYTES else df
+
+
+def _frequent_key_hashes(rows: DataFrame, keys: list[str], n_partitions: int) -> list[int]:
+    """The keys that may overfill a partition. A miss or a false alarm only affects speed."""
+    counts = rows.sample(_PROBE_FRACTION, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
+    top = counts.where("count > 1").orderBy(F.desc("count"))
+    return [row.key for row in top.take(min(n_partitions, _MAX_SALTED_KEYS))]
+
+
+def _will_be_broadcast(df: DataFrame) -> bool:
+    threshold = df._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(df) <= threshold
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    """The size that `explain("cost")` prints; PySpark has no public accessor for it."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,0 +1,66 @@
+"""A Bloom filter that is itself a table, so that no machine has to hold it whole.
+
+It is a split-block filter: a value sets one bit in each 64-bit word of a single block, and a
+block is a row. Building is one aggregation, and probing is one join on evenly spread block numbers.
+"""
+
+from dataclasses import dataclass
+from functools import reduce
+from math import ceil
+from operator import and_
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linklake.sources.scratch import materialize
+from linklake.sources.storage import location
+
+_WORDS = [f"word_{n}" for n in range(8)]
+# 12 bits for each value, at which about 0.4% of unknown values pass.
+_VALUES_PER_BLOCK = 42
+
+
+@dataclass(frozen=True)
+class BloomTable:
+    """A stored summary of a column's values that doesn't hold the values themselves."""
+
+    blocks: DataFrame
+    n_blocks: int
+
+    @classmethod
+    def build(cls, rows: DataFrame, column: str, path: str) -> Self:
+        """Summarise a column and store the summary at a new `path`."""
+        n_blocks = max(1, ceil(rows.count() / _VALUES_PER_BLOCK))
+        words = [F.bit_or(bit).alias(word) for word, bit in _bits(column).items()]
+        blocks = rows.groupBy(_block(column, n_blocks).alias("block")).agg(*words)
+        stored = materialize(blocks.withColumn("n_blocks", F.lit(n_blocks).cast("bigint")), path)
+        return cls(stored, n_blocks)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Open a summary that `build` stored."""
+        blocks = spark.read.parquet(location(path))
+        any_block = blocks.select("n_blocks").first()
+        return cls(blocks, any_block.n_blocks if any_block else 1)
+
+    def probe(self, rows: DataFrame, column: str, answer: str) -> DataFrame:
+        """Add the boolean `answer` to distinct values: false is certain, true is likely."""
+        hits = [F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(column).items()]
+        return (
+            rows.withColumn("block", _block(column, self.n_blocks))
+            .join(self.blocks, "block", "left")
+            .select(*rows.columns, F.coalesce(reduce(and_, hits), F.lit(False)).alias(answer))
+        )
+
+
+def _block(column: str, n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit("block"), column), F.lit(n_blocks))
+
+
+def _bits(column: str) -> dict[str, Column]:
+    """The bit that a value sets in each word, chosen by six bits of its hash."""
+    return {
+        word: F.expr(f"shiftleft(1L, int(shiftrightunsigned(xxhash64(`{column}`), {6 * n}) & 63))")
+        for n, word in enumerate(_WORDS)
+    }

@@ -1,0 +1,134 @@
+"""Order-dependent columns that never need a whole table or a whole key in one task.
+
+Both tools cut the sorted rows into ranges of even size, work within each range, and then add
+what the other ranges contribute. That correction has a row or two per range, whatever the data.
+"""
+
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from linklake.sources.scratch import checkpoint
+
+_RANGE = "_range"
+_INDEX = "_index"
+# `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
+_INDEX_MASK = (1 << 33) - 1
+
+
+def number_rows(df: DataFrame, order: Sequence[str], column: str, after: int = 0) -> DataFrame:
+    """Add `column` with the numbers `after + 1`, `after + 2`, ... in `order`, without gaps."""
+    ranges = checkpoint(
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn(_RANGE, F.spark_partition_id())
+        .withColumn(_INDEX, F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK))
+    )
+    sizes = dict(ranges.groupBy(_RANGE).count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=after + 1)
+    start = F.array(*(F.lit(first).cast("bigint") for first in starts))[F.col(_RANGE)]
+    return ranges.withColumn(column, start + F.col(_INDEX)).drop(_RANGE, _INDEX)
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """Rows in order within each key, like a window, but with large keys split over tasks.
+
+    Keys must not be null, and `order` must tell the rows of a key apart.
+    """
+
+    ranges: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    split_keys: Sequence[int]
+
+    @classmethod
+    def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Cut `df` into ranges and note, by hash, the keys that lie in more than one."""
+        ranges = checkpoint(
+            df.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
+        )
+        key = F.struct(*keys)
+        edges = ranges.groupBy(_RANGE).agg(F.xxhash64(F.min(key)), F.xxhash64(F.max(key)))
+        at_edge = Counter(key for _, first, last in edges.collect() for key in {first, last})
+        return cls(ranges, keys, order, [key for key, n_ranges in at_edge.items() if n_ranges > 1])
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows with all columns added so far."""
+        return self.ranges.drop(_RANGE)
+
+    def where(self, condition: Column) -> Self:
+        """Keep some rows; later annotations see only those."""
+        return replace(self, ranges=self.ranges.where(condition))
+
+    def annotate(
+        self,
+        *,
+        previous: Mapping[str, Column] | None = None,
+        following: Mapping[str, Column] | None = None,
+        position: str | None = None,
+    ) -> Self:
+        """Add columns that depend on the other rows of the same key.
+
+        `previous` and `following` map a new column to an expression; the column gets the nearest
+        non-null value of it before or after the row. `position` names a row number, from 1.
+        """
+        previous, following = previous or {}, following or {}
+        before, after = _frames([_RANGE, *self.keys], self.order)
+        local = {name: F.last(value, True).over(before) for name, value in previous.items()}
+        local |= {name: F.last(value, True).over(after) for name, value in following.items()}
+        if position:
+            local[position] = F.count("*").over(before) + 1
+        annotated = self.ranges.withColumns(local)
+        if not self.split_keys:
+            return replace(self, ranges=annotated)
+
+        whole = {name: F.coalesce(name, f"_outside.{name}") for name in (*previous, *following)}
+        if position:
+            whole[position] = F.col(position) + F.coalesce("_outside._rows_before", F.lit(0))
+        outside = F.broadcast(self._from_other_ranges(previous, following))
+        joined = annotated.join(outside, [_RANGE, *self.keys], "left")
+        return replace(self, ranges=joined.withColumns(whole).select(annotated.columns))
+
+    def _from_other_ranges(
+        self, previous: Mapping[str, Column], following: Mapping[str, Column]
+    ) -> DataFrame:
+        """For each range of a split key, what the key's other ranges hold.
+
+        Only a range's first and last key can be split, which bounds the size of the result.
+        """
+
+        def place(value: Column) -> Column:
+            return F.when(value.isNotNull(), F.struct(*self.order))
+
+        summaries = (
+            self.ranges.where(F.xxhash64(F.struct(*self.keys)).isin(*self.split_keys))
+            .groupBy(_RANGE, *self.keys)
+            .agg(
+                F.count("*").alias("_rows"),
+                *(F.max_by(value, place(value)).alias(name) for name, value in previous.items()),
+                *(F.min_by(value, place(value)).alias(name) for name, value in following.items()),
+            )
+        )
+        before, after = _frames(self.keys, [_RANGE])
+        outside = F.struct(
+            F.sum("_rows").over(before).alias("_rows_before"),
+            *(F.last(name, True).over(before).alias(name) for name in previous),
+            *(F.last(name, True).over(after).alias(name) for name in following),
+        )
+        return summaries.select(_RANGE, *self.keys, outside.alias("_outside"))
+
+
+def _frames(partition: Sequence[str], order: Sequence[str]) -> tuple[WindowSpec, WindowSpec]:
+    """The rows before and after the current one, both with the nearest row last.
+
+    The second sorts backwards, because Spark takes quadratic time for a frame with an open end.
+    """
+    others = Window.partitionBy(*partition).rowsBetween(Window.unboundedPreceding, -1)
+    return others.orderBy(*order), others.orderBy(*map(F.desc, order))

@@ -1,0 +1,47 @@
+"""Doing one piece of I/O for each row, on the executors."""
+
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+Handler = Callable[..., tuple]
+
+
+def map_rows(
+    df: DataFrame,
+    inputs: Sequence[str],
+    outputs: str,
+    open_handler: Callable[[], AbstractContextManager[Handler]],
+    *,
+    drop: Sequence[str] = (),
+    threads: int = 1,
+    batch_rows: int = 4096,
+) -> DataFrame:
+    """Add the columns declared in `outputs`, computed from each row's `inputs`.
+
+    Each task enters `open_handler()` once and calls the handler with a row's input values, from
+    `threads` threads. Other columns pass through as Arrow arrays, except those in `drop`.
+    """
+    kept = df.drop(*drop)
+    kept_names = kept.columns
+    added = StructType.fromDDL(outputs)
+    added_fields = to_arrow_schema(added)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with open_handler() as handle, ThreadPoolExecutor(threads) as pool:
+            apply = pool.map if threads > 1 else map
+            for batch in batches:
+                for start in range(0, batch.num_rows, batch_rows):
+                    rows = batch.slice(start, batch_rows)
+                    results = apply(handle, *(rows[name].to_pylist() for name in inputs))
+                    rows = rows.select(kept_names)
+                    for field, values in zip(added_fields, zip(*results), strict=True):
+                        rows = rows.append_column(field, pa.array(values, field.type))
+                    yield rows
+
+    return df.mapInArrow(run, StructType(kept.schema.fields + added.fields))

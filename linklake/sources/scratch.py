@@ -1,0 +1,45 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
+
+import re
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from linklake.sources.storage import location, unique_name
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This session's folder under `spark.checkpoint.dir`.
+
+    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="linklake-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused location in the shared folder."""
+    return location(shared_folder(spark), f"{purpose}-{unique_name()}")
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute `df` once, now, and go on from a reliable checkpoint of it."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Write `df` as a new Parquet table and go on from that.
+
+    Unlike a checkpoint, a table has a known size and can be read by column, which matters when
+    it is joined next.
+    """
+    spark = df.sparkSession
+    path = location(path) if path else new_folder(spark, "table")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

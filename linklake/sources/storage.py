@@ -1,0 +1,79 @@
+"""Locations that both Spark and Python workers can reach.
+
+A location is a URI as Spark takes it (`s3a://`, `gs://`, `hdfs://`, `file:`). A bare path means
+a file system that is mounted at that path on every machine.
+"""
+
+import os
+import re
+import uuid
+from datetime import UTC, datetime
+
+from pyarrow import fs
+
+_URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)?", re.S)
+
+
+def location(root: str, *parts: str) -> str:
+    """The URI of `parts` under `root`, with a scheme so that no default file system applies."""
+    uri = root if _URI.fullmatch(root) else f"file:{os.path.abspath(root)}"
+    return "/".join([uri.rstrip("/"), *parts])
+
+
+def unique_name() -> str:
+    """A name that nothing has yet, and that sorts by time of creation."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
+
+
+def is_mounted(uri: str) -> bool:
+    """Whether the location is on a mounted file system rather than behind a network API."""
+    return location(uri).startswith("file:")
+
+
+def resolve(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a location and the path within it."""
+    scheme, authority, path = _URI.fullmatch(location(uri)).groups(default="")
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
+    if scheme in ("s3", "s3a"):
+        return fs.S3FileSystem(allow_bucket_creation=True), authority + path
+    filesystem, base = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+    return filesystem, base.rstrip("/") + path
+
+
+def list_folder(uri: str) -> list[fs.FileInfo]:
+    """The entries directly in a folder, by name; none if the folder is absent."""
+    filesystem, path = resolve(uri)
+    entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    return sorted(entries, key=lambda entry: entry.base_name)
+
+
+def file_info(uri: str) -> fs.FileInfo:
+    """The type and size of whatever is at a location."""
+    filesystem, path = resolve(uri)
+    return filesystem.get_file_info(path)
+
+
+def exists(uri: str) -> bool:
+    """Whether there is a file or a folder at a location."""
+    return file_info(uri).type != fs.FileType.NotFound
+
+
+def make_folder(uri: str) -> None:
+    """Create a folder or bucket if it is absent."""
+    filesystem, path = resolve(uri)
+    filesystem.create_dir(path)
+
+
+def write_bytes(uri: str, content: bytes) -> None:
+    """Write one small file."""
+    filesystem, path = resolve(uri)
+    with filesystem.open_output_stream(path, compression=None) as stream:
+        stream.write(content)
+
+
+def read_bytes(uri: str) -> bytes:
+    """Read one small file."""
+    filesystem, path = resolve(uri)
+    with filesystem.open_input_file(path) as file:
+        return file.read()
