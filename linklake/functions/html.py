@@ -70,14 +70,15 @@ def find_anchors(html: str) -> list[tuple[str | None, str]]:
                 if tag == "a":
                     label, anchor_depth = [], len(stack)
                     found.append((_href(attributes), label))
-                if tag not in _VOID_ELEMENTS and not (attributes and _closes_itself(attributes)):
+                is_empty = attributes[-1:] == "/" and _ends_outside_value(attributes)
+                if not is_empty and tag not in _VOID_ELEMENTS:
                     stack.append(tag)
                     n_open[tag] += 1
         if label is not None:
             if len(stack) <= anchor_depth:
                 label = None
             elif text:
-                label.append(_decode(text))
+                label.append(_decode(text) if "&" in text else text)
     return [(href, "".join(parts)) for href, parts in found]
 
 
@@ -89,15 +90,14 @@ def _href(attributes: str) -> str | None:
     """The last `href` of a tag: empty if it has no value, None if there is none."""
     for name, double_quoted, single_quoted, bare in reversed(_ATTRIBUTE.findall(attributes)):
         if name.lower() == "href":
-            return _ENTITY.sub(_decode_in_attribute, double_quoted or single_quoted or bare)
+            value = double_quoted or single_quoted or bare
+            return _ENTITY.sub(_decode_in_attribute, value) if "&" in value else value
     return None
 
 
-def _closes_itself(attributes: str) -> bool:
-    """Whether a tag ends in `/>` with a slash that isn't part of an unquoted value."""
-    return attributes.endswith("/") and all(
-        attribute.end() < len(attributes) for attribute in _ATTRIBUTE.finditer(attributes)
-    )
+def _ends_outside_value(attributes: str) -> bool:
+    """Tells the slash of `<a href="x"/>`, which closes the element, from that of `<a href=x/>`."""
+    return all(found.end() < len(attributes) for found in _ATTRIBUTE.finditer(attributes))
 
 
 def _decode_in_attribute(entity: re.Match[str]) -> str:

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from linklake.functions.names import lake_key
 from linklake.jobs import dataset
 from linklake.operators import links
-from linklake.plans import discover, ingest, publish, stage, upkeep
-from linklake.sources import web
+from linklake.plans import crawl, discover, ingest, publish, stage, upkeep
+from linklake.sources import storage, web
 from linklake.sources.datasets import read_table
 from linklake.sources.live import LiveWeb
+from linklake.sources.scratch import materialize
 
 
 def ingest_watch_list(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -101,12 +102,19 @@ def retry_failed(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 
 def refresh_changed_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Write anew the published files that were lost or replaced at their source."""
-    return upkeep.refresh_changed(
-        read_table(spark, data_dir, "file_ledger"),
-        dataset.recorded_web(spark, data_dir),
-        dataset.open_workspace(spark, data_dir, root, lake=True).lake,
-    )
+    """Write anew the published files that were lost or replaced at their source.
+
+    Only those files are written. They take precedence over the dataset's own objects, so a second
+    run with the same `root` finds nothing to do.
+    """
+    ledger = read_table(spark, data_dir, "file_ledger")
+    lake = dataset.empty_workspace(spark, root).lake
+    held = dataset.lake_inventory(spark, data_dir).select("lake_path", "sha256")
+    if storage.exists(lake.root):
+        scanned = lake.scan(ledger.select("lake_path").distinct(), "lake_path")
+        rewritten = materialize(scanned.select(held.columns).dropna())
+        held = held.join(rewritten, "lake_path", "left_anti").union(rewritten)
+    return upkeep.refresh_changed(ledger, dataset.recorded_web(spark, data_dir), lake, held)
 
 
 def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,4 +139,4 @@ def fetch_live_throttled(spark: SparkSession, data_dir: str, live: LiveWeb = Liv
 def crawl_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow links from the watched pages to find further listing pages, with their depth."""
     seeds = read_table(spark, data_dir, "watch_list")
-    return discover.crawl(seeds, dataset.recorded_web(spark, data_dir))
+    return crawl.crawl_recording(seeds, dataset.recorded_web(spark, data_dir))

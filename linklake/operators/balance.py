@@ -25,13 +25,13 @@ def lookup(
     """Join `rows` to a `table` that has one row per key, however often a key occurs in `rows`.
 
     The result is that of `rows.join(table, on, how)` for an inner, left, semi or anti join. If
-    the table is too large to be broadcast, the rows of the most frequent keys are salted over all
-    partitions and only those keys' table rows are repeated. Finding these keys reads `rows` once
-    more; if that is costly, name a cheaper DataFrame with the same frequent keys in `keys_like`.
+    both sides exceed the broadcast threshold, the rows of the most frequent keys are salted over
+    all partitions and only those keys' table rows are repeated. Finding these keys reads `rows`
+    once more; if that is costly, name a cheaper DataFrame with the same keys in `keys_like`.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _will_be_broadcast(table):
-        return rows.join(table, keys, how)
+    if _will_be_broadcast(table) or _will_be_broadcast(rows):
+        return rows.join(narrowed(table, rows, keys), keys, how)
 
     n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     frequent = _frequent_key_hashes(rows if keys_like is None else keys_like, keys, n_salts)
@@ -45,6 +45,17 @@ def lookup(
     )
 
 
+def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A large `table` cut down to the keys of few `rows`; in any other case, the table itself.
+
+    An outer or anti join can't broadcast its left side, so a small batch would otherwise have the
+    whole table shuffled to meet it.
+    """
+    if _will_be_broadcast(table) or not _will_be_broadcast(rows):
+        return table
+    return table.join(rows.select(*keys), list(keys), "left_semi")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal rows out to every core, before work that costs far more than the rows' size shows."""
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism)

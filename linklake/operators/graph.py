@@ -1,21 +1,57 @@
-"""Graph algorithms as repeated joins. Each needs a number of passes that is logarithmic.
+"""Graph algorithms as repeated joins and aggregations.
 
-Passes are written as tables rather than checkpoints: a checkpoint inherits the estimated size of
-its plan, and over repeated self-joins that estimate grows without bound.
+Passes that join are written as tables rather than checkpoints: a checkpoint inherits the estimated
+size of its plan, and over repeated self-joins that estimate grows without bound.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linklake.operators.balance import lookup
-from linklake.sources.scratch import materialize
+from linklake.sources.scratch import checkpoint, materialize
 
 _EDGES_PER_CLUSTERING = 500_000
+_HOPS_PER_CHECKPOINT = 4
+
+
+def breadth_first(graph: DataFrame, sources: DataFrame) -> DataFrame:
+    """The `node`, `value` and `depth` of all that can be reached from the `node`s of `sources`.
+
+    The graph has one row per `node`, with its `targets` and any non-null `value`. A hop is one
+    aggregation, in which the nodes reached last trade their targets for messages to them.
+    Finished nodes are set aside at each checkpoint, so later hops shuffle less.
+    """
+    depth, targets = F.col("depth"), F.col("targets")
+
+    def row(node: Column, value: Column, unsent: Column, at: Column) -> Column:
+        fields = {"node": node, "value": value, "targets": unsent, "depth": at}
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+    own = row(F.col("node"), F.col("value"), F.when(depth.isNull(), targets), depth)
+    to_send = F.coalesce(F.when(depth.isNotNull(), targets), F.array())
+    messages = F.transform(to_send, lambda target: row(target, F.lit(None), F.lit(None), depth + 1))
+    outbox = F.inline(F.concat(F.array(own), messages))
+    merged = [F.first(name, True).alias(name) for name in ("value", "targets")]
+    merged.append(F.min(depth).alias("depth"))
+
+    def deliver(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("node").agg(*merged).where("value IS NOT NULL")
+
+    state = deliver(graph.unionByName(sources.withColumn("depth", F.lit(0)), True))
+    finished = []
+    while True:
+        for _ in range(_HOPS_PER_CHECKPOINT):
+            state = deliver(state.select(outbox))
+        state = checkpoint(state)
+        finished.append(state.where(targets.isNull()))
+        state = state.where(targets.isNotNull())
+        if state.where(depth.isNotNull()).isEmpty():
+            return reduce(DataFrame.union, finished).drop("targets")
 
 
 def follow_pointers(pointers: DataFrame, max_hops: int) -> DataFrame:

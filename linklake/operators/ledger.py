@@ -21,7 +21,7 @@ from linklake.functions.statuses import (
     has_status,
     progress_rank,
 )
-from linklake.operators.balance import lookup
+from linklake.operators.balance import lookup, narrowed
 from linklake.operators.links import PAGE_ORDER, first_link_per_name
 from linklake.operators.ordering import number_rows
 from linklake.schemas import LEDGER_COLUMNS
@@ -41,7 +41,8 @@ def with_ledger_id(
 
 def unregistered(offers: DataFrame, ledger: DataFrame) -> DataFrame:
     """Those of `offers`, one per name, whose name the ledger doesn't have in any status."""
-    return offers.join(ledger.select("name").distinct(), "name", "left_anti")
+    known = narrowed(ledger.select("name"), offers, ["name"]).distinct()
+    return offers.join(known, "name", "left_anti")
 
 
 def with_ledger_defaults(

@@ -1,16 +1,13 @@
 """Step one: find the links of listing pages."""
 
 import logging
-from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklake.functions.content import decode_page, is_html
-from linklake.operators.links import END_ID, START_ID, in_range, list_links, parse_pages, with_links
-from linklake.sources.scratch import checkpoint, materialize
-from linklake.sources.web import RecordedWeb, Web, fetch_pages
+from linklake.operators.links import END_ID, START_ID, in_range, list_links, parse_pages
+from linklake.sources.scratch import materialize
+from linklake.sources.web import Web, fetch_pages
 
 log = logging.getLogger(__name__)
 
@@ -23,54 +20,24 @@ def save_links(links: DataFrame, path: str) -> tuple[DataFrame, int]:
     return stored, n_links
 
 
-def watched_links(watch_list: DataFrame, web: Web) -> DataFrame:
+def watched_links(
+    watch_list: DataFrame,
+    web: Web,
+    start_id: int = START_ID,
+    end_id: int = END_ID,
+    base: str | None = None,
+) -> DataFrame:
     """Fetch the watched pages and list their links, with each `watch_id` as `page_id`.
 
-    `selected` tells whether a link lies in its page's own range of positions. A page that can't
-    be fetched has no links.
+    `selected` tells whether a link lies in its page's range of positions. The arguments apply
+    where a page has no setting of its own. A page that can't be fetched has no links.
     """
-    pages = fetch_pages(watch_list, web).withColumnRenamed("watch_id", "page_id")
+    pages = fetch_pages(watch_list.fillna({"start_id": start_id, "end_id": end_id}), web)
     parsed = parse_pages(pages.where(F.col("error").isNull()), distinct=False)
-    selected = in_range(F.coalesce("start_id", F.lit(START_ID)), F.coalesce("end_id", F.lit(END_ID)))
-    return list_links(parsed, F.col("base_url")).select(
-        "page_id", "link_id", "name", "url", selected.alias("selected")
-    )
-
-
-def crawl(seeds: DataFrame, web: Web) -> DataFrame:
-    """Every page that can be reached by links from the seeds' `url`, breadth first.
-
-    Returns `url`, `depth` and `n_links`. Each address is requested once, and the crawl goes on
-    until no new page turns up, on any host.
-    """
-    visit = _visitor(web)
-    frontier = seeds.select("url").distinct()
-    levels: list[DataFrame] = []
-    while True:
-        level = checkpoint(visit(frontier).withColumn("depth", F.lit(len(levels))))
-        levels.append(level)
-        visited = reduce(DataFrame.unionByName, levels)
-        if level.where(F.col("n_links") > 0).isEmpty():
-            return visited.where(F.col("n_links").isNotNull()).select("url", "depth", "n_links")
-        targets = level.select(F.explode("targets").alias("url")).distinct()
-        frontier = targets.join(visited.select("url"), "url", "left_anti")
-
-
-def _visitor(web: Web) -> Callable[[DataFrame], DataFrame]:
-    """A function that gives addresses their `n_links` and `targets`, null for all but pages."""
-    content_type = F.col("content_type")
-    html = F.when(is_html(content_type), decode_page(F.col("body"), content_type))
-    if isinstance(web, RecordedWeb):
-        # A recording would be scanned whole at each depth, so it is reduced to its links once.
-        graph = materialize(_outgoing(web.answers(html=html)))
-        return lambda urls: urls.join(graph, "url", "left")
-    return lambda urls: urls.join(_outgoing(web.fetch(urls, html=html)), "url", "left")
-
-
-def _outgoing(answers: DataFrame) -> DataFrame:
-    parsed = parse_pages(answers.select("url", "html").dropna(), distinct=False)
-    return with_links(parsed).select(
-        F.col("page_url").alias("url"),
-        F.size("links").cast("bigint").alias("n_links"),
-        F.array_distinct("links.url").alias("targets"),
+    return list_links(parsed, F.coalesce("base_url", F.lit(base))).select(
+        F.col("watch_id").alias("page_id"),
+        "link_id",
+        "name",
+        "url",
+        in_range(F.col("start_id"), F.col("end_id")).alias("selected"),
     )

@@ -28,7 +28,7 @@ class RunOptions:
     """The settings of one run.
 
     `start_id` and `end_id` bound the anchor positions that are collected, and `base` replaces
-    each page's origin before relative addresses; a watch list has its own for each page. Only
+    each page's origin before relative addresses; a watched page's own settings win. Only
     names that start with the pattern `name_prefix` are published. `run_at` is recorded as the
     time of registration, and is the present time in UTC by default.
     """
@@ -60,7 +60,8 @@ def ingest_watch_list(
     workspace: Workspace, watch_list: DataFrame, web: Web, options: RunOptions = RunOptions()
 ) -> RunReport:
     """Fetch the watched pages and collect the files that they offer."""
-    return _ingest(workspace, watched_links(watch_list, web), F.col("selected"), web, options)
+    links = watched_links(watch_list, web, options.start_id, options.end_id, options.base)
+    return _ingest(workspace, links, F.col("selected"), web, options)
 
 
 def ingest_pages(
@@ -82,9 +83,7 @@ def ingest_by_day(
     workspace.create()
     day = F.col("run_date")
     links = link_feed.withColumn("run_date", F.col("scraped_at").cast("date"))
-    discovered = materialize(
-        links.groupBy(day).agg(F.count_distinct(*SCRAPE_ORDER).alias("discovered"))
-    )
+    discovered = materialize(_links_per_day(links))
     first_day = discovered.agg(F.min(day)).first()[0]
     if first_day is None:
         periods = []
@@ -122,6 +121,13 @@ def _ingest(
     return RunReport(discovered, staged, publish_backlog(workspace, options.name_prefix))
 
 
+def _links_per_day(links: DataFrame) -> DataFrame:
+    """Distinct links per `run_date`. Positions are gathered as bits, so a scrape shuffles as one."""
+    positions = F.bit_or(F.expr("shiftleft(1L, link_id & 63)")).alias("positions")
+    scrapes = links.groupBy("run_date", "scrape_id", F.shiftright("link_id", 6)).agg(positions)
+    return scrapes.groupBy("run_date").agg(F.sum(F.bit_count("positions")).alias("discovered"))
+
+
 def _backlog_can_be_overwritten(workspace: Workspace) -> bool:
     """Whether a waiting row records the staging path of a name other than its own.
 

@@ -4,13 +4,13 @@ A scrape is one visit to one page. A page's scrapes are ordered by `scraped_at`
 `scrape_id`, so one that arrives late takes its proper place.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linklake.functions.statuses import STAGED, UPLOADED, has_status
 from linklake.operators.balance import lookup
 from linklake.operators.ordering import Timeline
-from linklake.sources.scratch import checkpoint
+from linklake.sources.scratch import checkpoint, materialize
 from linklake.sources.web import Web, failure_cause
 
 _SCRAPE = ["page_url", "scraped_at", "scrape_id"]
@@ -135,13 +135,13 @@ def _day() -> Column:
     return F.col("scraped_at").cast("date").alias("day")
 
 
-def _days_of_page() -> Window:
+def _days_of_page() -> WindowSpec:
     return Window.partitionBy("page_url").orderBy("day")
 
 
 def _last_scrapes(links: DataFrame) -> DataFrame:
     last = links.groupBy("page_url").agg(F.max(F.struct("scraped_at", "scrape_id")).alias("last"))
-    return lookup(links, last.select("page_url", "last.*"), _SCRAPE, "left_semi")
+    return lookup(links, materialize(last.select("page_url", "last.*")), _SCRAPE, "left_semi")
 
 
 def _differences(link_feed: DataFrame) -> DataFrame:
@@ -188,7 +188,7 @@ def _changed_scrapes(links: DataFrame) -> DataFrame:
         )
         return F.when(~F.col("checksum").eqNullSafe(F.col(other)["checksum"]), fields)
 
-    sides = F.array(side("before", "this", F.col("place")), side("after", "after", F.col("place") + 1))
-    return neighbours.rows.select(*_SCRAPE, F.array_compact(sides).alias("sides")).where(
-        F.size("sides") > 0
-    )
+    place = F.col("place")
+    sides = F.array_compact(F.array(side("before", "this", place), side("after", "after", place + 1)))
+    sided = neighbours.rows.select(*_SCRAPE, sides.alias("sides"))
+    return materialize(sided.where(F.size("sides") > 0))

@@ -15,14 +15,14 @@ from typing import Protocol
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linklake.operators.balance import spread_if_small
 from linklake.sources import storage
 from linklake.sources.files import FileStore, Folder
 from linklake.sources.rows import Handler, map_rows
-from linklake.sources.scratch import checkpoint
+from linklake.sources.scratch import materialize
 
 RECEIPT = "n_bytes bigint, sha256 string, error string"
 
@@ -119,28 +119,31 @@ def transfer(
     """Copy each row's file from `source` at the origin to `key` in the store, now.
 
     Returns the rows with `n_bytes` and `sha256`, or else an `error` that affects no other row.
-    Rows with a null source or key are skipped. The receipts are checkpointed, so using them
-    never repeats a transfer. Files that an earlier call with the same `journal` folder finished
-    get their receipt from there.
+    Rows with a null source or key are skipped. The receipts are stored, so using them never
+    repeats a transfer.
+
+    With a `journal` folder, files that an earlier call with that folder finished are not moved
+    again, and the receipts are kept there.
     """
-    identity = [key, source]
-    finished = _read_journal(work, journal, key, source)
-    pending = work if finished is None else work.join(finished, identity, "left_anti")
+    notes = journal and storage.location(journal, "finished")
+    kept_at = journal and storage.location(journal, "receipts", storage.unique_name())
+    finished = _read_journal(work.sparkSession, notes, key, source)
+    pending = work if finished is None else work.join(finished, [key, source], "left_anti")
     with store.partial_folder() as partial_folder:
-        receipts = origin.send(pending, Sink(store, source, key, partial_folder, journal))
+        receipts = origin.send(pending, Sink(store, source, key, partial_folder, notes))
         if finished is not None:
-            receipts = receipts.unionByName(work.join(finished, identity).select(receipts.columns))
-        return checkpoint(receipts)
+            receipts = receipts.union(work.join(finished, [key, source]).select(receipts.columns))
+        return materialize(receipts, kept_at)
 
 
-def _read_journal(work: DataFrame, journal: str | None, key: str, source: str) -> DataFrame | None:
-    """The receipt of the last write to each key in the journal, if there is a journal."""
-    if journal is None or not storage.exists(journal):
+def _read_journal(spark: SparkSession, notes: str | None, key: str, source: str) -> DataFrame | None:
+    """The receipt of the last write to each key, if any file was noted as finished."""
+    if notes is None or not storage.exists(notes):
         return None
     last = F.max_by(F.struct("source", "n_bytes", "sha256"), "written_at").alias("last")
     return (
-        work.sparkSession.read.schema(_JOURNAL)
-        .parquet(journal)
+        spark.read.schema(_JOURNAL)
+        .parquet(notes)
         .groupBy("key")
         .agg(last)
         .select("key", "last.*", F.lit(None).cast("string").alias("error"))
