@@ -70,7 +70,12 @@ def _publish_archives(spark: SparkSession, args: Namespace) -> dict:
 
 def _retry(spark: SparkSession, args: Namespace) -> dict:
     """Download again the files that failed or went missing."""
-    ledger = upkeep.retry_failed(_workspace(spark, args), _web(spark, args))
+    workspace, web = _workspace(spark, args), _web(spark, args)
+    if args.moved_in:
+        link_feed = spark.read.schema(schemas.LINK_FEED).parquet(args.moved_in)
+        ledger = upkeep.retry_moved(workspace, link_feed, web)
+    else:
+        ledger = upkeep.retry_failed(workspace, web)
     return _tally(ledger.where("retried"), "status")
 
 
@@ -88,10 +93,8 @@ def _status(spark: SparkSession, args: Namespace) -> dict:
 
 def _import_ledger(spark: SparkSession, args: Namespace) -> dict:
     """Replace the ledger by one that is kept in a database."""
-    ledger = _workspace(spark, args).ledger
-    ledger.replace(
-        read_database_ledger(spark, args.jdbc_url, args.table, lake_path_column=args.lake_path_column)
-    )
+    ledger, column = _workspace(spark, args).ledger, args.lake_path_column
+    ledger.replace(read_database_ledger(spark, args.jdbc_url, args.table, lake_path_column=column))
     return _tally(ledger.read(), "status")
 
 
@@ -186,7 +189,8 @@ def _parser() -> ArgumentParser:
 
     add("publish", _publish, workspace, prefix)
     add("publish-archives", _publish_archives, workspace)
-    add("retry", _retry, workspace, web)
+    retry = add("retry", _retry, workspace, web)
+    retry.add_argument("--moved-in", help="a table of scraped links; retry only moved files, there")
     add("refresh", _refresh, workspace, web)
     add("status", _status, workspace)
     add("check-lake", _check_lake, workspace)

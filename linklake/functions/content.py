@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ZIP_MAGIC = b"PK"
+HTML_TYPE = "text/html"
 
 
 def byte_length(content: Column) -> Column:
@@ -23,7 +24,7 @@ def looks_like_zip(content: Column) -> Column:
 
 def is_html(content_type: Column) -> Column:
     """Whether a response declares itself a web page."""
-    return content_type.rlike("(?i)^text/html")
+    return content_type.rlike(f"(?i)^{HTML_TYPE}")
 
 
 def decode_page(body: Column, content_type: Column) -> Column:

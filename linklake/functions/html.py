@@ -2,7 +2,8 @@
 
 Spark has no tolerant HTML function, and an anchor without an end tag ends with its enclosing
 element, which takes a stack of open elements. So this one step runs in Python, on Arrow batches.
-It reads each page once, in linear time, and accepts any text.
+A regular expression leaps from anchor to anchor, and the stack is only built where an anchor needs
+it. Time is linear in the page's length, and any text is accepted.
 """
 
 import re
@@ -20,16 +21,21 @@ _VOID_ELEMENTS = frozenset(
 )
 
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE
+_NAME = r"[a-z][^\s/>]*+"
+_ATTRIBUTES = r"""(?: [^>=]++ | =\s*+ (?: "[^"]*+"? | '[^']*+'? | [^\s>]*+ ) )*+"""
+_COMMENT_OR_CODE = r"""!-- .*? (?: --> | \Z )
+    | script (?=[\s/>]) .*? (?: </script\s*> | \Z )
+    | style  (?=[\s/>]) .*? (?: </style\s*>  | \Z )"""
+_CUT_TAG_OR_DECLARATION = r"/?[a-z].* | [!?/][^>]*+>?"
+
 _MARKUP = re.compile(
-    r"""<(?:
-        !-- .*? (?: --> | \Z )
-      | script (?=[\s/>]) .*? (?: </script\s*> | \Z )
-      | style  (?=[\s/>]) .*? (?: </style\s*>  | \Z )
-      | (/?) ([a-z][^\s/>]*+)                                             # a tag
-        ( (?: [^>=]++ | =\s*+ (?: "[^"]*+"? | '[^']*+'? | [^\s>]*+ ) )*+ ) >   # and its attributes
-      | /?[a-z] .*                                                        # a tag that is cut off
-      | [!?/] [^>]*+ >?                                                   # a declaration
-    )""",
+    rf"<(?: {_COMMENT_OR_CODE} | (/?)({_NAME})({_ATTRIBUTES})> | {_CUT_TAG_OR_DECLARATION} )",
+    _FLAGS,
+)
+_UP_TO_ANCHOR = re.compile(
+    rf"""(?: [^<]++ | <(?!a[\s/>])
+             (?: {_COMMENT_OR_CODE} | /?{_NAME}{_ATTRIBUTES}> | {_CUT_TAG_OR_DECLARATION} | ) )*+
+         <a (?P<attributes>{_ATTRIBUTES})> (?P<text>[^<]*+) (?P<end_tag></a>)?""",
     _FLAGS,
 )
 _ATTRIBUTE = re.compile(
@@ -51,41 +57,62 @@ def find_anchors(html: str) -> list[tuple[str | None, str]]:
     Comments, scripts and styles hold neither anchors nor text. As in a browser, an anchor that
     starts inside another one ends it.
     """
-    found: list[tuple[str | None, list[str]]] = []
-    stack: list[str] = []
-    n_open: dict[str, int] = defaultdict(int)
-    label: list[str] | None = None
-    anchor_depth = 0
-
-    pieces = iter(_MARKUP.split(html)[1:])
-    for slash, tag, attributes, text in zip(pieces, pieces, pieces, pieces, strict=True):
-        if tag:
-            tag = tag.lower()
-            if slash:
-                if n_open[tag]:
-                    while (closed := stack.pop()) != tag:
-                        n_open[closed] -= 1
-                    n_open[tag] -= 1
-            else:
-                if tag == "a":
-                    label, anchor_depth = [], len(stack)
-                    found.append((_href(attributes), label))
-                is_empty = attributes[-1:] == "/" and _ends_outside_value(attributes)
-                if not is_empty and tag not in _VOID_ELEMENTS:
-                    stack.append(tag)
-                    n_open[tag] += 1
-        if label is not None:
-            if len(stack) <= anchor_depth:
-                label = None
-            elif text:
-                label.append(_decode(text) if "&" in text else text)
-    return [(href, "".join(parts)) for href, parts in found]
+    found, enclosing, position = [], _OpenElements(html, 0), 0
+    while anchor := _UP_TO_ANCHOR.match(html, position):
+        attributes, text, end_tag = anchor.groups()
+        if _closes_itself(attributes):
+            label = ""
+        else:
+            label = _decode(text) if end_tag else _label(html, anchor.start("text"), enclosing)
+        found.append((_href(attributes), label))
+        position = anchor.end()
+    return found
 
 
 def _anchors_of_batch(pages: pa.Array) -> pa.Array:
     return pa.array([find_anchors(html or "") for html in pages.to_pylist()], _ANCHORS)
 
 
+class _OpenElements:
+    """The elements that a page opens from some position on, and has not closed yet."""
+
+    def __init__(self, html: str, position: int):
+        self._html, self._position = html, position
+        self._stack: list[str] = []
+        self._counts: dict[str, int] = defaultdict(int)
+
+    def include(self, tag: str, at: int) -> bool:
+        """Whether such an element is open at a position. Positions never go backwards."""
+        stack, counts = self._stack, self._counts
+        for slash, name, attributes in _MARKUP.findall(self._html, self._position, at):
+            name = name.lower()
+            if slash and counts[name]:
+                while (closed := stack.pop()) != name:
+                    counts[closed] -= 1
+                counts[name] -= 1
+            elif name and not (slash or name in _VOID_ELEMENTS or _closes_itself(attributes)):
+                stack.append(name)
+                counts[name] += 1
+        self._position = at
+        return counts[tag] > 0
+
+
+def _label(html: str, start: int, enclosing: _OpenElements) -> str:
+    """The text from `start` up to the next anchor tag or the end of an enclosing element."""
+    parts, nested, position = [], _OpenElements(html, start), start
+    for markup in _MARKUP.finditer(html, start):
+        parts.append(html[position : markup.start()])
+        slash, tag = markup[1], (markup[2] or "").lower()
+        if tag == "a":
+            break
+        if slash and not nested.include(tag, markup.start()) and enclosing.include(tag, start):
+            break
+        position = markup.end()
+    else:
+        parts.append(html[position:])
+    return "".join(map(_decode, parts))
+
+
 def _href(attributes: str) -> str | None:
     """The last `href` of a tag: empty if it has no value, None if there is none."""
     for name, double_quoted, single_quoted, bare in reversed(_ATTRIBUTE.findall(attributes)):
@@ -95,9 +122,11 @@ def _href(attributes: str) -> str | None:
     return None
 
 
-def _ends_outside_value(attributes: str) -> bool:
-    """Tells the slash of `<a href="x"/>`, which closes the element, from that of `<a href=x/>`."""
-    return all(found.end() < len(attributes) for found in _ATTRIBUTE.finditer(attributes))
+def _closes_itself(attributes: str) -> bool:
+    """True for `<a href="x"/>`, but not for `<a href=x/>`, whose slash is part of the value."""
+    return attributes.endswith("/") and all(
+        attribute.end() < len(attributes) for attribute in _ATTRIBUTE.finditer(attributes)
+    )
 
 
 def _decode_in_attribute(entity: re.Match[str]) -> str:

@@ -29,7 +29,12 @@ def empty_workspace(spark: SparkSession, root: str | None) -> Workspace:
 
 
 def open_workspace(
-    spark: SparkSession, data_dir: str, root: str | None, *, staging: bool = False, lake: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None,
+    *,
+    staging: bool = False,
+    lake: bool = False,
 ) -> Workspace:
     """The workspace at `root`. A new one gets the dataset's ledger, and its files if asked for.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linklake.jobs import dataset
 from linklake.operators.archives import inspect_packed_archives, list_members
-from linklake.reports import audits
+from linklake.reports import audits, markets
 from linklake.schemas import LEDGER
 from linklake.sources.csv import export_csv, export_csv_object, read_csv, read_records
 from linklake.sources.datasets import read_table
@@ -20,10 +20,9 @@ def csv_export(spark: SparkSession, data_dir: str, root: str | None = None) -> D
     """Export a large table to the lake as CSV files; return the records as they were written."""
     lake = dataset.empty_workspace(spark, root).lake
     lake.create()
-    path = location(lake.root, ROWS_EXPORT_KEY)
-    export_csv(read_table(spark, data_dir, "export_rows"), path)
-    record_id = F.substring_index("record", ",", 1).cast("bigint")
-    return read_records(spark, path).select(record_id.alias("id"), "record")
+    export_csv(read_table(spark, data_dir, "export_rows"), lake, ROWS_EXPORT_KEY)
+    record_id = F.substring_index("record", ",", 1).cast("bigint").alias("id")
+    return read_records(spark, location(lake.root, ROWS_EXPORT_KEY)).select(record_id, "record")
 
 
 def ledger_csv_object(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -48,7 +47,7 @@ def staging_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_cleanup_plan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Decide which staged files are safely in the lake, and store their list. Nothing is deleted."""
+    """Decide which staged files are safely in the lake and store their list, deleting nothing."""
     plan = checkpoint(
         audits.staging_cleanup_plan(
             dataset.staging_inventory(spark, data_dir),
@@ -80,3 +79,14 @@ def archive_members(spark: SparkSession, data_dir: str, root: str | None = None)
     objects = read_table(spark, data_dir, "lake_objects").select("lake_path", "content")
     members = list_members(inspect_packed_archives(objects), "lake_path")
     return materialize(members, dataset.empty_workspace(spark, root).new_record("catalogue"))
+
+
+def archive_shipments(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Unpack the trade files in the lake's archives into a stored table of shipments."""
+    shipments = markets.shipments(read_table(spark, data_dir, "lake_objects"))
+    return materialize(shipments, dataset.empty_workspace(spark, root).new_record("shipments"))
+
+
+def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up the lake's shipments by tariff chapter: volume, price and dependence on ports."""
+    return markets.market_segments(markets.shipments(read_table(spark, data_dir, "lake_objects")))

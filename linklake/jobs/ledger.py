@@ -60,7 +60,8 @@ def outcome_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store every version of each file's status, with the time for which it held."""
-    history = statuses.status_history(*read_tables(spark, data_dir, "file_ledger", "status_updates"))
+    ledger, updates = read_tables(spark, data_dir, "file_ledger", "status_updates")
+    history = statuses.status_history(ledger, updates)
     return materialize(history, dataset.empty_workspace(spark, root).new_record("history"))
 
 

@@ -1,16 +1,19 @@
 """Collection runs, whole and step by step."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linklake.functions.names import lake_key
+from linklake.functions.names import lake_key, under
 from linklake.jobs import dataset
 from linklake.operators import links
 from linklake.plans import crawl, discover, ingest, publish, stage, upkeep
-from linklake.sources import storage, web
+from linklake.sources import storage
 from linklake.sources.datasets import read_table
 from linklake.sources.live import LiveWeb
 from linklake.sources.scratch import materialize
+from linklake.sources.transfers import transfer
+
+DOWNLOADS_PREFIX = "downloads"
 
 
 def ingest_watch_list(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -37,7 +40,8 @@ def ingest_captures(spark: SparkSession, data_dir: str, root: str | None = None)
         .groupBy("lake_path")
         .agg(F.bool_or("written").alias("written"))
     )
-    return workspace.lake.scan(keys, "lake_path").select("lake_path", "n_bytes", "sha256", "written")
+    objects = workspace.lake.scan(keys, "lake_path")
+    return objects.select("lake_path", "n_bytes", "sha256", "written")
 
 
 def run_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -46,7 +50,8 @@ def run_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> D
     pages = read_table(spark, data_dir, "page_captures")
     recording = dataset.recorded_web(spark, data_dir)
     counts = ingest.ingest_pages(workspace, pages, recording, dataset.OPTIONS).counts()
-    return spark.range(1).select(*(F.lit(n).cast("bigint").alias(name) for name, n in counts.items()))
+    columns = [F.lit(count).cast("bigint").alias(name) for name, count in counts.items()]
+    return spark.range(1, numPartitions=1).select(columns)
 
 
 def ingest_daily_runs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -89,7 +94,9 @@ def publish_by_prefix(spark: SparkSession, data_dir: str, root: str | None = Non
     return publish.publish_by_rules(workspace, read_table(spark, data_dir, "publish_rules"))
 
 
-def publish_valid_archives(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def publish_valid_archives(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Publish the staged ZIP files that are sound and quarantine the rest; return the verdicts."""
     workspace = dataset.open_workspace(spark, data_dir, root, staging=True)
     return publish.publish_valid_archives(workspace)
@@ -101,6 +108,13 @@ def retry_failed(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return upkeep.retry_failed(workspace, dataset.recorded_web(spark, data_dir))
 
 
+def retry_moved_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Download failed files from the address that they have moved to; return the ledger."""
+    workspace = dataset.open_workspace(spark, data_dir, root)
+    link_feed = read_table(spark, data_dir, "link_feed")
+    return upkeep.retry_moved(workspace, link_feed, dataset.recorded_web(spark, data_dir))
+
+
 def refresh_changed_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write anew the published files that were lost or replaced at their source.
 
@@ -120,23 +134,39 @@ def refresh_changed_files(spark: SparkSession, data_dir: str, root: str | None =
 def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the HTML of each watched page; a failure affects only its own row."""
     requests = read_table(spark, data_dir, "watch_list").select("watch_id", "url")
-    return web.fetch_pages(requests, dataset.recorded_web(spark, data_dir)).select(
-        "watch_id", "url", F.col("error").isNull().alias("ok"), "html", "error"
-    )
+    pages = dataset.recorded_web(spark, data_dir).read_pages(requests)
+    return pages.select("watch_id", "url", _ok(), "html", "error")
 
 
 def fetch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request each offered address once from the recording, and return a receipt for each."""
-    link_feed = read_table(spark, data_dir, "link_feed")
-    return web.fetch_receipts(link_feed, dataset.recorded_web(spark, data_dir))
+    receipts = dataset.recorded_web(spark, data_dir).measure(_offered_urls(spark, data_dir))
+    return receipts.select("url", _ok(), "http_status", "n_bytes", "sha256", "error")
 
 
-def fetch_live_throttled(spark: SparkSession, data_dir: str, live: LiveWeb = LiveWeb()) -> DataFrame:
-    """Request each offered address from its live site, a few at a time per host; return receipts."""
-    return web.fetch_receipts(read_table(spark, data_dir, "link_feed"), live)
+def fetch_live_throttled(
+    spark: SparkSession, data_dir: str, root: str | None = None, web: LiveWeb = LiveWeb()
+) -> DataFrame:
+    """Download each offered address from its live site, a few at a time per host.
+
+    Files are staged under the digest of their address. Returns a receipt for each address.
+    """
+    path = under(DOWNLOADS_PREFIX, F.sha2("url", 256))
+    work = _offered_urls(spark, data_dir).withColumn("path", path)
+    staging = dataset.empty_workspace(spark, root).staging
+    receipts = transfer(work, web, "url", staging, "path").rows
+    return receipts.select("url", _ok(), "path", "n_bytes", "sha256", "error")
 
 
 def crawl_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow links from the watched pages to find further listing pages, with their depth."""
     seeds = read_table(spark, data_dir, "watch_list")
     return crawl.crawl_recording(seeds, dataset.recorded_web(spark, data_dir))
+
+
+def _offered_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "link_feed").select("url").distinct()
+
+
+def _ok() -> Column:
+    return F.col("error").isNull().alias("ok")

@@ -12,7 +12,8 @@ WITH marked AS (
 ), parts AS (
   SELECT * EXCLUDE (element),
          regexp_extract_all(regexp_extract(element, '^<(?:"[^"]*"|''[^'']*''|[^>])*>'),
-                            '(?i)\shref(?:\s*=\s*(?:"[^"]*"|''[^'']*''|[^\s>]*))?')[-1] AS attribute,
+                            '(?i)\shref(?:\s*=\s*(?:"[^"]*"|''[^'']*''|[^\s>]*))?')[-1]
+           AS attribute,
          regexp_replace(element, '<(?:"[^"]*"|''[^'']*''|[^>])*>', '', 'g') AS content
   FROM elements
 ), decoded AS (

@@ -10,7 +10,8 @@ WITH days AS (
 ), first_staging AS (
   SELECT staging_path FROM staging_files WHERE content IS NOT NULL
   UNION
-  SELECT 'staging/' || name FROM new_names WHERE came AND run_date = (SELECT min(run_date) FROM days)
+  SELECT 'staging/' || name FROM new_names
+  WHERE came AND run_date = (SELECT min(run_date) FROM days)
 ), old_backlog AS (
   SELECT count(*) AS n FROM file_ledger
   WHERE status = 'staged' AND ${safe_name} AND staging_path IN (SELECT * FROM first_staging)

@@ -7,4 +7,6 @@ SELECT lake_path, id AS ledger_id,
             WHEN s.content IS NULL THEN 'unverified' WHEN s.content = o.content THEN 'verified'
             ELSE 'differs' END AS finding,
        octet_length(o.content) AS n_bytes
-FROM claims FULL JOIN lake_objects o USING (lake_path) LEFT JOIN staging_files s USING (staging_path)
+FROM claims
+FULL JOIN lake_objects o USING (lake_path)
+LEFT JOIN staging_files s USING (staging_path)

@@ -1,11 +1,2 @@
-WITH retries AS (
-  SELECT name, arg_min(url, id) IN (SELECT url FROM (${downloads})) AS came
-  FROM file_ledger WHERE ${safe_name} GROUP BY name
-  HAVING bool_or(status IN ('error', 'missing')) AND NOT bool_or(status IN ('staged', 'uploaded'))
-)
-SELECT id, name, url, download_date,
-       CASE WHEN came THEN 'staged' WHEN NOT came THEN 'error' ELSE status END AS status,
-       CASE WHEN came THEN 'staging/' || name ELSE staging_path END AS staging_path,
-       CASE WHEN came IS NULL THEN lake_path END AS lake_path,
-       came IS NOT NULL AS retried
-FROM file_ledger LEFT JOIN retries USING (name)
+WITH retries AS (${failed_names})
+${retried_ledger}

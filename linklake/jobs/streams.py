@@ -22,7 +22,9 @@ def incremental_ingest(spark: SparkSession, data_dir: str, root: str | None = No
     return workspace.ledger.read()
 
 
-def stream_publish_arrivals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_publish_arrivals(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Publish files as they land in the staging area, and keep a receipt for each."""
     workspace = dataset.empty_workspace(spark, root)
     folder = _stream_folder(spark, workspace.root, "arrivals")
@@ -45,7 +47,9 @@ def stream_first_seen(spark: SparkSession, data_dir: str, root: str | None = Non
     return table.read()
 
 
-def stream_current_listings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_current_listings(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Keep a table of what each page offers now, from a stream of captures."""
     folder = _stream_folder(spark, root, "listings")
     table = registers.listings_table(spark, location(folder, "table"))
@@ -64,7 +68,9 @@ def stream_status_merge(spark: SparkSession, data_dir: str, root: str | None = N
     return table.read()
 
 
-def stream_transfer_windows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_transfer_windows(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Monitor transfers: attempts, failures and bytes for each hour and step."""
     folder = _stream_folder(spark, root, "hourly")
     table = monitors.hourly_table(spark, location(folder, "table"))

@@ -10,7 +10,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linklake.functions.content import looks_like_zip
 from linklake.functions.urls import ascii_lower
 from linklake.sources.scratch import checkpoint
 from linklake.sources.storage import location
@@ -26,9 +25,10 @@ _PRIOR = """
 
 def labelled_links(link_feed: DataFrame, web: Web) -> DataFrame:
     """Each working pair of `name` and `url`, with `first_seen` and whether it `is_archive`."""
-    pairs = link_feed.groupBy("name", "url").agg(F.min("scraped_at").alias("first_seen"))
-    answered = web.fetch(pairs, is_archive=looks_like_zip(F.col("body")))
-    return checkpoint(answered.where(F.col("error").isNull()).select(*pairs.columns, "is_archive"))
+    first_seen = F.min("scraped_at").alias("first_seen")
+    pairs = checkpoint(link_feed.groupBy("name", "url").agg(first_seen))
+    working = web.measure(pairs).where(F.col("error").isNull())
+    return checkpoint(working.select(*pairs.columns, "is_archive"))
 
 
 @dataclass(frozen=True)

@@ -24,15 +24,16 @@ class FailureModel(TableModel):
 
     @classmethod
     def train(cls, requests: DataFrame, path: str) -> Self:
-        """Learn from rows with `step`, `host`, `name`, `url` and `failed`; store at a new `path`."""
+        """Learn from rows with `step`, `host`, `name`, `url` and `failed`; store at `path`."""
         failed = F.col("failed").cast("int")
         overall = requests.agg(_shrunk_rate(failed, F.lit(0.5), 1)).first()[0]
         segment_rate = _shrunk_rate(failed, F.lit(overall), _OVERALL_WEIGHT)
-        step_rates = [
-            _shrunk_rate(F.when(F.col("step") == step, failed), segment_rate, _SEGMENT_WEIGHT)
-            for step in ("page", "download")
-        ]
-        table = requests.groupBy(_segment()).agg(*step_rates).toDF("segment", "p_page", "p_download")
+
+        def step_rate(step: str) -> Column:
+            failed_in_step = F.when(F.col("step") == step, failed)
+            return _shrunk_rate(failed_in_step, segment_rate, _SEGMENT_WEIGHT).alias(f"p_{step}")
+
+        table = requests.groupBy(_segment()).agg(step_rate("page"), step_rate("download"))
         return cls._store(table, {"overall": overall}, path)
 
     def score(self, requests: DataFrame) -> DataFrame:

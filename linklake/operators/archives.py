@@ -6,10 +6,13 @@ its recorded size and CRC-32. Members are unpacked a chunk at a time, so their s
 
 import io
 import zipfile
+from collections.abc import Iterator
 from contextlib import nullcontext
 from functools import partial
+from itertools import batched
 from typing import BinaryIO, NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from linklake.sources.rows import map_rows
 
 VALID = "valid"
 
+_LINES_PER_BATCH = 10_000
 _INSPECTION = (
     "verdict string, "
     "members array<struct<member_no: int, member_name: string, n_bytes: bigint, sha256: string>>"
@@ -46,7 +50,7 @@ def inspect_stored_archives(rows: DataFrame, store: FileStore, key: str) -> Data
 def inspect_packed_archives(objects: DataFrame) -> DataFrame:
     """The same for rows that carry their `content`; those that aren't archives are left out."""
     return map_rows(
-        spread_if_small(objects.where(looks_like_zip(F.col("content")))),
+        _likely_archives(objects),
         ["content"],
         _INSPECTION,
         lambda: nullcontext(lambda content: inspect_archive(io.BytesIO(content))),
@@ -59,6 +63,28 @@ def list_members(inspected: DataFrame, key: str) -> DataFrame:
     return inspected.select(key, F.inline("members"))
 
 
+def read_member_lines(objects: DataFrame, key: str, suffix: str) -> DataFrame:
+    """Each `line` of the members named `*suffix` in the sound archives of a `content` column.
+
+    A line has its archive's `key`, its member's `member_no` and `sha256`, and a `line_no` from 1.
+    """
+    schema = f"{key} string, member_no int, sha256 string, line_no bigint, line string"
+    types = [pa.string(), pa.int32(), pa.string(), pa.int64(), pa.string()]
+    names = [key, "member_no", "sha256", "line_no", "line"]
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines = (
+            (path, *line)
+            for batch in batches
+            for path, content in zip(batch[key].to_pylist(), batch["content"], strict=True)
+            for line in _member_lines(io.BytesIO(content.as_py()), suffix)
+        )
+        for rows in batched(lines, _LINES_PER_BATCH):
+            yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names)
+
+    return _likely_archives(objects.select(key, "content")).mapInArrow(unpack, schema)
+
+
 def inspect_archive(file: BinaryIO) -> tuple[str, list[Member] | None]:
     """The verdict on one open file, and its members other than folders if it is valid."""
     magic = file.read(len(ZIP_MAGIC))
@@ -81,6 +107,24 @@ def inspect_archive(file: BinaryIO) -> tuple[str, list[Member] | None]:
     return VALID, members
 
 
+def _likely_archives(objects: DataFrame) -> DataFrame:
+    return spread_if_small(objects.where(looks_like_zip(F.col("content"))))
+
+
+def _member_lines(file: BinaryIO, suffix: str) -> Iterator[tuple[int, str, int, str]]:
+    """The whole archive is checked first, so a damaged one gives no lines at all."""
+    _, members = inspect_archive(file)
+    wanted = [member for member in members or [] if member.member_name.lower().endswith(suffix)]
+    if not wanted:
+        return
+    with zipfile.ZipFile(file) as archive:
+        for member in wanted:
+            stream = archive.open(archive.infolist()[member.member_no - 1])
+            with io.TextIOWrapper(stream, "utf-8", errors="replace") as text:
+                for line_no, line in enumerate(text, 1):
+                    yield member.member_no, member.sha256, line_no, line.removesuffix("\n")
+
+
 def _inspect_stored(folder: Folder, key: str | None) -> tuple[str, list[Member] | None]:
     if folder.state(key) != PRESENT:
         return "no_file", None

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linklake.operators.sizes import estimated_bytes, fits_broadcast
+
 _SALT = "_salt"
 _PROBE_FRACTION = 0.02
 _MAX_SALTED_KEYS = 256
@@ -28,18 +30,23 @@ def lookup(
     both sides exceed the broadcast threshold, the rows of the most frequent keys are salted over
     all partitions and only those keys' table rows are repeated. Finding these keys reads `rows`
     once more; if that is costly, name a cheaper DataFrame with the same keys in `keys_like`.
+
+    Adaptive execution alone wouldn't do: it can't split a join whose table is an aggregate.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _will_be_broadcast(table) or _will_be_broadcast(rows):
-        return rows.join(narrowed(table, rows, keys), keys, how)
+    if fits_broadcast(table):
+        return rows.join(table, keys, how)
+    if fits_broadcast(rows):
+        return rows.join(table if how == "inner" else _matching(table, rows, keys), keys, how)
 
     n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     frequent = _frequent_key_hashes(rows if keys_like is None else keys_like, keys, n_salts)
     is_frequent = F.xxhash64(*keys).isin(frequent)
-    row_salt = F.when(is_frequent, F.pmod(F.hash(*rows.columns), F.lit(n_salts))).otherwise(0)
+    # Unlike a random number this is the same when a task is retried, and it still parts copies.
+    scattered = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(n_salts))
     all_salts = F.sequence(F.lit(0), F.when(is_frequent, n_salts - 1).otherwise(0))
     return (
-        rows.withColumn(_SALT, row_salt)
+        rows.withColumn(_SALT, F.when(is_frequent, scattered).otherwise(0))
         .join(table.withColumn(_SALT, F.explode(all_salts)), [*keys, _SALT], how)
         .drop(_SALT)
     )
@@ -51,9 +58,9 @@ def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFram
     An outer or anti join can't broadcast its left side, so a small batch would otherwise have the
     whole table shuffled to meet it.
     """
-    if _will_be_broadcast(table) or not _will_be_broadcast(rows):
+    if fits_broadcast(table) or not fits_broadcast(rows):
         return table
-    return table.join(rows.select(*keys), list(keys), "left_semi")
+    return _matching(table, rows, keys)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -64,7 +71,11 @@ def spread(df: DataFrame) -> DataFrame:
 def spread_if_small(df: DataFrame) -> DataFrame:
     """Like `spread` for rows that carry content: a scan that fills the cores stays unshuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return spread(df) if _estimated_bytes(df) < cores * _SPLIT_BYTES else df
+    return spread(df) if estimated_bytes(df) < cores * _SPLIT_BYTES else df
+
+
+def _matching(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return table.join(rows.select(*keys), list(keys), "left_semi")
 
 
 def _frequent_key_hashes(rows: DataFrame, keys: list[str], n_partitions: int) -> list[int]:
@@ -72,13 +83,3 @@ def _frequent_key_hashes(rows: DataFrame, keys: list[str], n_partitions: int) ->
     counts = rows.sample(_PROBE_FRACTION, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
     top = counts.where("count > 1").orderBy(F.desc("count"))
     return [row.key for row in top.take(min(n_partitions, _MAX_SALTED_KEYS))]
-
-
-def _will_be_broadcast(df: DataFrame) -> bool:
-    threshold = df._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(df) <= threshold
-
-
-def _estimated_bytes(df: DataFrame) -> int:
-    """The size that `explain("cost")` prints; PySpark has no public accessor for it."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

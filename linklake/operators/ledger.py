@@ -64,8 +64,9 @@ def number_new_links(
     links: DataFrame, ledger: DataFrame, order: Sequence[str] = PAGE_ORDER
 ) -> DataFrame:
     """The first link of each unseen name, with the `id` that it gets in the ledger."""
-    last_id = ledger.agg(F.max("id")).first()[0] or 0
-    return number_rows(unregistered(first_link_per_name(links, order), ledger), order, "id", last_id)
+    last = ledger.select("id").orderBy(F.desc("id")).first()
+    unseen = unregistered(first_link_per_name(links, order), ledger)
+    return number_rows(unseen, order, "id", after=last.id if last else 0)
 
 
 def new_rows(
@@ -128,16 +129,17 @@ def match_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def failed_names(ledger: DataFrame) -> DataFrame:
-    """The safe names that failed and have no staged or uploaded row, each with its first `url`."""
+    """The safe names that failed and are neither staged nor uploaded: first `id` and `url`."""
     return (
         ledger.groupBy("name")
         .agg(
+            F.min("id").alias("id"),
             F.min_by("url", "id").alias("url"),
             F.bool_or(has_status(ERROR, MISSING)).alias("failed"),
             F.bool_or(has_status(STAGED, UPLOADED)).alias("collected"),
         )
         .where(F.col("failed") & ~F.col("collected") & names.is_safe_name(F.col("name")))
-        .select("name", "url")
+        .select("id", "name", "url")
     )
 
 

@@ -31,7 +31,7 @@ def number_rows(df: DataFrame, order: Sequence[str], column: str, after: int = 0
     )
     sizes = dict(ranges.groupBy(_RANGE).count().collect())
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=after + 1)
-    start = F.array(*(F.lit(first).cast("bigint") for first in starts))[F.col(_RANGE)]
+    start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})[{_RANGE}]")
     return ranges.withColumn(column, start + F.col(_INDEX)).drop(_RANGE, _INDEX)
 
 

@@ -1,0 +1,29 @@
+"""How large Spark expects a DataFrame to be, without running it."""
+
+import re
+from math import inf
+
+from pyspark.sql import DataFrame
+
+_AMOUNT = re.compile(r"(-?[\d.]+(?:e\+\d+)?)\s*([kmgtpe]?)")
+_UNITS = ("", "k", "m", "g", "t", "p", "e")
+
+
+def estimated_bytes(df: DataFrame) -> float:
+    """The optimizer's estimate. It is close for a scan, and far too high after a join."""
+    # Spark uncaches the very DataFrame that a statement was given, so this one gets a derived one.
+    plan = df.sparkSession.sql("EXPLAIN COST SELECT * FROM {df}", df=df.where("true")).first()[0]
+    size = re.search(r"sizeInBytes=([^,)]+)", plan)
+    return _parse_bytes(size[1]) if size else inf
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the estimate is within the session's threshold, so that Spark will broadcast it."""
+    threshold = _parse_bytes(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    return threshold >= 0 and estimated_bytes(df) <= threshold
+
+
+def _parse_bytes(text: str) -> float:
+    """An amount as plans and settings write it: `1.5 GiB`, `10MB` or `-1`."""
+    number, unit = _AMOUNT.match(text.strip().lower()).groups()
+    return float(number) * 1024 ** _UNITS.index(unit)

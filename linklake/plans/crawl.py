@@ -2,10 +2,9 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklake.functions.content import decode_page, is_html
 from linklake.operators.graph import breadth_first
 from linklake.operators.links import parse_pages, with_links
 from linklake.sources.scratch import materialize
@@ -21,7 +20,7 @@ def crawl(seeds: DataFrame, web: Web) -> DataFrame:
     levels: list[DataFrame] = []
     while True:
         frontier = materialize(frontier)
-        level = frontier.join(_pages(web.fetch(frontier, html=_html())), "url", "left")
+        level = frontier.join(_outlinks(web.read_pages(frontier, html_only=True)), "url", "left")
         levels.append(materialize(level.withColumn("depth", F.lit(len(levels)))))
         asked = reduce(DataFrame.unionByName, levels)
         if levels[-1].where(F.col("n_links") > 0).isEmpty():
@@ -32,17 +31,12 @@ def crawl(seeds: DataFrame, web: Web) -> DataFrame:
 
 def crawl_recording(seeds: DataFrame, web: RecordedWeb) -> DataFrame:
     """What `crawl` gives for a recording, from one scan of it instead of one for each depth."""
-    graph = _pages(web.answers(html=_html())).toDF("node", "value", "targets")
+    graph = _outlinks(web.all_pages()).toDF("node", "value", "targets")
     reached = breadth_first(graph, seeds.select(F.col("url").alias("node")))
     return reached.select("node", "depth", "value").toDF("url", "depth", "n_links")
 
 
-def _html() -> Column:
-    content_type = F.col("content_type")
-    return F.when(is_html(content_type), decode_page(F.col("body"), content_type))
-
-
-def _pages(answers: DataFrame) -> DataFrame:
+def _outlinks(answers: DataFrame) -> DataFrame:
     """The `url`, `n_links` and distinct link `targets` of the answers that are web pages."""
     parsed = parse_pages(answers.select("url", "html").dropna(), distinct=False)
     return with_links(parsed).select(

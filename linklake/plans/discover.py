@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linklake.operators.links import END_ID, START_ID, in_range, list_links, parse_pages
-from linklake.sources.scratch import materialize
-from linklake.sources.web import Web, fetch_pages
+from linklake.sources.scratch import materialize_counted
+from linklake.sources.web import Web
 
 log = logging.getLogger(__name__)
 
 
 def save_links(links: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Store a link table for the staging step. Returns the stored table and its size."""
-    stored = materialize(links, path)
-    n_links = stored.count()
-    log.info("Found %d links", n_links)
-    return stored, n_links
+    stored, totals = materialize_counted(links, path)
+    log.info("Found %d links", totals["n_rows"])
+    return stored, totals["n_rows"]
 
 
 def watched_links(
@@ -32,7 +31,7 @@ def watched_links(
     `selected` tells whether a link lies in its page's range of positions. The arguments apply
     where a page has no setting of its own. A page that can't be fetched has no links.
     """
-    pages = fetch_pages(watch_list.fillna({"start_id": start_id, "end_id": end_id}), web)
+    pages = web.read_pages(watch_list.fillna({"start_id": start_id, "end_id": end_id}))
     parsed = parse_pages(pages.where(F.col("error").isNull()), distinct=False)
     return list_links(parsed, F.coalesce("base_url", F.lit(base))).select(
         F.col("watch_id").alias("page_id"),

@@ -122,7 +122,7 @@ def _ingest(
 
 
 def _links_per_day(links: DataFrame) -> DataFrame:
-    """Distinct links per `run_date`. Positions are gathered as bits, so a scrape shuffles as one."""
+    """Distinct links per `run_date`. Positions are gathered as bits, 64 to a shuffled row."""
     positions = F.bit_or(F.expr("shiftleft(1L, link_id & 63)")).alias("positions")
     scrapes = links.groupBy("run_date", "scrape_id", F.shiftright("link_id", 6)).agg(positions)
     return scrapes.groupBy("run_date").agg(F.sum(F.bit_count("positions")).alias("discovered"))

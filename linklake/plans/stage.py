@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklake.functions.statuses import STAGED, has_status, implied_status
+from linklake.functions.statuses import implied_status
 from linklake.operators.ledger import new_rows
 from linklake.operators.links import PAGE_ORDER
 from linklake.plans.workspace import Workspace
@@ -32,8 +32,8 @@ def register_links(
     run_at: datetime | None = None,
 ) -> DataFrame:
     """Add the first link of each unseen name to the ledger, without downloading anything."""
-    rows = _new_rows(workspace, links, order, run_at)
-    workspace.ledger.append(rows)
+    rows, version = _new_rows(workspace, links, order, run_at)
+    workspace.ledger.append(rows, based_on=version)
     return rows
 
 
@@ -50,20 +50,30 @@ def stage_links(
     A failed download is recorded as `error`, and no other link of that name is tried. Files are
     written before the ledger is, so a stop never leaves a `staged` row without its file.
     """
-    rows = _new_rows(workspace, links, order, run_at)
-    journal = workspace.journal("download")
-    receipts = transfer(rows, web, "url", workspace.staging, "staging_path", journal)
-    receipts = receipts.withColumn("status", implied_status(F.lit("download"), F.col("error")))
-    registered, downloaded = receipts.agg(F.count("*"), F.count_if(has_status(STAGED))).first()
-    if registered:
-        workspace.ledger.append(receipts)
-    log.info("Registered %d names and downloaded %d files", registered, downloaded)
-    return Staged(receipts, downloaded)
+    rows, version = _new_rows(workspace, links, order, run_at)
+    error = F.col("error")
+    receipts, totals = transfer(
+        rows,
+        origin=web,
+        source="url",
+        store=workspace.staging,
+        key="staging_path",
+        journal=workspace.journal("download"),
+        downloaded=F.count_if(error.isNull()),
+    )
+    receipts = receipts.withColumn("status", implied_status(F.lit("download"), error))
+    if totals["n_rows"]:
+        workspace.ledger.append(receipts, based_on=version)
+    log.info("Registered %(n_rows)d names and downloaded %(downloaded)d files", totals)
+    return Staged(receipts, totals["downloaded"])
 
 
 def _new_rows(
     workspace: Workspace, links: DataFrame, order: Sequence[str], run_at: datetime | None
-) -> DataFrame:
+) -> tuple[DataFrame, int]:
+    """The rows to add, and the version of the ledger in which their names and ids are new."""
     workspace.create()
+    version = workspace.ledger.version()
     run_at = run_at or datetime.now(UTC).replace(tzinfo=None)
-    return new_rows(links, workspace.ledger.read(), run_at, order, workspace.staging_prefix)
+    rows = new_rows(links, workspace.ledger.read(), run_at, order, workspace.staging_prefix)
+    return rows, version

@@ -68,7 +68,7 @@ def lake_audit(ledger: DataFrame, lake: DataFrame, staging: DataFrame) -> DataFr
 
 
 def staging_cleanup_plan(staging: DataFrame, ledger: DataFrame, lake: DataFrame) -> DataFrame:
-    """A `decision` for each staged file. It may go only if all its rows have its bytes in the lake."""
+    """A `decision` on each staged file, which may go if all its rows have its bytes in the lake."""
     rows = ledger.select("id", "staging_path", "lake_path", has_status(UPLOADED).alias("published"))
     copy = F.coalesce("sha256", F.lit("no copy"))
     recorded = (

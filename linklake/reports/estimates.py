@@ -24,11 +24,11 @@ def distinct_offers(link_feed: DataFrame) -> DataFrame:
         *(F.hll_sketch_agg(F.xxhash64(col), _HLL_BITS).alias(col) for col in sketched.values())
     )
     periods = F.array(F.format_string("%04d-%02d", F.year("month"), F.month("month")), F.lit("all"))
-    return (
-        monthly.withColumn("period", F.explode(periods))
-        .groupBy("site", "period")
-        .agg(*(F.hll_sketch_estimate(F.hll_union_agg(c)).alias(name) for name, c in sketched.items()))
-    )
+    estimates = [
+        F.hll_sketch_estimate(F.hll_union_agg(col)).alias(name) for name, col in sketched.items()
+    ]
+    by_period = monthly.withColumn("period", F.explode(periods))
+    return by_period.groupBy("site", "period").agg(*estimates)
 
 
 def transfer_quantiles(transfer_log: DataFrame) -> DataFrame:

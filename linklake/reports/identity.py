@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklake.functions.content import sha256
 from linklake.operators.balance import lookup
 from linklake.operators.graph import connected_components, follow_pointers
 from linklake.operators.links import SCRAPE_ORDER, in_range
@@ -35,13 +34,13 @@ def name_collisions(link_feed: DataFrame, web: Web) -> DataFrame:
         .agg(F.min(F.struct(*SCRAPE_ORDER)).alias("first"))
     )
     return (
-        web.fetch(offers, digest=sha256(F.col("body")))
+        web.measure(offers)
         .groupBy("name")
         .agg(
             F.count_distinct("url").alias("n_urls"),
             F.count_distinct("site").alias("n_sites"),
-            F.count_distinct("digest").alias("n_contents"),
-            F.min_by(F.struct("url", "digest"), "first").alias("kept"),
+            F.count_distinct("sha256").alias("n_contents"),
+            F.min_by(F.struct("url", "sha256"), "first").alias("kept"),
         )
         .where(F.col("n_urls") > 1)
         .select(
@@ -50,7 +49,7 @@ def name_collisions(link_feed: DataFrame, web: Web) -> DataFrame:
             "n_sites",
             F.col("kept.url").alias("kept_url"),
             "n_contents",
-            (F.col("n_contents") - F.col("kept.digest").isNotNull().cast("int")).alias("n_lost"),
+            (F.col("n_contents") - F.col("kept.sha256").isNotNull().cast("int")).alias("n_lost"),
         )
     )
 

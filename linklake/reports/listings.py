@@ -21,7 +21,7 @@ def dead_links(link_feed: DataFrame, web: Web) -> DataFrame:
     columns = ["scrape_id", "link_id", "page_url", "name", "url"]
     links = checkpoint(_last_scrapes(link_feed.drop("site")).select(*columns).distinct())
     return (
-        web.fetch(links)
+        web.measure(links)
         .where(F.col("error").isNotNull())
         .select(*columns, failure_cause(F.col("error")).alias("reason"), "http_status")
     )
@@ -152,8 +152,9 @@ def _differences(link_feed: DataFrame) -> DataFrame:
     the first and after the last; the one after has a null `scraped_at` and `scrape_id`.
     """
     links = link_feed.select(*_SCRAPE, "link_id", "name", "url")
+    seen_at = F.col("scraped_at").alias("seen_at")
     sided = lookup(links, _changed_scrapes(links), _SCRAPE, "inner").select(
-        "page_url", "name", "link_id", "url", F.col("scraped_at").alias("seen_at"), F.inline("sides")
+        "page_url", "name", "link_id", "url", seen_at, F.inline("sides")
     )
     is_later = F.col("is_later")
     return (
@@ -189,6 +190,6 @@ def _changed_scrapes(links: DataFrame) -> DataFrame:
         return F.when(~F.col("checksum").eqNullSafe(F.col(other)["checksum"]), fields)
 
     place = F.col("place")
-    sides = F.array_compact(F.array(side("before", "this", place), side("after", "after", place + 1)))
-    sided = neighbours.rows.select(*_SCRAPE, sides.alias("sides"))
+    sides = F.array(side("before", "this", place), side("after", "after", place + 1))
+    sided = neighbours.rows.select(*_SCRAPE, F.array_compact(sides).alias("sides"))
     return materialize(sided.where(F.size("sides") > 0))

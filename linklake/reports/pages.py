@@ -42,7 +42,7 @@ def url_repair_outcomes(pages: DataFrame, web: Web) -> DataFrame:
     links = list_links(parse_pages(pages.select("page_id", "url", "html")))
     urls = checkpoint(links.groupBy("base", href_form(F.col("href")).alias("form"), "url").count())
     return (
-        web.fetch(urls)
+        web.measure(urls)
         .groupBy("base", "form")
         .agg(
             F.sum("count").alias("n_links"),

@@ -94,7 +94,8 @@ def outcome_mismatches(
 
 def _events(ledger: DataFrame, updates: DataFrame) -> Timeline:
     """Each registered name's first ledger row (null `seq`) and updates, with the state `before`."""
-    first = F.min_by(F.struct("status", "lake_path", F.col("download_date").alias("valid_from")), "id")
+    state = F.struct("status", "lake_path", F.col("download_date").alias("valid_from"))
+    first = F.min_by(state, "id")
     initial = ledger.groupBy("name").agg(first.alias("first")).select("name", "first.*")
     later = updates.distinct().withColumnRenamed("issued_at", "valid_from")
     is_initial = F.col("seq").isNull()

@@ -4,7 +4,9 @@ Files are UTF-8 with a header and line feeds. A field is quoted only if it holds
 or a line break, and quotes are doubled. Null and the empty string are both written as nothing.
 """
 
+import re
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from itertools import accumulate, chain
 
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from linklake.operators.balance import spread
 from linklake.sources import storage
 from linklake.sources.files import CHUNK_BYTES, FileStore, Folder
-from linklake.sources.rows import Handler, map_rows
+from linklake.sources.rows import Handler, map_rows, run_for_effect
 
 DIALECT = {
     "escape": '"',
@@ -29,11 +31,32 @@ DIALECT = {
 
 _QUOTE, _LINE_FEED = ord('"'), ord("\n")
 _RANGE_BYTES = 32 << 20
+_SIZE = "n_bytes bigint"
+_PART = re.compile(r"part-\d+\.csv")
 
 
-def export_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files, each with the header, in place of any earlier export there."""
-    rows.write.options(**DIALECT).csv(storage.location(path), mode="overwrite", header=True)
+def export_csv(rows: DataFrame, store: FileStore, key: str) -> None:
+    """Write the folder `key` as numbered CSV files, each with the header.
+
+    They take the place of an earlier export's files once all are written, and any surplus files
+    of that export are left with only the header. Unlike Spark's overwrite mode this deletes
+    nothing, so neither a failed export nor a mistyped key can empty a part of the lake.
+    """
+    header = _header(rows)
+    with store.partial_folder() as work:
+        written = _write_parts(rows, store, work, header=True)
+        parts = {f"part-{number:05d}.csv": part for number, part in enumerate(written)}
+        earlier = (file.base_name for file in _data_files(storage.location(store.root, key)))
+        folder = Folder(store.root, work)
+
+        def put_in_place(name: str) -> None:
+            if name in parts:
+                folder.rename(parts[name], f"{key}/{name}")
+            else:
+                folder.write(f"{key}/{name}", [header])
+
+        with ThreadPoolExecutor(store.threads) as pool:
+            list(pool.map(put_in_place, {*parts, *filter(_PART.fullmatch, earlier)}))
 
 
 def export_csv_object(rows: DataFrame, store: FileStore, key: str) -> None:
@@ -42,17 +65,10 @@ def export_csv_object(rows: DataFrame, store: FileStore, key: str) -> None:
     Tasks format the parts. On a mounted file system they also copy them to their offsets in the
     object. Other stores take an object only as one stream, which a single task then sends.
     """
-    spark = rows.sparkSession
-    header = (",".join(map(_quoted, rows.columns)) + "\n").encode()
+    join = _join_in_place if storage.is_mounted(store.root) else _join_as_stream
     with store.partial_folder() as work:
-        rows.write.options(**DIALECT).csv(storage.location(store.root, work, "parts"))
-        parts = _data_files(storage.location(store.root, work, "parts"))
-        keys = [f"{work}/parts/{part.base_name}" for part in parts]
-        if storage.is_mounted(store.root):
-            offsets = accumulate((part.size for part in parts), initial=len(header))
-            _join_in_place(spark, store.root, work, key, header, list(zip(keys, offsets)))
-        else:
-            _join_as_stream(spark, store.root, work, key, header, keys)
+        parts = _write_parts(rows, store, work, header=False)
+        join(rows.sparkSession, store.root, work, key, _header(rows), parts)
 
 
 def read_records(spark: SparkSession, path: str, range_bytes: int = _RANGE_BYTES) -> DataFrame:
@@ -122,8 +138,15 @@ def _record_ends(data: bytes, quotes_before: int) -> list[int]:
     return line_feeds[quotes % 2 == 0].tolist()
 
 
+def _write_parts(rows: DataFrame, store: FileStore, work: str, header: bool) -> dict[str, int]:
+    """Write the rows under the folder `work`. Returns the key and size of each file."""
+    path = storage.location(store.root, work, "parts")
+    rows.write.options(**DIALECT).csv(path, header=header)
+    return {f"{work}/parts/{part.base_name}": part.size for part in _data_files(path)}
+
+
 def _join_in_place(
-    spark: SparkSession, root: str, work: str, key: str, header: bytes, parts: list[tuple[str, int]]
+    spark: SparkSession, root: str, work: str, key: str, header: bytes, parts: dict[str, int]
 ) -> None:
     folder = Folder(root, work)
     draft = f"{work}/joined"
@@ -135,18 +158,19 @@ def _join_in_place(
             target.seek(offset)
             return (sum(target.write(chunk) for chunk in source.chunks(part)),)
 
-    _on_executors(_small_table(spark, parts, "part", "offset"), "n_bytes bigint", copy_part).count()
+    offsets = list(zip(parts, accumulate(parts.values(), initial=len(header))))
+    run_for_effect(_on_executors(_small_table(spark, offsets, "part", "offset"), _SIZE, copy_part))
     folder.rename(draft, key)
 
 
 def _join_as_stream(
-    spark: SparkSession, root: str, work: str, key: str, header: bytes, parts: list[str]
+    spark: SparkSession, root: str, work: str, key: str, header: bytes, parts: dict[str, int]
 ) -> None:
-    def send_parts(_: int) -> tuple[int, str]:
+    def send_parts(_: int) -> tuple[int]:
         folder = Folder(root, work)
-        return folder.write(key, chain([header], *map(folder.chunks, parts)))
+        return folder.write(key, chain([header], *map(folder.chunks, parts)))[:1]
 
-    _on_executors(spark.range(1), "n_bytes bigint, sha256 string", send_parts).count()
+    run_for_effect(_on_executors(spark.range(1), _SIZE, send_parts))
 
 
 def _on_executors(work: DataFrame, outputs: str, handle: Handler) -> DataFrame:
@@ -166,5 +190,9 @@ def _data_files(folder: str) -> list:
     return [entry for entry in entries if entry.is_file and entry.base_name[0] not in "._"]
 
 
+def _header(rows: DataFrame) -> bytes:
+    return (",".join(map(_quoted, rows.columns)) + "\n").encode()
+
+
 def _quoted(text: str) -> str:
     return '"' + text.replace('"', '""') + '"' if set(text) & set(',"\r\n') else text

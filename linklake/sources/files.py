@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from linklake.functions.names import MAX_NAME_LENGTH
 from linklake.operators.balance import spread, spread_if_small
 from linklake.sources import storage
-from linklake.sources.rows import map_rows
+from linklake.sources.rows import map_rows, run_for_effect
 
 if TYPE_CHECKING:
     from linklake.sources.transfers import Sink
@@ -189,7 +189,7 @@ class FileStore:
                 drop=["content"],
                 threads=self.threads,
             )
-            written.write.format("noop").mode("overwrite").save()
+            run_for_effect(written)
 
     @contextmanager
     def partial_folder(self) -> Iterator[str]:

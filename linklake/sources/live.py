@@ -10,21 +10,24 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linklake.functions.content import HTML_TYPE, ZIP_MAGIC
 from linklake.functions.urls import host
-from linklake.sources.files import CHUNK_BYTES
+from linklake.sources.files import CHUNK_BYTES, measure
 from linklake.sources.rows import map_rows
-from linklake.sources.scratch import checkpoint
+from linklake.sources.scratch import materialize
 from linklake.sources.transfers import Sink, TransferError
-from linklake.sources.web import answer_columns
+from linklake.sources.web import page_text
 
 _LANE = "_lane"
-_ANSWER = "http_status int, content_type string, body binary, error string"
-_BODIES_PER_BATCH = 64
+_PAGE = "http_status int, error string, content_type string, body binary"
+_MEASURES = "http_status int, error string, n_bytes bigint, sha256 string, is_archive boolean"
+_PAGES_PER_BATCH = 64
 
 
 def http_session() -> Any:
@@ -40,6 +43,9 @@ def http_session() -> Any:
 class LiveWeb:
     """Plain GET requests that follow redirects.
 
+    Each method sends its requests at once and stores the answers, so using them never asks again.
+    Only pages are held whole; files pass through a chunk at a time.
+
     `timeout` is the longest silence in seconds, not a cap on a download's length. `new_session`
     is the place for proxies, headers and credentials.
     """
@@ -49,37 +55,47 @@ class LiveWeb:
     threads: int = 16
     new_session: Callable[[], Any] = http_session
 
-    def fetch(self, requests: DataFrame, **derived: Column) -> DataFrame:
-        """Send the requests now. A body is held whole, so use a transfer for large files."""
-        answers = map_rows(
+    def read_pages(self, requests: DataFrame, html_only: bool = False) -> DataFrame:
+        ask = partial(_Client.read_page, html_only=html_only)
+        answers = self._ask(requests, ask, _PAGE, batch_rows=_PAGES_PER_BATCH)
+        pages = answers.withColumn("html", page_text(html_only))
+        return materialize(pages.drop("content_type", "body"))
+
+    def measure(self, requests: DataFrame) -> DataFrame:
+        return materialize(self._ask(requests, _Client.measure, _MEASURES))
+
+    def send(self, work: DataFrame, sink: Sink) -> DataFrame:
+        open_reader = partial(self._opened, _Client.stream)
+        return sink.receive(self._in_lanes(work), open_reader, [_LANE], self.threads)
+
+    def _ask(self, requests: DataFrame, ask: Callable, outputs: str, **options: int) -> DataFrame:
+        return map_rows(
             self._in_lanes(requests),
             ["url", _LANE],
-            _ANSWER,
-            lambda: self._opened(_Client.read_whole),
+            outputs,
+            partial(self._opened, ask),
+            drop=[_LANE],
             threads=self.threads,
-            batch_rows=_BODIES_PER_BATCH,
-        )
-        return checkpoint(answers.select(*requests.columns, *answer_columns(derived)))
-
-    def send(self, work: DataFrame, sink: Sink) -> DataFrame:
-        return sink.receive(
-            self._in_lanes(work), lambda: self._opened(_Client.stream), [_LANE], self.threads
+            **options,
         )
 
     def _in_lanes(self, requests: DataFrame) -> DataFrame:
-        lane = F.xxhash64(host(F.col("url")), F.pmod(F.xxhash64("url"), F.lit(self.per_host)))
+        scattered = F.xxhash64("url")
+        lane = F.xxhash64(host(F.col("url")), F.pmod(scattered, F.lit(self.per_host)))
         tasks = requests.sparkSession.sparkContext.defaultParallelism
-        return requests.withColumn(_LANE, lane).repartition(tasks, _LANE)
+        laned = requests.withColumn(_LANE, lane).repartition(tasks, _LANE)
+        # Lanes take turns within a task, or all its threads would wait for the same one.
+        return laned.sortWithinPartitions(scattered)
 
     @contextmanager
     def _opened(self, method: Callable) -> Iterator[Callable]:
         with closing(_Client(self.new_session, self.timeout)) as client:
-            yield lambda url, lane: method(client, url, lane)
+            yield partial(method, client)
 
 
-class _BadStatus(TransferError):
-    def __init__(self, status: int):
-        super().__init__(f"{'client' if status < 500 else 'server'}: HTTP {status}")
+class _RequestError(TransferError):
+    def __init__(self, message: str, status: int | None):
+        super().__init__(message)
         self.status = status
 
 
@@ -91,13 +107,28 @@ class _Client:
         self._lanes: dict[int, threading.Lock] = {}
         self._timeout = timeout
 
-    def read_whole(self, url: str, lane: int) -> tuple:
+    def read_page(self, url: str, lane: int, html_only: bool) -> tuple:
+        try:
+            with self._get(url, lane) as response:
+                content_type = response.headers.get("Content-Type", "")
+                is_wanted = not html_only or content_type.lower().startswith(HTML_TYPE)
+                body = b"".join(_chunks(response)) if is_wanted else None
+                return response.status_code, None, content_type, body
+        except _RequestError as failure:
+            return failure.status, str(failure), None, None
+
+    def measure(self, url: str, lane: int) -> tuple:
+        start = bytearray()
+
+        def keep_start(chunk: bytes) -> None:
+            start.extend(chunk[: len(ZIP_MAGIC) - len(start)])
+
         try:
             with self._get(url, lane) as response:
-                body = b"".join(_chunks(response))
-                return response.status_code, response.headers.get("Content-Type"), body, None
-        except TransferError as failure:
-            return getattr(failure, "status", None), None, None, str(failure)
+                n_bytes, sha256 = measure(_chunks(response), keep_start)
+                return response.status_code, None, n_bytes, sha256, start == ZIP_MAGIC
+        except _RequestError as failure:
+            return failure.status, str(failure), None, None, None
 
     @contextmanager
     def stream(self, url: str, lane: int) -> Iterator[Iterable[bytes]]:
@@ -115,20 +146,22 @@ class _Client:
             with _transport_errors():
                 response = session.get(url, timeout=self._timeout, stream=True)
             with closing(response):
-                if 400 <= response.status_code <= 599:
-                    raise _BadStatus(response.status_code)
+                status = response.status_code
+                if 400 <= status <= 599:
+                    cause = "client" if status < 500 else "server"
+                    raise _RequestError(f"{cause}: HTTP {status}", status)
                 yield response
 
 
 def _chunks(response: Any) -> Iterator[bytes]:
-    with _transport_errors():
+    with _transport_errors(response.status_code):
         yield from response.iter_content(CHUNK_BYTES)
 
 
 @contextmanager
-def _transport_errors() -> Iterator[None]:
+def _transport_errors(status: int | None = None) -> Iterator[None]:
     """Scraped addresses make the HTTP stack fail in many ways; each fails only its own row."""
     try:
         yield
     except Exception as failure:
-        raise TransferError(f"transport: {type(failure).__name__}") from failure
+        raise _RequestError(f"transport: {type(failure).__name__}", status) from failure

@@ -45,3 +45,8 @@ def map_rows(
                     yield rows
 
     return df.mapInArrow(run, StructType(kept.schema.fields + added.fields))
+
+
+def run_for_effect(df: DataFrame) -> None:
+    """Compute every row now and keep none."""
+    df.write.format("noop").mode("append").save()

@@ -2,12 +2,21 @@
 
 import re
 import tempfile
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from linklake.sources.storage import location, unique_name
 
 
+class Counted(NamedTuple):
+    """Stored rows, and `totals` over them that always include `n_rows`."""
+
+    rows: DataFrame
+    totals: dict[str, Any]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This session's folder under `spark.checkpoint.dir`.
 
@@ -43,3 +52,11 @@ def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     path = location(path) if path else new_folder(spark, "table")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize_counted(df: DataFrame, path: str | None = None, **totals: Column) -> Counted:
+    """Like `materialize`, and compute aggregates on the way instead of in a second pass."""
+    observation = Observation()
+    named = [total.alias(name) for name, total in totals.items()]
+    rows = materialize(df.observe(observation, F.count("*").alias("n_rows"), *named), path)
+    return Counted(rows, observation.get)

@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linklake.sources import storage
 
@@ -24,6 +25,10 @@ _MARKER = "_COMMITTED"
 _VERSION = "_version"
 
 
+class ConcurrentChange(RuntimeError):
+    """Another writer changed the table after the rows to be added were derived from it."""
+
+
 class _Change(NamedTuple):
     version: int
     kind: str
@@ -52,12 +57,12 @@ class VersionedTable:
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
         if not self.version():
-            self.replace(self._scan([]))
+            self.replace(self.read())
 
     def read(self) -> DataFrame:
         """The rows as of now. Later changes don't affect the returned DataFrame."""
         current = self._current()
-        rows = self._scan([change for change in current if change.kind != "upsert"])
+        rows = self._scan([change for change in current if change.kind != "upsert"], self.schema)
         upserts = [change for change in current if change.kind == "upsert"]
         if not upserts:
             return rows
@@ -72,8 +77,14 @@ class VersionedTable:
         """Make `rows` the whole table. They may be computed from the table itself."""
         self._commit(rows, "snapshot")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys the table doesn't have."""
+    def append(self, rows: DataFrame, based_on: int | None = None) -> None:
+        """Add rows whose keys the table doesn't have.
+
+        `based_on` is the version in which the keys were found to be new. If the table has changed
+        since, they may not be any more, and nothing is added.
+        """
+        if based_on is not None and based_on != self.version():
+            raise ConcurrentChange(f"{self.root} has changed since version {based_on}.")
         self._commit(rows, "append")
 
     def upsert(self, rows: DataFrame) -> None:
@@ -94,7 +105,7 @@ class VersionedTable:
         # Numbers of unfinished changes are skipped, so what a crash left is never written into.
         version = max((change.version for change in self._changes()), default=0) + 1
         path = storage.location(self.root, f"{version:010d}-{kind}")
-        declared = self._scan([]).schema
+        declared = StructType.fromDDL(self.schema)
         rows = rows.select(declared.names).to(declared)
         if kind == "upsert":
             rows = rows.withColumn(_VERSION, F.lit(version).cast("bigint"))
@@ -121,6 +132,8 @@ class VersionedTable:
                     break
         return current[::-1]
 
-    def _scan(self, changes: list[_Change], schema: str | None = None) -> DataFrame:
-        rows = self.spark.read.schema(schema or self.schema).parquet(*(c.path for c in changes))
-        return rows if changes else rows.where(F.lit(False))
+    def _scan(self, changes: list[_Change], schema: str) -> DataFrame:
+        if not changes:
+            # The limit lets the optimizer see that there are no rows.
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*(change.path for change in changes))

@@ -15,14 +15,14 @@ from typing import Protocol
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linklake.operators.balance import spread_if_small
 from linklake.sources import storage
 from linklake.sources.files import FileStore, Folder
 from linklake.sources.rows import Handler, map_rows
-from linklake.sources.scratch import materialize
+from linklake.sources.scratch import Counted, materialize_counted
 
 RECEIPT = "n_bytes bigint, sha256 string, error string"
 
@@ -115,31 +115,34 @@ def transfer(
     store: FileStore,
     key: str,
     journal: str | None = None,
-) -> DataFrame:
+    **totals: Column,
+) -> Counted:
     """Copy each row's file from `source` at the origin to `key` in the store, now.
 
-    Returns the rows with `n_bytes` and `sha256`, or else an `error` that affects no other row.
-    Rows with a null source or key are skipped. The receipts are stored, so using them never
-    repeats a transfer.
+    Returns the rows with `n_bytes` and `sha256`, or else an `error` that affects no other row,
+    and any `totals` over them. Rows with a null source or key are skipped. These receipts are
+    stored, so using them never repeats a transfer.
 
     With a `journal` folder, files that an earlier call with that folder finished are not moved
     again, and the receipts are kept there.
     """
     notes = journal and storage.location(journal, "finished")
     kept_at = journal and storage.location(journal, "receipts", storage.unique_name())
-    finished = _read_journal(work.sparkSession, notes, key, source)
-    pending = work if finished is None else work.join(finished, [key, source], "left_anti")
+    pending, done = work, None
+    if notes and storage.exists(notes):
+        finished = _read_journal(work.sparkSession, notes, key, source)
+        pending = work.join(finished, [key, source], "left_anti").select(work.columns)
+        done = work.join(finished, [key, source])
+
     with store.partial_folder() as partial_folder:
         receipts = origin.send(pending, Sink(store, source, key, partial_folder, notes))
-        if finished is not None:
-            receipts = receipts.union(work.join(finished, [key, source]).select(receipts.columns))
-        return materialize(receipts, kept_at)
+        if done is not None:
+            receipts = receipts.union(done.select(receipts.columns))
+        return materialize_counted(receipts, kept_at, **totals)
 
 
-def _read_journal(spark: SparkSession, notes: str | None, key: str, source: str) -> DataFrame | None:
-    """The receipt of the last write to each key, if any file was noted as finished."""
-    if notes is None or not storage.exists(notes):
-        return None
+def _read_journal(spark: SparkSession, notes: str, key: str, source: str) -> DataFrame:
+    """The receipt of the last write to each key."""
     last = F.max_by(F.struct("source", "n_bytes", "sha256"), "written_at").alias("last")
     return (
         spark.read.schema(_JOURNAL)

@@ -16,19 +16,27 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linklake.functions.content import byte_length, decode_page, sha256
+from linklake.functions.content import byte_length, decode_page, is_html, looks_like_zip, sha256
 from linklake.operators.balance import lookup, spread
 from linklake.sources.transfers import Origin, Sink, read_inline
 
 
 class Web(Origin, Protocol):
-    """Answers the addresses in a `url` column, as rows or as the origin of a transfer."""
+    """Answers the addresses in a `url` column, as rows or as the origin of a transfer.
 
-    def fetch(self, requests: DataFrame, **derived: Column) -> DataFrame:
-        """Add `http_status`, `error` and the `derived` columns, which are null on failure.
+    Both methods add `http_status` and `error`; their other columns are null on failure.
+    """
 
-        They are expressions over `body` and `content_type`. They are computed where the answer
-        arrives, so that a body is never shuffled for the sake of its size or digest.
+    def read_pages(self, requests: DataFrame, html_only: bool = False) -> DataFrame:
+        """Add each body as the text `html`. Scripts are not run.
+
+        With `html_only` it is null for an answer that doesn't declare itself a web page.
+        """
+
+    def measure(self, requests: DataFrame) -> DataFrame:
+        """Add each body's `n_bytes` and `sha256`, and whether it `is_archive` by its first bytes.
+
+        They are computed where the answer arrives, so no body is shuffled for their sake.
         """
 
 
@@ -38,52 +46,57 @@ class RecordedWeb:
 
     responses: DataFrame
 
-    def answers(self, **derived: Column) -> DataFrame:
-        """What `fetch` gives for every recorded address."""
-        status = F.col("http_status")
-        error = (
-            F.when(F.col("error").isNotNull(), F.format_string("transport: %s", "error"))
-            .when(status.isNull(), "transport: no status")
-            .when(status.between(400, 499), F.format_string("client: HTTP %d", status))
-            .when(status.between(500, 599), F.format_string("server: HTTP %d", status))
+    def read_pages(self, requests: DataFrame, html_only: bool = False) -> DataFrame:
+        # A few addresses stand for a lot of text, and parsing it is what comes next.
+        return self._answer(spread(requests), html=page_text(html_only))
+
+    def measure(self, requests: DataFrame) -> DataFrame:
+        body = F.col("body")
+        return self._answer(
+            requests,
+            n_bytes=byte_length(body),
+            sha256=sha256(body),
+            is_archive=looks_like_zip(body),
         )
-        judged = self.responses.withColumns({"error": error, "body": F.coalesce("body", F.lit(b""))})
-        return judged.select("url", *answer_columns(derived))
 
-    def fetch(self, requests: DataFrame, **derived: Column) -> DataFrame:
+    def send(self, work: DataFrame, sink: Sink) -> DataFrame:
+        answered = self._answer(spread(work), body=F.col("body")).drop("http_status")
+        return sink.receive(answered, lambda: nullcontext(read_inline), ["body", "error"])
+
+    def all_pages(self) -> DataFrame:
+        """The `url` and `html` of every recorded answer that is a web page."""
+        return self._answers(html=page_text(html_only=True)).select("url", "html").dropna()
+
+    def _answer(self, requests: DataFrame, **derived: Column) -> DataFrame:
         unrecorded = F.when(F.col("http_status").isNull(), "unrecorded: no such address")
         return (
-            lookup(requests, self.answers(**derived), "url")
+            lookup(requests, self._answers(**derived), "url")
             .withColumn("error", F.coalesce("error", unrecorded))
             .select(*requests.columns, "http_status", "error", *derived)
         )
 
-    def send(self, work: DataFrame, sink: Sink) -> DataFrame:
-        answered = self.fetch(spread(work), body=F.col("body")).drop("http_status")
-        return sink.receive(answered, lambda: nullcontext(read_inline), ["body", "error"])
+    def _answers(self, **derived: Column) -> DataFrame:
+        """Each address's outcome, with values `derived` from `body` and `content_type`."""
+        status = F.col("http_status")
+        error = (
+            F.when(F.col("error").isNotNull(), F.format_string("transport: %s", "error"))
+            .when(status.isNull(), "transport: no status")
+            .when(status.between(400, 499), F.format_string("client: HTTP %d", status))
+            .when(status.between(500, 599), F.format_string("server: HTTP %d", status))
+        )
+        judged = {"error": error, "body": F.coalesce("body", F.lit(b""))}
+        succeeded = F.col("error").isNull()
+        values = [F.when(succeeded, value).alias(name) for name, value in derived.items()]
+        return self.responses.withColumns(judged).select("url", "http_status", "error", *values)
 
 
-def answer_columns(derived: dict[str, Column]) -> list[Column]:
-    """The columns that `Web.fetch` adds, from those of a raw answer."""
-    error = F.col("error")
-    values = [F.when(error.isNull(), value).alias(name) for name, value in derived.items()]
-    return [F.col("http_status"), error, *values]
+def page_text(html_only: bool) -> Column:
+    """An answer's `body` as text, by its `content_type`."""
+    content_type = F.col("content_type")
+    text = decode_page(F.col("body"), content_type)
+    return F.when(is_html(content_type), text) if html_only else text
 
 
 def failure_cause(error: Column) -> Column:
     """The cause with which an `error` starts."""
     return F.substring_index(error, ":", 1)
-
-
-def fetch_pages(requests: DataFrame, web: Web) -> DataFrame:
-    """Add each address's `html`, or an `error`. Scripts are not run."""
-    return web.fetch(requests, html=decode_page(F.col("body"), F.col("content_type")))
-
-
-def fetch_receipts(links: DataFrame, web: Web) -> DataFrame:
-    """Request each distinct `url` once, and report its body's size and digest or an `error`."""
-    body = F.col("body")
-    urls = links.select("url").distinct()
-    return web.fetch(urls, n_bytes=byte_length(body), sha256=sha256(body)).select(
-        "url", F.col("error").isNull().alias("ok"), "http_status", "n_bytes", "sha256", "error"
-    )

@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linklake.functions.names import KEY_PREFIX, is_safe_name, lake_key
 from linklake.functions.statuses import ERROR, UPLOADED
-from linklake.operators.balance import lookup
+from linklake.operators.balance import lookup, spread
 from linklake.operators.ledger import backlog
 from linklake.plans.ingest import RunOptions, ingest_pages
 from linklake.plans.workspace import Workspace
 from linklake.sources.files import FileStore
+from linklake.sources.scratch import materialize
 from linklake.sources.tables import VersionedTable
 from linklake.sources.transfers import RowContent, transfer
 from linklake.sources.web import Web
@@ -35,7 +36,9 @@ def start_ingest(
 
 def receipts_table(spark: SparkSession, root: str) -> VersionedTable:
     """What `start_publish_arrivals` did for each ledger row."""
-    schema = "id bigint, name string, status string, lake_path string, n_bytes bigint, sha256 string"
+    schema = (
+        "id bigint, name string, status string, lake_path string, n_bytes bigint, sha256 string"
+    )
     return VersionedTable(spark, root, schema, ("id",))
 
 
@@ -49,21 +52,25 @@ def start_publish_arrivals(
 ) -> StreamingQuery:
     """Publish a stream of `staging_path` and `content` for the staged rows that await them.
 
-    Files that no staged row records are passed over. The ledger is not changed.
+    Files that no staged row records are passed over, and rows that share a name and a path share
+    one copy. The ledger is read as it is at the start, and is not changed.
     """
-    waiting = backlog(ledger).select("id", "name", "staging_path")
+    file = ["name", "staging_path"]
+    waiting = backlog(ledger).select("id", *file)
     name, is_copied = F.col("name"), F.col("error").isNull()
+    key = F.when(is_safe_name(name), lake_key(name, key_prefix))
+    awaited = materialize(spread(waiting.select(*file).distinct()).withColumn("key", key))
 
     def publish(batch: DataFrame) -> None:
-        arrived = lookup(waiting, batch.select("staging_path", "content"), "staging_path", "inner")
-        work = arrived.withColumn("key", F.when(is_safe_name(name), lake_key(name, key_prefix)))
-        outcomes = transfer(work, RowContent(), "staging_path", lake, "key").withColumns(
+        work = lookup(awaited, batch.select("staging_path", "content"), "staging_path", "inner")
+        copies = transfer(work, RowContent(), "staging_path", lake, "key").rows
+        outcomes = copies.dropDuplicates(file).withColumns(
             {
                 "status": F.when(is_copied, UPLOADED).otherwise(ERROR),
                 "lake_path": F.when(is_copied, F.col("key")),
             }
         )
-        receipts.upsert(outcomes.dropDuplicates(["id"]))
+        receipts.upsert(lookup(waiting, outcomes, file, "inner"))
 
     lake.create()
     return run.start(files, publish)

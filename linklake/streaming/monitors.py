@@ -24,7 +24,7 @@ def hourly_table(spark: SparkSession, root: str) -> VersionedTable:
 def start_hourly(attempts: DataFrame, run: StreamRun, table: VersionedTable) -> StreamingQuery:
     """Keep `hourly_table` current. Each attempt counts once, however late it comes again.
 
-    That takes one state entry per attempt, so use the RocksDB state store for a long history.
+    That takes one state entry per attempt, which is why `get_session` keeps state in RocksDB.
     """
     received = F.when(F.col("error").isNull(), F.col("n_bytes"))
     hours = (
@@ -77,7 +77,9 @@ def start_publish_lag(
     def merge(batch: DataFrame) -> None:
         downloads = matches.read().select("download_id", "name", "downloaded_at", F.lit(False))
         stored = uploads.read().select("*", F.lit(True)).union(downloads).toDF(*columns)
-        spans = batch.groupBy("name").agg(F.min(started).alias("first"), F.max(started).alias("last"))
+        spans = batch.groupBy("name").agg(
+            F.min(started).alias("first"), F.max(started).alias("last")
+        )
         end = F.when(is_upload, F.col("last") + limit).otherwise(F.col("last"))
         around = lookup(stored, spans, "name", "inner").where(
             started.between(F.col("first") - limit, end)
@@ -100,7 +102,9 @@ def start_publish_lag(
         )
         uploads.upsert(timeline.rows.where(is_upload))
 
-    successes = attempts.where(
-        F.col("step").isin("download", "upload") & F.col("error").isNull() & F.col("name").isNotNull()
+    successes = (
+        attempts.where(F.col("step").isin("download", "upload"))
+        .where(F.col("error").isNull() & F.col("name").isNotNull())
+        .withColumn("is_upload", F.col("step") == "upload")
     )
-    return run.start(successes.withColumn("is_upload", F.col("step") == "upload").select(columns), merge)
+    return run.start(successes.select(columns), merge)

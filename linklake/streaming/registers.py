@@ -24,7 +24,9 @@ def sightings_table(spark: SparkSession, root: str) -> VersionedTable:
 def start_sightings(links: DataFrame, run: StreamRun, table: VersionedTable) -> StreamingQuery:
     """Keep `sightings_table` current from a stream of scraped links."""
     sighting = F.struct("scraped_at", *SCRAPE_ORDER, "url")
-    extremes = links.groupBy("name").agg(F.min(sighting).alias("first"), F.max(sighting).alias("last"))
+    extremes = links.groupBy("name").agg(
+        F.min(sighting).alias("first"), F.max(sighting).alias("last")
+    )
     register = extremes.select(
         "name",
         F.col("first.scraped_at").alias("first_seen"),
@@ -74,7 +76,7 @@ def current_links(listings: DataFrame) -> DataFrame:
 
 
 def sequenced_ledger(ledger: DataFrame, root: str) -> VersionedTable:
-    """A ledger that remembers each row's last update as `last_seq`; a new one starts as `ledger`."""
+    """A ledger with each row's last update as `last_seq`; a new one starts as `ledger`."""
     table = VersionedTable(ledger.sparkSession, root, f"{LEDGER}, last_seq bigint", ("id",))
     if not table.version():
         table.replace(ledger.withColumn("last_seq", F.lit(None).cast("bigint")))
@@ -85,7 +87,8 @@ def start_status_merge(updates: DataFrame, run: StreamRun, table: VersionedTable
     """Merge a stream of status updates into a `sequenced_ledger`; a name's highest `seq` wins."""
 
     def merge(batch: DataFrame) -> None:
-        rows = lookup(table.read().drop("status", "lake_path"), last_updates(batch), "name", "inner")
+        stored = table.read().drop("status", "lake_path")
+        rows = lookup(stored, last_updates(batch), "name", "inner")
         newer = rows.where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
         table.upsert(newer.withColumn("last_seq", F.col("seq")))
 

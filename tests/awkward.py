@@ -48,8 +48,11 @@ def write_awkward_dataset(folder: Path, seed: int = 0) -> str:
         return other if rng.random() < 0.15 else value
 
     def moment():
-        time = timedelta(hours=rng.choice([0, 0, 5, 21]), microseconds=rng.choice([0, 0, 1, 999999]))
-        return START + timedelta(days=hot([6, 0, 1, 2, 5, 7, 11, 12, 19])) + time
+        return START + timedelta(
+            hours=rng.choice([0, 0, 5, 21]),
+            microseconds=rng.choice([0, 0, 1, 999999]),
+            days=hot([6, 0, 1, 2, 5, 7, 11, 12, 19]),
+        )
 
     def ids(count):
         return rng.sample([*range(-count, 2 * count), *range(2**40, 2**40 + count)], count)
@@ -112,6 +115,9 @@ def write_awkward_dataset(folder: Path, seed: int = 0) -> str:
     def position():
         return rng.choice([None, None, rng.randrange(12), 1003])
 
+    def export_row(row_id, name):
+        return row_id, name, sometimes(2**62 - row_id, rng.choice([None, -1]))
+
     exported = [*names, None, " pad ", "a\rb", "a\r\nb", '"', '\\",', "#1", "id,name,value\n"]
     return write_dataset(
         folder,
@@ -139,7 +145,5 @@ def write_awkward_dataset(folder: Path, seed: int = 0) -> str:
         lake_objects=[(key, content, moment()) for key, content in stored("raw") + stored("old")],
         transfer_log=delivered([attempt(n) for n in ids(500)]),
         publish_rules=list(zip(ids(len(PREFIXES) + 1), [*PREFIXES, None], strict=True)),
-        export_rows=delivered(
-            [(n, name, sometimes(2**62 - n, rng.choice([None, -1]))) for n, name in enumerate(exported)]
-        ),
+        export_rows=delivered([export_row(*numbered) for numbered in enumerate(exported)]),
     )

@@ -4,8 +4,7 @@ import hashlib
 import io
 import zipfile
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
 
@@ -13,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linklake import schemas
 from linklake.sources.storage import resolve
@@ -86,16 +86,22 @@ def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(df, rows)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan, as `explain("formatted")` prints it."""
+    return df.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {df}", df=df).first()[0]
+
+
+def largest_share(df: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = Counter(rows_of(df.select(F.spark_partition_id())))
+    return max(sizes.values()) / sizes.total()
 
 
 def files_under(root: str | Path) -> dict[str, bytes]:
