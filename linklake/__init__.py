@@ -4,6 +4,21 @@ import sys
 
 from pyspark import cloudpickle
 
+from linklake.plans.ingest import RunOptions, ingest_pages, ingest_watch_list
+from linklake.plans.workspace import Workspace
+from linklake.session import get_session
+from linklake.sources.live import LiveWeb
+from linklake.sources.web import RecordedWeb
+
+__all__ = [
+    "LiveWeb",
+    "RecordedWeb",
+    "RunOptions",
+    "Workspace",
+    "get_session",
+    "ingest_pages",
+    "ingest_watch_list",
+]
 __version__ = "0.1.0"
 
 # The few helpers that run in Python workers travel with their tasks, so executors don't need

@@ -7,14 +7,19 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linklake import jobs, schemas
+from linklake.common.scratch import materialize_counted
+from linklake.functions.html import register_anchors
 from linklake.functions.names import KEY_PREFIX
 from linklake.jobs.lake import LEDGER_EXPORT_KEY
 from linklake.operators.links import END_ID, START_ID
 from linklake.plans import upkeep
+from linklake.plans.crawl import crawl
 from linklake.plans.ingest import RunOptions, ingest_pages, ingest_watch_list
 from linklake.plans.publish import publish_backlog, publish_valid_archives
+from linklake.plans.stage import download_receipts
 from linklake.plans.workspace import Workspace
 from linklake.session import get_session
 from linklake.sources.csv import export_csv_object
@@ -28,6 +33,9 @@ from linklake.streaming.runner import StreamRun, read_inbox
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print its summary as a line of JSON."""
     args = _parser().parse_args(argv)
+    if args.command is _list_jobs:
+        _list_jobs()
+        return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("linklake").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or get_session(args.master)
@@ -40,18 +48,13 @@ def _ingest(spark: SparkSession, args: Namespace) -> dict:
     if args.pages:
         pages = spark.read.schema(schemas.PAGES).parquet(args.pages)
         return ingest_pages(workspace, pages, web, options).counts()
-    if args.watch_list:
-        watch_list = spark.read.schema(schemas.WATCH_LIST).parquet(args.watch_list)
-    else:
-        rows = [(number, url, None, None, None) for number, url in enumerate(args.url, 1)]
-        watch_list = spark.createDataFrame(rows, schemas.WATCH_LIST)
-    return ingest_watch_list(workspace, watch_list, web, options).counts()
+    return ingest_watch_list(workspace, _watch_list(spark, args), web, options).counts()
 
 
 def _stream(spark: SparkSession, args: Namespace) -> dict:
     """Ingest the pages that have arrived in a folder since the last call."""
     workspace = _workspace(spark, args)
-    pages = read_inbox(spark, args.inbox, schemas.PAGES)
+    pages = read_inbox(spark, args.inbox, schemas.PAGES, args.files_per_batch)
     run = StreamRun(f"{workspace.root}/streams/ingest/progress", args.interval)
     query = start_ingest(pages, run, workspace, _web(spark, args), _options(args))
     query.awaitTermination()
@@ -68,6 +71,11 @@ def _publish_archives(spark: SparkSession, args: Namespace) -> dict:
     return _tally(publish_valid_archives(_workspace(spark, args)), "verdict")
 
 
+def _crawl(spark: SparkSession, args: Namespace) -> dict:
+    """List the pages that can be reached from some pages without leaving their hosts."""
+    return _deliver(crawl(_watch_list(spark, args), _web(spark, args), same_hosts=True), args)
+
+
 def _retry(spark: SparkSession, args: Namespace) -> dict:
     """Download again the files that failed or went missing."""
     workspace, web = _workspace(spark, args), _web(spark, args)
@@ -86,11 +94,27 @@ def _refresh(spark: SparkSession, args: Namespace) -> dict:
     return _tally(actions, "action")
 
 
+def _restore(spark: SparkSession, args: Namespace) -> dict:
+    """Copy the objects that the lake has lost from the staging area again."""
+    lost = upkeep.restore_lost(_workspace(spark, args))
+    counts = F.count("*").alias("lost"), F.count_if("restored").alias("restored")
+    return lost.agg(*counts).first().asDict()
+
+
 def _status(spark: SparkSession, args: Namespace) -> dict:
     """Count the ledger's rows by status."""
     return _tally(_workspace(spark, args).ledger.read(), "status")
 
 
+def _query(spark: SparkSession, args: Namespace) -> dict:
+    """Run Spark SQL over a workspace's views `ledger` and `downloads`."""
+    workspace = _workspace(spark, args)
+    workspace.ledger.read().createOrReplaceTempView("ledger")
+    download_receipts(workspace).createOrReplaceTempView("downloads")
+    register_anchors(spark)
+    return _deliver(spark.sql(args.sql), args)
+
+
 def _import_ledger(spark: SparkSession, args: Namespace) -> dict:
     """Replace the ledger by one that is kept in a database."""
     ledger, column = _workspace(spark, args).ledger, args.lake_path_column
@@ -105,21 +129,28 @@ def _export_ledger(spark: SparkSession, args: Namespace) -> dict:
     return {"object": f"{workspace.lake.root}/{args.key}"}
 
 
+def _merge_ledger(spark: SparkSession, args: Namespace) -> dict:
+    """Merge the ledger rows that share a name."""
+    return _tally(upkeep.merge_duplicates(_workspace(spark, args)), "status")
+
+
 def _check_lake(spark: SparkSession, args: Namespace) -> dict:
     """Write a small sample to the lake and read it back, to try address and credentials."""
     return {"rows": upkeep.check_lake(spark, _workspace(spark, args).lake).count()}
 
 
 def _job(spark: SparkSession, args: Namespace) -> dict:
-    """Run a ready-made job over a dataset, and show or store its result."""
+    """Run a ready-made job over a dataset."""
     job = jobs.catalogue()[args.name]
     writes = "root" in inspect.signature(job).parameters
     result = job(spark, args.data, root=args.root) if writes else job(spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=60)
-    return {"job": args.name, "output": args.output}
+    return _deliver(result, args)
+
+
+def _list_jobs() -> None:
+    """List the ready-made jobs."""
+    for name, job in jobs.catalogue().items():
+        print(f"{name:<27}{job.__doc__.splitlines()[0]}")
 
 
 def _workspace(spark: SparkSession, args: Namespace) -> Workspace:
@@ -133,10 +164,17 @@ def _workspace(spark: SparkSession, args: Namespace) -> Workspace:
     )
 
 
+def _watch_list(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.watch_list:
+        return spark.read.schema(schemas.WATCH_LIST).parquet(args.watch_list)
+    rows = [(number, url, None, None, None) for number, url in enumerate(args.url, 1)]
+    return spark.createDataFrame(rows, schemas.WATCH_LIST)
+
+
 def _web(spark: SparkSession, args: Namespace) -> Web:
     if args.recording:
         return RecordedWeb(spark.read.schema(schemas.WEB_RESPONSES).parquet(args.recording))
-    return LiveWeb(timeout=args.timeout, per_host=args.per_host)
+    return LiveWeb(timeout=args.timeout, per_host=args.per_host, retries=args.retries)
 
 
 def _options(args: Namespace) -> RunOptions:
@@ -147,63 +185,92 @@ def _tally(rows: DataFrame, column: str) -> dict:
     return dict(rows.groupBy(column).count().orderBy(column).collect())
 
 
-def _parser() -> ArgumentParser:
-    workspace = ArgumentParser(add_help=False)
-    workspace.add_argument("--root", required=True, help="the workspace, on shared storage")
+def _deliver(result: DataFrame, args: Namespace) -> dict:
+    """Store a result whole if `--output` says where, or else show its first rows."""
+    if not args.output:
+        result.show(truncate=60)
+        return {"output": None}
+    _, totals = materialize_counted(result, args.output)
+    return {"output": args.output, "rows": totals["n_rows"]}
+
+
+def _workspace_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--root", required=True, help="the workspace, on shared storage")
     for part in ("ledger", "staging", "lake"):
-        workspace.add_argument(f"--{part}-root", help="if it isn't under the workspace's root")
-    workspace.add_argument("--key-prefix", default=KEY_PREFIX, help="the folder within the lake")
+        parser.add_argument(f"--{part}-root", help="if it isn't under the workspace's root")
+    parser.add_argument("--key-prefix", default=KEY_PREFIX, help="the folder within the lake")
+
+
+def _web_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--recording", help="a table of responses to use instead of the live web")
+    parser.add_argument("--timeout", type=float, default=LiveWeb.timeout, help="seconds")
+    parser.add_argument("--per-host", type=int, default=LiveWeb.per_host, help="requests at a time")
+    parser.add_argument("--retries", type=int, default=LiveWeb.retries, help="when a host is busy")
+
+
+def _link_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--start-id", type=int, default=START_ID, help="first anchor position")
+    parser.add_argument("--end-id", type=int, default=END_ID, help="last anchor position")
+    parser.add_argument("--base", help="put before relative addresses instead of the page's origin")
+
+
+def _prefix_argument(parser: ArgumentParser) -> None:
+    parser.add_argument("--name-prefix", help="publish only names that start with this pattern")
 
-    web = ArgumentParser(add_help=False)
-    web.add_argument("--recording", help="a table of responses to use instead of the live web")
-    web.add_argument("--timeout", type=float, default=LiveWeb.timeout, help="seconds")
-    web.add_argument("--per-host", type=int, default=LiveWeb.per_host, help="requests at a time")
 
-    links = ArgumentParser(add_help=False)
-    links.add_argument("--start-id", type=int, default=START_ID, help="first anchor position")
-    links.add_argument("--end-id", type=int, default=END_ID, help="last anchor position")
-    links.add_argument("--base", help="put before relative addresses instead of the page's origin")
+def _output_argument(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="a new folder for the result, as Parquet")
 
-    prefix = ArgumentParser(add_help=False)
-    prefix.add_argument("--name-prefix", help="publish only names that start with this pattern")
 
+def _page_arguments(parser: ArgumentParser, rendered: bool = False) -> None:
+    pages = parser.add_mutually_exclusive_group(required=True)
+    pages.add_argument("--url", nargs="+", help="listing pages to fetch")
+    pages.add_argument("--watch-list", help="a table of listing pages to fetch")
+    if rendered:
+        pages.add_argument("--pages", help="a table of pages that were rendered beforehand")
+
+
+def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="linklake", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless the deployment sets it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Callable, *options: ArgumentParser) -> ArgumentParser:
-        summary = command.__doc__
-        added = commands.add_parser(name, help=summary, description=summary, parents=options)
+    def add(name: str, command: Callable, *arguments: Callable) -> ArgumentParser:
+        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
+        for add_arguments in arguments:
+            add_arguments(added)
         return added
 
-    ingest = add("ingest", _ingest, workspace, web, links, prefix)
-    pages = ingest.add_mutually_exclusive_group(required=True)
-    pages.add_argument("--url", nargs="+", help="listing pages to fetch")
-    pages.add_argument("--watch-list", help="a table of listing pages to fetch")
-    pages.add_argument("--pages", help="a table of pages that were rendered beforehand")
-
-    stream = add("stream", _stream, workspace, web, links, prefix)
+    run_arguments = _workspace_arguments, _web_arguments, _link_arguments, _prefix_argument
+    _page_arguments(add("ingest", _ingest, *run_arguments), rendered=True)
+    stream = add("stream", _stream, *run_arguments)
     stream.add_argument("--inbox", required=True, help="a folder of Parquet files with pages")
     stream.add_argument("--interval", help="keep running and look this often, e.g. '5 minutes'")
+    stream.add_argument("--files-per-batch", type=int, help="work a backlog off in smaller runs")
+    add("publish", _publish, _workspace_arguments, _prefix_argument)
+    add("publish-archives", _publish_archives, _workspace_arguments)
+    add("crawl", _crawl, _page_arguments, _web_arguments, _output_argument)
 
-    add("publish", _publish, workspace, prefix)
-    add("publish-archives", _publish_archives, workspace)
-    retry = add("retry", _retry, workspace, web)
+    retry = add("retry", _retry, _workspace_arguments, _web_arguments)
     retry.add_argument("--moved-in", help="a table of scraped links; retry only moved files, there")
-    add("refresh", _refresh, workspace, web)
-    add("status", _status, workspace)
-    add("check-lake", _check_lake, workspace)
-    add("export-ledger", _export_ledger, workspace).add_argument("--key", default=LEDGER_EXPORT_KEY)
-
-    import_ledger = add("import-ledger", _import_ledger, workspace)
+    add("refresh", _refresh, _workspace_arguments, _web_arguments)
+    add("restore", _restore, _workspace_arguments)
+    add("check-lake", _check_lake, _workspace_arguments)
+
+    add("status", _status, _workspace_arguments)
+    add("query", _query, _workspace_arguments, _output_argument).add_argument("sql")
+    add("merge-ledger", _merge_ledger, _workspace_arguments)
+    export_ledger = add("export-ledger", _export_ledger, _workspace_arguments)
+    export_ledger.add_argument("--key", default=LEDGER_EXPORT_KEY)
+    import_ledger = add("import-ledger", _import_ledger, _workspace_arguments)
     import_ledger.add_argument("--jdbc-url", required=True)
     import_ledger.add_argument("--table", required=True)
     import_ledger.add_argument("--lake-path-column", default="lake_path")
 
-    job = add("job", _job)
-    job.add_argument("name", choices=sorted(jobs.catalogue()), metavar="NAME", help="%(choices)s")
+    add("jobs", _list_jobs)
+    job = add("job", _job, _output_argument)
+    job.add_argument("name", choices=jobs.catalogue(), metavar="NAME", help="see `linklake jobs`")
     job.add_argument("--data", required=True, help="the dataset's folder")
     job.add_argument("--root", help="where the job keeps what it writes")
-    job.add_argument("--output", help="a new folder for the result, as Parquet")
     return parser

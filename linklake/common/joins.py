@@ -1,7 +1,8 @@
-"""Keeping tasks even when one key holds a large share of the rows.
+"""Joins that keep tasks even when one key holds a large share of the rows.
 
 One label, address or host often has a tenth of a table or more. Aggregations cope, because they
-combine rows before the shuffle; joins need `lookup`, and windows need `ordering.Timeline`.
+combine rows before the shuffle; joins need this module, and windows need `ordering.Timeline`.
+Nothing here forces a broadcast: Spark chooses one only for a side within its threshold.
 """
 
 from collections.abc import Sequence
@@ -9,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklake.operators.sizes import estimated_bytes, fits_broadcast
+from linklake.common.partitions import shuffle_partitions
+from linklake.common.sizes import fits_broadcast
 
 _SALT = "_salt"
 _PROBE_FRACTION = 0.02
 _MAX_SALTED_KEYS = 256
-_SPLIT_BYTES = 128 << 20
 
 
 def lookup(
@@ -38,44 +39,39 @@ def lookup(
         return rows.join(table, keys, how)
     if fits_broadcast(rows):
         return rows.join(table if how == "inner" else _matching(table, rows, keys), keys, how)
+    return _salted_join(rows, table, keys, how, rows if keys_like is None else keys_like)
 
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = _frequent_key_hashes(rows if keys_like is None else keys_like, keys, n_salts)
-    is_frequent = F.xxhash64(*keys).isin(frequent)
-    # Unlike a random number this is the same when a task is retried, and it still parts copies.
-    scattered = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(n_salts))
-    all_salts = F.sequence(F.lit(0), F.when(is_frequent, n_salts - 1).otherwise(0))
-    return (
-        rows.withColumn(_SALT, F.when(is_frequent, scattered).otherwise(0))
-        .join(table.withColumn(_SALT, F.explode(all_salts)), [*keys, _SALT], how)
-        .drop(_SALT)
-    )
+
+def absent_from(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Those of `rows`, one per key, whose key `table` doesn't have. The table may repeat keys."""
+    known = table.select(key)
+    if not fits_broadcast(known):
+        known = (_matching(known, rows, [key]) if fits_broadcast(rows) else known).distinct()
+    return rows.join(known, key, "left_anti")
 
 
-def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A large `table` cut down to the keys of few `rows`; in any other case, the table itself.
+def _matching(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """A large table cut down to the keys of a few rows.
 
     An outer or anti join can't broadcast its left side, so a small batch would otherwise have the
     whole table shuffled to meet it.
     """
-    if fits_broadcast(table) or not fits_broadcast(rows):
-        return table
-    return _matching(table, rows, keys)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Deal rows out to every core, before work that costs far more than the rows' size shows."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    return table.join(rows.select(*keys), keys, "left_semi")
 
 
-def spread_if_small(df: DataFrame) -> DataFrame:
-    """Like `spread` for rows that carry content: a scan that fills the cores stays unshuffled."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return spread(df) if estimated_bytes(df) < cores * _SPLIT_BYTES else df
-
-
-def _matching(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return table.join(rows.select(*keys), list(keys), "left_semi")
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, keys_like: DataFrame
+) -> DataFrame:
+    n_salts = shuffle_partitions(rows.sparkSession)
+    is_frequent = F.xxhash64(*keys).isin(_frequent_key_hashes(keys_like, keys, n_salts))
+    # Unlike a random number this is the same when a task is retried, and it still parts copies.
+    scattered = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(n_salts))
+    all_salts = F.sequence(F.lit(0), F.when(is_frequent, n_salts - 1).otherwise(0))
+    return (
+        rows.withColumn(_SALT, F.when(is_frequent, scattered).otherwise(0))
+        .join(table.withColumn(_SALT, F.explode(all_salts)), [*keys, _SALT], how)
+        .drop(_SALT)
+    )
 
 
 def _frequent_key_hashes(rows: DataFrame, keys: list[str], n_partitions: int) -> list[int]:

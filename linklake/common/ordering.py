@@ -13,7 +13,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from linklake.sources.scratch import checkpoint
+from linklake.common.scratch import checkpoint
 
 _RANGE = "_range"
 _INDEX = "_index"

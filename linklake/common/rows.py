@@ -1,10 +1,11 @@
-"""Doing one piece of I/O for each row, on the executors."""
+"""Small steps that run on the executors, over Arrow batches of rows."""
 
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -47,6 +48,20 @@ def map_rows(
     return df.mapInArrow(run, StructType(kept.schema.fields + added.fields))
 
 
+def drop_nearby_copies(df: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key within each Arrow batch, without a shuffle.
+
+    A stream's `dropDuplicates` shuffles every row first, so without this step all copies of a
+    row that was sent over and over would meet in one task.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return df.mapInArrow(run, df.schema)
+
+
 def run_for_effect(df: DataFrame) -> None:
     """Compute every row now and keep none."""
     df.write.format("noop").mode("append").save()

@@ -1,13 +1,12 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
-import re
 import tempfile
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linklake.sources.storage import location, unique_name
+from linklake.common.storage import location, unique_name
 
 
 class Counted(NamedTuple):
@@ -25,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not folder and not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="linklake-"))
     return context.getCheckpointDir()

@@ -12,8 +12,8 @@ _UNITS = ("", "k", "m", "g", "t", "p", "e")
 def estimated_bytes(df: DataFrame) -> float:
     """The optimizer's estimate. It is close for a scan, and far too high after a join."""
     # Spark uncaches the very DataFrame that a statement was given, so this one gets a derived one.
-    plan = df.sparkSession.sql("EXPLAIN COST SELECT * FROM {df}", df=df.where("true")).first()[0]
-    size = re.search(r"sizeInBytes=([^,)]+)", plan)
+    explained = df.sparkSession.sql("EXPLAIN COST SELECT * FROM {df}", df=df.where("true"))
+    size = re.search(r"sizeInBytes=([^,)]+)", explained.collect()[0].plan)
     return _parse_bytes(size[1]) if size else inf
 
 

@@ -1,7 +1,8 @@
 """Locations that both Spark and Python workers can reach.
 
 A location is a URI as Spark takes it (`s3a://`, `gs://`, `hdfs://`, `file:`). A bare path means
-a file system that is mounted at that path on every machine.
+a file system that is mounted at that path on every machine. Workers take credentials for S3 from
+the usual AWS sources, and the address of a compatible store from `AWS_ENDPOINT_URL`.
 """
 
 import os
@@ -36,7 +37,9 @@ def resolve(uri: str) -> tuple[fs.FileSystem, str]:
     if scheme == "file":
         return fs.LocalFileSystem(), path
     if scheme in ("s3", "s3a"):
-        return fs.S3FileSystem(allow_bucket_creation=True), authority + path
+        endpoint = os.environ.get("AWS_ENDPOINT_URL")
+        s3 = fs.S3FileSystem(endpoint_override=endpoint, allow_bucket_creation=True)
+        return s3, authority + path
     filesystem, base = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
     return filesystem, base.rstrip("/") + path
 

@@ -6,6 +6,20 @@ from pyspark.sql import functions as F
 ZIP_MAGIC = b"PK"
 HTML_TYPE = "text/html"
 
+# The bytes with which each binary format starts.
+_MAGIC_NUMBERS = {"zip": ZIP_MAGIC, "pdf": b"%PDF-", "gzip": b"\x1f\x8b"}
+# How a web page starts, after a byte order mark and white space, and how far to look for that.
+_HTML_START = r"(?i)^(\xEF\xBB\xBF)?\s*<(!doctype html|html|head|body)"
+_HTML_START_BYTES = 512
+# The file extensions that promise each kind of content. Plain text has no mark of its own.
+_EXTENSIONS = {
+    "zip": ("zip", "xlsx", "docx"),
+    "pdf": ("pdf",),
+    "gzip": ("gz",),
+    "html": ("htm", "html"),
+    "other": ("csv", "txt"),
+}
+
 
 def byte_length(content: Column) -> Column:
     """The size of the content in bytes."""
@@ -19,7 +33,22 @@ def sha256(content: Column) -> Column:
 
 def looks_like_zip(content: Column) -> Column:
     """Whether the content starts as a ZIP archive does."""
-    return F.substring(content, 1, len(ZIP_MAGIC)) == F.lit(ZIP_MAGIC)
+    return _starts_with(content, ZIP_MAGIC)
+
+
+def kind_of_content(content: Column) -> Column:
+    """The format that a file's signature shows: `zip`, `pdf`, `gzip`, `html`, `empty`, `other`."""
+    kind = F.when(F.length(content) == 0, "empty")
+    for name, magic in _MAGIC_NUMBERS.items():
+        kind = kind.when(_starts_with(content, magic), name)
+    start = F.decode(F.substring(content, 1, _HTML_START_BYTES), "ISO-8859-1")
+    return kind.when(start.rlike(_HTML_START), "html").otherwise("other")
+
+
+def kind_by_extension(name: Column) -> Column:
+    """The `kind_of_content` that a file's name promises; null if it promises none."""
+    extension = F.lower(F.regexp_extract(name, r"\.([A-Za-z]+)\z", 1))
+    return F.coalesce(*(F.when(extension.isin(*ends), kind) for kind, ends in _EXTENSIONS.items()))
 
 
 def is_html(content_type: Column) -> Column:
@@ -33,3 +62,7 @@ def decode_page(body: Column, content_type: Column) -> Column:
     return F.when(is_latin, F.decode(body, "ISO-8859-1")).otherwise(
         F.make_valid_utf8(body.cast("string"))
     )
+
+
+def _starts_with(content: Column, magic: bytes) -> Column:
+    return F.substring(content, 1, len(magic)) == F.lit(magic)

@@ -7,12 +7,11 @@ it. Time is linear in the page's length, and any text is accepted.
 """
 
 import re
-from collections import defaultdict
 from html import unescape
 from html.entities import html5
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The HTML elements that have no content and no end tag.
@@ -28,14 +27,17 @@ _COMMENT_OR_CODE = r"""!-- .*? (?: --> | \Z )
     | style  (?=[\s/>]) .*? (?: </style\s*>  | \Z )"""
 _CUT_TAG_OR_DECLARATION = r"/?[a-z].* | [!?/][^>]*+>?"
 
+# Any one piece of markup. A tag gives three groups: its slash, its name and its attributes.
 _MARKUP = re.compile(
     rf"<(?: {_COMMENT_OR_CODE} | (/?)({_NAME})({_ATTRIBUTES})> | {_CUT_TAG_OR_DECLARATION} )",
     _FLAGS,
 )
+# All text and markup up to the next anchor, its start tag, and the plain text after that.
 _UP_TO_ANCHOR = re.compile(
     rf"""(?: [^<]++ | <(?!a[\s/>])
              (?: {_COMMENT_OR_CODE} | /?{_NAME}{_ATTRIBUTES}> | {_CUT_TAG_OR_DECLARATION} | ) )*+
-         <a (?P<attributes>{_ATTRIBUTES})> (?P<text>[^<]*+) (?P<end_tag></a>)?""",
+         <a (?: \s href="(?P<plain_href>[^"&]*+)" | (?P<attributes>{_ATTRIBUTES}) )>
+         (?P<text>[^<]*+) (?P<end_tag></a>)?""",
     _FLAGS,
 )
 _ATTRIBUTE = re.compile(
@@ -43,12 +45,18 @@ _ATTRIBUTE = re.compile(
 )
 _ENTITY = re.compile(r"&(?: \#x[0-9a-f]+;? | \#[0-9]+;? | ([a-z0-9]+[;=]?) )", _FLAGS)
 
-_ANCHORS = pa.list_(pa.struct([("href", pa.string()), ("label", pa.string())]))
+_ANCHORS = "array<struct<href: string, label: string>>"
+_ARROW_ANCHORS = pa.list_(pa.struct([("href", pa.string()), ("label", pa.string())]))
 
 
 def anchors(html: Column) -> Column:
     """The page's anchors in source order, as `array<struct<href, label>>`; never null."""
-    return F.arrow_udf(_anchors_of_batch, "array<struct<href: string, label: string>>")(html)
+    return F.arrow_udf(_anchors_of_batch, _ANCHORS)(html)
+
+
+def register_anchors(spark: SparkSession, name: str = "html_anchors") -> None:
+    """Offer `anchors` to SQL, as in `FROM pages, LATERAL posexplode(html_anchors(html))`."""
+    spark.udf.register(name, F.arrow_udf(_anchors_of_batch, _ANCHORS))
 
 
 def find_anchors(html: str) -> list[tuple[str | None, str]]:
@@ -57,60 +65,73 @@ def find_anchors(html: str) -> list[tuple[str | None, str]]:
     Comments, scripts and styles hold neither anchors nor text. As in a browser, an anchor that
     starts inside another one ends it.
     """
-    found, enclosing, position = [], _OpenElements(html, 0), 0
+    found, page, position = [], _Page(html), 0
     while anchor := _UP_TO_ANCHOR.match(html, position):
-        attributes, text, end_tag = anchor.groups()
-        if _closes_itself(attributes):
+        href, attributes, text, end_tag = anchor.groups()
+        if attributes and _closes_itself(attributes):
             label = ""
         else:
-            label = _decode(text) if end_tag else _label(html, anchor.start("text"), enclosing)
-        found.append((_href(attributes), label))
+            label = _decode(text) if end_tag else page.label_from(anchor.start("text"))
+        found.append((_href(attributes) if attributes else href, label))
         position = anchor.end()
     return found
 
 
 def _anchors_of_batch(pages: pa.Array) -> pa.Array:
-    return pa.array([find_anchors(html or "") for html in pages.to_pylist()], _ANCHORS)
+    """Most visits find a page as it was the day before, so each text is parsed once per batch."""
+    texts = pages.fill_null("").dictionary_encode()
+    parsed = pa.array(map(find_anchors, texts.dictionary.to_pylist()), _ARROW_ANCHORS)
+    return parsed.take(texts.indices)
 
 
 class _OpenElements:
-    """The elements that a page opens from some position on, and has not closed yet."""
+    """The elements that a run of tags has opened and not closed yet."""
 
-    def __init__(self, html: str, position: int):
-        self._html, self._position = html, position
+    def __init__(self) -> None:
         self._stack: list[str] = []
-        self._counts: dict[str, int] = defaultdict(int)
-
-    def include(self, tag: str, at: int) -> bool:
-        """Whether such an element is open at a position. Positions never go backwards."""
-        stack, counts = self._stack, self._counts
-        for slash, name, attributes in _MARKUP.findall(self._html, self._position, at):
-            name = name.lower()
-            if slash and counts[name]:
-                while (closed := stack.pop()) != name:
-                    counts[closed] -= 1
-                counts[name] -= 1
-            elif name and not (slash or name in _VOID_ELEMENTS or _closes_itself(attributes)):
-                stack.append(name)
-                counts[name] += 1
-        self._position = at
-        return counts[tag] > 0
-
-
-def _label(html: str, start: int, enclosing: _OpenElements) -> str:
-    """The text from `start` up to the next anchor tag or the end of an enclosing element."""
-    parts, nested, position = [], _OpenElements(html, start), start
-    for markup in _MARKUP.finditer(html, start):
-        parts.append(html[position : markup.start()])
-        slash, tag = markup[1], (markup[2] or "").lower()
-        if tag == "a":
-            break
-        if slash and not nested.include(tag, markup.start()) and enclosing.include(tag, start):
-            break
-        position = markup.end()
-    else:
-        parts.append(html[position:])
-    return "".join(map(_decode, parts))
+        self._counts: dict[str, int] = {}
+
+    def __contains__(self, tag: str) -> bool:
+        return bool(self._counts.get(tag))
+
+    def follow(self, slash: str, tag: str, attributes: str) -> None:
+        """Take the next tag into account. An end tag also closes all that is open within it."""
+        if not slash:
+            if tag and tag not in _VOID_ELEMENTS and not _closes_itself(attributes):
+                self._stack.append(tag)
+                self._counts[tag] = self._counts.get(tag, 0) + 1
+        elif self._counts.get(tag):
+            while (closed := self._stack.pop()) != tag:
+                self._counts[closed] -= 1
+            self._counts[tag] -= 1
+
+
+class _Page:
+    """A page whose tags are followed only as far as some anchor needs, and only forwards."""
+
+    def __init__(self, html: str):
+        self._html, self._open, self._followed_to = html, _OpenElements(), 0
+
+    def label_from(self, start: int) -> str:
+        """The text from `start` up to the next anchor tag or the end of an enclosing element."""
+        html, parts, nested, position = self._html, [], _OpenElements(), start
+        for markup in _MARKUP.finditer(html, start):
+            parts.append(html[position : markup.start()])
+            slash, name, attributes = markup.groups("")
+            tag = name.lower()
+            if tag == "a" or (slash and tag not in nested and tag in self._open_at(start)):
+                break
+            nested.follow(slash, tag, attributes)
+            position = markup.end()
+        else:
+            parts.append(html[position:])
+        return "".join([_decode(part) for part in parts if part])
+
+    def _open_at(self, position: int) -> _OpenElements:
+        for slash, name, attributes in _MARKUP.findall(self._html, self._followed_to, position):
+            self._open.follow(slash, name.lower(), attributes)
+        self._followed_to = position
+        return self._open
 
 
 def _href(attributes: str) -> str | None:
@@ -137,6 +158,6 @@ def _decode_in_attribute(entity: re.Match[str]) -> str:
 
 def _decode(text: str) -> str:
     try:
-        return unescape(text)
+        return unescape(text) if "&" in text else text
     except ValueError:  # a character number with thousands of digits
         return text

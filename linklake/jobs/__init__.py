@@ -10,14 +10,30 @@ from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame
 
-from linklake.jobs import hosts, lake, ledger, links, models, runs, steps, streams
+from linklake.jobs import (
+    fetches,
+    hosts,
+    lake,
+    ledger,
+    listings,
+    models,
+    names,
+    pages,
+    repairs,
+    runs,
+    steps,
+    streams,
+)
+
+_COLLECTING = (runs, steps, fetches, repairs, streams)
+_REPORTING = (pages, names, listings, ledger, lake, hosts, models)
 
 
 def catalogue() -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name."""
     return {
         name: job
-        for module in (runs, steps, links, ledger, lake, hosts, streams, models)
+        for module in (*_COLLECTING, *_REPORTING)
         for name, job in getmembers(module, isfunction)
         if job.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -4,13 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linklake.common.scratch import new_folder
+from linklake.common.storage import location
 from linklake.operators.links import in_range
 from linklake.plans.ingest import RunOptions
 from linklake.plans.workspace import Workspace
 from linklake.reports.audits import inventory
 from linklake.sources.datasets import read_table
-from linklake.sources.scratch import new_folder
-from linklake.sources.storage import location
 from linklake.sources.web import RecordedWeb
 
 # Runs over a dataset register files at a fixed time, so that their results can be repeated.
@@ -28,6 +28,11 @@ def empty_workspace(spark: SparkSession, root: str | None) -> Workspace:
     return Workspace.at(spark, job_folder(spark, root))
 
 
+def new_record(spark: SparkSession, root: str | None, kind: str) -> str:
+    """An unused location under `root` for a table or model that a job leaves behind."""
+    return empty_workspace(spark, root).new_record(kind)
+
+
 def open_workspace(
     spark: SparkSession,
     data_dir: str,

@@ -1,4 +1,4 @@
-"""Questions about the hosts that files come from."""
+"""Jobs on the hosts that files come from, as `transfer_log` records them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,15 +7,24 @@ from linklake.sources.datasets import read_table
 
 
 def host_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each host's daily requests, failures and volume, with a weekly failure rate."""
+    """Give each host's figures for each day: attempts, failures, timeouts, bytes and mean time.
+
+    `failure_rate_7d` covers the last seven days, so a lasting decline stands out from a bad day.
+    """
     return hosts.host_health(read_table(spark, data_dir, "transfer_log"))
 
 
 def host_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches in which a host failed every request, and how many files they cost."""
+    """List the times when a host failed three or more requests in a row, and when it came back.
+
+    The `n_files` asked for meanwhile are probably sound, and the first ones to retry.
+    """
     return hosts.host_outages(read_table(spark, data_dir, "transfer_log"))
 
 
 def approx_transfer_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate typical and worst download times and sizes per host, to set timeouts."""
+    """Give the 50th, 95th and 99th percentile of each host's download times and file sizes.
+
+    The upper ones tell whether the timeout suits the host.
+    """
     return estimates.transfer_quantiles(read_table(spark, data_dir, "transfer_log"))

@@ -3,21 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linklake.common.scratch import checkpoint, materialize
+from linklake.common.storage import location
 from linklake.jobs import dataset
 from linklake.operators.archives import inspect_packed_archives, list_members
 from linklake.reports import audits, markets
 from linklake.schemas import LEDGER
 from linklake.sources.csv import export_csv, export_csv_object, read_csv, read_records
 from linklake.sources.datasets import read_table
-from linklake.sources.scratch import checkpoint, materialize
-from linklake.sources.storage import location
 
 ROWS_EXPORT_KEY = "exports/rows"
 LEDGER_EXPORT_KEY = "exports/ledger.csv"
 
 
 def csv_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Export a large table to the lake as CSV files; return the records as they were written."""
+    """Write `export_rows` to the lake as CSV part files, in place of an earlier export.
+
+    Returns the text of each `record` as read back from the files, which shows how it was quoted.
+    """
     lake = dataset.empty_workspace(spark, root).lake
     lake.create()
     export_csv(read_table(spark, data_dir, "export_rows"), lake, ROWS_EXPORT_KEY)
@@ -26,14 +29,22 @@ def csv_export(spark: SparkSession, data_dir: str, root: str | None = None) -> D
 
 
 def ledger_csv_object(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Hand the ledger on as one named CSV object, and load it again with its schema."""
+    """Write the ledger as the single file `exports/ledger.csv`, for tools that can't read folders.
+
+    Returns the rows parsed back from it. CSV can't tell an empty string from null, so both come
+    back as null.
+    """
     lake = dataset.empty_workspace(spark, root).lake
     export_csv_object(read_table(spark, data_dir, "file_ledger"), lake, LEDGER_EXPORT_KEY)
     return read_csv(spark, location(lake.root, LEDGER_EXPORT_KEY), LEDGER)
 
 
 def staged_file_scan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Look for the file at each path that the ledger records, and read its size and digest."""
+    """Check the ledger's staging paths against real files, by opening each one.
+
+    Returns every row's `state` (`present`, `absent`, `unreadable` or `no_path`), with the size and
+    digest of a file that is present.
+    """
     staging = dataset.empty_workspace(spark, root).staging
     staging.unpack(read_table(spark, data_dir, "staging_files"), "staging_path")
     paths = read_table(spark, data_dir, "file_ledger").select("id", "staging_path")
@@ -41,13 +52,21 @@ def staged_file_scan(spark: SparkSession, data_dir: str, root: str | None = None
 
 
 def staging_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the ledger with the staging area: files ready, files gone, leftovers and strays."""
+    """Match the staging area's inventory with the ledger, to foresee what publishing will find.
+
+    A path that staged rows await is `ready` or `missing`. Any other file is `leftover` from a
+    finished row, or an `orphan`.
+    """
     ledger = read_table(spark, data_dir, "file_ledger")
     return audits.staging_reconcile(ledger, dataset.staging_inventory(spark, data_dir))
 
 
 def staging_cleanup_plan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Decide which staged files are safely in the lake and store their list, deleting nothing."""
+    """List the staged files that can go because the lake has the same bytes. Nothing is deleted.
+
+    Publishing only copies, so the staging area grows until someone acts on this list. Returns a
+    `decision` for every file.
+    """
     plan = checkpoint(
         audits.staging_cleanup_plan(
             dataset.staging_inventory(spark, data_dir),
@@ -56,12 +75,16 @@ def staging_cleanup_plan(spark: SparkSession, data_dir: str, root: str | None =
         )
     )
     removable = plan.where(F.col("decision") == "remove").drop("decision")
-    removable.write.parquet(dataset.empty_workspace(spark, root).new_record("removable"))
+    removable.write.parquet(dataset.new_record(spark, root, "removable"))
     return plan
 
 
 def lake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the lake holds just what the ledger says, with the bytes that were staged."""
+    """Hold the ledger's uploads against the lake's objects and against the staged originals.
+
+    Returns a `finding` for every key on either side: `verified`, `differs`, `unverified`, `lost` or
+    `orphan`.
+    """
     return audits.lake_audit(
         read_table(spark, data_dir, "file_ledger"),
         dataset.lake_inventory(spark, data_dir),
@@ -70,21 +93,39 @@ def lake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find objects that hold the same bytes under different keys, and the space they waste."""
+    """Measure the space lost to files that were published under more than one name.
+
+    Returns every object that has a copy, with the oldest of its group as `original_path`.
+    """
     return audits.duplicate_objects(dataset.lake_inventory(spark, data_dir))
 
 
+def mislabelled_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find objects that aren't what their extension says, such as a notice saved as `.zip`.
+
+    Sites send such pages with a good status, so a run accepts them. Returns the kind `promised` and
+    the kind `found`.
+    """
+    return audits.mislabelled_objects(read_table(spark, data_dir, "lake_objects"))
+
+
 def archive_members(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store a catalogue of the files inside the lake's sound ZIP archives."""
+    """Store an index of what is inside the lake's ZIP files, so that nobody must open them all.
+
+    Returns each member's name, size and digest. An archive with any damage is left out whole.
+    """
     objects = read_table(spark, data_dir, "lake_objects").select("lake_path", "content")
     members = list_members(inspect_packed_archives(objects), "lake_path")
-    return materialize(members, dataset.empty_workspace(spark, root).new_record("catalogue"))
+    return materialize(members, dataset.new_record(spark, root, "catalogue"))
 
 
 def archive_shipments(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Unpack the trade files in the lake's archives into a stored table of shipments."""
+    """Unpack the trade files in the lake's archives into a stored table of shipments.
+
+    Each row says which archive, member and line it came from.
+    """
     shipments = markets.shipments(read_table(spark, data_dir, "lake_objects"))
-    return materialize(shipments, dataset.empty_workspace(spark, root).new_record("shipments"))
+    return materialize(shipments, dataset.new_record(spark, root, "shipments"))
 
 
 def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linklake.common.scratch import materialize
 from linklake.jobs import dataset
 from linklake.operators.ledger import apply_updates, backlog, match_rules
 from linklake.operators.links import SCRAPE_ORDER, discover_links, in_range
@@ -11,11 +12,13 @@ from linklake.plans.upkeep import merge_duplicates
 from linklake.reports import audits, statuses
 from linklake.schemas import LEDGER_COLUMNS
 from linklake.sources.datasets import read_table, read_tables
-from linklake.sources.scratch import materialize
 
 
 def ledger_bootstrap(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Start a new installation: create an empty ledger and register the captured pages' links."""
+    """Set up a ledger from nothing, and fill it with the names on the captured pages.
+
+    Ids start at 1 and no file is downloaded. Returns the ledger as read back from storage.
+    """
     workspace = dataset.empty_workspace(spark, root)
     workspace.ledger.create()
     found = discover_links(read_table(spark, data_dir, "page_captures"), distinct=False)
@@ -26,7 +29,11 @@ def ledger_bootstrap(spark: SparkSession, data_dir: str, root: str | None = None
 
 
 def register_new(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Add the scraped links' unseen names to the ledger; return it with the new rows marked."""
+    """Enter each scraped name that is new in the ledger, without downloading its file.
+
+    New ids follow the highest so far, in the order of the links. Returns the whole ledger, in which
+    `is_new` marks the added rows.
+    """
     workspace = dataset.open_workspace(spark, data_dir, root)
     before = workspace.ledger.read().withColumn("is_new", F.lit(False))
     selected = dataset.selected_links(spark, data_dir)
@@ -35,7 +42,10 @@ def register_new(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 
 def status_update(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Apply the waiting status changes to the ledger by name; the last change wins."""
+    """Bring the ledger up to date with `status_updates`, in one atomic change, and return it.
+
+    The update with a name's highest `seq` sets both status and lake path in all rows of that name.
+    """
     stored = dataset.empty_workspace(spark, root).ledger
     ledger = stored.read() if stored.version() else read_table(spark, data_dir, "file_ledger")
     stored.replace(apply_updates(ledger, read_table(spark, data_dir, "status_updates")))
@@ -43,45 +53,72 @@ def status_update(spark: SparkSession, data_dir: str, root: str | None = None) -
 
 
 def ledger_dedup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Repair a ledger in which overlapping runs registered a name more than once."""
+    """Merge the rows that share a name, as they arise when two runs overlap.
+
+    The merged row has the first sighting and the furthest status. Returns the new ledger; the rows
+    it replaces are kept in a side table.
+    """
     return merge_duplicates(dataset.open_workspace(spark, data_dir, root))
 
 
 def prefix_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview which staged files each publishing rule's name prefix would select."""
+    """Try out the publishing rules before using them, since `%` and `_` in a prefix are wildcards.
+
+    Returns each staged row once for every rule that matches its name.
+    """
     ledger, rules = read_tables(spark, data_dir, "file_ledger", "publish_rules")
     return match_rules(backlog(ledger), rules).select("rule_id", "id", "name", "staging_path")
 
 
 def outcome_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ledger rows that disagree with the last logged transfer of their name."""
+    """Find ledger rows that missed an update, by holding them against the transfer log.
+
+    Returns each row that differs from what its name's last transfer should have left, or for which
+    none is logged.
+    """
     return statuses.outcome_mismatches(*read_tables(spark, data_dir, "transfer_log", "file_ledger"))
 
 
 def status_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store every version of each file's status, with the time for which it held."""
+    """Store each name's successive statuses, so that the ledger can be seen as of any time.
+
+    Each `version` holds from `valid_from` to `valid_to`, which is null for the present one.
+    """
     ledger, updates = read_tables(spark, data_dir, "file_ledger", "status_updates")
     history = statuses.status_history(ledger, updates)
-    return materialize(history, dataset.empty_workspace(spark, root).new_record("history"))
+    return materialize(history, dataset.new_record(spark, root, "history"))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the status changes, and flag those that a file's life cycle never makes."""
+    """Count how often each status followed each other one.
+
+    Runs only move a file on from `staged`, so a change that isn't `allowed` came from a repair, a
+    person or a fault.
+    """
     ledger, updates = read_tables(spark, data_dir, "file_ledger", "status_updates")
     return statuses.status_transitions(ledger, updates)
 
 
 def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each day the number of files in each status, and the age of the oldest."""
+    """Show whether waiting and failed files pile up over the days that the updates cover.
+
+    Returns for each day and status the number of files, and the age in days of the oldest.
+    """
     return statuses.daily_backlog(*read_tables(spark, data_dir, "file_ledger", "status_updates"))
 
 
 def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ledger rows that break rules which its schema doesn't enforce."""
+    """Check a ledger for repeated or unsafe names, unknown statuses and paths that don't fit.
+
+    Returns a row for each `rule` that a ledger row breaks, and nothing for a sound ledger.
+    """
     return audits.ledger_audit(read_table(spark, data_dir, "file_ledger"))
 
 
 def ledger_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report files and stored bytes by source host and status, with subtotals."""
+    """Give an overview of the collection: rows, names and lake bytes by host and status.
+
+    Subtotals and the total have `*` for the column that they sum over.
+    """
     ledger = read_table(spark, data_dir, "file_ledger")
     return audits.ledger_rollup(ledger, dataset.lake_inventory(spark, data_dir))

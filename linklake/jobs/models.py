@@ -19,7 +19,10 @@ LINKS_CUTOFF = date(2024, 1, 1)
 def download_failure_model(
     spark: SparkSession, data_dir: str, root: str | None = None, cutoff: date = LOG_CUTOFF
 ) -> DataFrame:
-    """Learn which requests are likely to fail, since a run never tries a failed one again."""
+    """Predict from host and address whether a request will fail, to see where retries will be due.
+
+    Returns each held-out attempt with its real outcome and the predicted `p_fail`.
+    """
     failed = F.col("error").isNotNull().alias("failed")
     past, future = (
         logged_requests(part, "step", "host", "name", "url", failed)
@@ -32,7 +35,10 @@ def download_failure_model(
 def download_time_model(
     spark: SparkSession, data_dir: str, root: str | None = None, cutoff: date = LOG_CUTOFF
 ) -> DataFrame:
-    """Learn how long a request takes from its host and size, to plan the length of a run."""
+    """Predict a request's duration from its host and size, to tell whether a run fits its slot.
+
+    Returns each held-out attempt with its real and its predicted time.
+    """
     log = read_table(spark, data_dir, "transfer_log")
     timed = log.where(F.col("error").isNull() & (F.col("elapsed_ms") > 0))
     past, future = (
@@ -46,7 +52,10 @@ def download_time_model(
 def archive_link_classifier(
     spark: SparkSession, data_dir: str, root: str | None = None, cutoff: date = LINKS_CUTOFF
 ) -> DataFrame:
-    """Learn which links lead to ZIP archives, so that others can be skipped before downloading."""
+    """Predict from a link alone whether it leads to a ZIP file, which saves fetching menu pages.
+
+    Returns each held-out pair of name and address with the truth and the predicted `p_archive`.
+    """
     link_feed = read_table(spark, data_dir, "link_feed")
     links = labelled_links(link_feed, dataset.recorded_web(spark, data_dir))
     past, future = _split(links, "first_seen", cutoff)
@@ -60,4 +69,4 @@ def _split(rows: DataFrame, time: str, cutoff: date) -> tuple[DataFrame, DataFra
 
 
 def _model_path(spark: SparkSession, root: str | None, model: str) -> str:
-    return dataset.empty_workspace(spark, root).new_record(f"models/{model}")
+    return dataset.new_record(spark, root, f"models/{model}")

@@ -1,23 +1,23 @@
-"""Collection runs, whole and step by step."""
+"""Collection runs, whole and as their three steps: discover, stage and publish."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linklake.functions.names import lake_key, under
+from linklake.functions.names import lake_key
 from linklake.jobs import dataset
 from linklake.operators import links
-from linklake.plans import crawl, discover, ingest, publish, stage, upkeep
-from linklake.sources import storage
+from linklake.plans import discover, ingest, publish, stage
+from linklake.plans.workspace import Workspace
+from linklake.reports.hosts import failure_summary
 from linklake.sources.datasets import read_table
-from linklake.sources.live import LiveWeb
-from linklake.sources.scratch import materialize
-from linklake.sources.transfers import transfer
-
-DOWNLOADS_PREFIX = "downloads"
 
 
 def ingest_watch_list(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Fetch the watched pages, download and publish their new files; return the final ledger."""
+    """The daily run: visit the watched pages and bring every new file on them into the lake.
+
+    Files that earlier runs left staged are published as well. Returns the ledger afterwards, in
+    which each file is `uploaded`, `missing` or in `error`.
+    """
     workspace = dataset.open_workspace(spark, data_dir, root, staging=True)
     watch_list = read_table(spark, data_dir, "watch_list")
     recording = dataset.recorded_web(spark, data_dir)
@@ -26,13 +26,13 @@ def ingest_watch_list(spark: SparkSession, data_dir: str, root: str | None = Non
 
 
 def ingest_captures(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Make a whole run over captured pages; return the lake's objects as read back afterwards."""
-    workspace = dataset.open_workspace(spark, data_dir, root, staging=True, lake=True)
-    pages = read_table(spark, data_dir, "page_captures")
-    recording = dataset.recorded_web(spark, data_dir)
-    report = ingest.ingest_pages(workspace, pages, recording, dataset.OPTIONS)
+    """The same run for pages that a browser has already rendered, as scripted sites need.
 
-    uploads = report.published.names.where(F.col("uploaded") > 0)
+    Returns the size and digest of every lake object as read back afterwards, and whether it was
+    `written` by this run.
+    """
+    workspace = dataset.open_workspace(spark, data_dir, root, staging=True, lake=True)
+    uploads = _ingest_captures(spark, data_dir, workspace).published.names.where("uploaded > 0")
     keys = (
         read_table(spark, data_dir, "lake_objects")
         .select("lake_path", F.lit(False).alias("written"))
@@ -45,17 +45,22 @@ def ingest_captures(spark: SparkSession, data_dir: str, root: str | None = None)
 
 
 def run_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Make a whole run over captured pages; count its links, downloads and uploads."""
+    """Run over the captured pages and return the one row of figures that monitoring watches.
+
+    `discovered` is all links on the pages, `downloaded` the new files that arrived, and `uploaded`
+    the staged rows that reached the lake, those of earlier runs included.
+    """
     workspace = dataset.open_workspace(spark, data_dir, root, staging=True)
-    pages = read_table(spark, data_dir, "page_captures")
-    recording = dataset.recorded_web(spark, data_dir)
-    counts = ingest.ingest_pages(workspace, pages, recording, dataset.OPTIONS).counts()
+    counts = _ingest_captures(spark, data_dir, workspace).counts()
     columns = [F.lit(count).cast("bigint").alias(name) for name, count in counts.items()]
     return spark.range(1, numPartitions=1).select(columns)
 
 
 def ingest_daily_runs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Work off the scraped links as one run per day would have; return each day's counts."""
+    """Catch up on weeks of scraped links, leaving the ledger that a run on each day would have.
+
+    Returns how many links were discovered, registered, downloaded and uploaded on each `run_date`.
+    """
     workspace = dataset.open_workspace(spark, data_dir, root, staging=True)
     link_feed = read_table(spark, data_dir, "link_feed")
     recording = dataset.recorded_web(spark, data_dir)
@@ -63,33 +68,50 @@ def ingest_daily_runs(spark: SparkSession, data_dir: str, root: str | None = Non
 
 
 def discover_links(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Turn captured pages into a stored table of named links with repaired addresses."""
+    """Step one: parse the captured pages and store their links for staging.
+
+    A link has its position on the page, its trimmed label as `name`, and the `url` to ask for.
+    """
     found = links.discover_links(read_table(spark, data_dir, "page_captures"))
-    stored, _ = discover.save_links(found, dataset.empty_workspace(spark, root).new_record("links"))
+    stored, _ = discover.save_links(found, dataset.new_record(spark, root, "links"))
     return stored
 
 
 def stage_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Register and download the scraped links with unseen names; return the new ledger rows."""
-    staged = stage.stage_links(
-        dataset.open_workspace(spark, data_dir, root),
-        dataset.selected_links(spark, data_dir),
-        dataset.recorded_web(spark, data_dir),
-        order=links.SCRAPE_ORDER,
-        run_at=dataset.RUN_AT,
-    )
+    """Step two: download one file for each scraped name that is new, and enter it in the ledger.
+
+    Returns the added ledger rows, with the size and digest of each file that arrived.
+    """
+    staged = _stage_link_feed(spark, data_dir, dataset.open_workspace(spark, data_dir, root))
     return staged.rows.drop(*links.SCRAPE_ORDER, "error")
 
 
+def download_failures(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stage the scraped links and say why files failed, which the ledger's `error` doesn't.
+
+    Returns the number of files lost to each host and cause, with the first of them as an example.
+    """
+    workspace = dataset.open_workspace(spark, data_dir, root)
+    _stage_link_feed(spark, data_dir, workspace)
+    return failure_summary(stage.download_receipts(workspace))
+
+
 def publish_staged(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Copy the staged backlog to the lake; return the ledger with each file's outcome."""
+    """Step three: copy every file that the ledger has as `staged` to its key in the lake.
+
+    Returns the ledger afterwards. A file that has left the staging area ends as `missing`.
+    """
     workspace = dataset.open_workspace(spark, data_dir, root, staging=True)
     publish.publish_backlog(workspace)
     return workspace.ledger.read()
 
 
 def publish_by_prefix(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish the backlog rule by rule, each limited to a name prefix; count the outcomes."""
+    """Release the staged files one family of names after another, as `publish_rules` lists them.
+
+    A file goes out with the first rule that matches it, and stays staged if none does. Returns
+    how many rows each rule selected and what became of them.
+    """
     workspace = dataset.open_workspace(spark, data_dir, root, staging=True)
     return publish.publish_by_rules(workspace, read_table(spark, data_dir, "publish_rules"))
 
@@ -97,76 +119,26 @@ def publish_by_prefix(spark: SparkSession, data_dir: str, root: str | None = Non
 def publish_valid_archives(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Publish the staged ZIP files that are sound and quarantine the rest; return the verdicts."""
-    workspace = dataset.open_workspace(spark, data_dir, root, staging=True)
-    return publish.publish_valid_archives(workspace)
-
-
-def retry_failed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Download again the files that failed or went missing; return the ledger afterwards."""
-    workspace = dataset.open_workspace(spark, data_dir, root)
-    return upkeep.retry_failed(workspace, dataset.recorded_web(spark, data_dir))
-
-
-def retry_moved_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Download failed files from the address that they have moved to; return the ledger."""
-    workspace = dataset.open_workspace(spark, data_dir, root)
-    link_feed = read_table(spark, data_dir, "link_feed")
-    return upkeep.retry_moved(workspace, link_feed, dataset.recorded_web(spark, data_dir))
-
+    """Unpack each staged `.zip` as a test, so that only whole archives are published.
 
-def refresh_changed_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Write anew the published files that were lost or replaced at their source.
-
-    Only those files are written. They take precedence over the dataset's own objects, so a second
-    run with the same `root` finds nothing to do.
+    The others are listed in a quarantine table. Returns each row's `verdict`, and for a valid
+    archive the number and size of its members.
     """
-    ledger = read_table(spark, data_dir, "file_ledger")
-    lake = dataset.empty_workspace(spark, root).lake
-    held = dataset.lake_inventory(spark, data_dir).select("lake_path", "sha256")
-    if storage.exists(lake.root):
-        scanned = lake.scan(ledger.select("lake_path").distinct(), "lake_path")
-        rewritten = materialize(scanned.select(held.columns).dropna())
-        held = held.join(rewritten, "lake_path", "left_anti").union(rewritten)
-    return upkeep.refresh_changed(ledger, dataset.recorded_web(spark, data_dir), lake, held)
-
-
-def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the HTML of each watched page; a failure affects only its own row."""
-    requests = read_table(spark, data_dir, "watch_list").select("watch_id", "url")
-    pages = dataset.recorded_web(spark, data_dir).read_pages(requests)
-    return pages.select("watch_id", "url", _ok(), "html", "error")
-
-
-def fetch_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Request each offered address once from the recording, and return a receipt for each."""
-    receipts = dataset.recorded_web(spark, data_dir).measure(_offered_urls(spark, data_dir))
-    return receipts.select("url", _ok(), "http_status", "n_bytes", "sha256", "error")
-
-
-def fetch_live_throttled(
-    spark: SparkSession, data_dir: str, root: str | None = None, web: LiveWeb = LiveWeb()
-) -> DataFrame:
-    """Download each offered address from its live site, a few at a time per host.
-
-    Files are staged under the digest of their address. Returns a receipt for each address.
-    """
-    path = under(DOWNLOADS_PREFIX, F.sha2("url", 256))
-    work = _offered_urls(spark, data_dir).withColumn("path", path)
-    staging = dataset.empty_workspace(spark, root).staging
-    receipts = transfer(work, web, "url", staging, "path").rows
-    return receipts.select("url", _ok(), "path", "n_bytes", "sha256", "error")
-
-
-def crawl_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow links from the watched pages to find further listing pages, with their depth."""
-    seeds = read_table(spark, data_dir, "watch_list")
-    return crawl.crawl_recording(seeds, dataset.recorded_web(spark, data_dir))
+    workspace = dataset.open_workspace(spark, data_dir, root, staging=True)
+    return publish.publish_valid_archives(workspace)
 
 
-def _offered_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "link_feed").select("url").distinct()
+def _ingest_captures(spark: SparkSession, data_dir: str, workspace: Workspace) -> ingest.RunReport:
+    pages = read_table(spark, data_dir, "page_captures")
+    recording = dataset.recorded_web(spark, data_dir)
+    return ingest.ingest_pages(workspace, pages, recording, dataset.OPTIONS)
 
 
-def _ok() -> Column:
-    return F.col("error").isNull().alias("ok")
+def _stage_link_feed(spark: SparkSession, data_dir: str, workspace: Workspace) -> stage.Staged:
+    return stage.stage_links(
+        workspace,
+        dataset.selected_links(spark, data_dir),
+        dataset.recorded_web(spark, data_dir),
+        order=links.SCRAPE_ORDER,
+        run_at=dataset.RUN_AT,
+    )

@@ -1,8 +1,5 @@
-WITH source_pages AS MATERIALIZED (
-  SELECT watch_id, start_id, end_id, coalesce(base_url, ${origin}) AS base, ${page_text} AS html
-  FROM watch_list JOIN (${downloads}) USING (url)
-), links AS (
+WITH source_pages AS MATERIALIZED (${watched_pages}), links AS (
   SELECT name, url, (watch_id, link_id) AS place FROM (${links})
-  WHERE link_id BETWEEN coalesce(start_id, 1) AND coalesce(end_id, 1000)
+  WHERE link_id BETWEEN start_id AND end_id
 ), ${run}
 SELECT * FROM final_ledger

@@ -1,9 +1,6 @@
 WITH sized AS (
-  SELECT CASE WHEN contains(url, '://')
-              THEN translate(regexp_extract(url, '://([^/:?#]*)', 1),
-                             'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-              ELSE '(none)' END AS h,
-         coalesce(status, '(none)') AS s, name, download_date, octet_length(content) AS n_bytes
+  SELECT ${host} AS h, coalesce(status, '(none)') AS s, name, download_date,
+         octet_length(content) AS n_bytes
   FROM file_ledger LEFT JOIN lake_objects USING (lake_path)
 )
 SELECT ['detail', 'host', 'status', 'total'][grouping(h, s) + 1] AS level,

@@ -5,15 +5,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linklake.common.storage import location
 from linklake.jobs import dataset
 from linklake.sources.datasets import read_table
-from linklake.sources.storage import location
 from linklake.streaming import ingest, monitors, registers
 from linklake.streaming.runner import replay
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Ingest pages as they arrive, fetching only names that no earlier batch saw."""
+    """Make a whole run of each batch of captured pages, and return the final ledger.
+
+    The ledger remembers every name, so restarts and pages that come twice cause no second download.
+    """
     workspace = dataset.open_workspace(spark, data_dir, root, staging=True)
     web = dataset.recorded_web(spark, data_dir)
     start = partial(ingest.start_ingest, workspace=workspace, web=web, options=dataset.OPTIONS)
@@ -25,7 +28,10 @@ def incremental_ingest(spark: SparkSession, data_dir: str, root: str | None = No
 def stream_publish_arrivals(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Publish files as they land in the staging area, and keep a receipt for each."""
+    """Copy each staged file to the lake in the batch in which it appears, to shorten the wait.
+
+    Returns one receipt for each staged ledger row whose file came.
+    """
     workspace = dataset.empty_workspace(spark, root)
     folder = _stream_folder(spark, workspace.root, "arrivals")
     receipts = ingest.receipts_table(spark, location(folder, "receipts"))
@@ -39,7 +45,10 @@ def stream_publish_arrivals(
 
 
 def stream_first_seen(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Keep a register of every name ever offered, with its first and its latest sighting."""
+    """Track when and at which address each name was first and last offered.
+
+    A link that arrives late still corrects the register.
+    """
     folder = _stream_folder(spark, root, "sightings")
     table = registers.sightings_table(spark, location(folder, "table"))
     start = partial(registers.start_sightings, table=table)
@@ -50,7 +59,10 @@ def stream_first_seen(spark: SparkSession, data_dir: str, root: str | None = Non
 def stream_current_listings(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Keep a table of what each page offers now, from a stream of captures."""
+    """Hold the links of each page's newest capture, as a live view of what is on offer.
+
+    Failed visits and captures that arrive after a newer one are ignored.
+    """
     folder = _stream_folder(spark, root, "listings")
     table = registers.listings_table(spark, location(folder, "table"))
     start = partial(registers.start_listings, table=table)
@@ -59,7 +71,11 @@ def stream_current_listings(
 
 
 def stream_status_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Keep the ledger current from a stream of status changes that may come late or twice."""
+    """Apply status updates to the ledger batch by batch, and return it.
+
+    Each row keeps the `last_seq` applied to it, so an older or repeated update can't undo a newer
+    one.
+    """
     folder = _stream_folder(spark, root, "statuses")
     ledger = read_table(spark, data_dir, "file_ledger")
     table = registers.sequenced_ledger(ledger, location(folder, "ledger"))
@@ -71,7 +87,10 @@ def stream_status_merge(spark: SparkSession, data_dir: str, root: str | None = N
 def stream_transfer_windows(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Monitor transfers: attempts, failures and bytes for each hour and step."""
+    """Keep hourly figures for each kind of transfer, for a dashboard to read while runs go on.
+
+    An attempt counts once and in the hour when it started, whenever it is logged.
+    """
     folder = _stream_folder(spark, root, "hourly")
     table = monitors.hourly_table(spark, location(folder, "table"))
     start = partial(monitors.start_hourly, table=table)
@@ -80,7 +99,11 @@ def stream_transfer_windows(
 
 
 def stream_publish_lag(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Match downloads with their uploads, and show the files not published within a day."""
+    """Measure how long each downloaded file waited for its upload.
+
+    Returns every successful download; those without an `upload_id` weren't published within 24
+    hours.
+    """
     folder = _stream_folder(spark, root, "publish-lag")
     matches = monitors.matches_table(spark, location(folder, "matches"))
     uploads = monitors.uploads_table(spark, location(folder, "uploads"))

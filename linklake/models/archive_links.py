@@ -10,9 +10,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linklake.common.scratch import checkpoint
+from linklake.common.storage import location
 from linklake.functions.urls import ascii_lower
-from linklake.sources.scratch import checkpoint
-from linklake.sources.storage import location
 from linklake.sources.web import Web
 
 _FEATURES = 1 << 12
@@ -53,9 +53,9 @@ class ArchiveLinkModel:
             HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURES, binary=True),
             LogisticRegression(weightCol="count", regParam=0.01, maxIter=30, tol=1e-3),
         ]
-        pipeline = Pipeline(stages=stages).fit(examples)
-        pipeline.save(location(path))
-        return cls(pipeline)
+        Pipeline(stages=stages).fit(examples).save(location(path))
+        # A model fresh from training refers to its session, which tasks can't always be sent.
+        return cls.load(path)
 
     @classmethod
     def load(cls, path: str) -> Self:

@@ -6,9 +6,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linklake.common.joins import lookup
+from linklake.common.scratch import checkpoint
 from linklake.models.stored import TableModel
-from linklake.operators.balance import lookup
-from linklake.sources.scratch import checkpoint
 
 # How strongly a host's slope is drawn toward the slope that all hosts have in common.
 _RIDGE = 0.5

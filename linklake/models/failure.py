@@ -5,9 +5,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linklake.common.joins import lookup
 from linklake.functions.names import is_safe_name
 from linklake.models.stored import TableModel
-from linklake.operators.balance import lookup
 
 # How many attempts' worth of weight the wider rate has when a narrower one is estimated. Hosts
 # differ a lot from each other; a host's pages and files differ little.

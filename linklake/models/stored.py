@@ -6,8 +6,8 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linklake.sources.scratch import materialize
-from linklake.sources.storage import location, read_bytes, write_bytes
+from linklake.common.scratch import materialize
+from linklake.common.storage import location, read_bytes, write_bytes
 
 
 @dataclass(frozen=True)

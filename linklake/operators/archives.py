@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linklake.common.partitions import spread_if_small
+from linklake.common.rows import map_rows
 from linklake.functions.content import ZIP_MAGIC, looks_like_zip
-from linklake.operators.balance import spread_if_small
 from linklake.sources.files import CHUNK_BYTES, PRESENT, FileStore, Folder, measure
-from linklake.sources.rows import map_rows
 
 VALID = "valid"
 

@@ -13,8 +13,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linklake.sources.scratch import materialize
-from linklake.sources.storage import location
+from linklake.common.scratch import materialize
+from linklake.common.storage import location
 
 _WORDS = [f"word_{n}" for n in range(8)]
 # 12 bits for each value, at which about 0.4% of unknown values pass.

@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linklake.operators.balance import lookup
-from linklake.sources.scratch import checkpoint, materialize
+from linklake.common.joins import lookup
+from linklake.common.scratch import checkpoint, materialize
 
 _EDGES_PER_CLUSTERING = 500_000
 _HOPS_PER_CHECKPOINT = 4

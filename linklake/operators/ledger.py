@@ -12,18 +12,11 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linklake.common.joins import absent_from, lookup
+from linklake.common.ordering import number_rows
 from linklake.functions import names
-from linklake.functions.statuses import (
-    ERROR,
-    MISSING,
-    STAGED,
-    UPLOADED,
-    has_status,
-    progress_rank,
-)
-from linklake.operators.balance import lookup, narrowed
+from linklake.functions.statuses import ERROR, MISSING, STAGED, UPLOADED, has_status, progress_rank
 from linklake.operators.links import PAGE_ORDER, first_link_per_name
-from linklake.operators.ordering import number_rows
 from linklake.schemas import LEDGER_COLUMNS
 
 _RULES_PER_SCAN = 200
@@ -41,8 +34,16 @@ def with_ledger_id(
 
 def unregistered(offers: DataFrame, ledger: DataFrame) -> DataFrame:
     """Those of `offers`, one per name, whose name the ledger doesn't have in any status."""
-    known = narrowed(ledger.select("name"), offers, ["name"]).distinct()
-    return offers.join(known, "name", "left_anti")
+    return absent_from(offers, ledger, "name")
+
+
+def skipped_addresses(
+    links: DataFrame, ledger: DataFrame, order: Sequence[str] = PAGE_ORDER
+) -> DataFrame:
+    """The first link to each address that the ledger doesn't have, under a name of its own."""
+    first = links.groupBy("url").agg(F.min(F.struct(*order, "name")).alias("first"))
+    skipped = absent_from(first, ledger, "url").select("url", "first.*")
+    return skipped.withColumn("name", names.name_for_address(F.col("name"), F.col("url")))
 
 
 def with_ledger_defaults(
@@ -128,6 +129,15 @@ def match_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, matches).where(F.col("rule_id").isNotNull())
 
 
+def published_keys(ledger: DataFrame, *columns: str) -> DataFrame:
+    """Each `lake_path` that uploaded rows claim, with the first one's `ledger_id` and `columns`."""
+    return (
+        ledger.where(has_status(UPLOADED) & F.col("lake_path").isNotNull())
+        .groupBy("lake_path")
+        .agg(F.min("id").alias("ledger_id"), *(F.min_by(col, "id").alias(col) for col in columns))
+    )
+
+
 def failed_names(ledger: DataFrame) -> DataFrame:
     """The safe names that failed and are neither staged nor uploaded: first `id` and `url`."""
     return (

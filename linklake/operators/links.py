@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linklake.common.partitions import spread_if_small
 from linklake.functions.html import anchors
 from linklake.functions.names import clean_label, name_defect
-from linklake.functions.urls import origin, repair_url
-from linklake.operators.balance import spread_if_small
+from linklake.functions.statuses import or_none
+from linklake.functions.urls import host, origin, repair_url
 
 # The anchor positions that are collected unless a run or a page says otherwise.
 START_ID = 1
@@ -88,6 +89,16 @@ def discover_links(pages: DataFrame, base: str | None = None, distinct: bool = T
     return list_links(parsed, F.lit(base) if base else None).select(*PAGE_ORDER, "name", "url")
 
 
+def as_link_feed(captures: DataFrame) -> DataFrame:
+    """The links of captured pages with the columns of a link feed; each capture is a scrape."""
+    parsed = parse_pages(captures).withColumn("site", or_none(host(F.col("page_url"))))
+    return (
+        list_links(parsed)
+        .withColumnsRenamed({"page_id": "scrape_id", "captured_at": "scraped_at"})
+        .select(*SCRAPE_ORDER, "name", "url", "site", "page_url", "scraped_at")
+    )
+
+
 def in_range(start_id: int | Column = START_ID, end_id: int | Column = END_ID) -> Column:
     """Whether a link's position is within the bounds, both included."""
     return F.col("link_id").between(start_id, end_id)

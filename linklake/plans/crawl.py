@@ -5,17 +5,22 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linklake.common.joins import lookup
+from linklake.common.scratch import materialize
+from linklake.functions.urls import host
 from linklake.operators.graph import breadth_first
 from linklake.operators.links import parse_pages, with_links
-from linklake.sources.scratch import materialize
 from linklake.sources.web import RecordedWeb, Web
 
 
-def crawl(seeds: DataFrame, web: Web) -> DataFrame:
+def crawl(seeds: DataFrame, web: Web, same_hosts: bool = False) -> DataFrame:
     """Every page that links lead to from the seeds' `url`, with its `depth` and `n_links`.
 
-    Each address is requested once, and the crawl goes on until no new page turns up, on any host.
+    Each address is requested once, and the crawl goes on until no new page turns up. On the live
+    web that is never, unless `same_hosts` keeps it to the hosts of the seeds.
     """
+    site = host(F.col("url")).alias("host")
+    seed_hosts = seeds.select(site).distinct()
     frontier = seeds.select("url").distinct()
     levels: list[DataFrame] = []
     while True:
@@ -26,7 +31,9 @@ def crawl(seeds: DataFrame, web: Web) -> DataFrame:
         if levels[-1].where(F.col("n_links") > 0).isEmpty():
             return asked.where(F.col("n_links").isNotNull()).select("url", "depth", "n_links")
         targets = levels[-1].select(F.explode("targets").alias("url")).distinct()
-        frontier = targets.join(asked.select("url"), "url", "left_anti")
+        if same_hosts:
+            targets = lookup(targets.select("url", site), seed_hosts, "host", "left_semi")
+        frontier = targets.select("url").join(asked.select("url"), "url", "left_anti")
 
 
 def crawl_recording(seeds: DataFrame, web: RecordedWeb) -> DataFrame:

@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linklake.common.scratch import materialize_counted
 from linklake.operators.links import END_ID, START_ID, in_range, list_links, parse_pages
-from linklake.sources.scratch import materialize_counted
 from linklake.sources.web import Web
 
 log = logging.getLogger(__name__)

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linklake.common.scratch import materialize
 from linklake.functions.names import staging_path
 from linklake.operators.ledger import backlog
 from linklake.operators.links import END_ID, SCRAPE_ORDER, START_ID, discover_links, in_range
@@ -19,7 +20,6 @@ from linklake.plans.discover import save_links, watched_links
 from linklake.plans.publish import Published, publish_backlog
 from linklake.plans.stage import Staged, stage_links
 from linklake.plans.workspace import Workspace
-from linklake.sources.scratch import materialize
 from linklake.sources.web import Web
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linklake.functions.statuses import implied_status
-from linklake.operators.ledger import new_rows
+from linklake.operators.ledger import new_rows, skipped_addresses
 from linklake.operators.links import PAGE_ORDER
 from linklake.plans.workspace import Workspace
-from linklake.sources.transfers import Origin, transfer
+from linklake.sources.transfers import Origin, read_receipts, transfer
 
 log = logging.getLogger(__name__)
 
@@ -68,6 +68,25 @@ def stage_links(
     return Staged(receipts, totals["downloaded"])
 
 
+def stage_skipped_addresses(
+    workspace: Workspace,
+    links: DataFrame,
+    web: Origin,
+    *,
+    order: Sequence[str] = PAGE_ORDER,
+    run_at: datetime | None = None,
+) -> Staged:
+    """After `stage_links`, stage the addresses that it passed over because their name was taken."""
+    skipped = skipped_addresses(links, workspace.ledger.read_unmerged(), order)
+    return stage_links(workspace, skipped, web, order=order, run_at=run_at)
+
+
+def download_receipts(workspace: Workspace) -> DataFrame:
+    """The `name`, `url`, size, digest and `error` of every download that runs and retries made."""
+    journals = workspace.journals("download", "retry")
+    return read_receipts(workspace.ledger.spark, journals, "name string, url string")
+
+
 def _new_rows(
     workspace: Workspace, links: DataFrame, order: Sequence[str], run_at: datetime | None
 ) -> tuple[DataFrame, int]:
@@ -75,5 +94,5 @@ def _new_rows(
     workspace.create()
     version = workspace.ledger.version()
     run_at = run_at or datetime.now(UTC).replace(tzinfo=None)
-    rows = new_rows(links, workspace.ledger.read(), run_at, order, workspace.staging_prefix)
-    return rows, version
+    known = workspace.ledger.read_unmerged().select("id", "name")
+    return new_rows(links, known, run_at, order, workspace.staging_prefix), version

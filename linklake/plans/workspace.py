@@ -5,10 +5,10 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
+from linklake.common.storage import list_folder, location, unique_name
 from linklake.functions.names import KEY_PREFIX, STAGING_PREFIX
 from linklake.schemas import LEDGER
 from linklake.sources.files import FileStore
-from linklake.sources.storage import location, unique_name
 from linklake.sources.tables import VersionedTable
 
 
@@ -63,6 +63,12 @@ class Workspace:
         """
         return location(self.root, "journals", f"{self.ledger.version():010d}-{step}")
 
+    def journals(self, *steps: str) -> list[str]:
+        """The journals that these steps have left so far, oldest first."""
+        folder = location(self.root, "journals")
+        names = (entry.base_name for entry in list_folder(folder))
+        return [location(folder, name) for name in names if name.partition("-")[2] in steps]
+
     def new_record(self, kind: str) -> str:
         """An unused location for a table that a run leaves behind, in order of time."""
         return location(self.root, kind, unique_name())

@@ -8,12 +8,13 @@ shuffled. `FileStore.scan` gives an inventory of real files, and `inventory` one
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklake.functions.content import byte_length, sha256
+from linklake.common.joins import lookup
+from linklake.common.scratch import checkpoint
+from linklake.functions.content import byte_length, kind_by_extension, kind_of_content, sha256
 from linklake.functions.names import KEY_PREFIX, STAGING_PREFIX, is_safe_name, lake_key, under
 from linklake.functions.statuses import STAGED, STATUSES, UPLOADED, has_status, or_none
 from linklake.functions.urls import host
-from linklake.operators.balance import lookup
-from linklake.sources.scratch import checkpoint
+from linklake.operators.ledger import published_keys
 
 
 def inventory(packed: DataFrame) -> DataFrame:
@@ -48,10 +49,7 @@ def staging_reconcile(ledger: DataFrame, staging: DataFrame) -> DataFrame:
 
 def lake_audit(ledger: DataFrame, lake: DataFrame, staging: DataFrame) -> DataFrame:
     """Each lake key's `finding`: `verified`, `differs`, `unverified`, `lost` or `orphan`."""
-    uploaded = ledger.where(has_status(UPLOADED) & F.col("lake_path").isNotNull())
-    claims = uploaded.groupBy("lake_path").agg(
-        F.min("id").alias("ledger_id"), F.min_by("staging_path", "id").alias("staging_path")
-    )
+    claims = published_keys(ledger, "staging_path")
     originals = staging.select("staging_path", F.col("sha256").alias("staged_sha256"))
     finding = (
         F.when(F.col("ledger_id").isNull(), "orphan")
@@ -61,7 +59,7 @@ def lake_audit(ledger: DataFrame, lake: DataFrame, staging: DataFrame) -> DataFr
         .otherwise("differs")
     )
     return (
-        lookup(claims, originals, "staging_path", keys_like=uploaded)
+        lookup(claims, originals, "staging_path", keys_like=ledger)
         .join(lake.select("lake_path", "n_bytes", "sha256"), "lake_path", "full")
         .select("lake_path", "ledger_id", finding.alias("finding"), "n_bytes")
     )
@@ -108,6 +106,17 @@ def duplicate_objects(lake: DataFrame) -> DataFrame:
     )
 
 
+def mislabelled_objects(packed: DataFrame) -> DataFrame:
+    """The objects of a packed table whose `content` isn't the kind that their key promises."""
+    content = F.col("content")
+    return packed.select(
+        "lake_path",
+        kind_by_extension(F.col("lake_path")).alias("promised"),
+        kind_of_content(content).alias("found"),
+        byte_length(content).alias("n_bytes"),
+    ).where(F.col("promised") != F.col("found"))
+
+
 def ledger_audit(
     ledger: DataFrame, staging_prefix: str = STAGING_PREFIX, key_prefix: str = KEY_PREFIX
 ) -> DataFrame:

@@ -1,9 +1,12 @@
-"""The behaviour of source hosts, from the transfer log."""
+"""The behaviour of source hosts, from the transfer log and from receipts."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linklake.operators.ordering import Timeline
+from linklake.common.ordering import Timeline
+from linklake.functions.statuses import or_none
+from linklake.functions.urls import host
+from linklake.sources.web import failure_cause
 
 MIN_OUTAGE_FAILURES = 3
 
@@ -63,3 +66,15 @@ def host_outages(transfer_log: DataFrame, min_failures: int = MIN_OUTAGE_FAILURE
         .withColumn("recovered_at", F.col("recovery.started_at"))
         .drop("recovery")
     )
+
+
+def failure_summary(receipts: DataFrame) -> DataFrame:
+    """The failed downloads by `host` and `cause`, with the first by name as an example."""
+    error = F.col("error")
+    first = F.min(F.struct(F.col("name").alias("first_name"), error.alias("first_error")))
+    return (
+        receipts.where(error.isNotNull())
+        .groupBy(or_none(host(F.col("url"))).alias("host"), failure_cause(error).alias("cause"))
+        .agg(F.count("*").alias("n_files"), first.alias("first"))
+        .select("host", "cause", "n_files", "first.*")
+    )

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklake.operators.balance import lookup
+from linklake.common.joins import lookup
+from linklake.common.scratch import checkpoint, materialize
 from linklake.operators.graph import connected_components, follow_pointers
 from linklake.operators.links import SCRAPE_ORDER, in_range
-from linklake.sources.scratch import checkpoint
 from linklake.sources.web import Web
 
 MAX_REDIRECTS = 30
@@ -55,8 +55,14 @@ def name_collisions(link_feed: DataFrame, web: Web) -> DataFrame:
 
 
 def url_aliases(link_feed: DataFrame) -> DataFrame:
-    """Each name of the addresses that are offered under several, and so downloaded repeatedly."""
-    links = link_feed.where(in_range()).select(*SCRAPE_ORDER, "url", "name").distinct()
+    """Each name of the addresses that are offered under several, and so downloaded repeatedly.
+
+    Counting links once each takes a shuffle of all of them, so these addresses are found first.
+    """
+    offered = link_feed.where(in_range()).select(*SCRAPE_ORDER, "url", "name")
+    has_aliases = (F.min("name") != F.max("name")).alias("has_aliases")
+    urls = materialize(offered.groupBy("url").agg(has_aliases).where("has_aliases").select("url"))
+    links = lookup(offered, urls, "url", "left_semi").distinct()
     pairs = checkpoint(
         links.groupBy("url", "name").agg(
             F.min(F.struct(*SCRAPE_ORDER)).alias("first"), F.count("*").alias("n_links")

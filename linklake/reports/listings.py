@@ -4,15 +4,19 @@ A scrape is one visit to one page. A page's scrapes are ordered by `scraped_at`
 `scrape_id`, so one that arrives late takes its proper place.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from linklake.common.joins import lookup
+from linklake.common.ordering import Timeline
+from linklake.common.scratch import checkpoint, materialize
 from linklake.functions.statuses import STAGED, UPLOADED, has_status
-from linklake.operators.balance import lookup
-from linklake.operators.ordering import Timeline
-from linklake.sources.scratch import checkpoint, materialize
 from linklake.sources.web import Web, failure_cause
 
+VISIT_INTERVALS = (1, 2, 7, 15, 30)
+
 _SCRAPE = ["page_url", "scraped_at", "scrape_id"]
 
 
@@ -114,6 +118,49 @@ def release_cadence(link_feed: DataFrame) -> DataFrame:
     )
 
 
+def visit_interval_losses(
+    link_feed: DataFrame, intervals: Sequence[int] = VISIT_INTERVALS
+) -> DataFrame:
+    """What each site would have lost with only one visit to a page in every `interval_days`.
+
+    A page's time is cut into such periods from its first day on, and the first scraped day of each
+    is the visit. An offer is a name on a page. One that no visit sees is waiting if the page still
+    had it on its last day, and is otherwise missed for good.
+    """
+    page = ["site", "page_url"]
+    sightings = link_feed.select(*page, "name", _day())
+    days = Window.partitionBy(*page).orderBy("day")
+    first_day = F.first("day").over(days)
+    age, earlier_age = F.datediff("day", first_day), F.datediff(F.lag("day").over(days), first_day)
+    is_visit = [~F.floor(age / n).eqNullSafe(F.floor(earlier_age / n)) for n in intervals]
+    calendar = materialize(
+        sightings.drop("name")
+        .distinct()
+        .withColumns({"is_visit": F.array(is_visit), "is_last": F.lead("day").over(days).isNull()})
+    )
+
+    def outcome(index: int, interval: int) -> Column:
+        collected_on = F.min(F.when(F.col("is_visit")[index], F.col("day")))
+        delay = F.datediff(collected_on, F.min("day"))
+        return F.struct(F.lit(interval).alias("interval_days"), delay.alias("delay"))
+
+    outcomes = F.array([outcome(*numbered) for numbered in enumerate(intervals)])
+    is_unseen, is_offered = F.col("delay").isNull(), F.col("still_offered")
+    return (
+        lookup(sightings, calendar, [*page, "day"], "inner")
+        .groupBy(*page, "name")
+        .agg(outcomes.alias("outcomes"), F.bool_or("is_last").alias("still_offered"))
+        .select("site", "still_offered", F.inline("outcomes"))
+        .groupBy("site", "interval_days")
+        .agg(
+            F.count("*").alias("n_offers"),
+            F.count_if(is_unseen & ~is_offered).alias("n_missed"),
+            F.count_if(is_unseen & is_offered).alias("n_waiting"),
+            F.avg("delay").alias("mean_delay_days"),
+        )
+    )
+
+
 def missed_scrape_days(link_feed: DataFrame) -> DataFrame:
     """Each run of days without a scrape, from a page's first day to the feed's last."""
     days = checkpoint(link_feed.select("page_url", _day()).distinct())

@@ -3,11 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linklake.common.ordering import Timeline
+from linklake.common.scratch import checkpoint
 from linklake.functions.urls import href_form
-from linklake.operators.links import END_ID, list_links, parse_pages, with_links
-from linklake.sources.scratch import checkpoint
+from linklake.operators.links import (
+    END_ID,
+    START_ID,
+    in_range,
+    is_link,
+    list_links,
+    parse_pages,
+    with_links,
+)
 from linklake.sources.web import Web
 
+COLLAPSED_SHARE = 0.5
+
 
 def link_funnel(pages: DataFrame, end_id: int = END_ID) -> DataFrame:
     """For each page, how many anchors each rule drops and how many are left as `selected`.
@@ -37,6 +48,68 @@ def link_funnel(pages: DataFrame, end_id: int = END_ID) -> DataFrame:
     return survivors.select("page_id", "url", *counts)
 
 
+def collapsed_captures(captures: DataFrame, share: float = COLLAPSED_SHARE) -> DataFrame:
+    """The captures with less than `share` of the links that their page had when it last had any.
+
+    The `cause` is `failed_visit` without HTML, `cut_off` if the HTML never ends its body, and else
+    `fewer_links`, as with a maintenance notice or a new layout.
+    """
+    html = F.col("html")
+    cause = (
+        F.when(html.isNull(), "failed_visit")
+        .when(~html.rlike(r"(?i)</(body|html)\s*>"), "cut_off")
+        .otherwise("fewer_links")
+    )
+    links = F.filter("anchors", lambda anchor: is_link(anchor["href"], anchor["label"]))
+    counted = (
+        parse_pages(captures.withColumn("cause", cause), distinct=False)
+        .select("page_id", "page_url", "captured_at", F.size(links).alias("n_links"), "cause")
+        .distinct()
+    )
+    return (
+        Timeline.of(counted, ["page_url"], ["captured_at", "page_id"])
+        .annotate(previous={"links_before": F.nullifzero("n_links")})
+        .rows.where(F.col("n_links") < share * F.col("links_before"))
+        .select("page_id", "page_url", "captured_at", "n_links", "links_before", "cause")
+    )
+
+
+def watch_list_audit(watch_list: DataFrame, web: Web) -> DataFrame:
+    """What each row of a watch list contributes to a run, as a `finding` and three counts.
+
+    A name belongs to the first row that selects it, so a row without `n_own_names` is redundant.
+    """
+    settings = watch_list.fillna({"start_id": START_ID, "end_id": END_ID})
+    pages = checkpoint(parse_pages(web.read_pages(settings), distinct=False))
+    links = list_links(pages, F.col("base_url"))
+    is_selected = in_range(F.col("start_id"), F.col("end_id"))
+    found = links.groupBy("watch_id").agg(
+        F.count("*").alias("n_links"), F.count_if(is_selected).alias("n_selected")
+    )
+    owned = (
+        links.where(is_selected)
+        .groupBy("name")
+        .agg(F.min("watch_id").alias("watch_id"))
+        .groupBy("watch_id")
+        .agg(F.count("*").alias("n_own_names"))
+    )
+    finding = (
+        F.when(F.col("error").isNotNull(), "unreachable")
+        .when(F.col("n_links") == 0, "no_links")
+        .when(F.col("start_id") > F.col("end_id"), "reversed_range")
+        .when(F.col("n_selected") == 0, "nothing_in_range")
+        .when(F.col("n_own_names") == 0, "redundant")
+        .otherwise("useful")
+    )
+    counts = ["n_links", "n_selected", "n_own_names"]
+    return (
+        pages.join(found, "watch_id", "left")
+        .join(owned, "watch_id", "left")
+        .fillna(0, counts)
+        .select("watch_id", F.col("page_url").alias("url"), finding.alias("finding"), *counts)
+    )
+
+
 def url_repair_outcomes(pages: DataFrame, web: Web) -> DataFrame:
     """For each site and way of writing an address: links, repaired addresses and failing ones."""
     links = list_links(parse_pages(pages.select("page_id", "url", "html")))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linklake.common.joins import lookup
+from linklake.common.ordering import Timeline
 from linklake.functions.names import KEY_PREFIX, lake_key
 from linklake.functions.statuses import FINAL_STATUSES, STAGED, UPLOADED, implied_status, or_none
-from linklake.operators.balance import lookup
-from linklake.operators.ordering import Timeline
 
 
 def status_history(ledger: DataFrame, updates: DataFrame) -> DataFrame:

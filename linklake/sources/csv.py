@@ -5,7 +5,7 @@ or a line break, and quotes are doubled. Null and the empty string are both writ
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from itertools import accumulate, chain
@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linklake.operators.balance import spread
-from linklake.sources import storage
+from linklake.common import storage
+from linklake.common.partitions import spread
+from linklake.common.rows import Handler, map_rows, run_for_effect
 from linklake.sources.files import CHUNK_BYTES, FileStore, Folder
-from linklake.sources.rows import Handler, map_rows, run_for_effect
 
 DIALECT = {
     "escape": '"',
@@ -30,7 +30,7 @@ DIALECT = {
 }
 
 _QUOTE, _LINE_FEED = ord('"'), ord("\n")
-_RANGE_BYTES = 32 << 20
+_MIN_RANGE_BYTES, _MAX_RANGE_BYTES = 2 << 20, 32 << 20
 _SIZE = "n_bytes bigint"
 _PART = re.compile(r"part-\d+\.csv")
 
@@ -71,7 +71,7 @@ def export_csv_object(rows: DataFrame, store: FileStore, key: str) -> None:
         join(rows.sparkSession, store.root, work, key, _header(rows), parts)
 
 
-def read_records(spark: SparkSession, path: str, range_bytes: int = _RANGE_BYTES) -> DataFrame:
+def read_records(spark: SparkSession, path: str, range_bytes: int | None = None) -> DataFrame:
     """The text of each `record` in a CSV file or folder, without headers and line ends.
 
     Spark reads a file with quoted line breaks in one task, because it can't tell where a record
@@ -81,17 +81,16 @@ def read_records(spark: SparkSession, path: str, range_bytes: int = _RANGE_BYTES
     uri = storage.location(path)
     info = storage.file_info(uri)
     root, files = (uri.rpartition("/")[0], [info]) if info.is_file else (uri, _data_files(uri))
-    listing = _small_table(
-        spark, [(file.base_name, file.size) for file in files if file.size], "file", "size"
-    )
-    starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes))
-    ranges = listing.select("file", "size", F.explode(starts).alias("start"))
-
-    def count_quotes(file: str, size: int, start: int) -> tuple[int]:
-        if start + range_bytes >= size:
-            return (0,)
-        with Folder(root).open(file) as stream:
-            return (stream.read_at(range_bytes, start).count(_QUOTE),)
+    sizes = {file.base_name: file.size for file in files if file.size}
+    share_per_core = sum(sizes.values()) // spark.sparkContext.defaultParallelism + 1
+    range_bytes = range_bytes or min(max(share_per_core, _MIN_RANGE_BYTES), _MAX_RANGE_BYTES)
+
+    starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes))).alias("start")
+    ranges = _small_table(spark, sizes.items(), "file", "size").select("file", starts)
+    if any(size > range_bytes for size in sizes.values()):
+        placed = _with_quotes_before(ranges, root, range_bytes)
+    else:
+        placed = ranges.withColumn("quotes_before", F.lit(0))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = Folder(root)
@@ -100,9 +99,6 @@ def read_records(spark: SparkSession, path: str, range_bytes: int = _RANGE_BYTES
                 records = _records_after(stream, row["start"], range_bytes, row["quotes_before"])
             yield pa.record_batch({"record": pa.array(records, pa.string())})
 
-    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    counted = _on_executors(ranges, "quotes bigint", count_quotes)
-    placed = counted.withColumn("quotes_before", F.zeroifnull(F.sum("quotes").over(earlier)))
     return spread(placed).mapInArrow(split, "record string")
 
 
@@ -112,6 +108,17 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_records(spark, path).select(row.alias("row")).select("row.*")
 
 
+def _with_quotes_before(ranges: DataFrame, root: str, range_bytes: int) -> DataFrame:
+    def count_quotes(file: str, start: int) -> tuple[int]:
+        with Folder(root).open(file) as stream:
+            return (stream.read_at(range_bytes, start).count(_QUOTE),)
+
+    # The window has a row for each range of a file, not for each record.
+    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    counted = _on_executors(ranges, "quotes bigint", count_quotes)
+    return counted.withColumn("quotes_before", F.zeroifnull(F.sum("quotes").over(earlier)))
+
+
 def _records_after(stream: pa.NativeFile, start: int, length: int, quotes: int) -> list[bytes]:
     """The records that follow a record end within the range. No end precedes the header."""
     stream.seek(start)
@@ -178,7 +185,7 @@ def _on_executors(work: DataFrame, outputs: str, handle: Handler) -> DataFrame:
 
 
 def _small_table(
-    spark: SparkSession, rows: list[tuple[str, int]], text: str, number: str
+    spark: SparkSession, rows: Iterable[tuple[str, int]], text: str, number: str
 ) -> DataFrame:
     schema = pa.schema({text: pa.string(), number: pa.int64()})
     named = [dict(zip(schema.names, row, strict=True)) for row in rows]

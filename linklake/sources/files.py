@@ -12,17 +12,17 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import chain, count, islice
 from typing import TYPE_CHECKING
 
 import pyarrow as pa
-from pyarrow.fs import FileType
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame
 
+from linklake.common import storage
+from linklake.common.partitions import spread, spread_if_small
+from linklake.common.rows import map_rows, run_for_effect
 from linklake.functions.names import MAX_NAME_LENGTH
-from linklake.operators.balance import spread, spread_if_small
-from linklake.sources import storage
-from linklake.sources.rows import map_rows, run_for_effect
 
 if TYPE_CHECKING:
     from linklake.sources.transfers import Sink
@@ -36,6 +36,8 @@ CHUNK_BYTES = 1 << 20
 _MAX_KEY_BYTES = 900
 _ESCAPED = "_escaped"
 _REMOTE_THREADS = 16
+# The file systems in which an object appears only once it is complete.
+_OBJECT_STORES = ("s3", "gcs")
 
 
 class Folder:
@@ -65,11 +67,14 @@ class Folder:
         return f"{self._base}/{place}"
 
     def state(self, key: str | None) -> str:
-        """Whether a file is there, without reading it."""
+        """Whether a file is there, without reading it. A folder of other files is no entry."""
         if key is None:
             return NO_PATH
+        path = self.path(key)
         try:
-            kind = self._fs.get_file_info(self.path(key)).type
+            kind = self._fs.get_file_info(path).type
+            if kind == FileType.Directory and self._holds_entries(path):
+                return ABSENT
         except OSError:
             return UNREADABLE
         return {FileType.File: PRESENT, FileType.NotFound: ABSENT}.get(kind, UNREADABLE)
@@ -87,9 +92,13 @@ class Folder:
 
     def write(self, key: str, chunks: Iterable[bytes]) -> tuple[int, str]:
         """Replace the file and return its size and SHA-256. It appears whole or not at all."""
+        chunks = iter(chunks)
+        start = list(islice(chunks, 2))
+        if len(start) < 2 and self._fs.type_name in _OBJECT_STORES:
+            # The whole file is at hand, so one request does; there a move is a second copy.
+            return self._put(self.path(key), start)
         temporary = self._with_folder(f"{self._partial}/{next(self._serial)}")
-        with self._fs.open_output_stream(temporary, compression=None) as stream:
-            measures = measure(chunks, stream.write)
+        measures = self._put(temporary, chain(start, chunks))
         self._fs.move(temporary, self._with_folder(self.path(key)))
         return measures
 
@@ -109,6 +118,16 @@ class Folder:
         else:
             self._fs.create_dir(path)
 
+    def _put(self, path: str, chunks: Iterable[bytes]) -> tuple[int, str]:
+        with self._fs.open_output_stream(path, compression=None) as stream:
+            return measure(chunks, stream.write)
+
+    def _holds_entries(self, folder: str) -> bool:
+        if self._fs.type_name != "local":
+            return bool(self._fs.get_file_info(FileSelector(folder)))
+        with os.scandir(folder) as entries:
+            return any(entries)
+
     def _with_folder(self, path: str) -> str:
         folder = path.rpartition("/")[0]
         if folder not in self._folders:

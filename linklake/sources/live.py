@@ -6,8 +6,9 @@ one after another. Keep speculative execution off, or a lane may run twice at on
 """
 
 import threading
+import time
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -16,11 +17,12 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linklake.common.partitions import task_count
+from linklake.common.rows import map_rows
+from linklake.common.scratch import materialize
 from linklake.functions.content import HTML_TYPE, ZIP_MAGIC
 from linklake.functions.urls import host
 from linklake.sources.files import CHUNK_BYTES, measure
-from linklake.sources.rows import map_rows
-from linklake.sources.scratch import materialize
 from linklake.sources.transfers import Sink, TransferError
 from linklake.sources.web import page_text
 
@@ -28,6 +30,8 @@ _LANE = "_lane"
 _PAGE = "http_status int, error string, content_type string, body binary"
 _MEASURES = "http_status int, error string, n_bytes bigint, sha256 string, is_archive boolean"
 _PAGES_PER_BATCH = 64
+# The HTTP statuses with which a host says that it can't answer just now.
+_BUSY_STATUSES = (408, 429, 500, 502, 503, 504)
 
 
 def http_session() -> Any:
@@ -46,12 +50,16 @@ class LiveWeb:
     Each method sends its requests at once and stores the answers, so using them never asks again.
     Only pages are held whole; files pass through a chunk at a time.
 
-    `timeout` is the longest silence in seconds, not a cap on a download's length. `new_session`
-    is the place for proxies, headers and credentials.
+    `timeout` is the longest silence in seconds, not a cap on a download's length. A request that
+    gets no answer or finds the host busy is sent up to `retries` more times, first after
+    `retry_delay` seconds and then after twice as long each time. `new_session` is the place for
+    proxies, headers and credentials.
     """
 
     timeout: float = 30
     per_host: int = 4
+    retries: int = 0
+    retry_delay: float = 2
     threads: int = 16
     new_session: Callable[[], Any] = http_session
 
@@ -82,14 +90,14 @@ class LiveWeb:
     def _in_lanes(self, requests: DataFrame) -> DataFrame:
         scattered = F.xxhash64("url")
         lane = F.xxhash64(host(F.col("url")), F.pmod(scattered, F.lit(self.per_host)))
-        tasks = requests.sparkSession.sparkContext.defaultParallelism
-        laned = requests.withColumn(_LANE, lane).repartition(tasks, _LANE)
+        laned = requests.withColumn(_LANE, lane).repartition(task_count(requests), _LANE)
         # Lanes take turns within a task, or all its threads would wait for the same one.
         return laned.sortWithinPartitions(scattered)
 
     @contextmanager
     def _opened(self, method: Callable) -> Iterator[Callable]:
-        with closing(_Client(self.new_session, self.timeout)) as client:
+        delays = [self.retry_delay * 2**attempt for attempt in range(self.retries)]
+        with closing(_Client(self.new_session, self.timeout, delays)) as client:
             yield partial(method, client)
 
 
@@ -98,14 +106,21 @@ class _RequestError(TransferError):
         super().__init__(message)
         self.status = status
 
+    @property
+    def may_pass(self) -> bool:
+        """Whether asking again could help. A malformed address fails with a `ValueError`."""
+        if self.status is None:
+            return not isinstance(self.__cause__, ValueError)
+        return self.status in _BUSY_STATUSES
+
 
 class _Client:
     """One task's connections: a session for each thread and a lock for each lane."""
 
-    def __init__(self, new_session: Callable[[], Any], timeout: float):
+    def __init__(self, new_session: Callable[[], Any], timeout: float, delays: Sequence[float]):
         self._sessions: dict[int, Any] = defaultdict(new_session)
         self._lanes: dict[int, threading.Lock] = {}
-        self._timeout = timeout
+        self._timeout, self._retry_delays = timeout, delays
 
     def read_page(self, url: str, lane: int, html_only: bool) -> tuple:
         try:
@@ -141,16 +156,31 @@ class _Client:
 
     @contextmanager
     def _get(self, url: str, lane: int) -> Iterator[Any]:
+        """A good answer with its body unread. The lane is held until that is done with."""
+        lock = self._lanes.setdefault(lane, threading.Lock())
+        with lock, closing(self._request_patiently(url)) as response:
+            yield response
+
+    def _request_patiently(self, url: str) -> Any:
+        for delay in self._retry_delays:
+            try:
+                return self._request(url)
+            except _RequestError as failure:
+                if not failure.may_pass:
+                    raise
+            time.sleep(delay)
+        return self._request(url)
+
+    def _request(self, url: str) -> Any:
         session = self._sessions[threading.get_ident()]
-        with self._lanes.setdefault(lane, threading.Lock()):
-            with _transport_errors():
-                response = session.get(url, timeout=self._timeout, stream=True)
-            with closing(response):
-                status = response.status_code
-                if 400 <= status <= 599:
-                    cause = "client" if status < 500 else "server"
-                    raise _RequestError(f"{cause}: HTTP {status}", status)
-                yield response
+        with _transport_errors():
+            response = session.get(url, timeout=self._timeout, stream=True)
+        status = response.status_code
+        if 400 <= status <= 599:
+            response.close()
+            cause = "client" if status < 500 else "server"
+            raise _RequestError(f"{cause}: HTTP {status}", status)
+        return response
 
 
 def _chunks(response: Any) -> Iterator[bytes]:

@@ -7,7 +7,8 @@ folder is read. So each change is a new numbered folder that counts once it hold
     0000000002-append/     rows with new keys
     0000000003-upsert/     rows that replace those with the same key
 
-A change writes only its own rows, and nothing is ever deleted. A table has one writer at a time.
+A change writes only its own rows, and nothing is ever deleted. A table is meant to have one writer
+at a time; a writer that finds another's change just before setting its marker gives up.
 """
 
 import re
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linklake.sources import storage
+from linklake.common import storage
 
 _FOLDER = re.compile(r"(\d{10})-(snapshot|append|upsert)")
 _MARKER = "_COMMITTED"
@@ -26,7 +27,7 @@ _VERSION = "_version"
 
 
 class ConcurrentChange(RuntimeError):
-    """Another writer changed the table after the rows to be added were derived from it."""
+    """Another writer changed the table while this change was being prepared."""
 
 
 class _Change(NamedTuple):
@@ -73,6 +74,13 @@ class VersionedTable:
             changed = changed.groupBy(*self.key).agg(newest.alias("row")).select("row.*")
         return unchanged.unionByName(changed.drop(_VERSION)).select(rows.columns)
 
+    def read_unmerged(self) -> DataFrame:
+        """The rows together with some that they have replaced.
+
+        This is a plain scan, and enough to learn the values of columns that upserts never change.
+        """
+        return self._scan(self._current(), self.schema)
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
         self._commit(rows, "snapshot")
@@ -83,9 +91,7 @@ class VersionedTable:
         `based_on` is the version in which the keys were found to be new. If the table has changed
         since, they may not be any more, and nothing is added.
         """
-        if based_on is not None and based_on != self.version():
-            raise ConcurrentChange(f"{self.root} has changed since version {based_on}.")
-        self._commit(rows, "append")
+        self._commit(rows, "append", based_on)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows or replace those with the same key. `rows` holds each key at most once."""
@@ -101,7 +107,8 @@ class VersionedTable:
             if change.version < version and change not in current
         ]
 
-    def _commit(self, rows: DataFrame, kind: str) -> None:
+    def _commit(self, rows: DataFrame, kind: str, based_on: int | None = None) -> None:
+        based_on = self.version() if based_on is None else based_on
         # Numbers of unfinished changes are skipped, so what a crash left is never written into.
         version = max((change.version for change in self._changes()), default=0) + 1
         path = storage.location(self.root, f"{version:010d}-{kind}")
@@ -110,6 +117,8 @@ class VersionedTable:
         if kind == "upsert":
             rows = rows.withColumn(_VERSION, F.lit(version).cast("bigint"))
         rows.write.parquet(path)
+        if self.version() != based_on:
+            raise ConcurrentChange(f"{self.root} has changed since version {based_on}.")
         storage.write_bytes(f"{path}/{_MARKER}", b"")
         if sum(change.kind != "snapshot" for change in self._current()) >= self.max_changes:
             self.replace(self.read())

@@ -18,15 +18,16 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linklake.operators.balance import spread_if_small
-from linklake.sources import storage
+from linklake.common import storage
+from linklake.common.partitions import spread_if_small
+from linklake.common.rows import Handler, map_rows
+from linklake.common.scratch import Counted, materialize_counted
 from linklake.sources.files import FileStore, Folder
-from linklake.sources.rows import Handler, map_rows
-from linklake.sources.scratch import Counted, materialize_counted
 
 RECEIPT = "n_bytes bigint, sha256 string, error string"
 
 _JOURNAL = "key string, source string, n_bytes bigint, sha256 string, written_at double"
+_RECEIPTS = "receipts"
 _FLUSH_SECONDS = 30
 
 Reader = Callable[..., AbstractContextManager[Iterable[bytes]]]
@@ -127,7 +128,7 @@ def transfer(
     again, and the receipts are kept there.
     """
     notes = journal and storage.location(journal, "finished")
-    kept_at = journal and storage.location(journal, "receipts", storage.unique_name())
+    kept_at = journal and storage.location(journal, _RECEIPTS, storage.unique_name())
     pending, done = work, None
     if notes and storage.exists(notes):
         finished = _read_journal(work.sparkSession, notes, key, source)
@@ -141,6 +142,13 @@ def transfer(
         return materialize_counted(receipts, kept_at, **totals)
 
 
+def read_receipts(spark: SparkSession, journals: Iterable[str], columns: str) -> DataFrame:
+    """The receipts kept in some journals, with the declared `columns` of the work they were for."""
+    kept = (storage.location(journal, _RECEIPTS) for journal in journals)
+    reader = spark.read.schema(f"{columns}, {RECEIPT}").option("recursiveFileLookup", True)
+    return reader.parquet(*filter(storage.exists, kept))
+
+
 def _read_journal(spark: SparkSession, notes: str, key: str, source: str) -> DataFrame:
     """The receipt of the last write to each key."""
     last = F.max_by(F.struct("source", "n_bytes", "sha256"), "written_at").alias("last")

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linklake.common.joins import lookup
+from linklake.common.partitions import spread
+from linklake.common.scratch import materialize
 from linklake.functions.names import KEY_PREFIX, is_safe_name, lake_key
 from linklake.functions.statuses import ERROR, UPLOADED
-from linklake.operators.balance import lookup, spread
 from linklake.operators.ledger import backlog
 from linklake.plans.ingest import RunOptions, ingest_pages
 from linklake.plans.workspace import Workspace
 from linklake.sources.files import FileStore
-from linklake.sources.scratch import materialize
 from linklake.sources.tables import VersionedTable
 from linklake.sources.transfers import RowContent, transfer
 from linklake.sources.web import Web

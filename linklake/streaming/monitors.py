@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linklake.operators.balance import lookup
-from linklake.operators.ordering import Timeline
+from linklake.common.joins import lookup
+from linklake.common.ordering import Timeline
+from linklake.common.rows import drop_nearby_copies
 from linklake.sources.tables import VersionedTable
 from linklake.streaming.runner import StreamRun
 
@@ -27,8 +28,9 @@ def start_hourly(attempts: DataFrame, run: StreamRun, table: VersionedTable) ->
     That takes one state entry per attempt, which is why `get_session` keeps state in RocksDB.
     """
     received = F.when(F.col("error").isNull(), F.col("n_bytes"))
+    measured = attempts.select("attempt_id", "started_at", "step", "error", "n_bytes", "elapsed_ms")
     hours = (
-        attempts.select("attempt_id", "started_at", "step", "error", "n_bytes", "elapsed_ms")
+        drop_nearby_copies(measured, "attempt_id")
         .dropDuplicates(["attempt_id"])
         .groupBy(F.window("started_at", "1 hour"), "step")
         .agg(

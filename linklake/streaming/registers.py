@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linklake.operators.balance import lookup
+from linklake.common.joins import lookup
 from linklake.operators.ledger import last_updates
 from linklake.operators.links import SCRAPE_ORDER, parse_pages, with_links
 from linklake.schemas import LEDGER

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from linklake.sources.storage import location
+from linklake.common.storage import location
+
+_ANY_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -36,9 +38,15 @@ class StreamRun:
         )
 
 
-def read_inbox(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """A folder of Parquet files as a stream."""
-    return spark.readStream.schema(schema).parquet(location(path))
+def read_inbox(
+    spark: SparkSession, path: str, schema: str | StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """A folder of Parquet files as a stream. By default a batch takes all that have arrived."""
+    # Spark would pass over a file that is a week older than the newest, as a late copy may be.
+    options = {"maxFileAge": _ANY_AGE}
+    if files_per_batch:
+        options["maxFilesPerTrigger"] = files_per_batch
+    return spark.readStream.schema(schema).options(**options).parquet(location(path))
 
 
 def replay(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linklake import schemas
-from linklake.sources.storage import resolve
+from linklake.common.storage import resolve
 
 T0 = datetime(2024, 1, 1)
 

@@ -4,8 +4,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from linklake.common import storage
 from linklake.plans.upkeep import check_lake
-from linklake.sources import storage
 from linklake.sources.csv import export_csv, export_csv_object, read_csv, read_records
 from linklake.sources.files import FileStore
 from tests.support import assert_rows, files_under, frame

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from linklake.jobs import hosts, links
+from linklake.jobs import hosts, listings, names
 from linklake.operators.bloom import BloomTable
 from linklake.reports.estimates import distinct_offers, frequent_labels
 from tests.support import T0, rows_of, table_rows
@@ -16,7 +16,7 @@ def test_distinct_offers_are_within_five_percent(dataset):
         for period in (f"{link['scraped_at']:%Y-%m}", "all"):
             offers[link["site"], period].append(link)
 
-    for site, period, *estimates in rows_of(links.approx_distinct_offers(*dataset)):
+    for site, period, *estimates in rows_of(listings.approx_distinct_offers(*dataset)):
         rows = offers.pop((site, period))
         for column, estimate in zip(("name", "url"), estimates, strict=True):
             exact = len({link[column] for link in rows})
@@ -44,7 +44,7 @@ def test_quantiles_are_within_one_percent_of_their_rank(dataset):
 def test_all_frequent_labels_are_found_and_no_rare_one(dataset):
     counts = Counter(link["name"] for link in table_rows(dataset[1], "link_feed"))
     total = counts.total()
-    found = dict(rows_of(links.frequent_labels(*dataset)))
+    found = dict(rows_of(names.frequent_labels(*dataset)))
     assert {name for name, count in counts.items() if count >= 0.005 * total} <= found.keys()
     for name, estimate in found.items():
         assert counts[name] >= 0.004 * total and abs(estimate - counts[name]) <= 0.001 * total
@@ -65,7 +65,7 @@ def test_sketches_hold_with_far_more_names_than_counters(spark):
 def test_the_prefilter_misses_no_known_name(dataset):
     known = {row["name"] for row in table_rows(dataset[1], "file_ledger")}
     offered = {link["name"] for link in table_rows(dataset[1], "link_feed")}
-    answers = rows_of(links.known_name_prefilter(*dataset))
+    answers = rows_of(names.known_name_prefilter(*dataset))
     passed = {name for name, maybe_known in answers if maybe_known}
     assert sorted(name for name, _ in answers) == sorted(offered)
     assert offered & known <= passed

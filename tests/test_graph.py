@@ -1,9 +1,7 @@
 import random
 from collections import defaultdict
 
-import pytest
-
-from linklake.jobs.links import alias_groups
+from linklake.jobs.names import alias_groups
 from linklake.operators.graph import breadth_first, connected_components
 from linklake.reports.identity import redirect_targets
 from linklake.schemas import WEB_RESPONSES

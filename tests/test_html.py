@@ -98,7 +98,9 @@ def test_accepts_any_text(html):
     assert len(find_anchors(html)) <= html.count("<a")
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", "<!--", "<b>", "<a></b>", "<a x='", "<script ", "&#9"])
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", "<!--", "<b>", "<a></b>", "<a x='", '<a href="', "<script ", "&#9"]
+)
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     find_anchors("<a>" + piece * 100_000)

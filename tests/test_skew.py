@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from linklake.operators.balance import lookup, spread_if_small
-from linklake.operators.ordering import Timeline, number_rows
-from linklake.operators.sizes import estimated_bytes, fits_broadcast
+from linklake.common.joins import lookup
+from linklake.common.ordering import Timeline, number_rows
+from linklake.common.partitions import spread_if_small
+from linklake.common.sizes import estimated_bytes, fits_broadcast
 from tests.support import (
     LIKE_LARGE_DATA,
     assert_rows,

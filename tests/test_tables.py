@@ -3,8 +3,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from linklake.sources.scratch import materialize, shared_folder
-from linklake.sources.storage import location
+from linklake.common.scratch import materialize, shared_folder
+from linklake.common.storage import location
 from linklake.sources.tables import ConcurrentChange, VersionedTable
 from tests.support import assert_rows, frame
 
@@ -78,7 +78,11 @@ def test_a_cluster_must_name_its_shared_folder():
 
 @pytest.mark.parametrize(
     ("root", "expected"),
-    [("s3a://lake/", "s3a://lake/x"), ("hdfs:///a", "hdfs:///a/x"), ("/mnt/a b", "file:/mnt/a b/x")],
+    [
+        ("s3a://lake/", "s3a://lake/x"),
+        ("hdfs:///a", "hdfs:///a/x"),
+        ("/mnt/a b", "file:/mnt/a b/x"),
+    ],
 )
 def test_locations_always_have_a_scheme(root, expected):
     assert location(root, "x") == expected

@@ -1,6 +1,6 @@
 import pytest
 
-from linklake.jobs.runs import fetch_live_throttled
+from linklake.jobs.fetches import fetch_live_throttled
 from linklake.plans.crawl import crawl, crawl_recording
 from linklake.schemas import WEB_RESPONSES
 from linklake.sources.files import FileStore
