@@ -130,6 +130,13 @@ def _inspect_stored(folder: Folder, key: str | None) -> tuple[str, list[Member]
         return "no_file", None
     try:
         with folder.open(key) as file:
-            return inspect_archive(file)
+            return inspect_archive(_buffered(file))
     except OSError:
         return "no_file", None
+
+
+def _buffered(file: pa.NativeFile) -> BinaryIO:
+    """`zipfile` makes many tiny reads, and seeks to before the start of a memberless archive."""
+    if file.size() <= CHUNK_BYTES:
+        return io.BytesIO(file.read())
+    return io.BufferedReader(file, CHUNK_BYTES)

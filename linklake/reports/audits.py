@@ -16,6 +16,11 @@ from linklake.functions.statuses import STAGED, STATUSES, UPLOADED, has_status,
 from linklake.functions.urls import host
 from linklake.operators.ledger import published_keys
 
+_EMPTY_TOTAL = """
+    VALUES ('total', '*', '*', 0L, 0L, 0L, CAST(NULL AS timestamp_ntz))
+    AS total (level, host, status, n_rows, n_names, lake_bytes, last_registered)
+"""
+
 
 def inventory(packed: DataFrame) -> DataFrame:
     """Replace the `content` of a table of files by its `n_bytes` and `sha256`."""
@@ -145,21 +150,20 @@ def ledger_audit(
 
 def ledger_rollup(ledger: DataFrame, lake: DataFrame) -> DataFrame:
     """Rows, names and stored bytes by source host and status, with subtotals marked `*`."""
+    if ledger.isEmpty():  # a cube of no rows has no total
+        return ledger.sparkSession.sql(_EMPTY_TOTAL)
     rows = ledger.select(
         or_none(host(F.col("url"))).alias("host"),
         or_none(F.col("status")).alias("status"),
         *("id", "name", "lake_path", "download_date"),
     )
     level = F.lit(["detail", "host", "status", "total"])[F.grouping_id().cast("int")]
-    measures = [
+    sized = lookup(rows, lake.select("lake_path", "n_bytes"), "lake_path")
+    cube = sized.cube("host", "status").agg(
+        level.alias("level"),
         F.count("*").alias("n_rows"),
         F.count_distinct("name").alias("n_names"),
         F.zeroifnull(F.sum("n_bytes")).alias("lake_bytes"),
         F.max("download_date").alias("last_registered"),
-    ]
-    sized = lookup(rows, lake.select("lake_path", "n_bytes"), "lake_path")
-    if ledger.isEmpty():  # a cube of no rows has no total
-        labels = {"level": "total", "host": "*", "status": "*"}
-        return sized.agg(*(F.lit(text).alias(name) for name, text in labels.items()), *measures)
-    cube = sized.cube("host", "status").agg(level.alias("level"), *measures)
+    )
     return cube.select("level", *cube.drop("level").columns).fillna("*", ["host", "status"])

@@ -14,9 +14,17 @@ cloudpickle.register_pickle_by_value(tests)
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """Three cores, and a second attempt for a task that fails."""
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"}
+    folder = tmp_path_factory.mktemp("spark")
+    # The tests are thousands of tiny queries, for which the JVM's quick compiler is the better one.
+    jvm = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.checkpoint.dir": str(folder),
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": f"{jvm} -XX:+UseParallelGC",
+    }
     session = get_session("local[3,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

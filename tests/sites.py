@@ -17,6 +17,7 @@ class Answer:
     status_code: int = 200
     content_type: str = "application/zip"
     breaks_off: bool = False
+    busy_at_first: int = 0
 
     @property
     def headers(self):
@@ -55,10 +56,13 @@ class Sites:
         began = time.monotonic()
         time.sleep(self.delay)
         note = {"url": url, "timeout": timeout, "began": began, "ended": time.monotonic()}
-        (self.log / uuid.uuid4().hex).write_text(json.dumps(note))
+        tag = uuid.uuid5(uuid.NAMESPACE_URL, url).hex
+        (self.log / f"{tag}-{uuid.uuid4().hex}").write_text(json.dumps(note))
         if url not in self.answers:
             raise TimeoutError
-        return self.answers[url]
+        answer = self.answers[url]
+        is_busy = len(list(self.log.glob(f"{tag}-*"))) <= answer.busy_at_first
+        return Answer(b"try later", 503) if is_busy else answer
 
     def close(self):
         pass

@@ -104,9 +104,13 @@ def largest_share(df: DataFrame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
+def local_path(location: str | Path) -> Path:
+    return Path(resolve(str(location))[1])
+
+
 def files_under(root: str | Path) -> dict[str, bytes]:
     """Every file under a folder, by relative path."""
-    folder = Path(resolve(str(root))[1])
+    folder = local_path(root)
     return {str(p.relative_to(folder)): p.read_bytes() for p in folder.rglob("*") if p.is_file()}
 
 

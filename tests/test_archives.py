@@ -6,13 +6,15 @@ from decimal import Decimal
 import pytest
 
 from linklake.jobs import lake, runs
-from linklake.operators.archives import inspect_archive
+from linklake.operators.archives import inspect_archive, inspect_stored_archives
 from linklake.plans.workspace import Workspace
+from linklake.sources.files import CHUNK_BYTES
 from tests.support import (
     T0,
     assert_rows,
     digest,
     files_under,
+    frame,
     rows_of,
     table_rows,
     write_dataset,
@@ -20,6 +22,7 @@ from tests.support import (
 )
 
 GOOD = zip_bytes(("d/", b""), ("d/ñ.txt", b"text" * 50), compression=zipfile.ZIP_DEFLATED)
+FILES = "key string, content binary"
 HEADER = b"rubro;puerto;kilos;monto\n"
 
 
@@ -64,6 +67,21 @@ def test_folders_are_counted_but_not_listed():
     assert inspect_archive(io.BytesIO(zip_bytes())) == ("valid", [])
 
 
+def test_stored_archives_are_inspected_at_any_size(spark, workspace):
+    large = zip_bytes(("big", bytes(3 * CHUNK_BYTES)), ("small", b"x"))
+    files = frame(spark, [("none", zip_bytes()), ("large", large), ("cut", large[:-9])], FILES)
+    workspace.staging.unpack(files, "key")
+
+    inspected = inspect_stored_archives(files.select("key"), workspace.staging, "key")
+
+    sizes = {key: found for key, *found in rows_of(inspected, "key", "verdict", "members.n_bytes")}
+    assert sizes == {
+        "none": ["valid", []],
+        "large": ["valid", [3 * CHUNK_BYTES, 1]],
+        "cut": ["corrupt", None],
+    }
+
+
 def test_the_catalogue_lists_what_unpacking_gives(dataset):
     expected = [
         (stored["lake_path"], number, name, len(content), digest(content))

@@ -30,6 +30,7 @@ def check(job, spark, data_dir):
     assert_matches_sql(result, data_dir, sql.statement(job))
     plan = plan_of(result)
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    assert "SinglePartition" not in plan
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +38,7 @@ def checks(request, dataset):
     """The selected checks of one dataset. They overlap, as small jobs leave most cores idle."""
     tests = (item for item in request.session.items if item.function is test_job_matches_its_sql)
     jobs = dict.fromkeys(item.callspec.params["job"] for item in tests)
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {job: pool.submit(check, job, *dataset) for job in jobs}
     pool.shutdown(cancel_futures=True)
 

@@ -7,6 +7,7 @@ from statistics import fmean, median
 
 import pytest
 
+from linklake.common.scratch import materialize_counted
 from linklake.jobs import models
 from linklake.models.archive_links import ArchiveLinkModel
 from linklake.models.duration import DurationModel
@@ -95,6 +96,13 @@ def test_archive_link_classifier(spark, history_dir, tmp_path):
     assert [p for (p,) in rows_of(again, "p_archive")] == pytest.approx([row[3] for row in scored])
 
 
+def test_the_classifier_scores_in_a_session_that_has_observed_a_write(spark, tmp_path):
+    links, _ = materialize_counted(frame(spark, STRANGERS, REQUESTS).select("name", "url"))
+    labelled = links.selectExpr("*", "name <=> 'a.zip' AS is_archive")
+    model = ArchiveLinkModel.train(labelled, str(tmp_path / "model"))
+    assert len(rows_of(model.score(links))) == len(STRANGERS)
+
+
 def test_models_without_any_history_still_score_every_row(spark, tmp_path):
     nothing, strangers = frame(spark, [], REQUESTS), frame(spark, STRANGERS, REQUESTS)
     failure = FailureModel.train(nothing, str(tmp_path / "failure")).score(strangers)

@@ -1,12 +1,15 @@
 """The tools for hot keys give what plain joins and windows give, in tasks of even size."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from linklake.common.joins import lookup
+from linklake.common.joins import absent_from, lookup
 from linklake.common.ordering import Timeline, number_rows
-from linklake.common.partitions import spread_if_small
+from linklake.common.partitions import spread_if_small, task_count
+from linklake.common.rows import drop_nearby_copies
 from linklake.common.sizes import estimated_bytes, fits_broadcast
 from tests.support import (
     LIKE_LARGE_DATA,
@@ -81,6 +84,25 @@ def test_only_small_inputs_are_spread(spark):
     assert "Exchange" not in plan_of(spread_if_small(spark.range(10**12)))
 
 
+def test_a_long_list_gets_more_tasks_than_cores(wide_spark):
+    assert task_count(wide_spark.range(10)) == wide_spark.sparkContext.defaultParallelism
+    assert task_count(wide_spark.range(10**12)) == 16
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10k", "10m"])
+def test_absent_keys_are_found_whichever_side_is_small(spark, threshold):
+    session = session_with(spark, {THRESHOLD: threshold})
+    absent = absent_from(labels(session, 10), skewed(session), "key")
+    assert_rows(absent, [(key, -key) for key in (2, 4, 6, 8)])
+
+
+def test_copies_are_thinned_without_a_shuffle(spark):
+    thinned = drop_nearby_copies(skewed(spark), "key")
+    counts = Counter(key for key, _ in rows_of(thinned))
+    assert counts.keys() == {0, *range(1, 500, 2)}
+    assert counts[0] <= spark.sparkContext.defaultParallelism and "Exchange" not in plan_of(thinned)
+
+
 def test_rows_are_numbered_without_gaps_in_many_tasks(wide_spark):
     rows = skewed(wide_spark)
     numbered = number_rows(rows, ["key", "id"], "n", after=2**40)

@@ -65,6 +65,12 @@ def test_an_append_is_refused_after_another_writers_change(table, rows):
     assert_rows(table.read(), [(1, "theirs")])
 
 
+def test_the_unmerged_rows_include_replaced_ones(table, rows):
+    table.replace(rows((1, "a"), (2, "b")))
+    table.upsert(rows((1, "x")))
+    assert_rows(table.read_unmerged(), [(1, "a"), (2, "b"), (1, "x")])
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     folder = shared_folder(spark).rpartition("/")[2]
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())

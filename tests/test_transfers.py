@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from linklake.sources.files import CHUNK_BYTES, FileStore
+from linklake.sources.files import CHUNK_BYTES, FileStore, Folder
 from linklake.sources.transfers import RowContent, transfer
 from tests.awkward import SAFE_NAMES
 from tests.sites import Answer, Sites
@@ -45,8 +45,9 @@ def test_no_key_leaves_the_root_or_meets_another(spark, store, tmp_path):
 
 
 def test_states_of_entries(spark, store):
-    store.unpack(frame(spark, [("a1", b""), ("bad", None)], FILES), "key")
+    store.unpack(frame(spark, [("a1", b""), ("bad", None), ("folder/a", b"")], FILES), "key")
     states = {"a1": "present", "bad": "unreadable", "a*": "absent", "A1": "absent", None: "no_path"}
+    states |= {"folder": "absent", "a1/a": "absent"}
     keys = frame(spark, [(key,) for key in states], "key string")
     assert dict(rows_of(store.probe(keys, "key"))) == states
 
@@ -64,6 +65,22 @@ def test_a_failed_write_fails_only_its_own_row(spark, store):
     assert errors["folder"].startswith("storage:") and errors["file"] is None
 
 
+def test_an_object_store_gets_small_files_in_one_request_and_never_half(tmp_path, monkeypatch):
+    def breaking_off(n_chunks):
+        yield from [b"part"] * n_chunks
+        raise ConnectionResetError
+
+    monkeypatch.setattr("linklake.sources.files._OBJECT_STORES", ("local",))
+    folder = Folder(str(tmp_path), "_partial")
+    assert folder.write("small", [b"whole"]) == (5, digest(b"whole"))
+    assert not (tmp_path / "_partial").exists()
+
+    for n_chunks in range(3):
+        with pytest.raises(ConnectionResetError):
+            folder.write("small", breaking_off(n_chunks))
+    assert (tmp_path / "small").read_bytes() == b"whole"
+
+
 @dataclass
 class DiesOnce:
     """An origin whose worker process dies in the middle of the file `7`, the first time only."""

@@ -107,6 +107,16 @@ def test_live_downloads_keep_to_the_limit_of_each_host(spark, tmp_path):
     assert max(map(sites.most_at_once, hosts)) <= 2 < sites.most_at_once("http")
 
 
+def test_only_failures_that_may_pass_are_retried(spark, tmp_path):
+    sites = Sites(ANSWERS | {"http://h/busy": Answer(b"ok", busy_at_first=1)}, tmp_path / "log")
+    attempts = {"zip": 1, "gone": 1, "busy": 2, "down": 3, "silent": 3}
+
+    answers = sites.web(retries=2, retry_delay=0).measure(urls(spark, *attempts))
+
+    assert_rows(answers.where("error IS NULL").select("path"), [("zip",), ("busy",)])
+    assert sites.asked() == {f"http://h/{path}": count for path, count in attempts.items()}
+
+
 def test_the_real_client_turns_invalid_addresses_into_errors(spark):
     invalid = frame(spark, [("httpdocs/a.zip",), ("",), ("http://",), ("mailto:x",)], "url string")
     answers = LiveWeb().measure(invalid)
