@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklake.common.partitions import shuffle_partitions
+from linklake.common.partitions import shuffle_partitions, spread, spread_if_small
 from linklake.common.sizes import fits_broadcast
 
 _SALT = "_salt"
@@ -29,17 +29,26 @@ def lookup(
 
     The result is that of `rows.join(table, on, how)` for an inner, left, semi or anti join. If
     both sides exceed the broadcast threshold, the rows of the most frequent keys are salted over
-    all partitions and only those keys' table rows are repeated. Finding these keys reads `rows`
-    once more; if that is costly, name a cheaper DataFrame with the same keys in `keys_like`.
+    all partitions and only those keys' table rows are repeated. A large table makes this read
+    `rows` twice; if that is costly, name in `keys_like` a cheaper DataFrame that has all its keys.
 
     Adaptive execution alone wouldn't do: it can't split a join whose table is an aggregate.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(table, keys, how)
-    if fits_broadcast(rows):
-        return rows.join(table if how == "inner" else _matching(table, rows, keys), keys, how)
-    return _salted_join(rows, table, keys, how, rows if keys_like is None else keys_like)
+    keys_like = rows if keys_like is None else keys_like
+    if fits_broadcast(keys_like):
+        return rows.join(table if how == "inner" else _matching(table, keys_like, keys), keys, how)
+    return _salted_join(rows, table, keys, how, keys_like)
+
+
+def lookup_content(work: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left `lookup` of content that is parsed or written next, so every core should get some."""
+    if fits_broadcast(table):
+        return spread(work).join(table, key, "left")
+    # After a shuffled join, adaptive execution would give many small files to a single task.
+    return spread_if_small(lookup(work, table, key), table)
 
 
 def absent_from(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

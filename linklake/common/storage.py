@@ -8,6 +8,7 @@ the usual AWS sources, and the address of a compatible store from `AWS_ENDPOINT_
 import os
 import re
 import uuid
+from contextlib import suppress
 from datetime import UTC, datetime
 
 from pyarrow import fs
@@ -51,6 +52,15 @@ def list_folder(uri: str) -> list[fs.FileInfo]:
     return sorted(entries, key=lambda entry: entry.base_name)
 
 
+def has_entries(uri: str) -> bool:
+    """Whether a folder exists and holds anything."""
+    if not is_mounted(uri):
+        return bool(list_folder(uri))
+    with suppress(FileNotFoundError), os.scandir(resolve(uri)[1]) as entries:
+        return any(entries)
+    return False
+
+
 def file_info(uri: str) -> fs.FileInfo:
     """The type and size of whatever is at a location."""
     filesystem, path = resolve(uri)

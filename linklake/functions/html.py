@@ -7,8 +7,7 @@ it. Time is linear in the page's length, and any text is accepted.
 """
 
 import re
-from html import unescape
-from html.entities import html5
+from html import entities, unescape
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -153,7 +152,7 @@ def _closes_itself(attributes: str) -> bool:
 def _decode_in_attribute(entity: re.Match[str]) -> str:
     """Only whole entities count in an attribute, so `?a=1&copy=2` keeps its parameters."""
     name = entity[1]
-    return _decode(entity[0]) if name is None or name in html5 else entity[0]
+    return _decode(entity[0]) if name is None or name in entities.html5 else entity[0]
 
 
 def _decode(text: str) -> str:

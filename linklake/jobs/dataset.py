@@ -1,5 +1,6 @@
 """Setting a dataset up so that runs can go on from it."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from linklake.plans.ingest import RunOptions
 from linklake.plans.workspace import Workspace
 from linklake.reports.audits import inventory
 from linklake.sources.datasets import read_table
+from linklake.sources.packed import PackedStore
 from linklake.sources.web import RecordedWeb
 
 # Runs over a dataset register files at a fixed time, so that their results can be repeated.
@@ -41,21 +43,28 @@ def open_workspace(
     staging: bool = False,
     lake: bool = False,
 ) -> Workspace:
-    """The workspace at `root`. A new one gets the dataset's ledger, and its files if asked for.
+    """The workspace at `root`, whose `staging` area and `lake` hold the dataset's files if asked.
 
-    One that has a ledger is left as it is, so a job can be run again on its own result. The
-    ledger is therefore written last.
+    A new one gets the dataset's ledger. One that has a ledger keeps it, so jobs with the same
+    `root` go on from each other's results.
     """
     workspace = empty_workspace(spark, root)
     if not workspace.ledger.version():
-        if staging:
-            workspace.staging.unpack(read_table(spark, data_dir, "staging_files"), "staging_path")
-        if lake:
-            workspace.lake.unpack(read_table(spark, data_dir, "lake_objects"), "lake_path")
         workspace.ledger.replace(read_table(spark, data_dir, "file_ledger"))
+    if staging:
+        files = read_table(spark, data_dir, "staging_files").select("staging_path", "content")
+        workspace = replace(workspace, staging=PackedStore(workspace.staging.root, files))
+    if lake:
+        workspace = replace(workspace, lake=open_lake(spark, data_dir, workspace.root))
     return workspace
 
 
+def open_lake(spark: SparkSession, data_dir: str, root: str | None) -> PackedStore:
+    """The lake of the workspace at `root`, holding the dataset's objects to begin with."""
+    objects = read_table(spark, data_dir, "lake_objects").select("lake_path", "content")
+    return PackedStore(empty_workspace(spark, root).lake.root, objects)
+
+
 def recorded_web(spark: SparkSession, data_dir: str) -> RecordedWeb:
     """The web as the dataset recorded it."""
     return RecordedWeb(read_table(spark, data_dir, "web_responses"))

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from linklake.common.partitions import spread_if_small
 from linklake.common.rows import map_rows
 from linklake.functions.content import ZIP_MAGIC, looks_like_zip
-from linklake.sources.files import CHUNK_BYTES, PRESENT, FileStore, Folder, measure
+from linklake.sources.files import FileStore
+from linklake.sources.folder import CHUNK_BYTES, PRESENT, Files, measure
 
 VALID = "valid"
 
@@ -125,7 +126,7 @@ def _member_lines(file: BinaryIO, suffix: str) -> Iterator[tuple[int, str, int,
                     yield member.member_no, member.sha256, line_no, line.removesuffix("\n")
 
 
-def _inspect_stored(folder: Folder, key: str | None) -> tuple[str, list[Member] | None]:
+def _inspect_stored(folder: Files, key: str | None) -> tuple[str, list[Member] | None]:
     if folder.state(key) != PRESENT:
         return "no_file", None
     try:

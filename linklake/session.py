@@ -2,29 +2,32 @@
 
 from pyspark.sql import SparkSession
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+_AT_START = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run is dozens of short queries, and a stream repeats them for every batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_UNLESS_SET = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.ui.explainMode": "simple",
     # Streams remember every name and attempt, which is more than a heap should hold.
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.ui.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Return the active session or start one; `master` defaults to the deployment's."""
-    builder = SparkSession.builder.appName("linklake").config(map=_DEFAULTS | (settings or {}))
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    """Return the active session or start one. The deployment's master and SQL settings hold."""
+    builder = SparkSession.builder.appName("linklake").config(map=_AT_START | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _UNLESS_SET.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from linklake.common import storage
 from linklake.common.partitions import spread
 from linklake.common.rows import Handler, map_rows, run_for_effect
-from linklake.sources.files import CHUNK_BYTES, FileStore, Folder
+from linklake.sources.files import FileStore
+from linklake.sources.folder import CHUNK_BYTES, Folder
 
 DIALECT = {
     "escape": '"',

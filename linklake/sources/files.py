@@ -5,146 +5,21 @@ Spark's `binaryFile` source wouldn't do either: it reads paths as patterns, and
 and names that start with `_` or `.`.
 """
 
-import hashlib
-import os
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, count, islice
-from typing import TYPE_CHECKING
 
-import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame
 
 from linklake.common import storage
 from linklake.common.partitions import spread, spread_if_small
 from linklake.common.rows import map_rows, run_for_effect
-from linklake.functions.names import MAX_NAME_LENGTH
+from linklake.sources.folder import PRESENT, UNREADABLE, Files, Folder, measure
+from linklake.sources.sink import Sink
 
-if TYPE_CHECKING:
-    from linklake.sources.transfers import Sink
-
-NO_PATH = "no_path"
-ABSENT = "absent"
-UNREADABLE = "unreadable"
-PRESENT = "present"
-
-CHUNK_BYTES = 1 << 20
-_MAX_KEY_BYTES = 900
-_ESCAPED = "_escaped"
 _REMOTE_THREADS = 16
-# The file systems in which an object appears only once it is complete.
-_OBJECT_STORES = ("s3", "gcs")
-
-
-class Folder:
-    """A file store as one task uses it. Writing needs `partial_folder`, relative to the root."""
-
-    def __init__(self, root: str, partial_folder: str | None = None):
-        self._fs, self._base = storage.resolve(root)
-        self._partial = f"{self._base}/{partial_folder}/{uuid.uuid4().hex}"
-        self._serial = count()
-        self._folders: set[str] = set()
-
-    def path(self, key: str) -> str:
-        """Where a key is kept: under its own text if that is a plain relative path.
-
-        Any other key, such as one with `..`, is kept under its digest. So keys stay distinct
-        and none reaches outside the root.
-        """
-        encoded = key.encode()
-        segments = encoded.split(b"/")
-        is_plain = (
-            len(encoded) <= _MAX_KEY_BYTES
-            and b"\0" not in encoded
-            and not key.startswith(_ESCAPED)
-            and all(s not in (b"", b".", b"..") and len(s) <= MAX_NAME_LENGTH for s in segments)
-        )
-        place = key if is_plain else f"{_ESCAPED}/{hashlib.sha256(encoded).hexdigest()}"
-        return f"{self._base}/{place}"
-
-    def state(self, key: str | None) -> str:
-        """Whether a file is there, without reading it. A folder of other files is no entry."""
-        if key is None:
-            return NO_PATH
-        path = self.path(key)
-        try:
-            kind = self._fs.get_file_info(path).type
-            if kind == FileType.Directory and self._holds_entries(path):
-                return ABSENT
-        except OSError:
-            return UNREADABLE
-        return {FileType.File: PRESENT, FileType.NotFound: ABSENT}.get(kind, UNREADABLE)
-
-    def open(self, key: str) -> pa.NativeFile:
-        """The file, for random access."""
-        return self._fs.open_input_file(self.path(key))
-
-    def chunks(self, key: str) -> Iterator[bytes]:
-        """The file's bytes, a bounded piece at a time."""
-        with self.open(key) as file:
-            size = file.size()
-            for start in range(0, size, CHUNK_BYTES):
-                yield file.read(min(CHUNK_BYTES, size - start))
-
-    def write(self, key: str, chunks: Iterable[bytes]) -> tuple[int, str]:
-        """Replace the file and return its size and SHA-256. It appears whole or not at all."""
-        chunks = iter(chunks)
-        start = list(islice(chunks, 2))
-        if len(start) < 2 and self._fs.type_name in _OBJECT_STORES:
-            # The whole file is at hand, so one request does; there a move is a second copy.
-            return self._put(self.path(key), start)
-        temporary = self._with_folder(f"{self._partial}/{next(self._serial)}")
-        measures = self._put(temporary, chain(start, chunks))
-        self._fs.move(temporary, self._with_folder(self.path(key)))
-        return measures
-
-    def rename(self, key: str, new_key: str) -> None:
-        """Move a file to another key, replacing what is there."""
-        self._fs.move(self.path(key), self._with_folder(self.path(new_key)))
-
-    def write_unreadable(self, key: str) -> None:
-        """Leave an entry that exists, can't be read as a file and can be replaced by one."""
-        path = self._with_folder(self.path(key))
-        if self._fs.type_name == "local":
-            # A file can be renamed over a link to a folder, but not over the folder itself.
-            target = f"{self._base}/{_ESCAPED}/unreadable"
-            self._fs.create_dir(target)
-            with suppress(FileExistsError):
-                os.symlink(target, path)
-        else:
-            self._fs.create_dir(path)
-
-    def _put(self, path: str, chunks: Iterable[bytes]) -> tuple[int, str]:
-        with self._fs.open_output_stream(path, compression=None) as stream:
-            return measure(chunks, stream.write)
-
-    def _holds_entries(self, folder: str) -> bool:
-        if self._fs.type_name != "local":
-            return bool(self._fs.get_file_info(FileSelector(folder)))
-        with os.scandir(folder) as entries:
-            return any(entries)
-
-    def _with_folder(self, path: str) -> str:
-        folder = path.rpartition("/")[0]
-        if folder not in self._folders:
-            self._fs.create_dir(folder)
-            self._folders.add(folder)
-        return path
-
-
-def measure(chunks: Iterable[bytes], forward: Callable | None = None) -> tuple[int, str]:
-    """The size and SHA-256 of a stream of bytes, which is passed on to `forward` on the way."""
-    size, digest = 0, hashlib.sha256()
-    for chunk in chunks:
-        size += len(chunk)
-        digest.update(chunk)
-        if forward:
-            forward(chunk)
-    return size, digest.hexdigest()
 
 
 @dataclass(frozen=True)
@@ -166,7 +41,7 @@ class FileStore:
         storage.make_folder(self.root)
 
     def examine(
-        self, rows: DataFrame, key: str, outputs: str, look: Callable[[Folder, str], tuple]
+        self, rows: DataFrame, key: str, outputs: str, look: Callable[[Files, str], tuple]
     ) -> DataFrame:
         """Add the `outputs` that `look(folder, key)` finds out about each row's file."""
         root = self.root
@@ -186,7 +61,7 @@ class FileStore:
         """Add `state`, and the `n_bytes` and `sha256` of a present file, by reading it."""
         return self.examine(rows, key, "state string, n_bytes bigint, sha256 string", _scan_file)
 
-    def send(self, work: DataFrame, sink: "Sink") -> DataFrame:
+    def send(self, work: DataFrame, sink: Sink) -> DataFrame:
         """Serve as the origin of a `transfers.transfer`."""
         root = self.root
 
@@ -224,7 +99,7 @@ class FileStore:
                 filesystem.delete_dir(f"{base}/{name}")
 
 
-def _scan_file(folder: Folder, key: str | None) -> tuple:
+def _scan_file(folder: Files, key: str | None) -> tuple:
     state = folder.state(key)
     if state != PRESENT:
         return state, None, None

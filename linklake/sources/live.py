@@ -22,8 +22,8 @@ from linklake.common.rows import map_rows
 from linklake.common.scratch import materialize
 from linklake.functions.content import HTML_TYPE, ZIP_MAGIC
 from linklake.functions.urls import host
-from linklake.sources.files import CHUNK_BYTES, measure
-from linklake.sources.transfers import Sink, TransferError
+from linklake.sources.folder import CHUNK_BYTES, measure
+from linklake.sources.sink import Sink, TransferError
 from linklake.sources.web import page_text
 
 _LANE = "_lane"

@@ -5,85 +5,21 @@ appear atomically, so a task may be lost or run twice. With a journal, a whole j
 and started again without moving the finished files a second time.
 """
 
-import threading
-import time
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager, nullcontext
-from dataclasses import dataclass
+from collections.abc import Iterable
+from contextlib import nullcontext
 from typing import Protocol
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linklake.common import storage
 from linklake.common.partitions import spread_if_small
-from linklake.common.rows import Handler, map_rows
 from linklake.common.scratch import Counted, materialize_counted
-from linklake.sources.files import FileStore, Folder
+from linklake.sources.files import FileStore
+from linklake.sources.journal import read_journal
+from linklake.sources.sink import RECEIPT, Sink, read_inline
 
-RECEIPT = "n_bytes bigint, sha256 string, error string"
-
-_JOURNAL = "key string, source string, n_bytes bigint, sha256 string, written_at double"
+_FINISHED = "finished"
 _RECEIPTS = "receipts"
-_FLUSH_SECONDS = 30
-
-Reader = Callable[..., AbstractContextManager[Iterable[bytes]]]
-
-
-class TransferError(Exception):
-    """The origin can't deliver one file. The message becomes that file's `error`."""
-
-
-@dataclass(frozen=True)
-class Sink:
-    """The receiving end of one transfer. `source` and `key` name columns of the work."""
-
-    store: FileStore
-    source: str
-    key: str
-    partial_folder: str
-    journal: str | None
-
-    def receive(
-        self,
-        work: DataFrame,
-        open_reader: Callable[[], AbstractContextManager[Reader]],
-        extra: Sequence[str] = (),
-        threads: int = 1,
-    ) -> DataFrame:
-        """Write each row's file and add its receipt.
-
-        Each task opens one reader. `reader(source, *extra)` gives a file's chunks, and the
-        `extra` columns are dropped afterwards.
-        """
-        root, partial_folder, journal_root = self.store.root, self.partial_folder, self.journal
-
-        @contextmanager
-        def open_handler() -> Iterator[Handler]:
-            folder = Folder(root, partial_folder)
-
-            def handle(key: str | None, source: str | None, *values) -> tuple:
-                if key is None or source is None:
-                    return None, None, "skipped"
-                try:
-                    with read(source, *values) as chunks:
-                        n_bytes, sha256 = folder.write(key, chunks)
-                except TransferError as failure:
-                    return None, None, str(failure)
-                except OSError as failure:
-                    return None, None, f"storage: {failure}"
-                journal.add(key=key, source=source, n_bytes=n_bytes, sha256=sha256)
-                return n_bytes, sha256, None
-
-            with open_reader() as read, _Journal(journal_root) as journal:
-                yield handle
-
-        inputs = [self.key, self.source, *extra]
-        threads = max(threads, self.store.threads)
-        return map_rows(work, inputs, RECEIPT, open_handler, drop=extra, threads=threads)
 
 
 class Origin(Protocol):
@@ -100,15 +36,6 @@ class RowContent:
         return sink.receive(spread_if_small(work), lambda: nullcontext(read_inline), ["content"])
 
 
-def read_inline(
-    source: str, content: bytes | None, failure: str = "unreadable"
-) -> AbstractContextManager[Iterable[bytes]]:
-    """The reader for content that came with the row; null content fails with `failure`."""
-    if content is None:
-        raise TransferError(failure)
-    return nullcontext([content])
-
-
 def transfer(
     work: DataFrame,
     origin: Origin,
@@ -127,18 +54,20 @@ def transfer(
     With a `journal` folder, files that an earlier call with that folder finished are not moved
     again, and the receipts are kept there.
     """
-    notes = journal and storage.location(journal, "finished")
+    notes = journal and storage.location(journal, _FINISHED)
     kept_at = journal and storage.location(journal, _RECEIPTS, storage.unique_name())
     pending, done = work, None
     if notes and storage.exists(notes):
-        finished = _read_journal(work.sparkSession, notes, key, source)
+        names = {"key": key, "source": source}
+        finished = read_journal(work.sparkSession, notes).withColumnsRenamed(names)
         pending = work.join(finished, [key, source], "left_anti").select(work.columns)
         done = work.join(finished, [key, source])
 
     with store.partial_folder() as partial_folder:
-        receipts = origin.send(pending, Sink(store, source, key, partial_folder, notes))
+        sink = Sink(source, key, store.root, partial_folder, store.threads, notes)
+        receipts = origin.send(pending, sink)
         if done is not None:
-            receipts = receipts.union(done.select(receipts.columns))
+            receipts = receipts.unionByName(done, allowMissingColumns=True)
         return materialize_counted(receipts, kept_at, **totals)
 
 
@@ -147,44 +76,3 @@ def read_receipts(spark: SparkSession, journals: Iterable[str], columns: str) ->
     kept = (storage.location(journal, _RECEIPTS) for journal in journals)
     reader = spark.read.schema(f"{columns}, {RECEIPT}").option("recursiveFileLookup", True)
     return reader.parquet(*filter(storage.exists, kept))
-
-
-def _read_journal(spark: SparkSession, notes: str, key: str, source: str) -> DataFrame:
-    """The receipt of the last write to each key."""
-    last = F.max_by(F.struct("source", "n_bytes", "sha256"), "written_at").alias("last")
-    return (
-        spark.read.schema(_JOURNAL)
-        .parquet(notes)
-        .groupBy("key")
-        .agg(last)
-        .select("key", "last.*", F.lit(None).cast("string").alias("error"))
-        .withColumnsRenamed({"key": key, "source": source})
-    )
-
-
-class _Journal(AbstractContextManager):
-    """One task's notes of finished files, written out every so often and when the task ends."""
-
-    def __init__(self, root: str | None):
-        self._folder = Folder(root, "_partial") if root else None
-        self._entries: list[dict] = []
-        self._flushed_at = time.monotonic()
-        self._lock = threading.Lock()
-
-    def add(self, **entry) -> None:
-        if self._folder is None:
-            return
-        with self._lock:
-            self._entries.append(entry | {"written_at": time.time()})
-            if time.monotonic() - self._flushed_at >= _FLUSH_SECONDS:
-                self._flush()
-
-    def __exit__(self, *exception) -> None:
-        if self._entries:
-            self._flush()
-
-    def _flush(self) -> None:
-        buffer = pa.BufferOutputStream()
-        pq.write_table(pa.Table.from_pylist(self._entries), buffer)
-        self._folder.write(f"{uuid.uuid4().hex}.parquet", [buffer.getvalue()])
-        self._entries, self._flushed_at = [], time.monotonic()

@@ -9,6 +9,7 @@ A failure has an `error` of the form `<cause>: <detail>`, with one of these caus
     unrecorded   a recording doesn't have the address
 """
 
+from collections.abc import Callable
 from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import Protocol
@@ -16,11 +17,10 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linklake.common.joins import lookup
-from linklake.common.partitions import spread, spread_if_small
-from linklake.common.sizes import fits_broadcast
+from linklake.common.joins import lookup, lookup_content
 from linklake.functions.content import byte_length, decode_page, is_html, looks_like_zip, sha256
-from linklake.sources.transfers import Origin, Sink, read_inline
+from linklake.sources.sink import Sink, read_inline
+from linklake.sources.transfers import Origin
 
 
 class Web(Origin, Protocol):
@@ -49,36 +49,30 @@ class RecordedWeb:
     responses: DataFrame
 
     def read_pages(self, requests: DataFrame, html_only: bool = False) -> DataFrame:
-        return self._answer_on_all_cores(requests, html=page_text(html_only))
+        return self._answer(requests, lookup_content, html=page_text(html_only))
 
     def measure(self, requests: DataFrame) -> DataFrame:
         body = F.col("body")
         return self._answer(
             requests,
+            lookup,
             n_bytes=byte_length(body),
             sha256=sha256(body),
             is_archive=looks_like_zip(body),
         )
 
     def send(self, work: DataFrame, sink: Sink) -> DataFrame:
-        answered = self._answer_on_all_cores(work, body=F.col("body")).drop("http_status")
+        answered = self._answer(work, lookup_content, body=F.col("body")).drop("http_status")
         return sink.receive(answered, lambda: nullcontext(read_inline), ["body", "error"])
 
     def all_pages(self) -> DataFrame:
         """The `url` and `html` of every recorded answer that is a web page."""
         return self._answers(html=page_text(html_only=True)).select("url", "html").dropna()
 
-    def _answer_on_all_cores(self, requests: DataFrame, **derived: Column) -> DataFrame:
-        """For answers that are parsed or written next, which costs more than their size shows."""
-        if fits_broadcast(self.responses):
-            return self._answer(spread(requests), **derived)
-        # After a shuffled join, adaptive execution would give many small bodies to a single task.
-        return spread_if_small(self._answer(requests, **derived), self.responses)
-
-    def _answer(self, requests: DataFrame, **derived: Column) -> DataFrame:
+    def _answer(self, requests: DataFrame, join: Callable, **derived: Column) -> DataFrame:
         unrecorded = F.when(F.col("http_status").isNull(), "unrecorded: no such address")
         return (
-            lookup(requests, self._answers(**derived), "url")
+            join(requests, self._answers(**derived), "url")
             .withColumn("error", F.coalesce("error", unrecorded))
             .select(*requests.columns, "http_status", "error", *derived)
         )

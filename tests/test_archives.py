@@ -8,7 +8,7 @@ import pytest
 from linklake.jobs import lake, runs
 from linklake.operators.archives import inspect_archive, inspect_stored_archives
 from linklake.plans.workspace import Workspace
-from linklake.sources.files import CHUNK_BYTES
+from linklake.sources.folder import CHUNK_BYTES
 from tests.support import (
     T0,
     assert_rows,

@@ -1,3 +1,4 @@
+import errno
 import os
 from contextlib import nullcontext
 from dataclasses import dataclass
@@ -5,7 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from linklake.sources.files import CHUNK_BYTES, FileStore, Folder
+from linklake.sources.files import FileStore
+from linklake.sources.folder import CHUNK_BYTES, Folder
 from linklake.sources.transfers import RowContent, transfer
 from tests.awkward import SAFE_NAMES
 from tests.sites import Answer, Sites
@@ -70,7 +72,7 @@ def test_an_object_store_gets_small_files_in_one_request_and_never_half(tmp_path
         yield from [b"part"] * n_chunks
         raise ConnectionResetError
 
-    monkeypatch.setattr("linklake.sources.files._OBJECT_STORES", ("local",))
+    monkeypatch.setattr("linklake.sources.folder._OBJECT_STORES", ("local",))
     folder = Folder(str(tmp_path), "_partial")
     assert folder.write("small", [b"whole"]) == (5, digest(b"whole"))
     assert not (tmp_path / "_partial").exists()
@@ -107,6 +109,19 @@ def test_a_lost_task_leaves_no_trace(spark, store, tmp_path):
     assert receipts.totals == {"n_rows": 12}
 
 
+class FillsTheDisk:
+    def send(self, work, sink):
+        return sink.receive(work, lambda: nullcontext(self.read))
+
+    def read(self, key):
+        raise OSError(errno.ENOSPC, "No space left on device")
+
+
+def test_a_full_store_fails_the_job_and_not_each_file(spark, store):
+    with pytest.raises(Exception, match="No space left"):
+        transfer(frame(spark, [("a",)], "key string"), FillsTheDisk(), "key", store, "key")
+
+
 def test_a_journal_spares_finished_files_but_not_failed_ones(spark, store, tmp_path):
     sites = Sites({"u1": Answer(b"1"), "u3": Answer(b"3"), "u4": Answer(b"4")}, tmp_path / "log")
 
