@@ -11,13 +11,17 @@ _MAGIC_NUMBERS = {"zip": ZIP_MAGIC, "pdf": b"%PDF-", "gzip": b"\x1f\x8b"}
 # How a web page starts, after a byte order mark and white space, and how far to look for that.
 _HTML_START = r"(?i)^(\xEF\xBB\xBF)?\s*<(!doctype html|html|head|body)"
 _HTML_START_BYTES = 512
-# The file extensions that promise each kind of content. Plain text has no mark of its own.
-_EXTENSIONS = {
-    "zip": ("zip", "xlsx", "docx"),
-    "pdf": ("pdf",),
-    "gzip": ("gz",),
-    "html": ("htm", "html"),
-    "other": ("csv", "txt"),
+# The kind of content that each file extension promises. Plain text has no signature of its own.
+_KINDS_BY_EXTENSION = {
+    "csv": "other",
+    "docx": "zip",
+    "gz": "gzip",
+    "htm": "html",
+    "html": "html",
+    "pdf": "pdf",
+    "txt": "other",
+    "xlsx": "zip",
+    "zip": "zip",
 }
 
 
@@ -48,7 +52,8 @@ def kind_of_content(content: Column) -> Column:
 def kind_by_extension(name: Column) -> Column:
     """The `kind_of_content` that a file's name promises; null if it promises none."""
     extension = F.lower(F.regexp_extract(name, r"\.([A-Za-z]+)\z", 1))
-    return F.coalesce(*(F.when(extension.isin(*ends), kind) for kind, ends in _EXTENSIONS.items()))
+    kinds = F.create_map([F.lit(text) for pair in _KINDS_BY_EXTENSION.items() for text in pair])
+    return F.try_element_at(kinds, extension)
 
 
 def is_html(content_type: Column) -> Column:

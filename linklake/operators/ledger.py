@@ -88,18 +88,11 @@ def last_updates(updates: DataFrame) -> DataFrame:
     return updates.groupBy("name").agg(last).select("name", "last.*")
 
 
-def updated_rows(ledger: DataFrame, changes: DataFrame) -> DataFrame:
-    """The ledger rows whose name is in `changes`, with that name's `status` and `lake_path`.
+def apply_updates(ledger: DataFrame, updates: DataFrame) -> DataFrame:
+    """The whole ledger after a batch of status updates; each name's last one wins.
 
-    Both columns are always overwritten, so a null path replaces an earlier one.
+    Status and lake path are always both overwritten, so a null path replaces an earlier one.
     """
-    changes = changes.select("name", "status", "lake_path")
-    changed = lookup(ledger.drop("status", "lake_path"), changes, "name", "inner")
-    return changed.select(ledger.columns)
-
-
-def apply_updates(ledger: DataFrame, updates: DataFrame) -> DataFrame:
-    """The whole ledger after a batch of status updates; each name's last one wins."""
     change = F.struct("status", "lake_path").alias("change")
     state = F.coalesce("change", F.struct("status", "lake_path"))
     return (

@@ -32,7 +32,7 @@ def watched_links(
     where a page has no setting of its own. A page that can't be fetched has no links.
     """
     pages = web.read_pages(watch_list.fillna({"start_id": start_id, "end_id": end_id}))
-    parsed = parse_pages(pages.where(F.col("error").isNull()), distinct=False)
+    parsed = parse_pages(pages, distinct=False)
     return list_links(parsed, F.coalesce("base_url", F.lit(base))).select(
         F.col("watch_id").alias("page_id"),
         "link_id",

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linklake.common import storage
+from linklake.common.joins import lookup
 
 _FOLDER = re.compile(r"(\d{10})-(snapshot|append|upsert)")
 _MARKER = "_COMMITTED"
@@ -67,12 +68,22 @@ class VersionedTable:
         upserts = [change for change in current if change.kind == "upsert"]
         if not upserts:
             return rows
-        changed = self._scan(upserts, f"{self.schema}, {_VERSION} bigint")
+        changed = self._scan_with_versions(upserts)
         unchanged = rows.join(changed.select(*self.key), list(self.key), "left_anti")
-        if len(upserts) > 1:
-            newest = F.max_by(F.struct(*rows.columns), _VERSION)
-            changed = changed.groupBy(*self.key).agg(newest.alias("row")).select("row.*")
-        return unchanged.unionByName(changed.drop(_VERSION)).select(rows.columns)
+        newest = self._newest(changed) if len(upserts) > 1 else changed.drop(_VERSION)
+        return unchanged.unionByName(newest).select(rows.columns)
+
+    def updated_by(self, changes: DataFrame, on: str) -> DataFrame:
+        """The rows that match `changes`, with its columns in place of their own, ready to upsert.
+
+        `changes` has one row per value of `on`, a column that upserts never alter. So rows can be
+        matched first, and only those have their versions merged.
+        """
+        current = self._current()
+        stored = self._scan_with_versions(current).drop(*changes.drop(on).columns)
+        matched = lookup(stored, changes, on, "inner")
+        has_upserts = any(change.kind == "upsert" for change in current)
+        return self._newest(matched) if has_upserts else matched.drop(_VERSION)
 
     def read_unmerged(self) -> DataFrame:
         """The rows together with some that they have replaced.
@@ -141,6 +152,14 @@ class VersionedTable:
                     break
         return current[::-1]
 
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        row = F.max_by(F.struct(*versions.drop(_VERSION).columns), F.zeroifnull(_VERSION))
+        return versions.groupBy(*self.key).agg(row.alias("row")).select("row.*")
+
+    def _scan_with_versions(self, changes: list[_Change]) -> DataFrame:
+        """Only upserts store their version. Any other row comes before them, and has null."""
+        return self._scan(changes, f"{self.schema}, {_VERSION} bigint")
+
     def _scan(self, changes: list[_Change], schema: str) -> DataFrame:
         if not changes:
             # The limit lets the optimizer see that there are no rows.

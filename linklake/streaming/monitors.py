@@ -1,6 +1,6 @@
 """Live views of the transfer log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -73,40 +73,50 @@ def start_publish_lag(
     time with the stored attempts around it, and the downloads that it can affect are matched anew.
     """
     limit = F.make_dt_interval(hours=F.lit(within_hours))
-    started, is_upload = F.col("started_at"), F.col("is_upload")
-    columns = ["attempt_id", "name", "started_at", "is_upload"]
+    is_upload = F.col("is_upload")
 
     def merge(batch: DataFrame) -> None:
-        downloads = matches.read().select("download_id", "name", "downloaded_at", F.lit(False))
-        stored = uploads.read().select("*", F.lit(True)).union(downloads).toDF(*columns)
-        spans = batch.groupBy("name").agg(
-            F.min(started).alias("first"), F.max(started).alias("last")
-        )
-        end = F.when(is_upload, F.col("last") + limit).otherwise(F.col("last"))
-        around = lookup(stored, spans, "name", "inner").where(
-            started.between(F.col("first") - limit, end)
-        )
-        events = around.select(*columns).union(batch).distinct()
-        upload = F.when(is_upload, F.struct("attempt_id", "started_at"))
+        downloads = matches.read_unmerged().select("download_id", "name", "downloaded_at")
+        stored = uploads.read_unmerged().withColumn("is_upload", F.lit(True))
+        stored = stored.union(downloads.withColumn("is_upload", F.lit(False)))
+        events = _around(batch, stored, limit).unionByName(batch).distinct()
         timeline = Timeline.of(events, ["name"], ["started_at", "is_upload", "attempt_id"])
-
-        lag = F.col("upload.started_at") - started
-        matches.upsert(
-            timeline.annotate(following={"upload": upload})
-            .rows.where(~is_upload)
-            .select(
-                F.col("attempt_id").alias("download_id"),
-                "name",
-                started.alias("downloaded_at"),
-                F.when(lag <= limit, F.col("upload.attempt_id")).alias("upload_id"),
-                F.when(lag <= limit, lag.cast("bigint")).alias("lag_seconds"),
-            )
-        )
+        matches.upsert(_matched_downloads(timeline, limit))
         uploads.upsert(timeline.rows.where(is_upload))
 
     successes = (
         attempts.where(F.col("step").isin("download", "upload"))
         .where(F.col("error").isNull() & F.col("name").isNotNull())
-        .withColumn("is_upload", F.col("step") == "upload")
+        .select("attempt_id", "name", "started_at", (F.col("step") == "upload").alias("is_upload"))
+    )
+    return run.start(successes, merge)
+
+
+def _around(batch: DataFrame, stored: DataFrame, limit: Column) -> DataFrame:
+    """The stored downloads whose match a batch can change, and the uploads that any may need."""
+    started = F.col("started_at")
+
+    def is_near(first: Column, last: Column) -> Column:
+        in_reach = started.between(first - limit, last + limit)
+        return in_reach & (F.col("is_upload") | (started <= last))
+
+    # The span of the whole batch lets the scan skip older files; that of each name is exact.
+    span = F.min(started).alias("first"), F.max(started).alias("last")
+    whole = batch.agg(*(end.cast("string") for end in span)).first()
+    recent = stored.where(is_near(*(F.lit(end).cast("timestamp_ntz") for end in whole)))
+    named = lookup(recent, batch.groupBy("name").agg(*span), "name", "inner")
+    return named.where(is_near(F.col("first"), F.col("last"))).select(stored.columns)
+
+
+def _matched_downloads(attempts: Timeline, limit: Column) -> DataFrame:
+    """Each download with the next upload of its name, if that came within the limit."""
+    upload = F.when(F.col("is_upload"), F.struct("attempt_id", "started_at"))
+    downloads = attempts.annotate(following={"upload": upload}).rows.where("NOT is_upload")
+    lag = F.col("upload.started_at") - F.col("started_at")
+    return downloads.select(
+        F.col("attempt_id").alias("download_id"),
+        "name",
+        F.col("started_at").alias("downloaded_at"),
+        F.when(lag <= limit, F.col("upload.attempt_id")).alias("upload_id"),
+        F.when(lag <= limit, lag.cast("bigint")).alias("lag_seconds"),
     )
-    return run.start(successes.select(columns), merge)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linklake.common.joins import lookup
 from linklake.operators.ledger import last_updates
 from linklake.operators.links import SCRAPE_ORDER, parse_pages, with_links
 from linklake.schemas import LEDGER
@@ -49,19 +48,20 @@ def listings_table(spark: SparkSession, root: str) -> VersionedTable:
 def start_listings(captures: DataFrame, run: StreamRun, table: VersionedTable) -> StreamingQuery:
     """Keep `listings_table` current from a stream of captures. Failed visits are ignored.
 
-    Only a capture that is its page's newest so far is parsed.
+    Stored captures compete with the batch's without their HTML, and win ties. So only a capture
+    that is its page's newest so far is parsed.
     """
-    age = F.struct("captured_at", "page_id")
+    capture = F.struct("page_id", "captured_at", "html")
+    is_stored = F.col("html").isNull()
 
     def merge(batch: DataFrame) -> None:
-        capture = F.struct("page_id", "captured_at", "html")
-        stored = table.read().select(F.col("page_url").alias("url"), age.alias("stored"))
+        stored = table.read_unmerged().drop("links").withColumnRenamed("page_url", "url")
         newer = (
-            batch.groupBy("url")
-            .agg(F.max_by(capture, age).alias("newest"))
+            batch.unionByName(stored, allowMissingColumns=True)
+            .groupBy("url")
+            .agg(F.max_by(capture, F.struct("captured_at", "page_id", is_stored)).alias("newest"))
             .select("url", "newest.*")
-            .join(stored, "url", "left")
-            .where(F.col("stored").isNull() | (age > F.col("stored")))
+            .where(~is_stored)
         )
         table.upsert(with_links(parse_pages(newer, distinct=False)))
 
@@ -87,8 +87,7 @@ def start_status_merge(updates: DataFrame, run: StreamRun, table: VersionedTable
     """Merge a stream of status updates into a `sequenced_ledger`; a name's highest `seq` wins."""
 
     def merge(batch: DataFrame) -> None:
-        stored = table.read().drop("status", "lake_path")
-        rows = lookup(stored, last_updates(batch), "name", "inner")
+        rows = table.updated_by(last_updates(batch), "name")
         newer = rows.where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
         table.upsert(newer.withColumn("last_seq", F.col("seq")))
 
