@@ -62,6 +62,19 @@ def drop_nearby_copies(df: DataFrame, key: str) -> DataFrame:
     return df.mapInArrow(run, df.schema)
 
 
+def rebatched(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """The same rows in tables of `n_rows` each; the last may have fewer."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        table = pa.Table.from_batches([*waiting, batch])
+        while table.num_rows >= n_rows:
+            yield table.slice(0, n_rows)
+            table = table.slice(n_rows)
+        waiting = table.to_batches() if table.num_rows else []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def run_for_effect(df: DataFrame) -> None:
     """Compute every row now and keep none."""
     df.write.format("noop").mode("append").save()

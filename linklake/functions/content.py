@@ -8,9 +8,8 @@ HTML_TYPE = "text/html"
 
 # The bytes with which each binary format starts.
 _MAGIC_NUMBERS = {"zip": ZIP_MAGIC, "pdf": b"%PDF-", "gzip": b"\x1f\x8b"}
-# How a web page starts, after a byte order mark and white space, and how far to look for that.
+# How a web page starts, after any byte order mark and white space.
 _HTML_START = r"(?i)^(\xEF\xBB\xBF)?\s*<(!doctype html|html|head|body)"
-_HTML_START_BYTES = 512
 # The kind of content that each file extension promises. Plain text has no signature of its own.
 _KINDS_BY_EXTENSION = {
     "csv": "other",
@@ -45,8 +44,7 @@ def kind_of_content(content: Column) -> Column:
     kind = F.when(F.length(content) == 0, "empty")
     for name, magic in _MAGIC_NUMBERS.items():
         kind = kind.when(_starts_with(content, magic), name)
-    start = F.decode(F.substring(content, 1, _HTML_START_BYTES), "ISO-8859-1")
-    return kind.when(start.rlike(_HTML_START), "html").otherwise("other")
+    return kind.when(F.decode(content, "ISO-8859-1").rlike(_HTML_START), "html").otherwise("other")
 
 
 def kind_by_extension(name: Column) -> Column:

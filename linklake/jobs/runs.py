@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linklake.common.scratch import materialize
 from linklake.functions.names import lake_key
 from linklake.jobs import dataset
 from linklake.operators import links
@@ -45,7 +46,7 @@ def ingest_captures(spark: SparkSession, data_dir: str, root: str | None = None)
 
 
 def run_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Run over the captured pages and return the one row of figures that monitoring watches.
+    """Run over the captured pages and store the one row of figures that monitoring watches.
 
     `discovered` is all links on the pages, `downloaded` the new files that arrived, and `uploaded`
     the staged rows that reached the lake, those of earlier runs included.
@@ -53,7 +54,8 @@ def run_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> D
     workspace = dataset.open_workspace(spark, data_dir, root, staging=True)
     counts = _ingest_captures(spark, data_dir, workspace).counts()
     columns = [F.lit(count).cast("bigint").alias(name) for name, count in counts.items()]
-    return spark.range(1, numPartitions=1).select(columns)
+    row = spark.range(1, numPartitions=1).select(columns)
+    return materialize(row, workspace.new_record("counts"))
 
 
 def ingest_daily_runs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

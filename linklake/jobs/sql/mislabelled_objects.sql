@@ -6,8 +6,8 @@ SELECT lake_path,
             WHEN content[1:2] = 'PK'::BLOB THEN 'zip'
             WHEN content[1:5] = '%PDF-'::BLOB THEN 'pdf'
             WHEN content[1:2] = '\x1F\x8B'::BLOB THEN 'gzip'
-            WHEN regexp_matches(content[1:512]::VARCHAR,
-                                '(?i)^(\\xEF\\xBB\\xBF)?( |\\x0[9A-D])*<(!doctype html|html|head|body)')
+            WHEN regexp_matches(content::VARCHAR,
+              '(?i)^(\\xEF\\xBB\\xBF)?( |\\x0[9A-D])*<(!doctype html|html|head|body)')
             THEN 'html'
             ELSE 'other' END AS found,
        octet_length(content) AS n_bytes

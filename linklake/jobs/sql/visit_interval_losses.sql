@@ -3,7 +3,8 @@ WITH sightings AS (
          unnest([1, 2, 7, 15, 30]) AS interval_days
   FROM link_feed
 ), periods AS (
-  SELECT *, (day - min(day) OVER page) // interval_days AS period, day = max(day) OVER page AS is_last
+  SELECT *, (day - min(day) OVER page) // interval_days AS period,
+         day = max(day) OVER page AS is_last
   FROM sightings WINDOW page AS (PARTITION BY site, page_url)
 ), visits AS (
   SELECT *, day = min(day) OVER (PARTITION BY site, page_url, interval_days, period) AS is_visit

@@ -1,6 +1,6 @@
 WITH source_pages AS MATERIALIZED (${watched_pages}), links AS (
   SELECT watch_id, name, link_id BETWEEN start_id AND end_id AS selected,
-         min(watch_id) FILTER (link_id BETWEEN start_id AND end_id) OVER (PARTITION BY name) AS owner
+         min(watch_id) FILTER (selected) OVER (PARTITION BY name) AS owner
   FROM (${links})
 ), counts AS (
   SELECT watch_id, url, coalesce(start_id, 1) > coalesce(end_id, 1000) AS is_reversed,

@@ -6,17 +6,20 @@ size of its plan, and over repeated self-joins that estimate grows without bound
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import batched
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linklake.common.joins import lookup
-from linklake.common.scratch import checkpoint, materialize
+from linklake.common.rows import rebatched
+from linklake.common.scratch import Counted, checkpoint, materialize, materialize_counted
 
 _EDGES_PER_CLUSTERING = 500_000
 _HOPS_PER_CHECKPOINT = 4
+_ENDS = ("left", "right")
 
 
 def breadth_first(graph: DataFrame, sources: DataFrame) -> DataFrame:
@@ -26,34 +29,40 @@ def breadth_first(graph: DataFrame, sources: DataFrame) -> DataFrame:
     aggregation, in which the nodes reached last trade their targets for messages to them.
     Finished nodes are set aside at each checkpoint, so later hops shuffle less.
     """
-    depth, targets = F.col("depth"), F.col("targets")
-
-    def row(node: Column, value: Column, unsent: Column, at: Column) -> Column:
-        fields = {"node": node, "value": value, "targets": unsent, "depth": at}
-        return F.struct(*(field.alias(name) for name, field in fields.items()))
-
-    own = row(F.col("node"), F.col("value"), F.when(depth.isNull(), targets), depth)
-    to_send = F.coalesce(F.when(depth.isNotNull(), targets), F.array())
-    messages = F.transform(to_send, lambda target: row(target, F.lit(None), F.lit(None), depth + 1))
-    outbox = F.inline(F.concat(F.array(own), messages))
-    merged = [F.first(name, True).alias(name) for name in ("value", "targets")]
-    merged.append(F.min(depth).alias("depth"))
-
-    def deliver(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("node").agg(*merged).where("value IS NOT NULL")
-
-    state = deliver(graph.unionByName(sources.withColumn("depth", F.lit(0)), True))
+    first_messages = sources.withColumn("depth", F.lit(0))
+    nodes = _deliver(graph.unionByName(first_messages, allowMissingColumns=True))
     finished = []
     while True:
         for _ in range(_HOPS_PER_CHECKPOINT):
-            state = deliver(state.select(outbox))
-        state = checkpoint(state)
-        finished.append(state.where(targets.isNull()))
-        state = state.where(targets.isNotNull())
-        if state.where(depth.isNotNull()).isEmpty():
+            nodes = _deliver(_with_messages(nodes))
+        nodes = checkpoint(nodes)
+        finished.append(nodes.where("targets IS NULL"))
+        nodes = nodes.where("targets IS NOT NULL")
+        if nodes.where("depth IS NOT NULL").isEmpty():
             return reduce(DataFrame.union, finished).drop("targets")
 
 
+def _with_messages(nodes: DataFrame) -> DataFrame:
+    """Each node's own row and, if it has just been reached, a row for each of its targets."""
+    return nodes.selectExpr(
+        """
+        inline(array_append(
+            transform(
+                coalesce(if(depth IS NULL, NULL, targets), array()),
+                target -> struct(target AS node, NULL AS value, NULL AS targets, depth + 1 AS depth)
+            ),
+            struct(node, value, if(depth IS NULL, targets, NULL) AS targets, depth)
+        ))
+        """
+    )
+
+
+def _deliver(rows: DataFrame) -> DataFrame:
+    """Merge messages into their nodes. One to something that isn't a node has no `value`."""
+    own = (F.first(name, ignorenulls=True).alias(name) for name in ("value", "targets"))
+    return rows.groupBy("node").agg(*own, F.min("depth").alias("depth")).where("value IS NOT NULL")
+
+
 def follow_pointers(pointers: DataFrame, max_hops: int) -> DataFrame:
     """Where each `node` of a table of `node` and `target` ends up, and in how many `hops`.
 
@@ -61,17 +70,16 @@ def follow_pointers(pointers: DataFrame, max_hops: int) -> DataFrame:
     `max_hops` where the chain is longer than that or loops; `target` means nothing then.
     """
     jumps = pointers.select("node", "target", F.lit(1).alias("hops"))
-    reach = 1
-    while reach <= max_hops:
+    reach = longest = 1
+    while longest == reach <= max_hops:
         onward = jumps.toDF("target", "next_target", "next_hops")
-        jumps = materialize(
-            lookup(jumps, onward, "target").select(
-                "node",
-                F.coalesce("next_target", "target").alias("target"),
-                (F.col("hops") + F.zeroifnull("next_hops")).alias("hops"),
-            )
+        doubled = lookup(jumps, onward, "target").select(
+            "node",
+            F.coalesce("next_target", "target").alias("target"),
+            (F.col("hops") + F.zeroifnull("next_hops")).alias("hops"),
         )
-        reach *= 2
+        jumps, totals = materialize_counted(doubled, longest=F.max("hops"))
+        reach, longest = 2 * reach, totals["longest"]
     return jumps
 
 
@@ -85,13 +93,13 @@ def connected_components(
     left. Neighbourhoods are widened to all that a task can connect within its own edges, which
     saves most passes. Nodes whose only edge is to themselves are left out.
     """
-    edges = _simplified(edges)
+    edges, totals = _simplified(edges)
     merges = []
-    while not edges.isEmpty():
+    while totals["n_rows"]:
         leaders = materialize(_leaders(edges, len(merges), edges_per_clustering))
         moved = lookup(edges, leaders.toDF("left", "new_left"), "left", "inner")
         moved = lookup(moved, leaders.toDF("right", "new_right"), "right", "inner", edges)
-        edges = _simplified(moved.select("new_left", "new_right").toDF("left", "right"))
+        edges, totals = _simplified(moved.select("new_left", "new_right").toDF(*_ENDS))
         merges.append(leaders)
 
     components = (merges.pop() if merges else edges).toDF("node", "component")
@@ -103,59 +111,45 @@ def connected_components(
     return components
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
+def _simplified(edges: DataFrame) -> Counted:
     """Each edge once, in one direction, and without loops."""
-    ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-    return materialize(edges.where(F.col("left") != F.col("right")).select(*ends).distinct())
+    ends = F.least(*_ENDS).alias("left"), F.greatest(*_ENDS).alias("right")
+    proper = edges.where(F.col("left") != F.col("right"))
+    return materialize_counted(proper.select(*ends).distinct())
 
 
 def _leaders(edges: DataFrame, seed: int, edges_per_clustering: int) -> DataFrame:
     """Each `node` with the `leader` that it merges into in this pass."""
-    ranked = edges.select(
-        *(F.struct(F.xxhash64(F.lit(seed), end), end).alias(end) for end in ("left", "right"))
-    )
+
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+
     node_type = edges.schema["left"].dataType.simpleString()
-    proposals = ranked.mapInArrow(
-        partial(_cluster_batches, size=edges_per_clustering),
+    proposals = edges.select(*(ranked(end).alias(end) for end in _ENDS)).mapInArrow(
+        partial(_propose_leaders, size=edges_per_clustering),
         f"node {node_type}, rank bigint, leader {node_type}",
     )
     best = F.min(F.struct("rank", "leader"))["leader"]
     return proposals.groupBy("node").agg(best.alias("leader"))
 
 
-def _cluster_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Propose, for each node, the lowest-ranked node that `size` edges at a time connect it to."""
-    node_type = None
-
-    def ranked_edges() -> Iterator[tuple]:
-        nonlocal node_type
-        for batch in batches:
-            node_type = batch["left"].type[1].type
-            ends = (zip(*(part.to_pylist() for part in end.flatten())) for end in batch.columns)
-            yield from zip(*ends)
-
-    for edges in batched(ranked_edges(), size):
-        roots = _lowest_connected(edges)
-        yield pa.record_batch(
-            {
-                "node": pa.array([node for _, node in roots], node_type),
-                "rank": pa.array([rank for rank, _ in roots.values()], pa.int64()),
-                "leader": pa.array([node for _, node in roots.values()], node_type),
-            }
-        )
-
-
-def _lowest_connected(edges: tuple) -> dict:
-    """Union-find with path halving, in which the lowest member is the root of its set."""
-    parent = {}
-
-    def find(node):
-        while (above := parent.setdefault(node, node)) != node:
-            parent[node] = parent[above]
-            node = parent[node]
-        return node
-
-    for left, right in edges:
-        low, high = sorted((find(left), find(right)))
-        parent[high] = low
-    return {node: find(node) for node in parent}
+def _propose_leaders(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """For each node, the lowest-ranked node that `size` edges at a time connect it to."""
+    for edges in rebatched(batches, size):
+        ends = pa.concat_arrays([*edges["left"].chunks, *edges["right"].chunks])
+        names = ends.field("node")
+        nodes = ends.take(pc.index_in(pc.unique(names), names)).sort()
+        left, right = np.split(pc.index_in(names, nodes.field("node")).to_numpy(), 2)
+        leaders = nodes.take(_lowest_connected(left, right, len(nodes)))
+        yield pa.record_batch([nodes.field("node"), *leaders.flatten()], ["node", "rank", "leader"])
+
+
+def _lowest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest number that the edges connect each to."""
+    lowest = np.arange(n_nodes)
+    while (apart := lowest[left] != lowest[right]).any():
+        roots = lowest[left[apart]], lowest[right[apart]]
+        np.minimum.at(lowest, np.maximum(*roots), np.minimum(*roots))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+    return lowest

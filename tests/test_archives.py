@@ -47,7 +47,7 @@ def verdict_on(name, content):
     return "corrupt" if unpacked(content) is None else "valid"
 
 
-# These archives are damaged on purpose.
+# These damaged archives are made up for the test.
 @pytest.mark.parametrize(
     ("content", "verdict"),
     [
@@ -68,6 +68,7 @@ def test_folders_are_counted_but_not_listed():
 
 
 def test_stored_archives_are_inspected_at_any_size(spark, workspace):
+    # Made up for the test, including the archive that is cut short.
     large = zip_bytes(("big", bytes(3 * CHUNK_BYTES)), ("small", b"x"))
     files = frame(spark, [("none", zip_bytes()), ("large", large), ("cut", large[:-9])], FILES)
     workspace.staging.unpack(files, "key")
@@ -141,6 +142,7 @@ def test_segments_equal_sums_over_the_distinct_files(spark, sample_dir):
 
 
 def test_malformed_lines_are_kept_apart_and_copies_count_once(spark, tmp_path):
+    # The shipments, the malformed line and the cut archive are made up for the test.
     text = HEADER + b"0101;a;2;3.00\r\n\n0102;b;many;1\n0103;b;2;1.00"
     archive = zip_bytes(("notes.txt", b"x\ny"), ("F.CSV", text))
     objects = {"raw/a": archive, "raw/copy": archive, "raw/cut": archive[:-5], "raw/none": b""}

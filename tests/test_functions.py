@@ -82,6 +82,7 @@ def test_a_prefix_is_a_pattern(spark, prefix, selected):
 
 
 def test_pages_are_decoded_as_declared_and_never_fail(spark):
+    # The last body is invalid UTF-8, made up for the test.
     rows = [
         (b"\xf1", "text/html; Charset=ISO-8859-1"),
         ("ñ".encode(), None),

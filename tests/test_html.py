@@ -1,3 +1,5 @@
+"""Finding anchors. The broken and hostile markup here is made up for the tests."""
+
 import time
 from html.parser import HTMLParser
 

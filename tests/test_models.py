@@ -2,6 +2,7 @@
 
 import os
 from collections import defaultdict
+from datetime import datetime, timedelta
 from math import inf, log
 from statistics import fmean, median
 
@@ -12,7 +13,8 @@ from linklake.jobs import models
 from linklake.models.archive_links import ArchiveLinkModel
 from linklake.models.duration import DurationModel
 from linklake.models.failure import FailureModel
-from tests.support import frame, rows_of, table_rows
+from tests.awkward import START
+from tests.support import frame, rows_of, table_rows, write_dataset
 
 REQUESTS = (
     "step string, host string, name string, url string, failed boolean, "
@@ -30,11 +32,11 @@ def history_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
-def split_requests(data_dir, is_used=lambda row: True):
+def split_requests(data_dir, is_used=lambda row: True, cutoff=models.LOG_CUTOFF):
     rows = {row["attempt_id"]: row for row in table_rows(data_dir, "transfer_log")}.values()
     used = [row for row in rows if row["step"] in ("page", "download") and is_used(row)]
-    past = [row for row in used if row["started_at"].date() < models.LOG_CUTOFF]
-    return past, [row for row in used if row["started_at"].date() >= models.LOG_CUTOFF]
+    past = [row for row in used if row["started_at"].date() < cutoff]
+    return past, [row for row in used if row["started_at"].date() >= cutoff]
 
 
 def per_host(past, future, value, summary):
@@ -96,6 +98,53 @@ def test_archive_link_classifier(spark, history_dir, tmp_path):
     assert [p for (p,) in rows_of(again, "p_archive")] == pytest.approx([row[3] for row in scored])
 
 
+def test_every_awkward_row_after_the_cutoff_is_scored_once(large_spark, awkward_dir):
+    cutoff = (START + timedelta(days=6)).date()
+    _, later = split_requests(awkward_dir, cutoff=cutoff)
+    timed = [row for row in later if row["error"] is None and row["elapsed_ms"]]
+    bodies = {
+        answer["url"]: answer["body"] or b""
+        for answer in table_rows(awkward_dir, "web_responses")
+        if answer["error"] is None and answer["http_status"] not in (None, *range(400, 600))
+    }
+    offers = defaultdict(set)
+    for link in table_rows(awkward_dir, "link_feed"):
+        offers[link["scraped_at"].date() >= cutoff].add((link["name"], link["url"]))
+    expected = {
+        models.download_failure_model: [(r["attempt_id"], r["error"] is not None) for r in later],
+        models.download_time_model: [(row["attempt_id"], row["elapsed_ms"]) for row in timed],
+        models.archive_link_classifier: [
+            (name, url, bodies[url].startswith(b"PK"))
+            for name, url in offers[True] - offers[False]
+            if url in bodies
+        ],
+    }
+
+    for job, rows in expected.items():
+        scored = rows_of(job(large_spark, awkward_dir, cutoff=cutoff))
+        assert rows and sorted(row[:-1] for row in scored) == sorted(rows)
+        assert all(0 < row[-1] < inf for row in scored)
+
+
+def test_a_plain_pattern_is_learnt_and_later_outcomes_play_no_part(spark, tmp_path):
+    """The slow host fails every other request and takes ten times as long, until the cutoff."""
+    before, after = datetime(2023, 10, 1), datetime(2023, 12, 1)
+
+    def attempt(number, host, at, elapsed_ms, error=None):
+        return number, at, "download", host, "a", f"http://{host}/a", 200, 100, elapsed_ms, error
+
+    rows = [attempt(n, "quick", before, 50) for n in range(200)]
+    rows += [attempt(n, "slow", before, 500, "http" if n % 2 else None) for n in range(200, 400)]
+    rows += [attempt(400, "quick", after, 9999), attempt(401, "slow", after, 1)] * 2
+    data_dir = write_dataset(tmp_path, transfer_log=rows)
+
+    failures = rows_of(models.download_failure_model(spark, data_dir), "attempt_id", "p_fail")
+    times = rows_of(models.download_time_model(spark, data_dir), "attempt_id", "predicted_ms")
+
+    assert dict(failures) == pytest.approx({400: 0, 401: 0.5}, abs=0.01)
+    assert dict(times) == pytest.approx({400: 50, 401: 500})
+
+
 def test_the_classifier_scores_in_a_session_that_has_observed_a_write(spark, tmp_path):
     links, _ = materialize_counted(frame(spark, STRANGERS, REQUESTS).select("name", "url"))
     labelled = links.selectExpr("*", "name <=> 'a.zip' AS is_archive")
