@@ -17,9 +17,9 @@ from linklake.jobs.lake import LEDGER_EXPORT_KEY
 from linklake.operators.links import END_ID, START_ID
 from linklake.plans import upkeep
 from linklake.plans.crawl import crawl
+from linklake.plans.history import download_receipts, export_history
 from linklake.plans.ingest import RunOptions, ingest_pages, ingest_watch_list
 from linklake.plans.publish import publish_backlog, publish_valid_archives
-from linklake.plans.stage import download_receipts
 from linklake.plans.workspace import Workspace
 from linklake.session import get_session
 from linklake.sources.csv import export_csv_object
@@ -129,6 +129,12 @@ def _export_ledger(spark: SparkSession, args: Namespace) -> dict:
     return {"object": f"{workspace.lake.root}/{args.key}"}
 
 
+def _export_history(spark: SparkSession, args: Namespace) -> dict:
+    """Write the ledger and the runs' links and transfers as a dataset, for reports to read."""
+    export_history(_workspace(spark, args), args.data)
+    return {"data": args.data}
+
+
 def _merge_ledger(spark: SparkSession, args: Namespace) -> dict:
     """Merge the ledger rows that share a name."""
     return _tally(upkeep.merge_duplicates(_workspace(spark, args)), "status")
@@ -268,6 +274,8 @@ def _parser() -> ArgumentParser:
     import_ledger.add_argument("--table", required=True)
     import_ledger.add_argument("--lake-path-column", default="lake_path")
 
+    history = add("export-history", _export_history, _workspace_arguments)
+    history.add_argument("--data", required=True, help="a new folder for the dataset")
     add("jobs", _list_jobs)
     job = add("job", _job, _output_argument)
     job.add_argument("name", choices=jobs.catalogue(), metavar="NAME", help="see `linklake jobs`")

@@ -13,7 +13,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from linklake.common.scratch import checkpoint
+from linklake.common.scratch import checkpoint_counted
 
 _RANGE = "_range"
 _INDEX = "_index"
@@ -23,13 +23,12 @@ _INDEX_MASK = (1 << 33) - 1
 
 def number_rows(df: DataFrame, order: Sequence[str], column: str, after: int = 0) -> DataFrame:
     """Add `column` with the numbers `after + 1`, `after + 2`, ... in `order`, without gaps."""
-    ranges = checkpoint(
+    ranges, are_several = _fixed_ranges(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumn(_RANGE, F.spark_partition_id())
         .withColumn(_INDEX, F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK))
     )
-    sizes = dict(ranges.groupBy(_RANGE).count().collect())
+    sizes = dict(ranges.groupBy(_RANGE).count().collect()) if are_several else {}
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=after + 1)
     start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})[{_RANGE}]")
     return ranges.withColumn(column, start + F.col(_INDEX)).drop(_RANGE, _INDEX)
@@ -50,9 +49,9 @@ class Timeline:
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Cut `df` into ranges and note, by hash, the keys that lie in more than one."""
-        ranges = checkpoint(
-            df.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
-        )
+        ranges, are_several = _fixed_ranges(df.repartitionByRange(*keys, *order))
+        if not are_several:
+            return cls(ranges, keys, order, [])
         key = F.struct(*keys)
         edges = ranges.groupBy(_RANGE).agg(F.xxhash64(F.min(key)), F.xxhash64(F.max(key)))
         at_edge = Counter(key for _, first, last in edges.collect() for key in {first, last})
@@ -125,6 +124,16 @@ class Timeline:
         return summaries.select(_RANGE, *self.keys, outside.alias("_outside"))
 
 
+def _fixed_ranges(partitioned: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows with the number of their range, and whether there is more than one range.
+
+    Bounds come from a sample and would differ each time, so the rows are checkpointed.
+    """
+    numbered = partitioned.withColumn(_RANGE, F.spark_partition_id())
+    ranges, totals = checkpoint_counted(numbered, last_range=F.max(_RANGE))
+    return ranges, bool(totals["last_range"])
+
+
 def _frames(partition: Sequence[str], order: Sequence[str]) -> tuple[WindowSpec, WindowSpec]:
     """The rows before and after the current one, both with the nearest row last.
 

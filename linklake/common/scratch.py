@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
+from collections.abc import Callable
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -55,7 +57,18 @@ def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
 
 def materialize_counted(df: DataFrame, path: str | None = None, **totals: Column) -> Counted:
     """Like `materialize`, and compute aggregates on the way instead of in a second pass."""
+    return _counted(df, partial(materialize, path=path), totals)
+
+
+def checkpoint_counted(df: DataFrame, **totals: Column) -> Counted:
+    """Like `checkpoint`, and compute aggregates on the way instead of in a second pass."""
+    return _counted(df, checkpoint, totals)
+
+
+def _counted(
+    df: DataFrame, store: Callable[[DataFrame], DataFrame], totals: dict[str, Column]
+) -> Counted:
     observation = Observation()
     named = [total.alias(name) for name, total in totals.items()]
-    rows = materialize(df.observe(observation, F.count("*").alias("n_rows"), *named), path)
+    rows = store(df.observe(observation, F.count("*").alias("n_rows"), *named))
     return Counted(rows, observation.get)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linklake.functions.times import time_literal
 from linklake.jobs import dataset
 from linklake.models.archive_links import ArchiveLinkModel, labelled_links
 from linklake.models.duration import DurationModel
@@ -64,7 +65,7 @@ def archive_link_classifier(
 
 
 def _split(rows: DataFrame, time: str, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    is_past = F.col(time) < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
+    is_past = F.col(time) < time_literal(cutoff)
     return rows.where(is_past), rows.where(~is_past)
 
 

@@ -7,9 +7,10 @@ from linklake.common.scratch import materialize
 from linklake.functions.names import lake_key
 from linklake.jobs import dataset
 from linklake.operators import links
-from linklake.plans import discover, ingest, publish, stage
+from linklake.plans import discover, history, ingest, publish, stage
 from linklake.plans.workspace import Workspace
 from linklake.reports.hosts import failure_summary
+from linklake.schemas import LEDGER_COLUMNS
 from linklake.sources.datasets import read_table
 
 
@@ -75,7 +76,7 @@ def discover_links(spark: SparkSession, data_dir: str, root: str | None = None)
     A link has its position on the page, its trimmed label as `name`, and the `url` to ask for.
     """
     found = links.discover_links(read_table(spark, data_dir, "page_captures"))
-    stored, _ = discover.save_links(found, dataset.new_record(spark, root, "links"))
+    stored, _ = discover.save_links(found, dataset.new_record(spark, root, "discovered"))
     return stored
 
 
@@ -85,7 +86,7 @@ def stage_files(spark: SparkSession, data_dir: str, root: str | None = None) ->
     Returns the added ledger rows, with the size and digest of each file that arrived.
     """
     staged = _stage_link_feed(spark, data_dir, dataset.open_workspace(spark, data_dir, root))
-    return staged.rows.drop(*links.SCRAPE_ORDER, "error")
+    return staged.rows.select(*LEDGER_COLUMNS, "n_bytes", "sha256")
 
 
 def download_failures(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -95,7 +96,7 @@ def download_failures(spark: SparkSession, data_dir: str, root: str | None = Non
     """
     workspace = dataset.open_workspace(spark, data_dir, root)
     _stage_link_feed(spark, data_dir, workspace)
-    return failure_summary(stage.download_receipts(workspace))
+    return failure_summary(history.download_receipts(workspace))
 
 
 def publish_staged(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

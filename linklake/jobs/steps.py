@@ -65,7 +65,8 @@ def staging_write(spark: SparkSession, data_dir: str, root: str | None = None) -
     """Write the staged files' bytes to a staging area, and return a receipt for each."""
     files = read_table(spark, data_dir, "staging_files").select("staging_path", "content")
     staging = dataset.empty_workspace(spark, root).staging
-    return transfer(files, RowContent(), "staging_path", staging, "staging_path").rows
+    receipts = transfer(files, RowContent(), "staging_path", staging, "staging_path")
+    return receipts.rows.select("staging_path", "n_bytes", "sha256", "error")
 
 
 def ledger_scan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

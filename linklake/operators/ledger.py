@@ -16,6 +16,7 @@ from linklake.common.joins import absent_from, lookup
 from linklake.common.ordering import number_rows
 from linklake.functions import names
 from linklake.functions.statuses import ERROR, MISSING, STAGED, UPLOADED, has_status, progress_rank
+from linklake.functions.times import time_literal
 from linklake.operators.links import PAGE_ORDER, first_link_per_name
 from linklake.schemas import LEDGER_COLUMNS
 
@@ -53,7 +54,7 @@ def with_ledger_defaults(
     path = names.staging_path(F.col("name"), staging_prefix)
     return links.withColumns(
         {
-            "download_date": F.lit(run_at.isoformat()).cast("timestamp_ntz"),
+            "download_date": time_literal(run_at),
             "status": F.when(path.isNull(), ERROR).otherwise(STAGED),
             "staging_path": path,
             "lake_path": F.lit(None).cast("string"),

@@ -2,11 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linklake.common.scratch import materialize_counted
-from linklake.operators.links import END_ID, START_ID, in_range, list_links, parse_pages
+from linklake.operators.links import END_ID, PAGE_ORDER, START_ID, in_range, list_links, parse_pages
 from linklake.sources.web import Web
 
 log = logging.getLogger(__name__)
@@ -19,6 +19,14 @@ def save_links(links: DataFrame, path: str) -> tuple[DataFrame, int]:
     return stored, totals["n_rows"]
 
 
+def page_links(
+    pages: DataFrame, start_id: int = START_ID, end_id: int = END_ID, base: str | None = None
+) -> DataFrame:
+    """The links of some pages, each with its `page_url` and whether its position is `selected`."""
+    parsed = parse_pages(pages.select("page_id", "url", "html").dropna())
+    return _marked(list_links(parsed, F.lit(base)), in_range(start_id, end_id))
+
+
 def watched_links(
     watch_list: DataFrame,
     web: Web,
@@ -26,17 +34,16 @@ def watched_links(
     end_id: int = END_ID,
     base: str | None = None,
 ) -> DataFrame:
-    """Fetch the watched pages and list their links, with each `watch_id` as `page_id`.
+    """Like `page_links` after fetching the watched pages, with each `watch_id` as `page_id`.
 
-    `selected` tells whether a link lies in its page's range of positions. The arguments apply
-    where a page has no setting of its own. A page that can't be fetched has no links.
+    The arguments apply where a page has no setting of its own. A page that can't be fetched has
+    no links.
     """
     pages = web.read_pages(watch_list.fillna({"start_id": start_id, "end_id": end_id}))
-    parsed = parse_pages(pages, distinct=False)
-    return list_links(parsed, F.coalesce("base_url", F.lit(base))).select(
-        F.col("watch_id").alias("page_id"),
-        "link_id",
-        "name",
-        "url",
-        in_range(F.col("start_id"), F.col("end_id")).alias("selected"),
-    )
+    parsed = parse_pages(pages.withColumnRenamed("watch_id", "page_id"), distinct=False)
+    links = list_links(parsed, F.coalesce("base_url", F.lit(base)))
+    return _marked(links, in_range(F.col("start_id"), F.col("end_id")))
+
+
+def _marked(links: DataFrame, selected: Column) -> DataFrame:
+    return links.select(*PAGE_ORDER, "name", "url", "page_url", selected.alias("selected"))

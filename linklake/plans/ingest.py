@@ -9,14 +9,15 @@ from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linklake.common.scratch import materialize
 from linklake.functions.names import staging_path
+from linklake.functions.times import time_literal, utc_now
 from linklake.operators.ledger import backlog
-from linklake.operators.links import END_ID, SCRAPE_ORDER, START_ID, discover_links, in_range
-from linklake.plans.discover import save_links, watched_links
+from linklake.operators.links import END_ID, SCRAPE_ORDER, START_ID, in_range
+from linklake.plans.discover import page_links, save_links, watched_links
 from linklake.plans.publish import Published, publish_backlog
 from linklake.plans.stage import Staged, stage_links
 from linklake.plans.workspace import Workspace
@@ -61,15 +62,15 @@ def ingest_watch_list(
 ) -> RunReport:
     """Fetch the watched pages and collect the files that they offer."""
     links = watched_links(watch_list, web, options.start_id, options.end_id, options.base)
-    return _ingest(workspace, links, F.col("selected"), web, options)
+    return _ingest(workspace, links, web, options)
 
 
 def ingest_pages(
     workspace: Workspace, pages: DataFrame, web: Web, options: RunOptions = RunOptions()
 ) -> RunReport:
     """Collect the files offered by pages that were fetched or rendered beforehand."""
-    selected = in_range(options.start_id, options.end_id)
-    return _ingest(workspace, discover_links(pages, options.base), selected, web, options)
+    links = page_links(pages, options.start_id, options.end_id, options.base)
+    return _ingest(workspace, links, web, options)
 
 
 def ingest_by_day(
@@ -113,11 +114,11 @@ def ingest_by_day(
     return materialize(by_day, workspace.new_record("runs"))
 
 
-def _ingest(
-    workspace: Workspace, links: DataFrame, selected: Column, web: Web, options: RunOptions
-) -> RunReport:
+def _ingest(workspace: Workspace, links: DataFrame, web: Web, options: RunOptions) -> RunReport:
+    run_at = options.run_at or utc_now()
+    links = links.withColumn("scraped_at", time_literal(run_at))
     links, discovered = save_links(links, workspace.new_record("links"))
-    staged = stage_links(workspace, links.where(selected), web, run_at=options.run_at)
+    staged = stage_links(workspace, links.where("selected"), web, run_at=run_at)
     return RunReport(discovered, staged, publish_backlog(workspace, options.name_prefix))
 
 

@@ -2,17 +2,18 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linklake.functions.statuses import implied_status
+from linklake.functions.times import utc_now
 from linklake.operators.ledger import new_rows, skipped_addresses
 from linklake.operators.links import PAGE_ORDER
 from linklake.plans.workspace import Workspace
-from linklake.sources.transfers import Origin, read_receipts, transfer
+from linklake.sources.transfers import Origin, transfer
 
 log = logging.getLogger(__name__)
 
@@ -81,18 +82,11 @@ def stage_skipped_addresses(
     return stage_links(workspace, skipped, web, order=order, run_at=run_at)
 
 
-def download_receipts(workspace: Workspace) -> DataFrame:
-    """The `name`, `url`, size, digest and `error` of every download that runs and retries made."""
-    journals = workspace.journals("download", "retry")
-    return read_receipts(workspace.ledger.spark, journals, "name string, url string")
-
-
 def _new_rows(
     workspace: Workspace, links: DataFrame, order: Sequence[str], run_at: datetime | None
 ) -> tuple[DataFrame, int]:
     """The rows to add, and the version of the ledger in which their names and ids are new."""
     workspace.create()
     version = workspace.ledger.version()
-    run_at = run_at or datetime.now(UTC).replace(tzinfo=None)
     known = workspace.ledger.read_unmerged().select("id", "name")
-    return new_rows(links, known, run_at, order, workspace.staging_prefix), version
+    return new_rows(links, known, run_at or utc_now(), order, workspace.staging_prefix), version

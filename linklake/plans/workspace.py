@@ -49,6 +49,11 @@ class Workspace:
             key_prefix,
         )
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the workspace was opened in."""
+        return self.ledger.spark
+
     def create(self) -> None:
         """Create the parts that are absent and leave the others alone."""
         self.ledger.create()
@@ -69,6 +74,10 @@ class Workspace:
         names = (entry.base_name for entry in list_folder(folder))
         return [location(folder, name) for name in names if name.partition("-")[2] in steps]
 
+    def records(self, kind: str) -> str:
+        """The folder with the tables of one kind that runs have left behind."""
+        return location(self.root, kind)
+
     def new_record(self, kind: str) -> str:
-        """An unused location for a table that a run leaves behind, in order of time."""
-        return location(self.root, kind, unique_name())
+        """An unused location for such a table. Their names sort by time."""
+        return location(self.records(kind), unique_name())

@@ -39,4 +39,10 @@ TABLES = {
     "export_rows": EXPORT_ROWS,
 }
 
+# What a run keeps of the links that it has found.
+RUN_LINKS = (
+    "page_id bigint, link_id int, name string, url string, page_url string, selected boolean, "
+    "scraped_at timestamp_ntz"
+)
+
 LEDGER_COLUMNS = ("id", "name", "url", "download_date", "status", "staging_path", "lake_path")

@@ -1,6 +1,7 @@
 """A dataset is a folder with one `<table>.parquet` for each table in `schemas.TABLES`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from linklake.schemas import TABLES
 
@@ -13,3 +14,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     """Read several tables of a dataset, in the order given."""
     return [read_table(spark, data_dir, table) for table in tables]
+
+
+def write_table(rows: DataFrame, data_dir: str, table: str) -> None:
+    """Add a table to a dataset that doesn't have it yet."""
+    rows.to(StructType.fromDDL(TABLES[table])).write.parquet(f"{data_dir}/{table}.parquet")

@@ -4,6 +4,8 @@ import threading
 import time
 import uuid
 from contextlib import AbstractContextManager
+from datetime import datetime
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,14 +14,28 @@ from pyspark.sql import functions as F
 
 from linklake.sources.folder import Folder
 
-_NOTE = "key string, source string, n_bytes bigint, sha256 string, written_at double"
+_NOTE = (
+    "key string, source string, n_bytes bigint, sha256 string, started_at timestamp_ntz, "
+    "elapsed_ms bigint"
+)
 _FLUSH_SECONDS = 30
 
 
+class Note(NamedTuple):
+    """A file that is in place under `key`."""
+
+    key: str
+    source: str
+    n_bytes: int
+    sha256: str
+    started_at: datetime
+    elapsed_ms: int
+
+
 def read_journal(spark: SparkSession, root: str) -> DataFrame:
-    """Each `key` with the `source`, `n_bytes` and `sha256` of the last file written to it."""
-    last = F.max_by(F.struct("source", "n_bytes", "sha256"), "written_at").alias("last")
-    return spark.read.schema(_NOTE).parquet(root).groupBy("key").agg(last).select("key", "last.*")
+    """The note of the last file written to each key."""
+    last = F.max_by(F.struct(*Note._fields), "started_at").alias("last")
+    return spark.read.schema(_NOTE).parquet(root).groupBy("key").agg(last).select("last.*")
 
 
 class JournalWriter(AbstractContextManager):
@@ -31,13 +47,12 @@ class JournalWriter(AbstractContextManager):
         self._flushed_at = time.monotonic()
         self._lock = threading.Lock()
 
-    def add(self, key: str, source: str, n_bytes: int, sha256: str) -> None:
-        """Note that a file is in place."""
+    def add(self, note: Note) -> None:
+        """Keep a note, from any of the task's threads."""
         if self._folder is None:
             return
-        note = {"key": key, "source": source, "n_bytes": n_bytes, "sha256": sha256}
         with self._lock:
-            self._notes.append(note | {"written_at": time.time()})
+            self._notes.append(note._asdict())
             if time.monotonic() - self._flushed_at >= _FLUSH_SECONDS:
                 self._flush()
 

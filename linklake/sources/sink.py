@@ -1,18 +1,21 @@
 """The receiving end of a transfer, to which an origin hands its files."""
 
 import errno
+import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame
 
 from linklake.common.rows import Handler, map_rows
+from linklake.functions.times import utc_now
 from linklake.sources.folder import Folder
-from linklake.sources.journal import JournalWriter
+from linklake.sources.journal import JournalWriter, Note
 
-RECEIPT = "n_bytes bigint, sha256 string, error string"
+RECEIPT = "n_bytes bigint, sha256 string, error string, started_at timestamp_ntz, elapsed_ms bigint"
 
 # A store that is full or read-only would fail every file for good, so these fail the job instead.
 _STORE_FAILURES = (errno.ENOSPC, errno.EDQUOT, errno.EROFS)
@@ -75,16 +78,24 @@ def _receive_file(
     source: str | None,
     *extra,
 ) -> tuple:
+    started_at, clock = utc_now(), time.monotonic()
+    n_bytes, sha256, error = _copy(read, folder, key, source, extra)
+    elapsed_ms = ceil(1000 * (time.monotonic() - clock))
+    if error is None:
+        journal.add(Note(key, source, n_bytes, sha256, started_at, elapsed_ms))
+    return n_bytes, sha256, error, started_at, elapsed_ms
+
+
+def _copy(read: Reader, folder: Folder, key: str | None, source: str | None, extra: tuple) -> tuple:
+    """The size and digest of the file that was written, or else an error."""
     if key is None or source is None:
         return None, None, "skipped"
     try:
         with read(source, *extra) as chunks:
-            n_bytes, sha256 = folder.write(key, chunks)
+            return *folder.write(key, chunks), None
     except TransferError as failure:
         return None, None, str(failure)
     except OSError as failure:
         if failure.errno in _STORE_FAILURES:
             raise
         return None, None, f"storage: {failure}"
-    journal.add(key, source, n_bytes, sha256)
-    return n_bytes, sha256, None

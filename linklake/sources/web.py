@@ -49,7 +49,9 @@ class RecordedWeb:
     responses: DataFrame
 
     def read_pages(self, requests: DataFrame, html_only: bool = False) -> DataFrame:
-        return self._answer(requests, lookup_content, html=page_text(html_only))
+        raw = {name: F.col(name) for name in ("body", "content_type")}
+        answers = self._answer(requests, lookup_content, **raw)
+        return answers.withColumn("html", page_text(html_only)).drop(*raw)
 
     def measure(self, requests: DataFrame) -> DataFrame:
         body = F.col("body")

@@ -5,8 +5,9 @@ from dataclasses import replace
 import pytest
 
 from linklake import RunOptions, Workspace, ingest_pages, ingest_watch_list
+from linklake.plans.history import download_receipts
 from linklake.plans.publish import publish_backlog
-from linklake.plans.stage import download_receipts, stage_links
+from linklake.plans.stage import stage_links
 from linklake.schemas import LEDGER, PAGES, WATCH_LIST
 from linklake.sources.tables import VersionedTable
 from tests.sites import Answer, Sites, page
