@@ -19,6 +19,8 @@ from linklake.common.storage import location
 _WORDS = [f"word_{n}" for n in range(8)]
 # 12 bits for each value, at which about 0.4% of unknown values pass.
 _VALUES_PER_BLOCK = 42
+# 64 MB of bits. That suits 44 million values, and with more it only lets more unknown ones pass.
+_MAX_BROADCAST_BLOCKS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -31,11 +33,10 @@ class BloomTable:
     @classmethod
     def build(cls, rows: DataFrame, column: str, path: str) -> Self:
         """Summarise a column and store the summary at a new `path`."""
-        n_blocks = max(1, ceil(rows.count() / _VALUES_PER_BLOCK))
-        words = [F.bit_or(bit).alias(word) for word, bit in _bits(column).items()]
-        blocks = rows.groupBy(_block(column, n_blocks).alias("block")).agg(*words)
-        stored = materialize(blocks.withColumn("n_blocks", F.lit(n_blocks).cast("bigint")), path)
-        return cls(stored, n_blocks)
+        n_blocks = _blocks_for(rows)
+        size = F.lit(n_blocks).cast("bigint")
+        blocks = _summarise(rows, column, n_blocks).withColumn("n_blocks", size)
+        return cls(materialize(blocks, path), n_blocks)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -46,14 +47,38 @@ class BloomTable:
 
     def probe(self, rows: DataFrame, column: str, answer: str) -> DataFrame:
         """Add the boolean `answer` to distinct values: false is certain, true is likely."""
-        hits = [F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(column).items()]
         return (
             rows.withColumn("block", _block(column, self.n_blocks))
             .join(self.blocks, "block", "left")
-            .select(*rows.columns, F.coalesce(reduce(and_, hits), F.lit(False)).alias(answer))
+            .select(*rows.columns, F.coalesce(_passes(column), F.lit(False)).alias(answer))
         )
 
 
+def likely_matches(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The rows of `table` whose `column` has a value of `rows`, and a few others.
+
+    The table isn't shuffled. The filter is broadcast, and its size is capped whatever the `rows`.
+    """
+    n_blocks = min(_blocks_for(rows), _MAX_BROADCAST_BLOCKS)
+    blocks = F.broadcast(_summarise(rows, column, n_blocks))
+    is_own_block = _block(column, n_blocks) == F.col("block")
+    return table.join(blocks, is_own_block & _passes(column), "left_semi")
+
+
+def _blocks_for(rows: DataFrame) -> int:
+    return max(1, ceil(rows.count() / _VALUES_PER_BLOCK))
+
+
+def _summarise(rows: DataFrame, column: str, n_blocks: int) -> DataFrame:
+    words = [F.bit_or(bit).alias(word) for word, bit in _bits(column).items()]
+    return rows.groupBy(_block(column, n_blocks).alias("block")).agg(*words)
+
+
+def _passes(column: str) -> Column:
+    """Whether the joined block has all the bits of the value."""
+    return reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(column).items()))
+
+
 def _block(column: str, n_blocks: int) -> Column:
     return F.pmod(F.xxhash64(F.lit("block"), column), F.lit(n_blocks))
 

@@ -2,7 +2,7 @@
 
 One label, address or host often has a tenth of a table or more. Aggregations cope, because they
 combine rows before the shuffle; joins need this module, and windows need `ordering.Timeline`.
-Nothing here forces a broadcast: Spark chooses one only for a side within its threshold.
+No side of a join is forced into a broadcast: Spark chooses one only within its threshold.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linklake.common.bloom import likely_matches
 from linklake.common.partitions import shuffle_partitions, spread, spread_if_small
 from linklake.common.sizes import fits_broadcast
 
@@ -44,11 +45,18 @@ def lookup(
 
 
 def lookup_content(work: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """A left `lookup` of content that is parsed or written next, so every core should get some."""
+    """A left `lookup` of content that is parsed or written next, so every core should get some.
+
+    Content is bulky and most of it isn't asked for, so the table is cut down before any shuffle.
+    """
     if fits_broadcast(table):
         return spread(work).join(table, key, "left")
+    if fits_broadcast(work):
+        joined = work.join(_matching(table, work, [key]), key, "left")
+    else:
+        joined = _salted_join(work, likely_matches(table, work, key), [key], "left", work)
     # After a shuffled join, adaptive execution would give many small files to a single task.
-    return spread_if_small(lookup(work, table, key), table)
+    return spread_if_small(joined, table)
 
 
 def absent_from(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linklake.common.scratch import checkpoint
 from linklake.functions.names import under
 from linklake.jobs import dataset
 from linklake.plans.crawl import crawl_recording
@@ -28,7 +29,8 @@ def fetch_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the status of each, with either the body's size and digest or an `error`.
     """
-    receipts = dataset.recorded_web(spark, data_dir).measure(_offered_urls(spark, data_dir))
+    requests = checkpoint(_offered_urls(spark, data_dir))
+    receipts = dataset.recorded_web(spark, data_dir).measure(requests)
     return receipts.select("url", _ok(), "http_status", "n_bytes", "sha256", "error")
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linklake.common.bloom import BloomTable
 from linklake.common.scratch import materialize
 from linklake.jobs import dataset
 from linklake.operators import links
-from linklake.operators.bloom import BloomTable
 from linklake.operators.ledger import with_ledger_id
 from linklake.operators.links import SCRAPE_ORDER
 from linklake.reports import estimates, identity

@@ -4,8 +4,8 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from linklake.common.bloom import BloomTable
 from linklake.jobs import hosts, listings, names
-from linklake.operators.bloom import BloomTable
 from linklake.reports.estimates import distinct_offers, frequent_labels
 from tests.support import T0, rows_of, table_rows
 

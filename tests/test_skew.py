@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from linklake.common.joins import absent_from, lookup
+from linklake.common.bloom import likely_matches
+from linklake.common.joins import absent_from, lookup, lookup_content
 from linklake.common.ordering import Timeline, number_rows
 from linklake.common.partitions import spread_if_small, task_count
 from linklake.common.rows import drop_nearby_copies
@@ -52,6 +53,21 @@ def test_a_lookup_spreads_a_hot_key(wide_spark):
     assert largest_share(lookup(rows, table, "key")) < 0.2
 
 
+def test_content_is_cut_down_in_its_scan_and_none_that_is_wanted_is_lost(wide_spark):
+    work, table = skewed(wide_spark), labels(wide_spark, 50_000)
+    assert likely_matches(table, work, "key").count() < 500
+    joined = lookup_content(work, table.where("key != 1"), "key")
+    assert "BroadcastHashJoin LeftSemi" in plan_of(joined)
+    assert_rows(joined, [(key, n, None if key == 1 else -key) for key, n in rows_of(work)])
+
+
+def test_an_overfull_filter_only_lets_more_rows_pass(wide_spark, monkeypatch):
+    monkeypatch.setattr("linklake.common.bloom._MAX_BROADCAST_BLOCKS", 2)
+    work = skewed(wide_spark)
+    passed = likely_matches(labels(wide_spark, 5000), work, "key")
+    assert set(rows_of(work, "key")) < set(rows_of(passed, "key"))
+
+
 def test_a_small_table_is_broadcast_and_the_rows_stay_in_place(spark):
     plan = plan_of(lookup(skewed(spark), labels(spark), "key"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
