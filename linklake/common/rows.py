@@ -1,8 +1,10 @@
 """Small steps that run on the executors, over Arrow batches of rows."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
+from itertools import chain, starmap
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,31 +23,34 @@ def map_rows(
     *,
     drop: Sequence[str] = (),
     threads: int = 1,
+    lane: str | None = None,
     batch_rows: int = 4096,
 ) -> DataFrame:
     """Add the columns declared in `outputs`, computed from each row's `inputs`.
 
     Each task enters `open_handler()` once and calls the handler with a row's input values, from
-    `threads` threads. Other columns pass through as Arrow arrays, except those in `drop`.
+    `threads` threads. Rows that are equal in the column `lane` are never handled at the same time.
+    Other columns pass through as Arrow arrays, except that one and those in `drop`.
     """
-    kept = df.drop(*drop)
-    kept_names = kept.columns
+    kept = [field for field in df.schema if field.name not in (*drop, lane)]
     added = StructType.fromDDL(outputs)
     added_fields = to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with open_handler() as handle, ThreadPoolExecutor(threads) as pool:
-            apply = pool.map if threads > 1 else map
-            for batch in batches:
-                for start in range(0, batch.num_rows, batch_rows):
-                    rows = batch.slice(start, batch_rows)
-                    results = apply(handle, *(rows[name].to_pylist() for name in inputs))
-                    rows = rows.select(kept_names)
-                    for field, values in zip(added_fields, zip(*results), strict=True):
-                        rows = rows.append_column(field, pa.array(values, field.type))
-                    yield rows
+            for rows in _slices(batches, batch_rows):
+                arguments = list(zip(*(rows[name].to_pylist() for name in inputs)))
+                if threads == 1:
+                    results = starmap(handle, arguments)
+                else:
+                    lanes = rows[lane].to_pylist() if lane else range(rows.num_rows)
+                    results = _handle_in_lanes(pool, handle, arguments, lanes)
+                answered = rows.select([field.name for field in kept])
+                for field, values in zip(added_fields, zip(*results), strict=True):
+                    answered = answered.append_column(field, pa.array(values, field.type))
+                yield answered
 
-    return df.mapInArrow(run, StructType(kept.schema.fields + added.fields))
+    return df.mapInArrow(run, StructType(kept + added.fields))
 
 
 def drop_nearby_copies(df: DataFrame, key: str) -> DataFrame:
@@ -78,3 +83,24 @@ def rebatched(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Tab
 def run_for_effect(df: DataFrame) -> None:
     """Compute every row now and keep none."""
     df.write.format("noop").mode("append").save()
+
+
+def _slices(batches: Iterator[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, max_rows):
+            yield batch.slice(start, max_rows)
+
+
+def _handle_in_lanes(
+    pool: ThreadPoolExecutor, handle: Handler, arguments: list[tuple], lanes: Iterable
+) -> list[tuple]:
+    """Each row's result, in order. One thread works off all the rows of a lane."""
+    members = defaultdict(list)
+    for index, lane in enumerate(lanes):
+        members[lane].append(index)
+
+    def work_off(indexes: list[int]) -> list[tuple[int, tuple]]:
+        return [(index, handle(*arguments[index])) for index in indexes]
+
+    results = dict(chain.from_iterable(pool.map(work_off, members.values())))
+    return [results[index] for index in range(len(arguments))]

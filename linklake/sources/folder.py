@@ -1,10 +1,8 @@
 """Reading and writing a store's files from within one task."""
 
 import hashlib
-import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import suppress
 from itertools import chain, count, islice
 from typing import Protocol
 
@@ -93,16 +91,8 @@ class Folder:
         self._fs.move(self.path(key), self._with_folder(self.path(new_key)))
 
     def write_unreadable(self, key: str) -> None:
-        """Leave an entry that exists, can't be read as a file and can be replaced by one."""
-        path = self._with_folder(self.path(key))
-        if self._fs.type_name == "local":
-            # A file can be renamed over a link to a folder, but not over the folder itself.
-            target = f"{self._base}/{_ESCAPED}/unreadable"
-            self._fs.create_dir(target)
-            with suppress(FileExistsError):
-                os.symlink(target, path)
-        else:
-            self._fs.create_dir(path)
+        """Leave an entry that exists and can't be read as a file: an empty folder."""
+        self._fs.create_dir(self.path(key))
 
     def _put(self, path: str, chunks: Iterable[bytes]) -> tuple[int, str]:
         with self._fs.open_output_stream(path, compression=None) as stream:

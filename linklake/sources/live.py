@@ -1,14 +1,11 @@
 """The live web, over HTTP, with a limit on concurrent requests to each host.
 
-The limit holds for the whole cluster without any coordination. Each address belongs to one of
+The limit holds for the whole cluster without any coordination. Each request belongs to one of
 its host's `per_host` lanes, a lane is shuffled to one task, and that task sends the lane's requests
 one after another. Keep speculative execution off, or a lane may run twice at once.
 """
 
-import threading
-import time
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -17,43 +14,30 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linklake.common.joins import lookup, lookup_content
 from linklake.common.partitions import task_count
 from linklake.common.rows import map_rows
 from linklake.common.scratch import materialize
-from linklake.functions.content import HTML_TYPE, ZIP_MAGIC
 from linklake.functions.urls import host
-from linklake.sources.folder import CHUNK_BYTES, measure
-from linklake.sources.sink import Sink, TransferError
+from linklake.sources.client import MEASURES, PAGE, Client, http_session
+from linklake.sources.sink import Sink
 from linklake.sources.web import page_text
 
 _LANE = "_lane"
-_PAGE = "http_status int, error string, content_type string, body binary"
-_MEASURES = "http_status int, error string, n_bytes bigint, sha256 string, is_archive boolean"
 _PAGES_PER_BATCH = 64
-# The HTTP statuses with which a host says that it can't answer just now.
-_BUSY_STATUSES = (408, 429, 500, 502, 503, 504)
-
-
-def http_session() -> Any:
-    """A `requests` session. The package is only needed on executors, and only for live runs."""
-    try:
-        import requests
-    except ImportError as missing:
-        raise RuntimeError("Live downloads need the 'requests' package on executors.") from missing
-    return requests.Session()
 
 
 @dataclass(frozen=True)
 class LiveWeb:
-    """Plain GET requests that follow redirects.
+    """A `Web` of plain GET requests that follow redirects.
 
-    Each method sends its requests at once and stores the answers, so using them never asks again.
-    Only pages are held whole; files pass through a chunk at a time.
+    `read_pages` and `measure` ask for each distinct address at once and store the answers, so
+    using them never asks again. Only pages are held whole; files pass a chunk at a time.
 
     `timeout` is the longest silence in seconds, not a cap on a download's length. A request that
     gets no answer or finds the host busy is sent up to `retries` more times, first after
-    `retry_delay` seconds and then after twice as long each time. `new_session` is the place for
-    proxies, headers and credentials.
+    `retry_delay` seconds and then after twice as long each time. A task serves up to `threads`
+    lanes at a time. `new_session` is the place for proxies, headers and credentials.
     """
 
     timeout: float = 30
@@ -64,134 +48,39 @@ class LiveWeb:
     new_session: Callable[[], Any] = http_session
 
     def read_pages(self, requests: DataFrame, html_only: bool = False) -> DataFrame:
-        ask = partial(_Client.read_page, html_only=html_only)
-        answers = self._ask(requests, ask, _PAGE, batch_rows=_PAGES_PER_BATCH)
-        pages = answers.withColumn("html", page_text(html_only))
-        return materialize(pages.drop("content_type", "body"))
+        ask = partial(Client.read_page, html_only=html_only)
+        answers = self._ask(requests, ask, PAGE, batch_rows=_PAGES_PER_BATCH)
+        pages = answers.withColumn("html", page_text(html_only)).drop("content_type", "body")
+        return _answered(requests, pages, lookup_content)
 
     def measure(self, requests: DataFrame) -> DataFrame:
-        return materialize(self._ask(requests, _Client.measure, _MEASURES))
+        return _answered(requests, self._ask(requests, Client.measure, MEASURES), lookup)
 
     def send(self, work: DataFrame, sink: Sink) -> DataFrame:
-        open_reader = partial(self._opened, _Client.stream)
-        return sink.receive(self._in_lanes(work), open_reader, [_LANE], self.threads)
+        open_reader = partial(self._opened, Client.stream)
+        return sink.receive(self._in_lanes(work), open_reader, threads=self.threads, lane=_LANE)
 
     def _ask(self, requests: DataFrame, ask: Callable, outputs: str, **options: int) -> DataFrame:
+        urls = self._in_lanes(requests.select("url").distinct())
+        open_handler = partial(self._opened, ask)
         return map_rows(
-            self._in_lanes(requests),
-            ["url", _LANE],
-            outputs,
-            partial(self._opened, ask),
-            drop=[_LANE],
-            threads=self.threads,
-            **options,
+            urls, ["url"], outputs, open_handler, threads=self.threads, lane=_LANE, **options
         )
 
     def _in_lanes(self, requests: DataFrame) -> DataFrame:
-        scattered = F.xxhash64("url")
+        scattered = F.xxhash64(*requests.columns)
         lane = F.xxhash64(host(F.col("url")), F.pmod(scattered, F.lit(self.per_host)))
         laned = requests.withColumn(_LANE, lane).repartition(task_count(requests), _LANE)
-        # Lanes take turns within a task, or all its threads would wait for the same one.
+        # A task works through its rows in batches, and each should keep all its lanes busy.
         return laned.sortWithinPartitions(scattered)
 
     @contextmanager
     def _opened(self, method: Callable) -> Iterator[Callable]:
         delays = [self.retry_delay * 2**attempt for attempt in range(self.retries)]
-        with closing(_Client(self.new_session, self.timeout, delays)) as client:
+        with closing(Client(self.new_session, self.timeout, delays)) as client:
             yield partial(method, client)
 
 
-class _RequestError(TransferError):
-    def __init__(self, message: str, status: int | None):
-        super().__init__(message)
-        self.status = status
-
-    @property
-    def may_pass(self) -> bool:
-        """Whether asking again could help. A malformed address fails with a `ValueError`."""
-        if self.status is None:
-            return not isinstance(self.__cause__, ValueError)
-        return self.status in _BUSY_STATUSES
-
-
-class _Client:
-    """One task's connections: a session for each thread and a lock for each lane."""
-
-    def __init__(self, new_session: Callable[[], Any], timeout: float, delays: Sequence[float]):
-        self._sessions: dict[int, Any] = defaultdict(new_session)
-        self._lanes: dict[int, threading.Lock] = {}
-        self._timeout, self._retry_delays = timeout, delays
-
-    def read_page(self, url: str, lane: int, html_only: bool) -> tuple:
-        try:
-            with self._get(url, lane) as response:
-                content_type = response.headers.get("Content-Type", "")
-                is_wanted = not html_only or content_type.lower().startswith(HTML_TYPE)
-                body = b"".join(_chunks(response)) if is_wanted else None
-                return response.status_code, None, content_type, body
-        except _RequestError as failure:
-            return failure.status, str(failure), None, None
-
-    def measure(self, url: str, lane: int) -> tuple:
-        start = bytearray()
-
-        def keep_start(chunk: bytes) -> None:
-            start.extend(chunk[: len(ZIP_MAGIC) - len(start)])
-
-        try:
-            with self._get(url, lane) as response:
-                n_bytes, sha256 = measure(_chunks(response), keep_start)
-                return response.status_code, None, n_bytes, sha256, start == ZIP_MAGIC
-        except _RequestError as failure:
-            return failure.status, str(failure), None, None, None
-
-    @contextmanager
-    def stream(self, url: str, lane: int) -> Iterator[Iterable[bytes]]:
-        with self._get(url, lane) as response:
-            yield _chunks(response)
-
-    def close(self) -> None:
-        for session in self._sessions.values():
-            session.close()
-
-    @contextmanager
-    def _get(self, url: str, lane: int) -> Iterator[Any]:
-        """A good answer with its body unread. The lane is held until that is done with."""
-        lock = self._lanes.setdefault(lane, threading.Lock())
-        with lock, closing(self._request_patiently(url)) as response:
-            yield response
-
-    def _request_patiently(self, url: str) -> Any:
-        for delay in self._retry_delays:
-            try:
-                return self._request(url)
-            except _RequestError as failure:
-                if not failure.may_pass:
-                    raise
-            time.sleep(delay)
-        return self._request(url)
-
-    def _request(self, url: str) -> Any:
-        session = self._sessions[threading.get_ident()]
-        with _transport_errors():
-            response = session.get(url, timeout=self._timeout, stream=True)
-        status = response.status_code
-        if 400 <= status <= 599:
-            response.close()
-            cause = "client" if status < 500 else "server"
-            raise _RequestError(f"{cause}: HTTP {status}", status)
-        return response
-
-
-def _chunks(response: Any) -> Iterator[bytes]:
-    with _transport_errors(response.status_code):
-        yield from response.iter_content(CHUNK_BYTES)
-
-
-@contextmanager
-def _transport_errors(status: int | None = None) -> Iterator[None]:
-    """Scraped addresses make the HTTP stack fail in many ways; each fails only its own row."""
-    try:
-        yield
-    except Exception as failure:
-        raise _RequestError(f"transport: {type(failure).__name__}", status) from failure
+def _answered(requests: DataFrame, answers: DataFrame, join: Callable) -> DataFrame:
+    joined = join(requests, materialize(answers), "url")
+    return joined.select(*requests.columns, *answers.drop("url").columns)

@@ -44,11 +44,12 @@ class Sink:
         open_reader: Callable[[], AbstractContextManager[Reader]],
         extra: Sequence[str] = (),
         threads: int = 1,
+        lane: str | None = None,
     ) -> DataFrame:
         """Write each row's file and add its receipt.
 
         Each task opens one reader. `reader(source, *extra)` gives a file's chunks, and the
-        `extra` columns are dropped afterwards.
+        `extra` columns are dropped afterwards. `threads` and `lane` are as in `map_rows`.
         """
 
         @contextmanager
@@ -58,7 +59,7 @@ class Sink:
                 yield partial(_receive_file, read, folder, journal)
 
         inputs, threads = [self.key, self.source, *extra], max(threads, self.threads)
-        return map_rows(work, inputs, RECEIPT, open_handler, drop=extra, threads=threads)
+        return map_rows(work, inputs, RECEIPT, open_handler, drop=extra, threads=threads, lane=lane)
 
 
 def read_inline(

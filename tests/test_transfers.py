@@ -8,6 +8,7 @@ import pytest
 
 from linklake.sources.files import FileStore
 from linklake.sources.folder import CHUNK_BYTES, Folder
+from linklake.sources.packed import PackedStore
 from linklake.sources.transfers import RowContent, transfer
 from tests.awkward import SAFE_NAMES
 from tests.sites import Answer, Sites
@@ -55,9 +56,12 @@ def test_states_of_entries(spark, store):
 
 
 def test_a_transfer_replaces_files_and_unreadable_entries(spark, store):
-    store.unpack(frame(spark, [("a", b"old and long"), ("b", None)], FILES), "key")
-    transfer(frame(spark, [("a", b"new"), ("b", b"new")], FILES), RowContent(), "key", store, "key")
+    store = PackedStore(store.root, frame(spark, [("b", None)], FILES))
+    store.unpack(frame(spark, [("a", b"old and long")], FILES), "key")
+    rows = frame(spark, [("a", b"new"), ("b", b"new")], FILES)
+    transfer(rows, RowContent(), "key", store, "key")
     assert files_under(store.root) == {"a": b"new", "b": b"new"}
+    assert rows_of(store.scan(rows.select("key"), "key"), "sha256") == [(digest(b"new"),)] * 2
 
 
 def test_a_failed_write_fails_only_its_own_row(spark, store):

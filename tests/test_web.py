@@ -107,6 +107,14 @@ def test_live_downloads_keep_to_the_limit_of_each_host(spark, tmp_path):
     assert max(map(sites.most_at_once, hosts)) <= 2 < sites.most_at_once("http")
 
 
+def test_an_address_on_many_rows_is_asked_for_once(spark, tmp_path):
+    sites = Sites(ANSWERS, tmp_path / "log")
+    measured = sites.web().measure(urls(spark, *["zip"] * 50))
+    pages = sites.web().read_pages(urls(spark, *["latin"] * 50))
+    assert rows_of(measured, "n_bytes") == [(4,)] * 50 and rows_of(pages, "html") == [("año",)] * 50
+    assert sites.asked() == {"http://h/zip": 1, "http://h/latin": 1}
+
+
 def test_only_failures_that_may_pass_are_retried(spark, tmp_path):
     sites = Sites(ANSWERS | {"http://h/busy": Answer(b"ok", busy_at_first=1)}, tmp_path / "log")
     attempts = {"zip": 1, "gone": 1, "busy": 2, "down": 3, "silent": 3}
