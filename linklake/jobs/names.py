@@ -40,7 +40,7 @@ def name_validation(spark: SparkSession, data_dir: str, root: str | None = None)
     Returns each such name with the `reason`, its number of links and its first address.
     """
     rejected = links.rejected_links(read_table(spark, data_dir, "link_feed"))
-    stored = materialize(rejected, dataset.new_record(spark, root, "rejected-links"))
+    stored = materialize(rejected, dataset.new_record(spark, root, "quarantined-links"))
     totals = {"reason": F.min("reason"), "n_links": F.count("*")}
     return links.first_link_per_name(stored, SCRAPE_ORDER, **totals).select("name", *totals, "url")
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linklake.common.joins import lookup
-from linklake.common.scratch import checkpoint
+from linklake.common.scratch import checkpoint_counted
 from linklake.models.stored import TableModel
 
 # How strongly a host's slope is drawn toward the slope that all hosts have in common.
@@ -32,7 +32,7 @@ class DurationModel(TableModel):
         typical_bytes = max(size_median or 1, 1)
 
         size = _log_size(typical_bytes)
-        hosts = checkpoint(
+        hosts, totals = checkpoint_counted(
             requests.where(F.col("host").isNotNull())
             .groupBy("host")
             .agg(
@@ -40,9 +40,10 @@ class DurationModel(TableModel):
                 F.percentile_approx(size, 0.5).alias("centre_size"),
                 F.zeroifnull(F.regr_sxy(time, size)).alias("sxy"),
                 F.zeroifnull(F.regr_sxx(time, size)).alias("sxx"),
-            )
+            ),
+            common_slope=_slope(F.sum("sxy"), F.sum("sxx"), 0.0),
         )
-        common_slope = hosts.agg(_slope(F.sum("sxy"), F.sum("sxx"), 0.0)).first()[0]
+        common_slope = totals["common_slope"]
         slope = _slope(F.col("sxy"), F.col("sxx"), common_slope)
         constants = {
             "typical_bytes": typical_bytes,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from linklake.common.joins import lookup
 from linklake.common.rows import rebatched
-from linklake.common.scratch import Counted, checkpoint, materialize, materialize_counted
+from linklake.common.scratch import Counted, checkpoint_counted, materialize, materialize_counted
 
 _EDGES_PER_CLUSTERING = 500_000
 _HOPS_PER_CHECKPOINT = 4
@@ -31,14 +31,15 @@ def breadth_first(graph: DataFrame, sources: DataFrame) -> DataFrame:
     """
     first_messages = sources.withColumn("depth", F.lit(0))
     nodes = _deliver(graph.unionByName(first_messages, allowMissingColumns=True))
+    has_just_been_reached = F.col("depth").isNotNull() & F.col("targets").isNotNull()
     finished = []
     while True:
         for _ in range(_HOPS_PER_CHECKPOINT):
             nodes = _deliver(_with_messages(nodes))
-        nodes = checkpoint(nodes)
+        nodes, totals = checkpoint_counted(nodes, just_reached=F.count_if(has_just_been_reached))
         finished.append(nodes.where("targets IS NULL"))
         nodes = nodes.where("targets IS NOT NULL")
-        if nodes.where("depth IS NOT NULL").isEmpty():
+        if not totals["just_reached"]:
             return reduce(DataFrame.union, finished).drop("targets")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linklake.common.joins import lookup
 from linklake.common.ordering import Timeline
-from linklake.common.scratch import checkpoint, materialize
+from linklake.common.scratch import checkpoint, checkpoint_counted, materialize
 from linklake.functions.statuses import STAGED, UPLOADED, has_status
 from linklake.sources.web import Web, failure_cause
 
@@ -163,8 +163,9 @@ def visit_interval_losses(
 
 def missed_scrape_days(link_feed: DataFrame) -> DataFrame:
     """Each run of days without a scrape, from a page's first day to the feed's last."""
-    days = checkpoint(link_feed.select("page_url", _day()).distinct())
-    last_day = F.lit(days.agg(F.max("day")).first()[0]).cast("date")
+    covered = link_feed.select("page_url", _day()).distinct()
+    days, totals = checkpoint_counted(covered, last_day=F.max("day").cast("string"))
+    last_day = F.lit(totals["last_day"]).cast("date")
     next_day = F.lead("day").over(_days_of_page())
     gaps = days.select(
         "page_url",
@@ -218,7 +219,9 @@ def _differences(link_feed: DataFrame) -> DataFrame:
 def _changed_scrapes(links: DataFrame) -> DataFrame:
     """The scrapes that differ from a neighbour, with the `sides` that they take in comparisons.
 
-    Most scrapes repeat the previous one. A checksum finds these, so their links aren't shuffled.
+    A scrape is the later side of its own comparison and the earlier side of the next scrape's.
+    Most scrapes repeat the previous one. A sum of 64-bit hashes finds these, so that their links
+    aren't shuffled.
     """
     checksum = F.sum(F.xxhash64("link_id", "name", "url").cast("decimal(20, 0)"))
     scrapes = links.groupBy(*_SCRAPE).agg(checksum.alias("checksum"))

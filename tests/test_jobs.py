@@ -1,6 +1,7 @@
 """Each job against the SQL that states its result, on ordinary, awkward and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -51,3 +52,5 @@ def test_job_matches_its_sql(checks, job):
 def test_every_job_is_tested_and_described():
     assert sorted(catalogue()) == sorted([*sql.stated_jobs(), *TESTED_ELSEWHERE])
     assert all(job.__doc__ for job in catalogue().values())
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in catalogue() if f"### `{name}`" not in listed] == []
