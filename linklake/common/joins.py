@@ -2,7 +2,7 @@
 
 One label, address or host often has a tenth of a table or more. Aggregations cope, because they
 combine rows before the shuffle; joins need this module, and windows need `ordering.Timeline`.
-No side of a join is forced into a broadcast: Spark chooses one only within its threshold.
+A side is broadcast only if it is within the session's threshold, and there is always another way.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linklake.common.bloom import likely_matches
-from linklake.common.partitions import shuffle_partitions, spread, spread_if_small
+from linklake.common.partitions import shuffle_partitions, spread_if_small
 from linklake.common.sizes import fits_broadcast
 
 _SALT = "_salt"
@@ -44,23 +44,24 @@ def lookup(
     return _salted_join(rows, table, keys, how, keys_like)
 
 
-def lookup_content(work: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """A left `lookup` of content that is parsed or written next, so every core should get some.
+def lookup_content(work: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A left or inner `lookup` of files or pages, which are written or parsed next.
 
-    Content is bulky and most of it isn't asked for, so the table is cut down before any shuffle.
+    Such a table is never broadcast: equal contents are stored once, so its size on disk proves
+    nothing. A short list of work is broadcast to it instead. For a long one, a Bloom filter drops
+    the contents that nobody asks for, and only the rest is shuffled.
     """
-    if fits_broadcast(table):
-        return spread(work).join(table, key, "left")
-    if fits_broadcast(work):
-        joined = work.join(_matching(table, work, [key]), key, "left")
-    else:
-        joined = _salted_join(work, likely_matches(table, work, key), [key], "left", work)
-    # After a shuffled join, adaptive execution would give many small files to a single task.
+    if not fits_broadcast(work):
+        wanted = likely_matches(table, work, key).hint("merge")
+        return spread_if_small(_salted_join(work, wanted, [key], how, work), table)
+    joined = F.broadcast(work).join(table, key)
+    if how == "left":
+        joined = joined.unionByName(absent_from(work, table, key), allowMissingColumns=True)
     return spread_if_small(joined, table)
 
 
 def absent_from(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Those of `rows`, one per key, whose key `table` doesn't have. The table may repeat keys."""
+    """Those of `rows` whose key `table` doesn't have. Only the table may have a hot key."""
     known = table.select(key)
     if not fits_broadcast(known):
         known = (_matching(known, rows, [key]) if fits_broadcast(rows) else known).distinct()

@@ -5,7 +5,7 @@ what the other ranges contribute. That correction has a row or two per range, wh
 """
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 from typing import Self
@@ -13,7 +13,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from linklake.common.scratch import checkpoint_counted
+from linklake.common.scratch import Counted, checkpoint_counted, materialize_counted
 
 _RANGE = "_range"
 _INDEX = "_index"
@@ -21,13 +21,21 @@ _INDEX = "_index"
 _INDEX_MASK = (1 << 33) - 1
 
 
-def number_rows(df: DataFrame, order: Sequence[str], column: str, after: int = 0) -> DataFrame:
-    """Add `column` with the numbers `after + 1`, `after + 2`, ... in `order`, without gaps."""
-    ranges, are_several = _fixed_ranges(
+def number_rows(
+    df: DataFrame, order: Sequence[str], column: str, after: int = 0, as_table: bool = False
+) -> DataFrame:
+    """Add `column` with the numbers `after + 1`, `after + 2`, ... in `order`, without gaps.
+
+    With `as_table` the rows are kept as Parquet and not as a checkpoint, so that a join that
+    follows knows their true size.
+    """
+    indexed = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn(_INDEX, F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK))
     )
+    store = materialize_counted if as_table else checkpoint_counted
+    ranges, are_several = _fixed_ranges(indexed, store)
     sizes = dict(ranges.groupBy(_RANGE).count().collect()) if are_several else {}
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=after + 1)
     start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})[{_RANGE}]")
@@ -49,7 +57,8 @@ class Timeline:
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Cut `df` into ranges and note, by hash, the keys that lie in more than one."""
-        ranges, are_several = _fixed_ranges(df.repartitionByRange(*keys, *order))
+        partitioned = df.repartitionByRange(*keys, *order)
+        ranges, are_several = _fixed_ranges(partitioned, checkpoint_counted)
         if not are_several:
             return cls(ranges, keys, order, [])
         key = F.struct(*keys)
@@ -124,13 +133,13 @@ class Timeline:
         return summaries.select(_RANGE, *self.keys, outside.alias("_outside"))
 
 
-def _fixed_ranges(partitioned: DataFrame) -> tuple[DataFrame, bool]:
+def _fixed_ranges(partitioned: DataFrame, store: Callable[..., Counted]) -> tuple[DataFrame, bool]:
     """The rows with the number of their range, and whether there is more than one range.
 
-    Bounds come from a sample and would differ each time, so the rows are checkpointed.
+    Bounds come from a sample and would differ each time, so the rows are stored.
     """
     numbered = partitioned.withColumn(_RANGE, F.spark_partition_id())
-    ranges, totals = checkpoint_counted(numbered, last_range=F.max(_RANGE))
+    ranges, totals = store(numbered, last_range=F.max(_RANGE))
     return ranges, bool(totals["last_range"])
 
 

@@ -68,7 +68,7 @@ def number_new_links(
     """The first link of each unseen name, with the `id` that it gets in the ledger."""
     last = ledger.select("id").orderBy(F.desc("id")).first()
     unseen = unregistered(first_link_per_name(links, order), ledger)
-    return number_rows(unseen, order, "id", after=last.id if last else 0)
+    return number_rows(unseen, order, "id", after=last.id if last else 0, as_table=True)
 
 
 def new_rows(

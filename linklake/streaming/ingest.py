@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linklake.common.joins import lookup
-from linklake.common.partitions import spread
+from linklake.common.joins import lookup, lookup_content
 from linklake.common.scratch import materialize
 from linklake.functions.names import KEY_PREFIX, is_safe_name, lake_key
 from linklake.functions.statuses import ERROR, UPLOADED
@@ -60,10 +59,11 @@ def start_publish_arrivals(
     waiting = backlog(ledger).select("id", *file)
     name, is_copied = F.col("name"), F.col("error").isNull()
     key = F.when(is_safe_name(name), lake_key(name, key_prefix))
-    awaited = materialize(spread(waiting.select(*file).distinct()).withColumn("key", key))
+    awaited = materialize(waiting.select(*file).distinct().withColumn("key", key))
 
     def publish(batch: DataFrame) -> None:
-        work = lookup(awaited, batch.select("staging_path", "content"), "staging_path", "inner")
+        arrived = batch.select("staging_path", "content")
+        work = lookup_content(awaited, arrived, "staging_path", "inner")
         copies = transfer(work, RowContent(), "staging_path", lake, "key").rows
         outcomes = copies.dropDuplicates(file).withColumns(
             {

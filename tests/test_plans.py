@@ -14,8 +14,8 @@ from linklake.sources.web import RecordedWeb
 from tests.support import assert_rows, largest_share, plan_of, session_with
 
 
-def shuffled_columns(plan):
-    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+def exchanged_columns(plan, exchange="Exchange"):
+    inputs = re.findall(rf"\) {exchange}\nInput \[\d+\]: \[(.*)\]", plan)
     return set(re.findall(r"(\w+)#", ", ".join(inputs)))
 
 
@@ -28,7 +28,7 @@ def test_a_large_table_of_pages_is_parsed_where_it_is_read(spark):
     text = F.col("id").cast("string")
     pages = spark.range(10**12).select("id", text, text).toDF("page_id", "url", "html")
     assert "Exchange" not in plan_of(discover_links(pages, distinct=False))
-    assert "html" not in shuffled_columns(plan_of(discover_links(pages)))
+    assert "html" not in exchanged_columns(plan_of(discover_links(pages)))
 
 
 def test_status_and_a_plain_prefix_reach_the_scan(spark, sample_dir):
@@ -45,7 +45,7 @@ def test_the_range_reaches_the_scan_and_other_columns_are_not_read(spark, sample
 
 @pytest.mark.parametrize("job", ["fetch_files", "lake_audit", "staging_reconcile", "dead_links"])
 def test_bytes_are_measured_before_any_shuffle(large_spark, sample_dir, job):
-    shuffled = shuffled_columns(plan_of(catalogue()[job](large_spark, sample_dir)))
+    shuffled = exchanged_columns(plan_of(catalogue()[job](large_spark, sample_dir)))
     assert shuffled and not shuffled & {"body", "content"}
 
 
@@ -53,6 +53,14 @@ def test_judging_links_reads_no_body(large_spark, sample_dir):
     assert "body:binary" not in plan_of(catalogue()["dead_links"](large_spark, sample_dir))
 
 
+@pytest.mark.parametrize("n_requests", [10, 10**7], ids=["few requests", "many requests"])
+def test_bodies_are_not_broadcast_however_small_they_look(spark, sample_dir, n_requests):
+    web = RecordedWeb(read_table(spark, sample_dir, "web_responses"))
+    requests = spark.range(n_requests).select((F.col("id") % 9).cast("string").alias("url"))
+    broadcast = exchanged_columns(plan_of(web.read_pages(requests)), "BroadcastExchange")
+    assert broadcast and not broadcast & {"body", "html"}
+
+
 def test_small_answers_to_a_shuffled_join_still_fill_the_cores(spark, sample_dir):
     session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
     web = RecordedWeb(read_table(session, sample_dir, "web_responses"))
