@@ -1,14 +1,19 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linklake.common.storage import location, unique_name
+from linklake.common.storage import location, resolve, unique_name
+
+# The tables to be removed, by thread. Unlike a thread-local, a dict can be pickled with a task.
+_intermediates: dict[int, list[str]] = {}
 
 
 class Counted(NamedTuple):
@@ -50,7 +55,7 @@ def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     it is joined next.
     """
     spark = df.sparkSession
-    path = location(path) if path else new_folder(spark, "table")
+    path = location(path) if path else _new_intermediate(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -65,6 +70,28 @@ def checkpoint_counted(df: DataFrame, **totals: Column) -> Counted:
     return _counted(df, checkpoint, totals)
 
 
+@contextmanager
+def removing_intermediates() -> Iterator[None]:
+    """Afterwards, remove the tables that `materialize` wrote in here without being given a path.
+
+    A stream that never ends would otherwise leave some behind for every batch.
+    """
+    thread = threading.get_ident()
+    _intermediates[thread] = []
+    try:
+        yield
+    finally:
+        for filesystem, path in map(resolve, _intermediates.pop(thread, [])):
+            with suppress(OSError):  # a failed write may have left nothing
+                filesystem.delete_dir(path)
+
+
+def _new_intermediate(spark: SparkSession) -> str:
+    path = new_folder(spark, "table")
+    _intermediates.get(threading.get_ident(), []).append(path)
+    return path
+
+
 def _counted(
     df: DataFrame, store: Callable[[DataFrame], DataFrame], totals: dict[str, Column]
 ) -> Counted:

@@ -6,7 +6,7 @@ one after another. Keep speculative execution off, or a lane may run twice at on
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -57,12 +57,12 @@ class LiveWeb:
         return _answered(requests, self._ask(requests, Client.measure, MEASURES), lookup)
 
     def send(self, work: DataFrame, sink: Sink) -> DataFrame:
-        open_reader = partial(self._opened, Client.stream)
+        open_reader = self._opener(Client.stream)
         return sink.receive(self._in_lanes(work), open_reader, threads=self.threads, lane=_LANE)
 
     def _ask(self, requests: DataFrame, ask: Callable, outputs: str, **options: int) -> DataFrame:
         urls = self._in_lanes(requests.select("url").distinct())
-        open_handler = partial(self._opened, ask)
+        open_handler = self._opener(ask)
         return map_rows(
             urls, ["url"], outputs, open_handler, threads=self.threads, lane=_LANE, **options
         )
@@ -74,11 +74,16 @@ class LiveWeb:
         # A task works through its rows in batches, and each should keep all its lanes busy.
         return laned.sortWithinPartitions(scattered)
 
-    @contextmanager
-    def _opened(self, method: Callable) -> Iterator[Callable]:
+    def _opener(self, method: Callable) -> Callable[[], AbstractContextManager[Callable]]:
+        """What a task needs to call `method` on a client of its own. It doesn't refer to `self`."""
         delays = [self.retry_delay * 2**attempt for attempt in range(self.retries)]
-        with closing(Client(self.new_session, self.timeout, delays)) as client:
-            yield partial(method, client)
+        return partial(_opened, partial(Client, self.new_session, self.timeout, delays), method)
+
+
+@contextmanager
+def _opened(new_client: Callable[[], Client], method: Callable) -> Iterator[Callable]:
+    with closing(new_client()) as client:
+        yield partial(method, client)
 
 
 def _answered(requests: DataFrame, answers: DataFrame, join: Callable) -> DataFrame:

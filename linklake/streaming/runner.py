@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from linklake.common.scratch import removing_intermediates
 from linklake.common.storage import location
 
 _ANY_AGE = "36500d"
@@ -28,12 +29,17 @@ class StreamRun:
         self, stream: DataFrame, handle_batch: Callable[[DataFrame], object], mode: str = "append"
     ) -> StreamingQuery:
         """Pass each batch of the stream to `handle_batch`, going on from the saved progress."""
+
+        def handle(batch: DataFrame, _: int) -> None:
+            with removing_intermediates():
+                handle_batch(batch)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", location(self.progress))
             .trigger(**trigger)
-            .foreachBatch(lambda batch, _: handle_batch(batch))
+            .foreachBatch(handle)
             .start()
         )
 

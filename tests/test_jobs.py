@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
 
 from linklake.jobs import catalogue, sql
 from tests.support import assert_matches_sql, plan_of
@@ -54,3 +55,7 @@ def test_every_job_is_tested_and_described():
     assert all(job.__doc__ for job in catalogue().values())
     listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
     assert [name for name in catalogue() if f"### `{name}`" not in listed] == []
+
+
+def test_the_whole_library_can_travel_with_a_task():
+    assert cloudpickle.dumps(catalogue())

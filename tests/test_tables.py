@@ -3,10 +3,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from linklake.common.scratch import materialize, shared_folder
+from linklake.common.scratch import materialize, removing_intermediates, shared_folder
 from linklake.common.storage import location
 from linklake.sources.tables import ConcurrentChange, VersionedTable
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, local_path
 
 SCHEMA = "id bigint, text string"
 
@@ -76,6 +76,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_the_unnamed_tables_of_a_scope_are_removed(spark, tmp_path):
+    rows = spark.range(1, numPartitions=1)
+    tables = [materialize(rows)]
+    with removing_intermediates():
+        tables += [materialize(rows), materialize(rows, str(tmp_path / "named"))]
+    assert [local_path(table.inputFiles()[0]).exists() for table in tables] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
