@@ -6,17 +6,22 @@ A side is broadcast only if it is within the session's threshold, and there is a
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linklake.common.bloom import likely_matches
-from linklake.common.partitions import shuffle_partitions, spread_if_small
+from linklake.common.partitions import (
+    fills_the_cores,
+    one_task_per_core,
+    shuffle_partitions,
+    spread_if_small,
+)
 from linklake.common.sizes import fits_broadcast
 
-_SALT = "_salt"
+_SALT = "_join_salt"
 _PROBE_FRACTION = 0.02
-_MAX_SALTED_KEYS = 256
 
 
 def lookup(
@@ -29,9 +34,9 @@ def lookup(
     """Join `rows` to a `table` that has one row per key, however often a key occurs in `rows`.
 
     The result is that of `rows.join(table, on, how)` for an inner, left, semi or anti join. If
-    both sides exceed the broadcast threshold, the rows of the most frequent keys are salted over
-    all partitions and only those keys' table rows are repeated. A large table makes this read
-    `rows` twice; if that is costly, name in `keys_like` a cheaper DataFrame that has all its keys.
+    both sides exceed the broadcast threshold, a key with more than a partition's fair share of the
+    rows is salted over as many partitions as it needs. A large table makes this read `rows` twice;
+    if that is costly, name in `keys_like` a cheaper DataFrame that has all its keys.
 
     Adaptive execution alone wouldn't do: it can't split a join whose table is an aggregate.
     """
@@ -41,7 +46,8 @@ def lookup(
     keys_like = rows if keys_like is None else keys_like
     if fits_broadcast(keys_like):
         return rows.join(table if how == "inner" else _matching(table, keys_like, keys), keys, how)
-    return _salted_join(rows, table, keys, how, keys_like)
+    rows, table = _salted(rows, table, keys, _salts_of_hot_keys(keys_like, keys, _PROBE_FRACTION))
+    return rows.join(table, [*keys, _SALT], how).drop(_SALT)
 
 
 def lookup_content(work: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -49,15 +55,26 @@ def lookup_content(work: DataFrame, table: DataFrame, key: str, how: str = "left
 
     Such a table is never broadcast: equal contents are stored once, so its size on disk proves
     nothing. A short list of work is broadcast to it instead. For a long one, a Bloom filter drops
-    the contents that nobody asks for, and only the rest is shuffled.
+    the contents that nobody asks for, and only the rest is shuffled. Either way, content is
+    repeated only for a hot key, once for each task that the key's work fills.
     """
     if not fits_broadcast(work):
-        wanted = likely_matches(table, work, key).hint("merge")
-        return spread_if_small(_salted_join(work, wanted, [key], how, work), table)
-    joined = F.broadcast(work).join(table, key)
+        salts = _salts_of_hot_keys(work, [key])
+        salted, wanted = _salted(work, likely_matches(table, work, key), [key], salts)
+        joined = salted.join(wanted.hint("merge"), [key, _SALT], how).drop(_SALT)
+        return spread_if_small(joined, table)
+
+    is_large = fills_the_cores(table)
+    if is_large and (salts := _salts_of_hot_keys(work, [key])):
+        wanted = table.join(F.broadcast(work.select(key)), key, "left_semi")
+        salted, wanted = _salted(work, wanted, [key], salts)
+        dealt = wanted.repartition(shuffle_partitions(work.sparkSession), key, _SALT)
+        joined = F.broadcast(salted).join(dealt, [key, _SALT]).drop(_SALT)
+    else:
+        joined = F.broadcast(work).join(table, key)
     if how == "left":
         joined = joined.unionByName(absent_from(work, table, key), allowMissingColumns=True)
-    return spread_if_small(joined, table)
+    return joined if is_large else one_task_per_core(joined)
 
 
 def absent_from(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -77,23 +94,38 @@ def _matching(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     return table.join(rows.select(*keys), keys, "left_semi")
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, keys_like: DataFrame
-) -> DataFrame:
-    n_salts = shuffle_partitions(rows.sparkSession)
-    is_frequent = F.xxhash64(*keys).isin(_frequent_key_hashes(keys_like, keys, n_salts))
+def _salted(
+    rows: DataFrame, table: DataFrame, keys: list[str], salts: dict[int, int]
+) -> tuple[DataFrame, DataFrame]:
+    """Each of `rows` with one of its key's salts, and each row of `table` with all of them."""
+    n_salts = F.lit(1)
+    if salts:
+        by_hash = F.expr(f"map({', '.join(f'{key}L, {n}' for key, n in salts.items())})")
+        n_salts = F.when(F.xxhash64(*keys).isin(*salts), by_hash[F.xxhash64(*keys)]).otherwise(1)
     # Unlike a random number this is the same when a task is retried, and it still parts copies.
-    scattered = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(n_salts))
-    all_salts = F.sequence(F.lit(0), F.when(is_frequent, n_salts - 1).otherwise(0))
-    return (
-        rows.withColumn(_SALT, F.when(is_frequent, scattered).otherwise(0))
-        .join(table.withColumn(_SALT, F.explode(all_salts)), [*keys, _SALT], how)
-        .drop(_SALT)
-    )
-
-
-def _frequent_key_hashes(rows: DataFrame, keys: list[str], n_partitions: int) -> list[int]:
-    """The keys that may overfill a partition. A miss or a false alarm only affects speed."""
-    counts = rows.sample(_PROBE_FRACTION, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
-    top = counts.where("count > 1").orderBy(F.desc("count"))
-    return [row.key for row in top.take(min(n_partitions, _MAX_SALTED_KEYS))]
+    columns = (f"`{name.replace('`', '``')}`" for name, kind in rows.dtypes if _is_hashable(kind))
+    scattered = F.pmod(F.hash(F.spark_partition_id(), *columns), n_salts) if salts else F.lit(0)
+    all_salts = F.explode(F.sequence(F.lit(0), n_salts - 1)) if salts else F.lit(0)
+    return rows.withColumn(_SALT, scattered), table.withColumn(_SALT, all_salts)
+
+
+def _is_hashable(kind: str) -> bool:
+    return "map<" not in kind and "variant" not in kind
+
+
+def _salts_of_hot_keys(rows: DataFrame, keys: list[str], fraction: float = 1.0) -> dict[int, int]:
+    """By hash, the keys that would overfill a partition, and how many partitions each needs.
+
+    With a `fraction` they are estimated from a sample; a wrong estimate only affects speed.
+    """
+    n_partitions = shuffle_partitions(rows.sparkSession)
+    hashes = rows.select(F.xxhash64(*keys).alias("key"))
+    counts = (hashes.sample(fraction, seed=0) if fraction < 1 else hashes).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count"), "key").take(n_partitions + 1))
+    fair_share = max(1.0, largest.pop(None, 0) / n_partitions)
+    return {
+        # Twice the salts that would just do, since a hash puts some of them into one partition.
+        key: min(count, ceil(2 * count / fair_share))
+        for key, count in largest.items()
+        if count - 3 * (count * (1 - fraction)) ** 0.5 > fair_share
+    }

@@ -36,11 +36,20 @@ def spread(work: DataFrame) -> DataFrame:
     return work.repartition(task_count(work))
 
 
+def fills_the_cores(content: DataFrame) -> bool:
+    """Whether there is so much content that a scan of it gives every core a task."""
+    cores = content.sparkSession.sparkContext.defaultParallelism
+    return estimated_bytes(content) >= cores * _CONTENT_BYTES_PER_TASK
+
+
+def one_task_per_core(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly to all cores."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread_if_small(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Deal out rows that carry content, unless there is enough of it to fill the cores anyway.
 
     The size of a join's result is hard to tell, so name the `source` of its content instead.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows if source is None else source)
-    return rows.repartition(cores) if size < cores * _CONTENT_BYTES_PER_TASK else rows
+    return rows if fills_the_cores(rows if source is None else source) else one_task_per_core(rows)

@@ -23,11 +23,12 @@ from tests.support import (
 )
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @pytest.fixture(scope="module")
 def wide_spark(spark):
-    return session_with(spark, LIKE_LARGE_DATA | {"spark.sql.shuffle.partitions": "16"})
+    return session_with(spark, LIKE_LARGE_DATA | {PARTITIONS: "16"})
 
 
 def skewed(spark, n_rows=6000):
@@ -61,6 +62,30 @@ def test_content_is_cut_down_in_its_scan_and_none_that_is_wanted_is_lost(wide_sp
     assert_rows(joined, [(key, n, None if key == 1 else -key) for key, n in rows_of(work)])
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"], ids=["long list", "short list"])
+def test_a_hot_address_is_spread_when_the_content_is_large(spark, monkeypatch, threshold):
+    monkeypatch.setattr("linklake.common.partitions._CONTENT_BYTES_PER_TASK", 1)
+    session = session_with(spark, LIKE_LARGE_DATA | {THRESHOLD: threshold, PARTITIONS: "16"})
+    work = session.range(4000).selectExpr("if(id % 10 = 0, id, 7) AS key", "id")
+    joined = lookup_content(work, labels(session), "key")
+    assert largest_share(joined) < 0.25
+    assert_rows(joined, [(key, n, -key if key < 300 else None) for key, n in rows_of(work)])
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"], ids=["long list", "short list"])
+def test_content_is_not_repeated_for_even_keys(spark, monkeypatch, threshold):
+    monkeypatch.setattr("linklake.common.partitions._CONTENT_BYTES_PER_TASK", 1)
+    session = session_with(spark, {THRESHOLD: threshold, PARTITIONS: "200"})
+    work = session.range(4000).selectExpr("id % 200 AS key", "id")
+    assert "Generate" not in plan_of(lookup_content(work, labels(session), "key"))
+    assert "Generate" not in plan_of(lookup(work, labels(session), "key"))
+
+
+def test_rows_with_any_columns_can_be_salted(wide_spark):
+    rows = skewed(wide_spark).selectExpr("*", "map(1, id) AS tags", "id AS `a.b`")
+    assert lookup(rows, labels(wide_spark), "key").count() == 6000
+
+
 def test_an_overfull_filter_only_lets_more_rows_pass(wide_spark, monkeypatch):
     monkeypatch.setattr("linklake.common.bloom._MAX_BROADCAST_BLOCKS", 2)
     work = skewed(wide_spark)
