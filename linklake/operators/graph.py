@@ -141,11 +141,11 @@ def _propose_leaders(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[p
         names = ends.field("node")
         nodes = ends.take(pc.index_in(pc.unique(names), names)).sort()
         left, right = np.split(pc.index_in(names, nodes.field("node")).to_numpy(), 2)
-        leaders = nodes.take(_lowest_connected(left, right, len(nodes)))
+        leaders = nodes.take(lowest_connected(left, right, len(nodes)))
         yield pa.record_batch([nodes.field("node"), *leaders.flatten()], ["node", "rank", "leader"])
 
 
-def _lowest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
+def lowest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest number that the edges connect each to."""
     lowest = np.arange(n_nodes)
     while (apart := lowest[left] != lowest[right]).any():
