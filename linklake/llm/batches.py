@@ -1,7 +1,7 @@
 """Column functions that work on a few megabytes of whole texts at a time."""
 
 from collections.abc import Callable, Iterator
-from itertools import count, pairwise
+from itertools import count, pairwise, starmap
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -89,9 +89,14 @@ def sliced(compute: Callable[[pa.Array], pa.Array], return_type: str, values: Co
 def slices(values: pa.Array) -> Iterator[pa.Array]:
     """Consecutive runs of `values` with about two million bytes or elements each."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    run = np.cumsum(measure(values).to_numpy(), dtype=np.int64) // _SLICE_SIZE
+    return (values[run] for run in runs(measure(values).to_numpy()))
+
+
+def runs(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive runs of rows whose `sizes` add up to about two million."""
+    run = np.cumsum(sizes, dtype=np.int64) // _SLICE_SIZE
     starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
-    return (values[start:end] for start, end in pairwise([*starts, len(values)]))
+    return starmap(slice, pairwise([*starts, len(sizes)]))
 
 
 def whole_text(column: str | Column = "text") -> Column:

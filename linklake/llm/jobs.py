@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linklake.llm.bpe import Tokenizer, decode_tokens, encode_texts
+from linklake.llm.mixing import Mix, cycled_weights
+from linklake.llm.neighbours import PermutationIndex
 from linklake.llm.quality import QualityClassifier
 from linklake.llm.sampling import in_fold
+from linklake.llm.simhash import near_duplicate_groups
 from linklake.llm.toxicity import ToxicityClassifier
 
 # The fold, and the number of folds, whose labels are kept back to measure a classifier.
@@ -34,6 +37,11 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
     return QualityClassifier.fit(read_corpus(spark, data_dir), labels)
 
 
+def training_mix(docs: DataFrame) -> Mix:
+    """One and a half times the corpus, from sources that weigh 3, 1, 2, ... and repeat once at most."""
+    return Mix.plan(docs, cycled_weights(docs, (3, 1, 2)), budget=1.5, max_epochs=2)
+
+
 def token_digests(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -48,6 +56,19 @@ def token_digests(
     )
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, find the 20 others with the largest inner product."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    queries = vectors.where("vec_id % 20 = 0")
+    index = PermutationIndex.build(vectors)
+    return index.search(queries, 20, index.tune(queries, 20))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan the training mix, and return how many words it takes from each document."""
+    return training_mix(read_corpus(spark, data_dir)).report()
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, and mark those whose labels were held out."""
     scored = quality_classifier(spark, data_dir).classify(read_corpus(spark, data_dir))
@@ -61,6 +82,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score_report(classifier.classify(docs), held_out)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash and the smallest id in its group of near duplicates."""
+    return near_duplicate_groups(read_corpus(spark, data_dir))
+
+
 def _training_labels(spark: SparkSession, data_dir: str, label: str, held_out: Column) -> DataFrame:
     labels = read_corpus(spark, data_dir, "labels")
     return labels.where(~held_out).select("doc_id", F.col(label).alias("label"))
