@@ -72,10 +72,10 @@ class Ragged(NamedTuple):
 
 
 def sliced(compute: Callable[[pa.Array], pa.Array], return_type: str, values: Column) -> Column:
-    """Compute a column from `values`, which are texts, bytes or arrays and never null.
+    """Compute a column from `values`: texts, bytes, arrays, or structs that begin with one.
 
-    `compute` gets them in small slices, so a task's memory follows the longest value and not the
-    session's batch size. No value is ever cut.
+    They must not be null. `compute` gets them in small slices, so a task's memory follows the
+    longest value and not the session's batch size. No value is ever cut.
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -88,8 +88,9 @@ def sliced(compute: Callable[[pa.Array], pa.Array], return_type: str, values: Co
 
 def slices(values: pa.Array) -> Iterator[pa.Array]:
     """Consecutive runs of `values` with about two million bytes or elements each."""
-    measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    return (values[run] for run in runs(measure(values).to_numpy()))
+    sized = values.field(0) if pa.types.is_struct(values.type) else values
+    measure = pc.list_value_length if pa.types.is_nested(sized.type) else pc.binary_length
+    return (values[run] for run in runs(measure(sized).to_numpy()))
 
 
 def runs(sizes: np.ndarray) -> Iterator[slice]:

@@ -8,14 +8,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linklake.common.joins import lookup
+from linklake.common.scratch import materialize, new_folder
 from linklake.llm.bpe import Tokenizer, decode_tokens, encode_texts
+from linklake.llm.licenses import scan_licenses
 from linklake.llm.mixing import Mix, cycled_weights
 from linklake.llm.neighbours import PermutationIndex
+from linklake.llm.pii import replace_personal_data
 from linklake.llm.quality import QualityClassifier
 from linklake.llm.sampling import in_fold
 from linklake.llm.simhash import near_duplicate_groups
 from linklake.llm.toxicity import ToxicityClassifier
+from linklake.llm.warc import WarcArchive
 
+SECRET_SETTING = "spark.linklake.surrogateSecret"
+
+# The plain phrases that a license report counts wherever they stand, even inside a longer name.
+_BASE_PHRASES = ("mit license", "apache license", "general public license")
 # The fold, and the number of folds, whose labels are kept back to measure a classifier.
 _QUALITY_HELD_OUT = (0, 5)
 _TOXICITY_HELD_OUT = (2, 4)
@@ -42,6 +51,14 @@ def training_mix(docs: DataFrame) -> Mix:
     return Mix.plan(docs, cycled_weights(docs, (3, 1, 2)), budget=1.5, max_epochs=2)
 
 
+def surrogate_secret(spark: SparkSession) -> bytes:
+    """The key for surrogates, from the session's `SECRET_SETTING`.
+
+    The default is public, so with it anyone can test a guess at a replaced value. It is for trials.
+    """
+    return spark.conf.get(SECRET_SETTING, "linklake trial").encode()
+
+
 def token_digests(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -69,6 +86,53 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_mix(read_corpus(spark, data_dir)).report()
 
 
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's licenses, and where the three most common ones are named in it."""
+    base = F.filter("detections", lambda found: found["rule"].isin(*_BASE_PHRASES))
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return scan_licenses(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        listed(base["label"]).alias("base_labels"),
+        listed(F.concat(base["label"], "licenses")).alias("labels"),
+        "score",
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Archive every page, look each up by its address, and describe the record that is read back.
+
+    The archive goes to the new folder `root`, or else to shared scratch storage.
+    """
+    pages = read_corpus(spark, data_dir, "pages")
+    archive = WarcArchive.write(pages, root or new_folder(spark, "warc"))
+    records = materialize(
+        archive.records(archive.index.find(pages)).selectExpr(
+            "page_id",
+            "length(payload) AS n_bytes",
+            "payload_digest",
+            "record_type",
+            "coalesce(refers_to, record_id) AS response",
+        )
+    )
+    responses = records.where("record_type = 'response'").selectExpr(
+        "response", "page_id AS response_page_id", "bigint(n_bytes) AS payload_bytes"
+    )
+    return lookup(records, responses, "response").selectExpr(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "if(record_type = 'revisit', response_page_id, NULL) AS refers_to",
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, and mark those whose labels were held out."""
     scored = quality_classifier(spark, data_dir).classify(read_corpus(spark, data_dir))
@@ -87,6 +151,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_corpus(spark, data_dir))
 
 
+def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with surrogates for its personal data, and where they stand."""
+    replaced = replace_personal_data(read_corpus(spark, data_dir), surrogate_secret(spark))
+    n_entities = F.size("replacements").cast("bigint").alias("n_entities")
+    return replaced.select("doc_id", "text", n_entities, "replacements")
+
+
 def _training_labels(spark: SparkSession, data_dir: str, label: str, held_out: Column) -> DataFrame:
     labels = read_corpus(spark, data_dir, "labels")
     return labels.where(~held_out).select("doc_id", F.col(label).alias("label"))
