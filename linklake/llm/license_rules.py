@@ -195,22 +195,22 @@ cc-by-2.0          cc|attribution   (cc by|commons attribution) 2 0
 cc-by-2.5          cc|attribution   (cc by|commons attribution) 2 5
 cc-by-3.0          cc|attribution   (cc by|commons attribution) 3 0
 cc-by-4.0          cc|attribution   (cc by|commons attribution) 4 0
-cc-by-sa-2.0       cc|attribution   (cc by sa|attribution share ?alike( licen[sc]e)?) 2 0
-cc-by-sa-2.5       cc|attribution   (cc by sa|attribution share ?alike( licen[sc]e)?) 2 5
-cc-by-sa-3.0       cc|attribution   (cc by sa|attribution share ?alike( licen[sc]e)?) 3 0
-cc-by-sa-4.0       cc|attribution   (cc by sa|attribution share ?alike( licen[sc]e)?) 4 0
-cc-by-nc-2.0       cc|attribution   (cc by nc|attribution non ?commercial) 2 0
-cc-by-nc-3.0       cc|attribution   (cc by nc|attribution non ?commercial) 3 0
-cc-by-nc-4.0       cc|attribution   (cc by nc|attribution non ?commercial) 4 0
-cc-by-nd-2.0       cc|attribution   (cc by nd|attribution no ?deriv(s|atives)) 2 0
-cc-by-nd-3.0       cc|attribution   (cc by nd|attribution no ?deriv(s|atives)) 3 0
-cc-by-nd-4.0       cc|attribution   (cc by nd|attribution no ?deriv(s|atives)) 4 0
-cc-by-nc-sa-2.0    cc|attribution   (cc by nc sa|attribution non ?commercial share ?alike) 2 0
-cc-by-nc-sa-3.0    cc|attribution   (cc by nc sa|attribution non ?commercial share ?alike) 3 0
-cc-by-nc-sa-4.0    cc|attribution   (cc by nc sa|attribution non ?commercial share ?alike) 4 0
-cc-by-nc-nd-2.0    cc|attribution   (cc by nc nd|attribution non ?commercial no ?deriv(s|atives)) 2 0
-cc-by-nc-nd-3.0    cc|attribution   (cc by nc nd|attribution non ?commercial no ?deriv(s|atives)) 3 0
-cc-by-nc-nd-4.0    cc|attribution   (cc by nc nd|attribution non ?commercial no ?deriv(s|atives)) 4 0
+cc-by-sa-2.0       cc|attribution   (cc by sa|(commons )?attribution share ?alike( licen[sc]e)?) 2 0
+cc-by-sa-2.5       cc|attribution   (cc by sa|(commons )?attribution share ?alike( licen[sc]e)?) 2 5
+cc-by-sa-3.0       cc|attribution   (cc by sa|(commons )?attribution share ?alike( licen[sc]e)?) 3 0
+cc-by-sa-4.0       cc|attribution   (cc by sa|(commons )?attribution share ?alike( licen[sc]e)?) 4 0
+cc-by-nc-2.0       cc|attribution   (cc by nc|(commons )?attribution non ?commercial) 2 0
+cc-by-nc-3.0       cc|attribution   (cc by nc|(commons )?attribution non ?commercial) 3 0
+cc-by-nc-4.0       cc|attribution   (cc by nc|(commons )?attribution non ?commercial) 4 0
+cc-by-nd-2.0       cc|attribution   (cc by nd|(commons )?attribution no ?deriv(s|atives)) 2 0
+cc-by-nd-3.0       cc|attribution   (cc by nd|(commons )?attribution no ?deriv(s|atives)) 3 0
+cc-by-nd-4.0       cc|attribution   (cc by nd|(commons )?attribution no ?deriv(s|atives)) 4 0
+cc-by-nc-sa-2.0    cc|attribution   (cc by nc sa|(commons )?attribution non ?commercial share ?alike) 2 0
+cc-by-nc-sa-3.0    cc|attribution   (cc by nc sa|(commons )?attribution non ?commercial share ?alike) 3 0
+cc-by-nc-sa-4.0    cc|attribution   (cc by nc sa|(commons )?attribution non ?commercial share ?alike) 4 0
+cc-by-nc-nd-2.0    cc|attribution   (cc by nc nd|(commons )?attribution non ?commercial no ?deriv(s|atives)) 2 0
+cc-by-nc-nd-3.0    cc|attribution   (cc by nc nd|(commons )?attribution non ?commercial no ?deriv(s|atives)) 3 0
+cc-by-nc-nd-4.0    cc|attribution   (cc by nc nd|(commons )?attribution non ?commercial no ?deriv(s|atives)) 4 0
 """
 
 ADDRESSES = r"""
