@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 MAX_NAME_LENGTH = 255
 STAGING_PREFIX = "staging"
 KEY_PREFIX = "raw"
-_DIGEST_DIGITS = 12
 
 # The 29 characters that `str.strip` removes; Spark's `trim` removes only the plain space.
 WHITESPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
@@ -33,8 +32,8 @@ def is_safe_name(name: Column) -> Column:
 
 
 def name_for_address(name: Column, url: Column) -> Column:
-    """A label that several addresses share, made distinct by a digest of the address in front."""
-    return F.concat(F.substring(F.sha2(url, 256), 1, _DIGEST_DIGITS), F.lit("-"), name)
+    """A safe name that only this address has: its whole digest, and the label's extension."""
+    return F.concat(F.sha2(url, 256), F.regexp_extract(name, r"\.[A-Za-z0-9]{1,16}\z", 0))
 
 
 def under(prefix: str, name: Column) -> Column:

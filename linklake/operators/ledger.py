@@ -41,10 +41,14 @@ def unregistered(offers: DataFrame, ledger: DataFrame) -> DataFrame:
 def skipped_addresses(
     links: DataFrame, ledger: DataFrame, order: Sequence[str] = PAGE_ORDER
 ) -> DataFrame:
-    """The first link to each address that the ledger doesn't have, under a name of its own."""
-    first = links.groupBy("url").agg(F.min(F.struct(*order, "name")).alias("first"))
+    """The first link to each address that the ledger doesn't have, under a name of its own.
+
+    The name that the link had is kept as `label`.
+    """
+    link = F.struct(*order, F.col("name").alias("label"))
+    first = links.groupBy("url").agg(F.min(link).alias("first"))
     skipped = absent_from(first, ledger, "url").select("url", "first.*")
-    return skipped.withColumn("name", names.name_for_address(F.col("name"), F.col("url")))
+    return skipped.withColumn("name", names.name_for_address(F.col("label"), F.col("url")))
 
 
 def with_ledger_defaults(

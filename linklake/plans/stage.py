@@ -77,9 +77,12 @@ def stage_skipped_addresses(
     order: Sequence[str] = PAGE_ORDER,
     run_at: datetime | None = None,
 ) -> Staged:
-    """After `stage_links`, stage the addresses that it passed over because their name was taken."""
+    """After `stage_links`, stage the addresses that it passed over because their name was taken.
+
+    Each is named by its address, and the returned rows have the link's own name as `label`.
+    """
     skipped = skipped_addresses(links, workspace.ledger.read_unmerged(), order)
-    return stage_links(workspace, skipped, web, order=order, run_at=run_at)
+    return stage_links(workspace, skipped, web, order=(*order, "label"), run_at=run_at)
 
 
 def _new_rows(

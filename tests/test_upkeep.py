@@ -69,10 +69,26 @@ def test_every_address_behind_a_shared_label_is_staged_once(spark, workspace, si
     passes = [stage_skipped_addresses(workspace, links, sites.web()) for _ in range(2)]
 
     assert [staged.downloaded for staged in passes] == [1, 0]
-    own_name = f"staging/{digest(b'http://h/b')[:12]}-Download"
+    own_name = f"staging/{digest(b'http://h/b')}"
     assert files_under(workspace.staging.root) == {"staging/Download": b"a", own_name: b"b"}
 
 
+def test_addresses_with_like_digests_and_a_long_label_all_get_a_file(spark, workspace, tmp_path):
+    urls = [f"http://h/f{number}.zip" for number in (0, 4377302, 11738588)]
+    assert digest(urls[1].encode())[:12] == digest(urls[2].encode())[:12]
+    label = "x" * 246 + ".zip"
+    offers = [(1, n, label, url) for n, url in enumerate(urls)]
+    links = frame(spark, offers, "page_id bigint, link_id int, name string, url string")
+    web = Sites({url: Answer(url.encode()) for url in urls}, tmp_path / "log").web()
+    stage_links(workspace, links, web)
+
+    staged = stage_skipped_addresses(workspace, links, web).rows
+
+    expected = [(f"{digest(url.encode())}.zip", label, "staged") for url in urls[1:]]
+    assert_rows(staged.select("name", "label", "status"), expected)
+    assert set(files_under(workspace.staging.root).values()) == {url.encode() for url in urls}
+
+
 def test_merging_keeps_the_original_rows_aside(spark, workspace):
     repeated = [ledger_row(1, "a", "error", url="first"), ledger_row(3, "a", "uploaded")]
     fill(workspace, *repeated, ledger_row(2, "b"))
