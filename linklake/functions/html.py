@@ -20,10 +20,13 @@ _VOID_ELEMENTS = frozenset(
 
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE
 _NAME = r"[a-z][^\s/>]*+"
-_ATTRIBUTES = r"""(?: [^>=]++ | =\s*+ (?: "[^"]*+"? | '[^']*+'? | [^\s>]*+ ) )*+"""
-_COMMENT_OR_CODE = r"""!-- .*? (?: --> | \Z )
-    | script (?=[\s/>]) .*? (?: </script\s*> | \Z )
-    | style  (?=[\s/>]) .*? (?: </style\s*>  | \Z )"""
+_VALUE = r"""=\s*+ (?: "[^"]*+"? | '[^']*+'? | [^\s>]*+ )"""
+_ATTRIBUTES = rf"(?: [^>=]++ | {_VALUE} )*+"
+# After the name of a script or style: the rest of its tag, which may close itself with a slash.
+_CODE_TAG = rf"(?=[\s/>]) (?: [^>=/]++ | /(?!>) | {_VALUE} )*+"
+_COMMENT_OR_CODE = rf"""!-- (?: -?> | .*? (?: --!?> | \Z ) )
+    | script {_CODE_TAG} (?: /> | .*? (?: </script\s*> | \Z ) )
+    | style  {_CODE_TAG} (?: /> | .*? (?: </style\s*>  | \Z ) )"""
 _CUT_TAG_OR_DECLARATION = r"/?[a-z].* | [!?/][^>]*+>?"
 
 # Any one piece of markup. A tag gives three groups: its slash, its name and its attributes.

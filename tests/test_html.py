@@ -1,5 +1,6 @@
 """Finding anchors. The broken and hostile markup here is made up for the tests."""
 
+import re
 import time
 from html.parser import HTMLParser
 
@@ -72,18 +73,38 @@ def test_anchor_rules(html, expected):
     assert find_anchors(html) == expected
 
 
+@pytest.mark.parametrize(
+    "before",
+    [
+        '<script src="x.js"/>',
+        "<!-->",
+        "<!-- c --!>",
+        '<script title="</script>"><a href=n>N</a></script>',
+    ],
+)
+def test_the_anchor_after_odd_comments_and_scripts_is_the_first(before):
+    html = f"{before}<a href=a>A</a>"
+    assert find_anchors(html) == walk(html) == [("a", "A")]
+
+
 @pytest.mark.parametrize("table", ["pages", "page_captures"])
 def test_agrees_with_a_tree_walk_on_the_sample(sample_dir, table):
     for page in table_rows(sample_dir, table):
         assert find_anchors(page["html"] or "") == walk(page["html"] or "")
 
 
-FILLER = st.lists(
-    st.sampled_from(
-        "<td> </td> <B> </b> <br> <i/> </p> x &amp; &#160; <!--<a>--> <script><a></script>".split()
-    ),
-    max_size=6,
-).map("".join)
+PLAIN = "<td> </td> <B> </b> <br> <i/> </p> x &amp; &#160; <!--<a>--> <!----> <!--<a>--->".split()
+CODE = [
+    "<script><a></script>",
+    '<script src="x.js"/>',
+    "<style/>",
+    "<script src=x/><a></script>",
+    '<script title="</script>"><a></SCRIPT >',
+    "<style media='a > b/>'><a></style>",
+]
+# Browsers end a comment at each of these. Not every version of the standard tokenizer does.
+ODD_COMMENTS = ["<!-->", "<!--->", "<!--<a>--!>"]
+FILLER = st.lists(st.sampled_from(PLAIN + CODE + ODD_COMMENTS), max_size=6).map("".join)
 ANCHOR_TAG = st.sampled_from(["<a>", "<A HREF=x>", "<a href='&lt;' id=\">\">", "<a href href=y>"])
 
 
@@ -91,7 +112,7 @@ ANCHOR_TAG = st.sampled_from(["<a>", "<A HREF=x>", "<a href='&lt;' id=\">\">", "
 @given(st.lists(st.tuples(FILLER, ANCHOR_TAG, FILLER).map("".join), max_size=4))
 def test_agrees_with_a_tree_walk_on_unbalanced_markup(sections):
     html = "</a>".join(sections)
-    assert find_anchors(html) == walk(html)
+    assert find_anchors(html) == walk(re.sub("|".join(ODD_COMMENTS), "<!-- -->", html))
 
 
 @settings(deadline=None)
