@@ -2,7 +2,7 @@
 
 A location is a URI as Spark takes it (`s3a://`, `gs://`, `hdfs://`, `file:`). A bare path means
 a file system that is mounted at that path on every machine. Workers take credentials for S3 from
-the usual AWS sources, and the address of a compatible store from `AWS_ENDPOINT_URL`.
+the usual AWS sources. The address of a compatible store defaults to `AWS_ENDPOINT_URL`.
 """
 
 import os
@@ -32,38 +32,52 @@ def is_mounted(uri: str) -> bool:
     return location(uri).startswith("file:")
 
 
-def resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a location and the path within it."""
+def is_s3(uri: str) -> bool:
+    """Whether the location is in S3 or in a store with the same interface."""
+    return location(uri).startswith(("s3:", "s3a:"))
+
+
+def is_object_store(uri: str) -> bool:
+    """Whether files there appear only once they are complete, and can be moved only by a copy."""
+    return is_s3(uri) or location(uri).startswith("gs:")
+
+
+def connect_s3(endpoint: str | None = None, region: str | None = None) -> fs.FileSystem:
+    """A client for S3, or for the compatible store at `endpoint`. It can travel with a task."""
+    endpoint = endpoint or os.environ.get("AWS_ENDPOINT_URL")
+    return fs.S3FileSystem(endpoint_override=endpoint, region=region, allow_bucket_creation=True)
+
+
+def resolve(uri: str, filesystem: fs.FileSystem | None = None) -> tuple[fs.FileSystem, str]:
+    """The file system of a location, unless one is given, and the path within it."""
     scheme, authority, path = _URI.fullmatch(location(uri)).groups(default="")
     if scheme == "file":
-        return fs.LocalFileSystem(), path
-    if scheme in ("s3", "s3a"):
-        endpoint = os.environ.get("AWS_ENDPOINT_URL")
-        s3 = fs.S3FileSystem(endpoint_override=endpoint, allow_bucket_creation=True)
-        return s3, authority + path
+        return filesystem or fs.LocalFileSystem(), path
+    if filesystem or is_s3(uri):
+        return filesystem or connect_s3(), authority + path
     filesystem, base = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
     return filesystem, base.rstrip("/") + path
 
 
-def list_folder(uri: str) -> list[fs.FileInfo]:
+def list_folder(uri: str, filesystem: fs.FileSystem | None = None) -> list[fs.FileInfo]:
     """The entries directly in a folder, by name; none if the folder is absent."""
-    filesystem, path = resolve(uri)
+    filesystem, path = resolve(uri, filesystem)
     entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
     return sorted(entries, key=lambda entry: entry.base_name)
 
 
-def has_entries(uri: str) -> bool:
-    """Whether a folder exists and holds anything."""
+def may_have_entries(uri: str) -> bool:
+    """False if a folder is absent or empty. A remote one isn't asked, as that would list it all."""
     if not is_mounted(uri):
-        return bool(list_folder(uri))
+        return True
     with suppress(FileNotFoundError), os.scandir(resolve(uri)[1]) as entries:
         return any(entries)
     return False
 
 
-def file_info(uri: str) -> fs.FileInfo:
+def file_info(uri: str, filesystem: fs.FileSystem | None = None) -> fs.FileInfo:
     """The type and size of whatever is at a location."""
-    filesystem, path = resolve(uri)
+    filesystem, path = resolve(uri, filesystem)
     return filesystem.get_file_info(path)
 
 

@@ -4,6 +4,7 @@ WITH lost AS (
     AND lake_path NOT IN (SELECT lake_path FROM lake_objects)
   QUALIFY row_number() OVER (PARTITION BY lake_path ORDER BY id) = 1
 )
-SELECT lost.*, content IS NOT NULL AS restored, octet_length(content) AS n_bytes,
-       sha256(content) AS sha256
+SELECT lost.*, content IS NOT NULL AND ${fit_key} AS restored,
+       if(restored, octet_length(content), NULL) AS n_bytes,
+       if(restored, sha256(content), NULL) AS sha256
 FROM lost LEFT JOIN staging_files USING (staging_path)

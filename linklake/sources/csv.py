@@ -4,14 +4,13 @@ Files are UTF-8 with a header and line feeds. A field is quoted only if it holds
 or a line break, and quotes are doubled. Null and the empty string are both written as nothing.
 """
 
-import re
-from collections.abc import Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import nullcontext
 from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from linklake.common import storage
 from linklake.common.partitions import spread
 from linklake.common.rows import Handler, map_rows, run_for_effect
 from linklake.sources.files import FileStore
-from linklake.sources.folder import CHUNK_BYTES, Folder
+from linklake.sources.folder import ABSENT, CHUNK_BYTES
 
 DIALECT = {
     "escape": '"',
@@ -33,31 +32,25 @@ DIALECT = {
 _QUOTE, _LINE_FEED = ord('"'), ord("\n")
 _MIN_RANGE_BYTES, _MAX_RANGE_BYTES = 2 << 20, 32 << 20
 _SIZE = "n_bytes bigint"
-_PART = re.compile(r"part-\d+\.csv")
+_COMPLETE = "_SUCCESS"
+_REPLACED = "_replaced"
 
 
 def export_csv(rows: DataFrame, store: FileStore, key: str) -> None:
-    """Write the folder `key` as numbered CSV files, each with the header.
+    """Write the folder `key` as CSV files, each with the header, in place of an earlier export.
 
-    They take the place of an earlier export's files once all are written, and any surplus files
-    of that export are left with only the header. Unlike Spark's overwrite mode this deletes
-    nothing, so neither a failed export nor a mistyped key can empty a part of the lake.
+    Spark writes a new folder, which is swapped in as a whole, so the two exports are never mixed.
+    The earlier one is kept under `_replaced`. A folder that holds anything but an export is refused,
+    so a mistyped key can't displace a part of the lake.
     """
-    header = _header(rows)
+    earlier = storage.list_folder(storage.location(store.root, key), store.filesystem)
+    if any(not entry.base_name.startswith(("part-", "_", ".")) for entry in earlier):
+        raise ValueError(f"{key} holds files that are not an export.")
     with store.partial_folder() as work:
-        written = _write_parts(rows, store, work, header=True)
-        parts = {f"part-{number:05d}.csv": part for number, part in enumerate(written)}
-        earlier = (file.base_name for file in _data_files(storage.location(store.root, key)))
-        folder = Folder(store.root, work)
-
-        def put_in_place(name: str) -> None:
-            if name in parts:
-                folder.rename(parts[name], f"{key}/{name}")
-            else:
-                folder.write(f"{key}/{name}", [header])
-
-        with ThreadPoolExecutor(store.threads) as pool:
-            list(pool.map(put_in_place, {*parts, *filter(_PART.fullmatch, earlier)}))
+        _write_parts(rows, store, work, header=True)
+        if earlier:
+            _move_folder(rows.sparkSession, store, key, f"{_REPLACED}/{storage.unique_name()}/{key}")
+        _move_folder(rows.sparkSession, store, f"{work}/parts", key)
 
 
 def export_csv_object(rows: DataFrame, store: FileStore, key: str) -> None:
@@ -69,19 +62,28 @@ def export_csv_object(rows: DataFrame, store: FileStore, key: str) -> None:
     join = _join_in_place if storage.is_mounted(store.root) else _join_as_stream
     with store.partial_folder() as work:
         parts = _write_parts(rows, store, work, header=False)
-        join(rows.sparkSession, store.root, work, key, _header(rows), parts)
+        join(rows.sparkSession, store, work, key, _header(rows), parts)
 
 
-def read_records(spark: SparkSession, path: str, range_bytes: int | None = None) -> DataFrame:
-    """The text of each `record` in a CSV file or folder, without headers and line ends.
+def read_records(
+    spark: SparkSession,
+    path: str,
+    range_bytes: int | None = None,
+    filesystem: FileSystem | None = None,
+) -> DataFrame:
+    """The text of each `record` in a CSV file or complete export, without headers and line ends.
 
     Spark reads a file with quoted line breaks in one task, because it can't tell where a record
     starts. Here a first pass counts the quotes in each byte range. A line feed ends a record if
     the number of quotes before it is even, so a second pass can read all ranges independently.
     """
     uri = storage.location(path)
-    info = storage.file_info(uri)
-    root, files = (uri.rpartition("/")[0], [info]) if info.is_file else (uri, _data_files(uri))
+    info = storage.file_info(uri, filesystem)
+    if not info.is_file and not storage.file_info(f"{uri}/{_COMPLETE}", filesystem).is_file:
+        raise FileNotFoundError(f"{uri} is not a complete export.")
+    files = [info] if info.is_file else _data_files(uri, filesystem)
+    root = uri.rpartition("/")[0] if info.is_file else uri
+    open_folder = FileStore(root, filesystem=filesystem).open_folder
     sizes = {file.base_name: file.size for file in files if file.size}
     share_per_core = sum(sizes.values()) // spark.sparkContext.defaultParallelism + 1
     range_bytes = range_bytes or min(max(share_per_core, _MIN_RANGE_BYTES), _MAX_RANGE_BYTES)
@@ -89,12 +91,12 @@ def read_records(spark: SparkSession, path: str, range_bytes: int | None = None)
     starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes))).alias("start")
     ranges = _small_table(spark, sizes.items(), "file", "size").select("file", starts)
     if any(size > range_bytes for size in sizes.values()):
-        placed = _with_quotes_before(ranges, root, range_bytes)
+        placed = _with_quotes_before(ranges, open_folder, range_bytes)
     else:
         placed = ranges.withColumn("quotes_before", F.lit(0))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = Folder(root)
+        folder = open_folder()
         for row in chain.from_iterable(batch.to_pylist() for batch in batches):
             with folder.open(row["file"]) as stream:
                 records = _records_after(stream, row["start"], range_bytes, row["quotes_before"])
@@ -103,15 +105,18 @@ def read_records(spark: SparkSession, path: str, range_bytes: int | None = None)
     return spread(placed).mapInArrow(split, "record string")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows of a CSV file or folder. Empty fields become null; a malformed record fails."""
+def read_csv(
+    spark: SparkSession, path: str, schema: str, filesystem: FileSystem | None = None
+) -> DataFrame:
+    """The rows of a CSV file or export. Empty fields become null; a malformed record fails."""
     row = F.from_csv("record", schema, DIALECT | {"mode": "FAILFAST"})
-    return read_records(spark, path).select(row.alias("row")).select("row.*")
+    records = read_records(spark, path, filesystem=filesystem)
+    return records.select(row.alias("row")).select("row.*")
 
 
-def _with_quotes_before(ranges: DataFrame, root: str, range_bytes: int) -> DataFrame:
+def _with_quotes_before(ranges: DataFrame, open_folder: Callable, range_bytes: int) -> DataFrame:
     def count_quotes(file: str, start: int) -> tuple[int]:
-        with Folder(root).open(file) as stream:
+        with open_folder().open(file) as stream:
             return (stream.read_at(range_bytes, start).count(_QUOTE),)
 
     # The window has a row for each range of a file, not for each record.
@@ -150,18 +155,44 @@ def _write_parts(rows: DataFrame, store: FileStore, work: str, header: bool) ->
     """Write the rows under the folder `work`. Returns the key and size of each file."""
     path = storage.location(store.root, work, "parts")
     rows.write.options(**DIALECT).csv(path, header=header)
-    return {f"{work}/parts/{part.base_name}": part.size for part in _data_files(path)}
+    parts = _data_files(path, store.filesystem)
+    return {f"{work}/parts/{part.base_name}": part.size for part in parts}
+
+
+def _move_folder(spark: SparkSession, store: FileStore, key: str, new_key: str) -> None:
+    """One rename or, on an object store, a move of each file by the executors.
+
+    There, neither folder has the mark of a complete export while the files are on their way.
+    """
+    open_folder = store.open_folder
+    if not storage.is_object_store(store.root):
+        open_folder().rename(key, new_key)
+        return
+
+    def move(name: str, size: int) -> tuple[int]:
+        folder = open_folder()
+        if folder.state(f"{new_key}/{name}") == ABSENT:  # a lost task may have moved it already
+            folder.rename(f"{key}/{name}", f"{new_key}/{name}")
+        return (size,)
+
+    entries = storage.list_folder(storage.location(store.root, key), store.filesystem)
+    sizes = {entry.base_name: entry.size for entry in entries if entry.is_file}
+    if is_complete := sizes.pop(_COMPLETE, None) is not None:
+        open_folder().rename(f"{key}/{_COMPLETE}", f"{new_key}/_MOVING")
+    run_for_effect(_on_executors(_small_table(spark, sizes.items(), "name", "size"), _SIZE, move))
+    if is_complete:
+        open_folder().rename(f"{new_key}/_MOVING", f"{new_key}/{_COMPLETE}")
 
 
 def _join_in_place(
-    spark: SparkSession, root: str, work: str, key: str, header: bytes, parts: dict[str, int]
+    spark: SparkSession, store: FileStore, work: str, key: str, header: bytes, parts: dict[str, int]
 ) -> None:
-    folder = Folder(root, work)
+    open_folder, folder = store.open_folder, store.open_folder(work)
     draft = f"{work}/joined"
     folder.write(draft, [header])
 
     def copy_part(part: str, offset: int) -> tuple[int]:
-        source = Folder(root)
+        source = open_folder()
         with open(source.path(draft), "r+b") as target:
             target.seek(offset)
             return (sum(target.write(chunk) for chunk in source.chunks(part)),)
@@ -172,10 +203,12 @@ def _join_in_place(
 
 
 def _join_as_stream(
-    spark: SparkSession, root: str, work: str, key: str, header: bytes, parts: dict[str, int]
+    spark: SparkSession, store: FileStore, work: str, key: str, header: bytes, parts: dict[str, int]
 ) -> None:
+    open_folder = store.open_folder
+
     def send_parts(_: int) -> tuple[int]:
-        folder = Folder(root, work)
+        folder = open_folder(work)
         return folder.write(key, chain([header], *map(folder.chunks, parts)))[:1]
 
     run_for_effect(_on_executors(spark.range(1), _SIZE, send_parts))
@@ -193,8 +226,8 @@ def _small_table(
     return spark.createDataFrame(pa.Table.from_pylist(named, schema))
 
 
-def _data_files(folder: str) -> list:
-    entries = storage.list_folder(folder)
+def _data_files(folder: str, filesystem: FileSystem | None) -> list[FileInfo]:
+    entries = storage.list_folder(folder, filesystem)
     return [entry for entry in entries if entry.is_file and entry.base_name[0] not in "._"]
 
 

@@ -8,15 +8,16 @@ and names that start with `_` or `.`.
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager, nullcontext, suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from linklake.common import storage
 from linklake.common.partitions import spread, spread_if_small
-from linklake.common.rows import map_rows, run_for_effect
-from linklake.sources.folder import PRESENT, UNREADABLE, Files, Folder, measure
+from linklake.common.rows import map_rows
+from linklake.sources.folder import PRESENT, UNFIT_KEY, UNREADABLE, Files, Folder, measure
 from linklake.sources.sink import Sink
 
 _REMOTE_THREADS = 16
@@ -24,9 +25,13 @@ _REMOTE_THREADS = 16
 
 @dataclass(frozen=True)
 class FileStore:
-    """The files under `root`. Methods take rows and the name of the column with their keys."""
+    """The files under `root`. Methods take rows and the name of the column with their keys.
+
+    A `filesystem` takes the place of the usual one for the root's scheme.
+    """
 
     root: str
+    filesystem: FileSystem | None = field(default=None, kw_only=True)
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "root", storage.location(self.root))
@@ -36,20 +41,26 @@ class FileStore:
         """How many files a task handles at once, to hide the latency of a remote store."""
         return 1 if storage.is_mounted(self.root) else _REMOTE_THREADS
 
+    @property
+    def open_folder(self) -> Callable[..., Folder]:
+        """What a task calls to use the store, with a `partial_folder` if it is going to write."""
+        return partial(Folder, self.root, filesystem=self.filesystem)
+
     def create(self) -> None:
         """Create the root if it is absent."""
-        storage.make_folder(self.root)
+        filesystem, base = storage.resolve(self.root, self.filesystem)
+        filesystem.create_dir(base)
 
     def examine(
         self, rows: DataFrame, key: str, outputs: str, look: Callable[[Files, str], tuple]
     ) -> DataFrame:
         """Add the `outputs` that `look(folder, key)` finds out about each row's file."""
-        root = self.root
+        open_folder = self.open_folder
         return map_rows(
             spread(rows),
             [key],
             outputs,
-            lambda: nullcontext(partial(look, Folder(root))),
+            lambda: nullcontext(partial(look, open_folder())),
             threads=self.threads,
         )
 
@@ -63,32 +74,35 @@ class FileStore:
 
     def send(self, work: DataFrame, sink: Sink) -> DataFrame:
         """Serve as the origin of a `transfers.transfer`."""
-        root = self.root
+        open_folder = self.open_folder
 
         def open_reader():
-            folder = Folder(root)
+            folder = open_folder()
             return nullcontext(lambda key: closing(folder.chunks(key)))
 
         return sink.receive(spread(work), open_reader, threads=self.threads)
 
-    def unpack(self, packed: DataFrame, key: str) -> None:
-        """Write a table of keys and `content` out as files. Null content stays unreadable."""
-        root = self.root
+    def unpack(self, packed: DataFrame, key: str) -> int:
+        """Write a table of keys and `content` out as files. Null content stays unreadable.
+
+        Returns the number of rows whose key can't be a file's path in this store.
+        """
+        open_folder = self.open_folder
         with self.partial_folder() as partial_folder:
             written = map_rows(
                 spread_if_small(packed.select(key, "content")),
                 [key, "content"],
-                "n_bytes bigint",
-                lambda: nullcontext(partial(_unpack_file, Folder(root, partial_folder))),
+                "refused boolean",
+                lambda: nullcontext(partial(_unpack_file, open_folder(partial_folder))),
                 drop=["content"],
                 threads=self.threads,
             )
-            run_for_effect(written)
+            return written.where("refused").count()
 
     @contextmanager
     def partial_folder(self) -> Iterator[str]:
         """A new folder for unfinished files, removed afterwards with what lost tasks left there."""
-        filesystem, base = storage.resolve(self.root)
+        filesystem, base = storage.resolve(self.root, self.filesystem)
         name = f"_partial-{uuid.uuid4().hex}"
         filesystem.create_dir(f"{base}/{name}")
         try:
@@ -110,7 +124,13 @@ def _scan_file(folder: Files, key: str | None) -> tuple:
 
 
 def _unpack_file(folder: Folder, key: str, content: bytes | None) -> tuple:
-    if content is None:
-        folder.write_unreadable(key)
-        return (None,)
-    return folder.write(key, [content])[:1]
+    try:
+        if content is None:
+            folder.write_unreadable(key)
+        else:
+            folder.write(key, [content])
+    except OSError as failure:
+        if failure.errno not in UNFIT_KEY:
+            raise
+        return (True,)
+    return (False,)

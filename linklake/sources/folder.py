@@ -1,27 +1,29 @@
 """Reading and writing a store's files from within one task."""
 
+import errno
 import hashlib
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from itertools import chain, count, islice
 from typing import Protocol
 
 import pyarrow as pa
-from pyarrow.fs import FileType
+from pyarrow.fs import FileSystem, FileType
 
 from linklake.common import storage
-from linklake.functions.names import MAX_NAME_LENGTH
 
 NO_PATH = "no_path"
 ABSENT = "absent"
 UNREADABLE = "unreadable"
 PRESENT = "present"
 
+# The errors which say that no file can have a key.
+UNFIT_KEY = (errno.EINVAL, errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST)
+
 CHUNK_BYTES = 1 << 20
-_MAX_KEY_BYTES = 900
-_ESCAPED = "_escaped"
-# The file systems in which an object appears only once it is complete.
-_OBJECT_STORES = ("s3", "gcs")
+# The largest object that S3 copies in one request, which is how it moves one.
+_MAX_COPY_BYTES = 5 * 10**9
 
 
 class Files(Protocol):
@@ -38,18 +40,27 @@ class Files(Protocol):
 
 
 class Folder:
-    """A file store as one task uses it. Writing needs `partial_folder`, relative to the root."""
+    """A file store as one task uses it. Writing needs `partial_folder`, relative to the root.
+
+    A file lies at its key, exactly as written. A key that isn't a plain relative path could leave
+    the root or meet another, so there is never a file under it, and using it raises `OSError`.
+    """
 
-    def __init__(self, root: str, partial_folder: str | None = None):
+    def __init__(
+        self, root: str, partial_folder: str | None = None, filesystem: FileSystem | None = None
+    ):
         self._root = root
-        self._fs, self._base = storage.resolve(root)
+        self._fs, self._base = storage.resolve(root, filesystem)
+        self._is_object_store = storage.is_object_store(root)
         self._partial = f"{self._base}/{partial_folder}/{uuid.uuid4().hex}"
         self._serial = count()
         self._folders: set[str] = set()
 
     def path(self, key: str) -> str:
         """The path of a key's file within the file system."""
-        return f"{self._base}/{_place(key)}"
+        if "\0" in key or not {"", ".", ".."}.isdisjoint(key.split("/")):
+            raise OSError(errno.EINVAL, "The key is not a plain relative path")
+        return f"{self._base}/{key}"
 
     def state(self, key: str | None) -> str:
         """Whether a file is there, without reading it. A folder of other files is no entry."""
@@ -57,10 +68,10 @@ class Folder:
             return NO_PATH
         try:
             kind = self._fs.get_file_info(self.path(key)).type
-            if kind == FileType.Directory and storage.has_entries(f"{self._root}/{_place(key)}"):
+            if kind == FileType.Directory and storage.may_have_entries(f"{self._root}/{key}"):
                 return ABSENT
-        except OSError:
-            return UNREADABLE
+        except OSError as failure:
+            return ABSENT if failure.errno in UNFIT_KEY else UNREADABLE
         return {FileType.File: PRESENT, FileType.NotFound: ABSENT}.get(kind, UNREADABLE)
 
     def open(self, key: str) -> pa.NativeFile:
@@ -75,15 +86,18 @@ class Folder:
                 yield file.read(min(CHUNK_BYTES, size - start))
 
     def write(self, key: str, chunks: Iterable[bytes]) -> tuple[int, str]:
-        """Replace the file and return its size and SHA-256. It appears whole or not at all."""
-        chunks = iter(chunks)
+        """Replace the file and return its size and SHA-256. A failure leaves no part of it."""
+        path, chunks = self.path(key), iter(chunks)
         start = list(islice(chunks, 2))
-        if len(start) < 2 and self._fs.type_name in _OBJECT_STORES:
-            # The whole file is at hand, so one request does; there a move is a second copy.
-            return self._put(self.path(key), start)
+        # On an object store a move is a second copy. It is only worth that to keep an old object
+        # safe from an origin that breaks off.
+        if self._is_object_store and len(start) < 2:
+            return self._put(path, start)
+        if self._is_object_store and not self._holds_a_copyable_object(path):
+            return self._put_or_withdraw(path, chain(start, chunks))
         temporary = self._with_folder(f"{self._partial}/{next(self._serial)}")
         measures = self._put(temporary, chain(start, chunks))
-        self._fs.move(temporary, self._with_folder(self.path(key)))
+        self._fs.move(temporary, self._with_folder(path))
         return measures
 
     def rename(self, key: str, new_key: str) -> None:
@@ -98,6 +112,21 @@ class Folder:
         with self._fs.open_output_stream(path, compression=None) as stream:
             return measure(chunks, stream.write)
 
+    def _put_or_withdraw(self, path: str, chunks: Iterable[bytes]) -> tuple[int, str]:
+        """`pyarrow` can't abort an upload, only finish it. So one that broke off is taken back."""
+        stream = self._fs.open_output_stream(path, compression=None)
+        try:
+            with stream:
+                return measure(chunks, stream.write)
+        except BaseException:
+            with suppress(FileNotFoundError):
+                self._fs.delete_file(path)
+            raise
+
+    def _holds_a_copyable_object(self, path: str) -> bool:
+        info = self._fs.get_file_info(path)
+        return info.is_file and info.size <= _MAX_COPY_BYTES
+
     def _with_folder(self, path: str) -> str:
         folder = path.rpartition("/")[0]
         if folder not in self._folders:
@@ -115,20 +144,3 @@ def measure(chunks: Iterable[bytes], forward: Callable | None = None) -> tuple[i
         if forward:
             forward(chunk)
     return size, digest.hexdigest()
-
-
-def _place(key: str) -> str:
-    """Where in a store a key is kept: under its own text if that is a plain relative path.
-
-    Any other key, such as one with `..`, is kept under its digest. So keys stay distinct and none
-    reaches outside the root.
-    """
-    encoded = key.encode()
-    segments = encoded.split(b"/")
-    is_plain = (
-        len(encoded) <= _MAX_KEY_BYTES
-        and b"\0" not in encoded
-        and not key.startswith(_ESCAPED)
-        and all(s not in (b"", b".", b"..") and len(s) <= MAX_NAME_LENGTH for s in segments)
-    )
-    return key if is_plain else f"{_ESCAPED}/{hashlib.sha256(encoded).hexdigest()}"

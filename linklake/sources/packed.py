@@ -45,20 +45,20 @@ class PackedStore(FileStore):
     def examine(
         self, rows: DataFrame, key: str, outputs: str, look: Callable[[Files, str], tuple]
     ) -> DataFrame:
-        root = self.root
+        open_folder = self.open_folder
 
         def open_handler():
-            folder = Folder(root)
+            folder = open_folder()
             return nullcontext(lambda key, *entry: look(_holder(folder, key, *entry), key))
 
         joined, inputs = self._with_entries(rows, key), [key, *_ENTRY]
         return map_rows(joined, inputs, outputs, open_handler, drop=_ENTRY, threads=self.threads)
 
     def send(self, work: DataFrame, sink: Sink) -> DataFrame:
-        root = self.root
+        open_folder = self.open_folder
 
         def open_reader():
-            folder = Folder(root)
+            folder = open_folder()
             return nullcontext(lambda key, *rest: closing(_holder(folder, key, *rest).chunks(key)))
 
         joined = self._with_entries(work, sink.source)
@@ -76,7 +76,7 @@ class PackedStore(FileStore):
         entry = F.struct(*(fact.alias(name) for name, fact in facts.items())).alias("_packed")
         packed = self.packed.toDF(key, "_content").select(key, entry)
 
-        if storage.has_entries(self.root):
+        if storage.may_have_entries(self.root):
             written = describe_written(FileStore(self.root), rows, key)
         else:
             absent = {"state": F.nvl2(key, F.lit(ABSENT), F.lit(NO_PATH))}

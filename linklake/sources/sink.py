@@ -29,12 +29,11 @@ class TransferError(Exception):
 
 @dataclass(frozen=True)
 class Sink:
-    """Writes files into the store at `root`. `source` and `key` name columns of the work."""
+    """Writes files into a store. `source` and `key` name columns of the work."""
 
     source: str
     key: str
-    root: str
-    partial_folder: str
+    open_folder: Callable[[], Folder]
     threads: int
     journal: str | None
 
@@ -54,7 +53,7 @@ class Sink:
 
         @contextmanager
         def open_handler() -> Iterator[Handler]:
-            folder = Folder(self.root, self.partial_folder)
+            folder = self.open_folder()
             with open_reader() as read, JournalWriter(self.journal) as journal:
                 yield partial(_receive_file, read, folder, journal)
 

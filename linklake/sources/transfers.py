@@ -7,6 +7,7 @@ and started again without moving the finished files a second time.
 
 from collections.abc import Iterable
 from contextlib import nullcontext
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,7 +65,7 @@ def transfer(
         done = work.join(finished, [key, source])
 
     with store.partial_folder() as partial_folder:
-        sink = Sink(source, key, store.root, partial_folder, store.threads, notes)
+        sink = Sink(source, key, partial(store.open_folder, partial_folder), store.threads, notes)
         receipts = origin.send(pending, sink)
         if done is not None:
             receipts = receipts.unionByName(done, allowMissingColumns=True)

@@ -1,4 +1,5 @@
 from datetime import datetime
+from functools import partial
 
 import pandas as pd
 import pytest
@@ -8,6 +9,7 @@ from linklake.common import storage
 from linklake.plans.upkeep import check_lake
 from linklake.sources.csv import export_csv, export_csv_object, read_csv, read_records
 from linklake.sources.files import FileStore
+from linklake.sources.folder import Folder
 from tests.support import assert_rows, files_under, frame
 
 SCHEMA = "id bigint, name string"
@@ -46,15 +48,51 @@ def test_a_file_is_read_in_ranges_wherever_they_cut_it(spark, tmp_path, range_by
     assert_rows(read_records(spark, str(tmp_path / "data.csv"), range_bytes), zip(records))
 
 
-def test_an_export_replaces_a_larger_one_and_spares_other_files(spark, lake, tmp_path):
-    export_csv(spark.range(0, 100, 1, 5), lake, "out")
-    (tmp_path / "lake" / "out" / "_notes").write_bytes(b"keep")
+@pytest.mark.parametrize("is_object_store", [False, True])
+def test_an_export_replaces_any_earlier_one_as_a_whole(spark, lake, monkeypatch, is_object_store):
+    monkeypatch.setattr(storage, "is_object_store", lambda _: is_object_store)
+    spark.range(900, 1000, 1, 5).write.csv(f"{lake.root}/out", header=True)
+    export_csv(spark.range(0, 100, 1, 4), lake, "out")
     export_csv(spark.range(0, 2, 1, 2), lake, "out")
 
     assert_rows(read_records(spark, f"{lake.root}/out"), [("0",), ("1",)])
-    files = files_under(lake.root)
-    assert files.pop("out/_notes") == b"keep"
-    assert all(content.startswith(b"id\n") for content in files.values())
+    parts = [text for name, text in files_under(f"{lake.root}/out").items() if name[0] not in "._"]
+    assert sorted(parts) == [b"id\n0\n", b"id\n1\n"]
+
+
+@pytest.mark.parametrize(("is_object_store", "n_renames"), [(False, 1), (True, 1), (True, 3)])
+def test_a_stop_during_the_swap_leaves_no_complete_export(
+    spark, lake, monkeypatch, is_object_store, n_renames
+):
+    export_csv(spark.range(0, 10, 1, 2), lake, "out")
+    monkeypatch.setattr(storage, "is_object_store", lambda _: is_object_store)
+    renamed = []
+
+    class StoppingFolder(Folder):
+        def rename(self, key, new_key):
+            if not key.endswith((".csv", ".crc")):
+                if len(renamed) == n_renames:
+                    raise InterruptedError
+                renamed.append(key)
+            super().rename(key, new_key)
+
+    class StoppingStore(FileStore):
+        open_folder = staticmethod(partial(StoppingFolder, lake.root))
+
+    with pytest.raises(InterruptedError):
+        export_csv(spark.range(10, 20, 1, 2), StoppingStore(lake.root), "out")
+    with pytest.raises(FileNotFoundError, match="not a complete export"):
+        read_records(spark, f"{lake.root}/out")
+
+    export_csv(spark.range(20, 21, 1, 1), lake, "out")
+    assert_rows(read_records(spark, f"{lake.root}/out"), [("20",)])
+
+
+def test_an_export_never_displaces_other_files(spark, lake):
+    lake.unpack(frame(spark, [("raw/a.zip", b"kept")], "key string, content binary"), "key")
+    with pytest.raises(ValueError, match="not an export"):
+        export_csv(spark.range(3), lake, "raw")
+    assert files_under(lake.root) == {"raw/a.zip": b"kept"}
 
 
 def test_a_failed_export_leaves_the_earlier_one(spark, lake):

@@ -2,15 +2,20 @@ import errno
 import os
 from contextlib import nullcontext
 from dataclasses import dataclass
+from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
 
+from linklake import Workspace
+from linklake.common.storage import connect_s3
 from linklake.sources.files import FileStore
 from linklake.sources.folder import CHUNK_BYTES, Folder
 from linklake.sources.packed import PackedStore
 from linklake.sources.transfers import RowContent, transfer
 from tests.awkward import SAFE_NAMES
+from tests.bucket import bucket
 from tests.sites import Answer, Sites
 from tests.support import assert_rows, digest, files_under, frame, rows_of
 
@@ -38,13 +43,23 @@ def test_files_keep_their_exact_names_and_bytes(spark, store, tmp_path):
     assert_rows(copy.scan(work, "key").select("key", "n_bytes", "sha256"), measures)
 
 
-def test_no_key_leaves_the_root_or_meets_another(spark, store, tmp_path):
-    keys = ["a", "../a", "../../a", f"{tmp_path}/a", "./a", "a/", "b/../a", "", "n\0", "x" * 300]
-    rows = frame(spark, [(key, key.encode()) for key in keys], FILES)
-    transfer(rows, RowContent(), "key", store, "key")
-    assert all(path.startswith("deep/store/") for path in files_under(tmp_path))
-    found = store.scan(rows.select("key"), "key").select("key", "sha256")
-    assert_rows(found, [(key, digest(key.encode())) for key in keys])
+def test_a_key_that_could_leave_the_root_or_meet_another_fails_its_row(spark, store, tmp_path):
+    unfit = ["../a", "../../a", f"{tmp_path}/a", "./a", "a/", "b/../a", "", "n\0", "x" * 300]
+    rows = frame(spark, [(key, key.encode()) for key in ["a", *unfit]], FILES)
+
+    errors = dict(rows_of(transfer(rows, RowContent(), "key", store, "key").rows, "key", "error"))
+
+    assert errors["a"] is None and all(errors[key].startswith("storage:") for key in unfit)
+    assert store.unpack(rows, "key") == len(unfit)
+    assert files_under(tmp_path) == {"deep/store/a": b"a"}
+    states = dict(rows_of(store.probe(rows.select("key"), "key")))
+    assert states == {"a": "present"} | dict.fromkeys(unfit, "absent")
+
+
+def test_a_long_key_lies_at_its_literal_path(spark, store):
+    files = {"/".join(["d" * 100] * 9): b"long", "_escaped.zip": b"plain"}
+    transfer(frame(spark, files.items(), FILES), RowContent(), "key", store, "key")
+    assert files_under(store.root) == files
 
 
 def test_states_of_entries(spark, store):
@@ -71,20 +86,31 @@ def test_a_failed_write_fails_only_its_own_row(spark, store):
     assert errors["folder"].startswith("storage:") and errors["file"] is None
 
 
-def test_an_object_store_gets_small_files_in_one_request_and_never_half(tmp_path, monkeypatch):
+def test_an_object_store_gets_no_second_copy_and_keeps_no_partial_object(tmp_path):
     def breaking_off(n_chunks):
         yield from [b"part"] * n_chunks
         raise ConnectionResetError
 
-    monkeypatch.setattr("linklake.sources.folder._OBJECT_STORES", ("local",))
-    folder = Folder(str(tmp_path), "_partial")
+    folder = Folder("s3a://lake", "_partial", bucket(tmp_path))
     assert folder.write("small", [b"whole"]) == (5, digest(b"whole"))
-    assert not (tmp_path / "_partial").exists()
+    assert folder.write("large", [b"in ", b"many ", b"parts"]) == (13, digest(b"in many parts"))
+    assert files_under(tmp_path / "copies") == {}
 
-    for n_chunks in range(3):
+    for key, n_chunks in product(["small", "large", "new"], range(4)):
         with pytest.raises(ConnectionResetError):
-            folder.write("small", breaking_off(n_chunks))
-    assert (tmp_path / "small").read_bytes() == b"whole"
+            folder.write(key, breaking_off(n_chunks))
+    objects = files_under(tmp_path / "objects" / "lake").items()
+    kept = {key: content for key, content in objects if not key.startswith("_partial")}
+    assert kept == {"small": b"whole", "large": b"in many parts"}
+
+
+def test_a_workspace_has_its_own_endpoint_and_region(spark, tmp_path):
+    # The endpoint is made up, and nothing is sent to it.
+    settings = {"lake_root": "s3a://lake/in", "endpoint": "store.example:9000", "region": "eu-south-2"}
+    workspace = Workspace.at(spark, str(tmp_path), **settings)
+    assert workspace.lake.filesystem == connect_s3("store.example:9000", "eu-south-2")
+    assert cloudpickle.loads(cloudpickle.dumps(workspace.lake.open_folder))().path("a") == "lake/in/a"
+    assert workspace.staging.filesystem is None
 
 
 @dataclass
