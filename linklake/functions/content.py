@@ -6,10 +6,15 @@ from pyspark.sql import functions as F
 ZIP_MAGIC = b"PK"
 HTML_TYPE = "text/html"
 
-# The bytes with which each binary format starts.
-_MAGIC_NUMBERS = {"zip": ZIP_MAGIC, "pdf": b"%PDF-", "gzip": b"\x1f\x8b"}
-# How a web page starts, after any byte order mark and white space.
-_HTML_START = r"(?i)^(\xEF\xBB\xBF)?\s*<(!doctype html|html|head|body)"
+# How each format starts, as patterns over bytes read as ISO-8859-1. A ZIP file starts with a member,
+# with the end of an empty directory, or with the mark of a split archive. A web page may have a byte
+# order mark, an XML declaration and comments before its first tag.
+_SIGNATURES = {
+    "zip": r"PK(\x03\x04|\x05\x06|\x07\x08)",
+    "pdf": "%PDF-",
+    "gzip": r"\x1F\x8B",
+    "html": r"(?is)(\xEF\xBB\xBF)?(?>\s+|<\?xml.*?>|<!--.*?-->)*+<(!doctype\s+html|html|head|body)\b",
+}
 # The kind of content that each file extension promises. Plain text has no signature of its own.
 _KINDS_BY_EXTENSION = {
     "csv": "other",
@@ -36,15 +41,16 @@ def sha256(content: Column) -> Column:
 
 def looks_like_zip(content: Column) -> Column:
     """Whether the content starts as a ZIP archive does."""
-    return _starts_with(content, ZIP_MAGIC)
+    return F.substring(content, 1, len(ZIP_MAGIC)) == F.lit(ZIP_MAGIC)
 
 
 def kind_of_content(content: Column) -> Column:
     """The format that a file's signature shows: `zip`, `pdf`, `gzip`, `html`, `empty`, `other`."""
     kind = F.when(F.length(content) == 0, "empty")
-    for name, magic in _MAGIC_NUMBERS.items():
-        kind = kind.when(_starts_with(content, magic), name)
-    return kind.when(F.decode(content, "ISO-8859-1").rlike(_HTML_START), "html").otherwise("other")
+    for name, signature in _SIGNATURES.items():
+        start = content if name == "html" else F.substring(content, 1, 8)
+        kind = kind.when(F.decode(start, "ISO-8859-1").rlike(f"^{signature}"), name)
+    return kind.otherwise("other")
 
 
 def kind_by_extension(name: Column) -> Column:
@@ -65,7 +71,3 @@ def decode_page(body: Column, content_type: Column) -> Column:
     return F.when(is_latin, F.decode(body, "ISO-8859-1")).otherwise(
         F.make_valid_utf8(body.cast("string"))
     )
-
-
-def _starts_with(content: Column, magic: bytes) -> Column:
-    return F.substring(content, 1, len(magic)) == F.lit(magic)
