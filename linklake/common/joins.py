@@ -77,6 +77,12 @@ def lookup_content(work: DataFrame, table: DataFrame, key: str, how: str = "left
     return joined if is_large else one_task_per_core(joined)
 
 
+def rows_with_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of a large `table` that have one of some distinct `keys`; others aren't shuffled."""
+    candidates = table if fits_broadcast(keys) else likely_matches(table, keys, key)
+    return candidates.join(keys, key, "left_semi")
+
+
 def absent_from(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Those of `rows` whose key `table` doesn't have. Only the table may have a hot key."""
     known = table.select(key)

@@ -13,55 +13,31 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linklake.common.joins import lookup
+from linklake.common.joins import absent_from, lookup, rows_with_keys
 from linklake.common.rows import rebatched
-from linklake.common.scratch import Counted, checkpoint_counted, materialize, materialize_counted
+from linklake.common.scratch import Counted, materialize, materialize_counted
 
 _EDGES_PER_CLUSTERING = 500_000
-_HOPS_PER_CHECKPOINT = 4
 _ENDS = ("left", "right")
 
 
 def breadth_first(graph: DataFrame, sources: DataFrame) -> DataFrame:
     """The `node`, `value` and `depth` of all that can be reached from the `node`s of `sources`.
 
-    The graph has one row per `node`, with its `targets` and any non-null `value`. A hop is one
-    aggregation, in which the nodes reached last trade their targets for messages to them.
-    Finished nodes are set aside at each checkpoint, so later hops shuffle less.
+    The graph has one row per `node`, with its `targets` and a `value`, and is stored once. A hop
+    picks the frontier's rows out of a scan of it, so it shuffles only what the frontier touches.
     """
-    first_messages = sources.withColumn("depth", F.lit(0))
-    nodes = _deliver(graph.unionByName(first_messages, allowMissingColumns=True))
-    has_just_been_reached = F.col("depth").isNotNull() & F.col("targets").isNotNull()
-    finished = []
+    graph = materialize(graph)
+    frontier = materialize(sources.select("node").distinct())
+    seen, levels = frontier, []
     while True:
-        for _ in range(_HOPS_PER_CHECKPOINT):
-            nodes = _deliver(_with_messages(nodes))
-        nodes, totals = checkpoint_counted(nodes, just_reached=F.count_if(has_just_been_reached))
-        finished.append(nodes.where("targets IS NULL"))
-        nodes = nodes.where("targets IS NOT NULL")
-        if not totals["just_reached"]:
-            return reduce(DataFrame.union, finished).drop("targets")
-
-
-def _with_messages(nodes: DataFrame) -> DataFrame:
-    """Each node's own row and, if it has just been reached, a row for each of its targets."""
-    return nodes.selectExpr(
-        """
-        inline(array_append(
-            transform(
-                coalesce(if(depth IS NULL, NULL, targets), array()),
-                target -> struct(target AS node, NULL AS value, NULL AS targets, depth + 1 AS depth)
-            ),
-            struct(node, value, if(depth IS NULL, targets, NULL) AS targets, depth)
-        ))
-        """
-    )
-
-
-def _deliver(rows: DataFrame) -> DataFrame:
-    """Merge messages into their nodes. One to something that isn't a node has no `value`."""
-    own = (F.first(name, ignorenulls=True).alias(name) for name in ("value", "targets"))
-    return rows.groupBy("node").agg(*own, F.min("depth").alias("depth")).where("value IS NOT NULL")
+        level = rows_with_keys(graph, frontier, "node").withColumn("depth", F.lit(len(levels)))
+        levels.append(materialize(level))
+        targets = levels[-1].select(F.explode("targets").alias("node")).distinct()
+        frontier, totals = materialize_counted(absent_from(targets, seen, "node"))
+        if not totals["n_rows"]:
+            return reduce(DataFrame.union, levels).drop("targets")
+        seen = seen.union(frontier)
 
 
 def follow_pointers(pointers: DataFrame, max_hops: int) -> DataFrame:

@@ -33,8 +33,10 @@ def name_collisions(link_feed: DataFrame, web: Web) -> DataFrame:
         .groupBy("name", "url", "site")
         .agg(F.min(F.struct(*SCRAPE_ORDER)).alias("first"))
     )
+    contested = offers.groupBy("name").agg((F.min("url") < F.max("url")).alias("is_contested"))
+    suspects = lookup(offers, contested.where("is_contested"), "name", "left_semi")
     return (
-        web.measure(offers)
+        web.measure(suspects)
         .groupBy("name")
         .agg(
             F.count_distinct("url").alias("n_urls"),
@@ -42,7 +44,6 @@ def name_collisions(link_feed: DataFrame, web: Web) -> DataFrame:
             F.count_distinct("sha256").alias("n_contents"),
             F.min_by(F.struct("url", "sha256"), "first").alias("kept"),
         )
-        .where(F.col("n_urls") > 1)
         .select(
             "name",
             "n_urls",
