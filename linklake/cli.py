@@ -16,8 +16,9 @@ from linklake.functions.names import KEY_PREFIX
 from linklake.jobs.lake import LEDGER_EXPORT_KEY
 from linklake.operators.links import END_ID, START_ID
 from linklake.plans import upkeep
+from linklake.plans.adopt import rebase_paths
 from linklake.plans.crawl import crawl
-from linklake.plans.history import download_receipts, export_history
+from linklake.plans.history import download_receipts, export_history, page_receipts
 from linklake.plans.ingest import RunOptions, ingest_pages, ingest_watch_list
 from linklake.plans.publish import publish_backlog, publish_valid_archives
 from linklake.plans.workspace import Workspace
@@ -48,7 +49,10 @@ def _ingest(spark: SparkSession, args: Namespace) -> dict:
     if args.pages:
         pages = spark.read.schema(schemas.PAGES).parquet(args.pages)
         return ingest_pages(workspace, pages, web, options).counts()
-    return ingest_watch_list(workspace, _watch_list(spark, args), web, options).counts()
+    report = ingest_watch_list(workspace, _watch_list(spark, args), web, options)
+    if report.pages.all_failed:
+        raise SystemExit(f"None of the {report.pages.visited} pages loaded; see the view `visits`.")
+    return report.counts() | {"pages": report.pages.visited, "failed_pages": report.pages.failed}
 
 
 def _stream(spark: SparkSession, args: Namespace) -> dict:
@@ -107,19 +111,23 @@ def _status(spark: SparkSession, args: Namespace) -> dict:
 
 
 def _query(spark: SparkSession, args: Namespace) -> dict:
-    """Run Spark SQL over a workspace's views `ledger` and `downloads`."""
+    """Run Spark SQL over a workspace's views `ledger`, `downloads` and `visits`."""
     workspace = _workspace(spark, args)
     workspace.ledger.read().createOrReplaceTempView("ledger")
     download_receipts(workspace).createOrReplaceTempView("downloads")
+    page_receipts(workspace).createOrReplaceTempView("visits")
     register_anchors(spark)
     return _deliver(spark.sql(args.sql), args)
 
 
 def _import_ledger(spark: SparkSession, args: Namespace) -> dict:
     """Replace the ledger by one that is kept in a database."""
-    ledger, column = _workspace(spark, args).ledger, args.lake_path_column
-    ledger.replace(read_database_ledger(spark, args.jdbc_url, args.table, lake_path_column=column))
-    return _tally(ledger.read(), "status")
+    workspace, column = _workspace(spark, args), args.lake_path_column
+    rows = read_database_ledger(spark, args.jdbc_url, args.table, lake_path_column=column)
+    if args.staging_folder:
+        rows = rebase_paths(rows, args.staging_folder, workspace.staging_prefix)
+    workspace.ledger.replace(rows)
+    return _tally(workspace.ledger.read(), "status")
 
 
 def _export_ledger(spark: SparkSession, args: Namespace) -> dict:
@@ -149,6 +157,8 @@ def _job(spark: SparkSession, args: Namespace) -> dict:
     """Run a ready-made job over a dataset."""
     job = jobs.catalogue()[args.name]
     writes = "root" in inspect.signature(job).parameters
+    if writes and not args.root:
+        raise SystemExit(f"{args.name} writes files or tables, so say where with --root.")
     result = job(spark, args.data, root=args.root) if writes else job(spark, args.data)
     return _deliver(result, args)
 
@@ -167,6 +177,8 @@ def _workspace(spark: SparkSession, args: Namespace) -> Workspace:
         staging_root=args.staging_root,
         lake_root=args.lake_root,
         key_prefix=args.key_prefix,
+        endpoint=args.endpoint,
+        region=args.region,
     )
 
 
@@ -205,6 +217,8 @@ def _workspace_arguments(parser: ArgumentParser) -> None:
     for part in ("ledger", "staging", "lake"):
         parser.add_argument(f"--{part}-root", help="if it isn't under the workspace's root")
     parser.add_argument("--key-prefix", default=KEY_PREFIX, help="the folder within the lake")
+    parser.add_argument("--endpoint", help="the address of an S3-compatible store")
+    parser.add_argument("--region", help="the region of a lake or staging area in S3")
 
 
 def _web_arguments(parser: ArgumentParser) -> None:
@@ -273,6 +287,7 @@ def _parser() -> ArgumentParser:
     import_ledger.add_argument("--jdbc-url", required=True)
     import_ledger.add_argument("--table", required=True)
     import_ledger.add_argument("--lake-path-column", default="lake_path")
+    import_ledger.add_argument("--staging-folder", help="the folder that its absolute paths are in")
 
     history = add("export-history", _export_history, _workspace_arguments)
     history.add_argument("--data", required=True, help="a new folder for the dataset")
@@ -280,5 +295,5 @@ def _parser() -> ArgumentParser:
     job = add("job", _job, _output_argument)
     job.add_argument("name", choices=jobs.catalogue(), metavar="NAME", help="see `linklake jobs`")
     job.add_argument("--data", required=True, help="the dataset's folder")
-    job.add_argument("--root", help="where the job keeps what it writes")
+    job.add_argument("--root", help="where the job keeps what it writes, if it writes")
     return parser

@@ -7,7 +7,6 @@ from contextlib import AbstractContextManager
 from itertools import chain, starmap
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -53,20 +52,6 @@ def map_rows(
     return df.mapInArrow(run, StructType(kept + added.fields))
 
 
-def drop_nearby_copies(df: DataFrame, key: str) -> DataFrame:
-    """Keep one row per key within each Arrow batch, without a shuffle.
-
-    A stream's `dropDuplicates` shuffles every row first, so without this step all copies of a
-    row that was sent over and over would meet in one task.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
-
-    return df.mapInArrow(run, df.schema)
-
-
 def rebatched(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
     """The same rows in tables of `n_rows` each; the last may have fewer."""
     waiting: list[pa.RecordBatch] = []

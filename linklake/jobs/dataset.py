@@ -52,13 +52,18 @@ def open_workspace(
     if not workspace.ledger.version():
         workspace.ledger.replace(read_table(spark, data_dir, "file_ledger"))
     if staging:
-        files = read_table(spark, data_dir, "staging_files").select("staging_path", "content")
-        workspace = replace(workspace, staging=PackedStore(workspace.staging.root, files))
+        workspace = with_staged_files(workspace, data_dir)
     if lake:
         workspace = replace(workspace, lake=open_lake(spark, data_dir, workspace.root))
     return workspace
 
 
+def with_staged_files(workspace: Workspace, data_dir: str) -> Workspace:
+    """The workspace with a staging area that holds the dataset's files to begin with."""
+    files = read_table(workspace.spark, data_dir, "staging_files").select("staging_path", "content")
+    return replace(workspace, staging=PackedStore(workspace.staging.root, files))
+
+
 def open_lake(spark: SparkSession, data_dir: str, root: str | None) -> PackedStore:
     """The lake of the workspace at `root`, holding the dataset's objects to begin with."""
     objects = read_table(spark, data_dir, "lake_objects").select("lake_path", "content")

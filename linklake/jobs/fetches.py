@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linklake.common.scratch import checkpoint
+from linklake.common.storage import exists
 from linklake.functions.names import under
 from linklake.jobs import dataset
 from linklake.plans.crawl import crawl_recording
-from linklake.sources.datasets import read_table
+from linklake.plans.visits import visit_pages
+from linklake.sources.datasets import read_table, write_table
 from linklake.sources.live import LiveWeb
 from linklake.sources.transfers import transfer
 
@@ -24,6 +26,29 @@ def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("watch_id", "url", _ok(), "html", "error")
 
 
+def log_page_visits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Ask for each watched page, up to four times if it stays silent, and log every attempt.
+
+    The log under `log` starts as the dataset's, and the host reports can read that folder. The
+    counts of pages go to a table under `page_counts`. Returns the new attempts.
+    """
+    workspace = dataset.empty_workspace(spark, root)
+    history = workspace.records("log")
+    if not exists(f"{history}/transfer_log.parquet/_SUCCESS"):
+        write_table(read_table(spark, data_dir, "transfer_log"), history, "transfer_log", True)
+    (last_id,) = read_table(spark, history, "transfer_log").agg(F.max("attempt_id")).first()
+
+    pages, web = read_table(spark, data_dir, "watch_list"), dataset.recorded_web(spark, data_dir)
+    attempts, counts = visit_pages(pages, web, dataset.RUN_AT, last_id or 0, wait=lambda _: None)
+    write_table(attempts, history, "transfer_log", append=True)
+    figures = counts._asdict() | {"run_failed": counts.all_failed}
+    summary = spark.range(1, numPartitions=1).select([F.lit(v).alias(k) for k, v in figures.items()])
+    summary.write.parquet(workspace.new_record("page_counts"))
+    return attempts.select(
+        "url", "try_no", "attempt_id", "started_at", "step", "host", "http_status", "n_bytes", "error"
+    )
+
+
 def fetch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find out what each scraped address delivers, asking once however many links it has.
 

@@ -7,10 +7,11 @@ from linklake.common.scratch import checkpoint, materialize
 from linklake.common.storage import location
 from linklake.jobs import dataset
 from linklake.operators.archives import inspect_packed_archives, list_members
-from linklake.reports import audits, markets
+from linklake.reports import audits, markets, revisions
 from linklake.schemas import LEDGER
 from linklake.sources.csv import export_csv, export_csv_object, read_csv, read_records
-from linklake.sources.datasets import read_table
+from linklake.sources.datasets import read_table, read_tables
+from linklake.sources.packed import PackedStore
 
 ROWS_EXPORT_KEY = "exports/rows"
 LEDGER_EXPORT_KEY = "exports/ledger.csv"
@@ -43,10 +44,12 @@ def staged_file_scan(spark: SparkSession, data_dir: str, root: str | None = None
     """Check the ledger's staging paths against real files, by opening each one.
 
     Returns every row's `state` (`present`, `absent`, `unreadable` or `no_path`), with the size and
-    digest of a file that is present.
+    digest of a file that is present. An entry that no folder can hold is read from the table.
     """
     staging = dataset.empty_workspace(spark, root).staging
-    staging.unpack(read_table(spark, data_dir, "staging_files"), "staging_path")
+    files = read_table(spark, data_dir, "staging_files").select("staging_path", "content")
+    if staging.unpack(files, "staging_path"):
+        staging = PackedStore(staging.root, files)
     paths = read_table(spark, data_dir, "file_ledger").select("id", "staging_path")
     return staging.scan(paths, "staging_path")
 
@@ -119,6 +122,16 @@ def archive_members(spark: SparkSession, data_dir: str, root: str | None = None)
     return materialize(members, dataset.new_record(spark, root, "catalogue"))
 
 
+def archive_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which lines a refresh would add to the lake's archives or take out of them.
+
+    Returns each such `record` of a `.csv` member, with how often the archive holds it now (`n_old`)
+    and how often the source's new version does (`n_new`). A damaged version holds nothing.
+    """
+    ledger, objects = read_tables(spark, data_dir, "file_ledger", "lake_objects")
+    return revisions.archive_revisions(ledger, objects, dataset.recorded_web(spark, data_dir))
+
+
 def archive_shipments(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Unpack the trade files in the lake's archives into a stored table of shipments.
 

@@ -1 +1,2 @@
-SELECT id, name, 'raw/' || name AS lake_path FROM file_ledger WHERE status = 'staged'
+SELECT id, name, CASE WHEN ${safe_name} THEN 'raw/' || name END AS lake_path
+FROM file_ledger WHERE status = 'staged'

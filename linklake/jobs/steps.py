@@ -45,7 +45,8 @@ def first_wins_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def serial_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the unseen names the ids that they would get in the ledger."""
     known = read_table(spark, data_dir, "file_ledger")
-    numbered = ledger.number_new_links(dataset.selected_links(spark, data_dir), known, SCRAPE_ORDER)
+    offers, (last_id,) = dataset.selected_links(spark, data_dir), known.agg(F.max("id")).first()
+    numbered = ledger.number_new_links(offers, known, last_id or 0, SCRAPE_ORDER)
     return numbered.select("id", "name", *SCRAPE_ORDER)
 
 
@@ -80,8 +81,8 @@ def status_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the key under which each waiting row would be published."""
-    key = names.lake_key(F.col("name")).alias("lake_path")
+    """Show the key under which each waiting row would be published; an unsafe name has none."""
+    key = F.when(names.is_safe_name(F.col("name")), names.lake_key(F.col("name"))).alias("lake_path")
     return status_filter(spark, data_dir).select("id", "name", key)
 
 

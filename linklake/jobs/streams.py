@@ -93,7 +93,8 @@ def stream_transfer_windows(
     """
     folder = _stream_folder(spark, root, "hourly")
     table = monitors.hourly_table(spark, location(folder, "table"))
-    start = partial(monitors.start_hourly, table=table)
+    counted = monitors.attempts_table(spark, location(folder, "attempts"))
+    start = partial(monitors.start_hourly, table=table, counted=counted)
     replay(read_table(spark, data_dir, "transfer_log"), F.col("attempt_id"), folder, start)
     return table.read()
 

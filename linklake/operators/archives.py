@@ -4,9 +4,10 @@ An archive is sound if it starts with `PK`, its directory can be read and every
 its recorded size and CRC-32. Members are unpacked a chunk at a time, so their size is no concern.
 """
 
+import codecs
 import io
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import nullcontext
 from functools import partial
 from itertools import batched
@@ -15,12 +16,14 @@ from typing import BinaryIO, NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from linklake.common.partitions import spread_if_small
 from linklake.common.rows import map_rows
 from linklake.functions.content import ZIP_MAGIC, looks_like_zip
 from linklake.sources.files import FileStore
-from linklake.sources.folder import CHUNK_BYTES, PRESENT, Files, measure
+from linklake.sources.folder import CHUNK_BYTES, PRESENT, UNREADABLE, Files, measure
 
 VALID = "valid"
 
@@ -41,11 +44,11 @@ class Member(NamedTuple):
 
 
 def inspect_stored_archives(rows: DataFrame, store: FileStore, key: str) -> DataFrame:
-    """Add the `verdict` on each row's file, and the `members` of a valid one.
+    """Add the `state` of each row's file, the `verdict` on it, and the `members` of a valid one.
 
     The verdict is `no_file`, `empty`, `not_zip`, `corrupt` or `valid`.
     """
-    return store.examine(rows, key, _INSPECTION, _inspect_stored)
+    return store.examine(rows, key, f"state string, {_INSPECTION}", _inspect_stored)
 
 
 def inspect_packed_archives(objects: DataFrame) -> DataFrame:
@@ -69,21 +72,18 @@ def read_member_lines(objects: DataFrame, key: str, suffix: str) -> DataFrame:
 
     A line has its archive's `key`, its member's `member_no` and `sha256`, and a `line_no` from 1.
     """
-    schema = f"{key} string, member_no int, sha256 string, line_no bigint, line string"
-    types = [pa.string(), pa.int32(), pa.string(), pa.int64(), pa.string()]
-    names = [key, "member_no", "sha256", "line_no", "line"]
+    archives = _likely_archives(objects.select(key, "content"))
+    columns = "member_no int, sha256 string, line_no bigint, line string"
+    return _unpacked(archives, key, columns, partial(_member_lines, suffix=suffix))
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lines = (
-            (path, *line)
-            for batch in batches
-            for path, content in zip(batch[key].to_pylist(), batch["content"], strict=True)
-            for line in _member_lines(io.BytesIO(content.as_py()), suffix)
-        )
-        for rows in batched(lines, _LINES_PER_BATCH):
-            yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names)
 
-    return _likely_archives(objects.select(key, "content")).mapInArrow(unpack, schema)
+def read_member_records(archives: DataFrame, key: str, suffix: str) -> DataFrame:
+    """Like `read_member_lines`, but only each non-empty line's exact text, as `record`.
+
+    A member that isn't UTF-8 is read as ISO-8859-1. Only a line feed ends a line, and one carriage
+    return at a line's end is dropped.
+    """
+    return _unpacked(archives, key, "record string", partial(_member_records, suffix=suffix))
 
 
 def inspect_archive(file: BinaryIO) -> tuple[str, list[Member] | None]:
@@ -112,28 +112,67 @@ def _likely_archives(objects: DataFrame) -> DataFrame:
     return spread_if_small(objects.where(looks_like_zip(F.col("content"))))
 
 
-def _member_lines(file: BinaryIO, suffix: str) -> Iterator[tuple[int, str, int, str]]:
-    """The whole archive is checked first, so a damaged one gives no lines at all."""
+def _unpacked(
+    archives: DataFrame, key: str, columns: str, rows_of: Callable[[BinaryIO], Iterator[tuple]]
+) -> DataFrame:
+    schema = StructType.fromDDL(f"{key} string, {columns}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines = (
+            (path, *line)
+            for batch in batches
+            for path, content in zip(batch[key].to_pylist(), batch["content"], strict=True)
+            for line in rows_of(io.BytesIO(content.as_py() or b""))
+        )
+        for rows in batched(lines, _LINES_PER_BATCH):
+            yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
+
+    return archives.select(key, "content").mapInArrow(unpack, schema)
+
+
+def _open_members(file: BinaryIO, suffix: str) -> Iterator[tuple[Member, BinaryIO]]:
+    """The whole archive is checked first, so a damaged one gives no members at all."""
     _, members = inspect_archive(file)
     wanted = [member for member in members or [] if member.member_name.lower().endswith(suffix)]
     if not wanted:
         return
     with zipfile.ZipFile(file) as archive:
         for member in wanted:
-            stream = archive.open(archive.infolist()[member.member_no - 1])
-            with io.TextIOWrapper(stream, "utf-8", errors="replace") as text:
-                for line_no, line in enumerate(text, 1):
-                    yield member.member_no, member.sha256, line_no, line.removesuffix("\n")
+            with archive.open(archive.infolist()[member.member_no - 1]) as stream:
+                yield member, stream
+
+
+def _member_lines(file: BinaryIO, suffix: str) -> Iterator[tuple[int, str, int, str]]:
+    for member, stream in _open_members(file, suffix):
+        for line_no, line in enumerate(io.TextIOWrapper(stream, "utf-8", errors="replace"), 1):
+            yield member.member_no, member.sha256, line_no, line.removesuffix("\n")
+
+
+def _member_records(file: BinaryIO, suffix: str) -> Iterator[tuple[str]]:
+    for _, stream in _open_members(file, suffix):
+        encoding = "utf-8" if _is_utf8(stream) else "iso-8859-1"
+        stream.seek(0)
+        for line in stream:
+            if record := line.removesuffix(b"\n").removesuffix(b"\r"):
+                yield (record.decode(encoding),)
+
+
+def _is_utf8(stream: BinaryIO) -> bool:
+    try:
+        return all(codecs.iterdecode(iter(partial(stream.read, CHUNK_BYTES), b""), "utf-8"))
+    except UnicodeDecodeError:
+        return False
 
 
-def _inspect_stored(folder: Files, key: str | None) -> tuple[str, list[Member] | None]:
-    if folder.state(key) != PRESENT:
-        return "no_file", None
+def _inspect_stored(folder: Files, key: str | None) -> tuple[str, str, list[Member] | None]:
+    if (state := folder.state(key)) != PRESENT:
+        return state, "no_file", None
     try:
         with folder.open(key) as file:
-            return inspect_archive(_buffered(file))
+            return state, *inspect_archive(_buffered(file))
     except OSError:
-        return "no_file", None
+        return UNREADABLE, "no_file", None
 
 
 def _buffered(file: pa.NativeFile) -> BinaryIO:

@@ -67,23 +67,23 @@ def with_ledger_defaults(
 
 
 def number_new_links(
-    links: DataFrame, ledger: DataFrame, order: Sequence[str] = PAGE_ORDER
+    links: DataFrame, ledger: DataFrame, last_id: int, order: Sequence[str] = PAGE_ORDER
 ) -> DataFrame:
-    """The first link of each unseen name, with the `id` that it gets in the ledger."""
-    last = ledger.select("id").orderBy(F.desc("id")).first()
+    """The first link of each unseen name, with the `id` after `last_id` that it gets."""
     unseen = unregistered(first_link_per_name(links, order), ledger)
-    return number_rows(unseen, order, "id", after=last.id if last else 0, as_table=True)
+    return number_rows(unseen, order, "id", after=last_id, as_table=True)
 
 
 def new_rows(
     links: DataFrame,
     ledger: DataFrame,
+    last_id: int,
     run_at: datetime,
     order: Sequence[str] = PAGE_ORDER,
     staging_prefix: str = names.STAGING_PREFIX,
 ) -> DataFrame:
     """The rows that registering `links` adds to the ledger, with their `order` columns."""
-    numbered = number_new_links(links, ledger, order)
+    numbered = number_new_links(links, ledger, last_id, order)
     return with_ledger_defaults(numbered, run_at, staging_prefix).select(*LEDGER_COLUMNS, *order)
 
 

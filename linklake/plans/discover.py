@@ -6,7 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linklake.common.scratch import materialize_counted
-from linklake.operators.links import END_ID, PAGE_ORDER, START_ID, in_range, list_links, parse_pages
+from linklake.operators.links import (
+    END_ID,
+    PAGE_ORDER,
+    START_ID,
+    in_range,
+    is_link,
+    list_links,
+    parse_pages,
+)
+from linklake.plans.visits import PageCounts
 from linklake.sources.web import Web
 
 log = logging.getLogger(__name__)
@@ -27,23 +36,43 @@ def page_links(
     return _marked(list_links(parsed, F.lit(base)), in_range(start_id, end_id))
 
 
-def watched_links(
+def visit_watched(
     watch_list: DataFrame,
     web: Web,
     start_id: int = START_ID,
     end_id: int = END_ID,
     base: str | None = None,
 ) -> DataFrame:
-    """Like `page_links` after fetching the watched pages, with each `watch_id` as `page_id`.
+    """Fetch and parse the watched pages: a row for each, with its receipt and its `anchors`.
 
-    The arguments apply where a page has no setting of its own. A page that can't be fetched has
-    no links.
+    The arguments apply where a page has no setting of its own. A page that can't be fetched has an
+    `error` and no anchors.
     """
-    pages = web.read_pages(watch_list.fillna({"start_id": start_id, "end_id": end_id}))
-    parsed = parse_pages(pages.withColumnRenamed("watch_id", "page_id"), distinct=False)
-    links = list_links(parsed, F.coalesce("base_url", F.lit(base)))
-    return _marked(links, in_range(F.col("start_id"), F.col("end_id")))
+    pages = web.read_pages(watch_list.fillna({"start_id": start_id, "end_id": end_id})).withColumns(
+        {
+            "base_url": F.coalesce("base_url", F.lit(base)),
+            "n_bytes": F.octet_length("html").cast("bigint"),
+        }
+    )
+    return parse_pages(pages.withColumnRenamed("watch_id", "page_id"), distinct=False, spread=False)
 
 
-def _marked(links: DataFrame, selected: Column) -> DataFrame:
-    return links.select(*PAGE_ORDER, "name", "url", "page_url", selected.alias("selected"))
+def save_visits(visits: DataFrame, path: str) -> tuple[DataFrame, int, PageCounts]:
+    """Store the visits of a run. Returns the stored table, its number of links and of pages."""
+    links = F.filter("anchors", lambda anchor: is_link(anchor["href"], anchor["label"]))
+    counts = {"n_links": F.zeroifnull(F.sum(F.size(links))), "n_failed": F.count("error")}
+    stored, totals = materialize_counted(visits, path, **counts)
+    pages = PageCounts(totals["n_rows"], totals["n_failed"])
+    pages.report()
+    log.info("Found %d links", totals["n_links"])
+    return stored, totals["n_links"], pages
+
+
+def visited_links(visits: DataFrame) -> DataFrame:
+    """Like `page_links` for stored visits, with each `watch_id` as `page_id` and `scraped_at`."""
+    links = list_links(visits, F.col("base_url"))
+    return _marked(links, in_range(F.col("start_id"), F.col("end_id")), "scraped_at")
+
+
+def _marked(links: DataFrame, selected: Column, *others: str) -> DataFrame:
+    return links.select(*PAGE_ORDER, "name", "url", "page_url", selected.alias("selected"), *others)

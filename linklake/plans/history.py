@@ -3,7 +3,7 @@
 Runs keep their links and receipts anyway, so this history costs them nothing more.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,11 +12,12 @@ from linklake.common.joins import lookup
 from linklake.common.ordering import number_rows
 from linklake.functions.statuses import MISSING, UPLOADED, or_none
 from linklake.functions.urls import host
+from linklake.plans.discover import visited_links
 from linklake.plans.workspace import Workspace
-from linklake.schemas import LINK_FEED, RUN_LINKS, TRANSFER_LOG
+from linklake.schemas import LINK_FEED, RUN_LINKS, RUN_VISITS, TRANSFER_LOG
 from linklake.sources.datasets import write_table
 from linklake.sources.transfers import read_receipts
-from linklake.sources.web import failure_cause
+from linklake.sources.web import logged_error
 
 
 def download_receipts(workspace: Workspace) -> DataFrame:
@@ -25,18 +26,29 @@ def download_receipts(workspace: Workspace) -> DataFrame:
     return read_receipts(workspace.spark, journals, "name string, url string")
 
 
+def page_receipts(workspace: Workspace) -> DataFrame:
+    """The `url`, status, `error` and size in UTF-8 of every page that runs have asked for."""
+    visits = _stored(workspace, "visits", RUN_VISITS)
+    return visits.selectExpr(
+        "page_url AS url", "scraped_at AS started_at", "http_status", "n_bytes", "error"
+    )
+
+
 def transfer_log(workspace: Workspace) -> DataFrame:
-    """Every download and upload as a row of a transfer log, numbered in order of start.
+    """Every page, download and upload as a row of a transfer log, numbered in order of start.
 
-    A status is only known for a request that failed with one, and a host only for a download.
+    A download has a status only if it failed with one, and an upload has no host.
     """
     error = F.col("error")
+    pages = page_receipts(workspace).withColumns(
+        {"step": F.lit("page"), "host": host(F.col("url")), "error": logged_error(error)}
+    )
     downloads = download_receipts(workspace).withColumns(
         {
             "step": F.lit("download"),
             "host": host(F.col("url")),
             "http_status": F.regexp_substr(error, F.lit(r"(?<=: HTTP )\d{3}$")).cast("int"),
-            "error": _kind_of_failure(error),
+            "error": logged_error(error),
         }
     )
     outcome, journals = F.col("outcome"), workspace.journals("upload")
@@ -48,15 +60,16 @@ def transfer_log(workspace: Workspace) -> DataFrame:
         }
     )
     # A restarted run stores again the receipts that it takes from the journal.
-    attempts = downloads.unionByName(uploads, allowMissingColumns=True).distinct()
-    numbered = number_rows(attempts, ["started_at", "step", "name"], "attempt_id")
+    transfers = downloads.unionByName(uploads, allowMissingColumns=True)
+    attempts = transfers.unionByName(pages, allowMissingColumns=True).distinct()
+    numbered = number_rows(attempts, ["started_at", "step", "name", "url"], "attempt_id")
     return numbered.select(StructType.fromDDL(TRANSFER_LOG).names)
 
 
 def link_feed(workspace: Workspace) -> DataFrame:
     """The links of all runs as a link feed, in which each page of each run is a scrape."""
-    reader = workspace.spark.read.schema(RUN_LINKS).option("recursiveFileLookup", True)
-    links = reader.parquet(*filter(storage.exists, [workspace.records("links")]))
+    fetched = visited_links(_stored(workspace, "visits", RUN_VISITS))
+    links = _stored(workspace, "links", RUN_LINKS).unionByName(fetched)
     visit = ["scraped_at", "page_id"]
     scrapes = number_rows(links.select(visit).distinct(), visit, "scrape_id")
     return (
@@ -73,16 +86,6 @@ def export_history(workspace: Workspace, data_dir: str) -> None:
     write_table(transfer_log(workspace), data_dir, "transfer_log")
 
 
-def _kind_of_failure(error: Column) -> Column:
-    """A download's error in the words of a transfer log."""
-    cause = failure_cause(error)
-    no_answer = (
-        F.when(error.rlike("(?i)timeout"), "timeout")
-        .when(error.rlike("InvalidURL|InvalidSchema|MissingSchema"), "invalid_url")
-        .otherwise("connection")
-    )
-    return (
-        F.when(cause.isin("client", "server"), "http")
-        .when(cause.isin("transport", "unrecorded"), no_answer)
-        .when(error.isNotNull(), "write")
-    )
+def _stored(workspace: Workspace, kind: str, schema: str) -> DataFrame:
+    reader = workspace.spark.read.schema(schema).option("recursiveFileLookup", True)
+    return reader.parquet(*filter(storage.exists, [workspace.records(kind)]))

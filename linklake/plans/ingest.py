@@ -4,7 +4,7 @@ Every run can be repeated and restarted. A name that the ledger has is never fet
 transfers that a stopped run finished are taken from its journal.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
@@ -15,11 +15,17 @@ from pyspark.sql import functions as F
 from linklake.common.scratch import materialize
 from linklake.functions.names import staging_path
 from linklake.functions.times import time_literal, utc_now
-from linklake.operators.ledger import backlog
 from linklake.operators.links import END_ID, SCRAPE_ORDER, START_ID, in_range
-from linklake.plans.discover import page_links, save_links, watched_links
+from linklake.plans.discover import (
+    page_links,
+    save_links,
+    save_visits,
+    visit_watched,
+    visited_links,
+)
 from linklake.plans.publish import Published, publish_backlog
 from linklake.plans.stage import Staged, stage_links
+from linklake.plans.visits import PageCounts
 from linklake.plans.workspace import Workspace
 from linklake.sources.web import Web
 
@@ -42,11 +48,15 @@ class RunOptions:
 
 
 class RunReport(NamedTuple):
-    """What a run did. `discovered` counts links before the range and before de-duplication."""
+    """What a run did. `discovered` counts links before the range and before de-duplication.
+
+    `pages` counts those that the run fetched itself.
+    """
 
     discovered: int
     staged: Staged
     published: Published
+    pages: PageCounts = PageCounts(0, 0)
 
     def counts(self) -> dict[str, int]:
         """Links found, files downloaded and files uploaded."""
@@ -60,17 +70,21 @@ class RunReport(NamedTuple):
 def ingest_watch_list(
     workspace: Workspace, watch_list: DataFrame, web: Web, options: RunOptions = RunOptions()
 ) -> RunReport:
-    """Fetch the watched pages and collect the files that they offer."""
-    links = watched_links(watch_list, web, options.start_id, options.end_id, options.base)
-    return _ingest(workspace, links, web, options)
+    """Fetch the watched pages, keep a receipt for each, and collect the files that they offer."""
+    options = replace(options, run_at=options.run_at or utc_now())
+    visits = visit_watched(watch_list, web, options.start_id, options.end_id, options.base)
+    visits, discovered, pages = save_visits(_dated(visits, options), workspace.new_record("visits"))
+    return RunReport(discovered, *_collect(workspace, visited_links(visits), web, options), pages)
 
 
 def ingest_pages(
     workspace: Workspace, pages: DataFrame, web: Web, options: RunOptions = RunOptions()
 ) -> RunReport:
     """Collect the files offered by pages that were fetched or rendered beforehand."""
+    options = replace(options, run_at=options.run_at or utc_now())
     links = page_links(pages, options.start_id, options.end_id, options.base)
-    return _ingest(workspace, links, web, options)
+    links, discovered = save_links(_dated(links, options), workspace.new_record("links"))
+    return RunReport(discovered, *_collect(workspace, links, web, options))
 
 
 def ingest_by_day(
@@ -114,12 +128,15 @@ def ingest_by_day(
     return materialize(by_day, workspace.new_record("runs"))
 
 
-def _ingest(workspace: Workspace, links: DataFrame, web: Web, options: RunOptions) -> RunReport:
-    run_at = options.run_at or utc_now()
-    links = links.withColumn("scraped_at", time_literal(run_at))
-    links, discovered = save_links(links, workspace.new_record("links"))
-    staged = stage_links(workspace, links.where("selected"), web, run_at=run_at)
-    return RunReport(discovered, staged, publish_backlog(workspace, options.name_prefix))
+def _dated(found: DataFrame, options: RunOptions) -> DataFrame:
+    return found.withColumn("scraped_at", time_literal(options.run_at))
+
+
+def _collect(
+    workspace: Workspace, links: DataFrame, web: Web, options: RunOptions
+) -> tuple[Staged, Published]:
+    staged = stage_links(workspace, links.where("selected"), web, run_at=options.run_at)
+    return staged, publish_backlog(workspace, options.name_prefix)
 
 
 def _links_per_day(links: DataFrame) -> DataFrame:
@@ -139,4 +156,4 @@ def _backlog_can_be_overwritten(workspace: Workspace) -> bool:
     is_foreign = (named_by_path != F.col("name")) & (
         path == staging_path(named_by_path, workspace.staging_prefix)
     )
-    return not backlog(workspace.ledger.read()).where(is_foreign).isEmpty()
+    return not workspace.backlog().where(is_foreign).isEmpty()

@@ -90,6 +90,6 @@ def _new_rows(
 ) -> tuple[DataFrame, int]:
     """The rows to add, and the version of the ledger in which their names and ids are new."""
     workspace.create()
-    version = workspace.ledger.version()
-    known = workspace.ledger.read_unmerged().select("id", "name")
-    return new_rows(links, known, run_at or utc_now(), order, workspace.staging_prefix), version
+    version, _, last_id = workspace.ledger.head()
+    known, prefix = workspace.ledger.read_unmerged().select("name"), workspace.staging_prefix
+    return new_rows(links, known, last_id or 0, run_at or utc_now(), order, prefix), version

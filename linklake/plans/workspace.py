@@ -3,14 +3,19 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from linklake.common.storage import list_folder, location, unique_name
+from linklake.common.storage import connect_s3, is_s3, list_folder, location, unique_name
 from linklake.functions.names import KEY_PREFIX, STAGING_PREFIX
+from linklake.functions.statuses import STAGED
+from linklake.operators.ledger import backlog
 from linklake.schemas import LEDGER
 from linklake.sources.files import FileStore
 from linklake.sources.tables import VersionedTable
 
+# Nearly all rows are settled for good, so a run looks for work only among the others.
+_LEDGER_PART = f"if(status <=> '{STAGED}', 'waiting', 'settled')"
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -38,13 +43,25 @@ class Workspace:
         lake_root: str | None = None,
         staging_prefix: str = STAGING_PREFIX,
         key_prefix: str = KEY_PREFIX,
+        endpoint: str | None = None,
+        region: str | None = None,
     ) -> Self:
-        """The workspace under `root`. Each of its three parts may be put elsewhere."""
+        """The workspace under `root`. Each of its three parts may be put elsewhere.
+
+        `endpoint` and `region` say where the files of a staging area or lake in S3 go. Tables are
+        written by Spark, which takes both from its own `fs.s3a` settings.
+        """
+
+        def store(uri: str) -> FileStore:
+            is_set = is_s3(uri) and (endpoint or region)
+            return FileStore(uri, filesystem=connect_s3(endpoint, region) if is_set else None)
+
+        ledger_root = ledger_root or location(root, "ledger")
         return cls(
             location(root),
-            VersionedTable(spark, ledger_root or location(root, "ledger"), LEDGER, ("id",)),
-            FileStore(staging_root or location(root, "landing")),
-            FileStore(lake_root or location(root, "lake")),
+            VersionedTable(spark, ledger_root, LEDGER, ("id",), part=_LEDGER_PART, serial="id"),
+            store(staging_root or location(root, "landing")),
+            store(lake_root or location(root, "lake")),
             staging_prefix,
             key_prefix,
         )
@@ -60,6 +77,10 @@ class Workspace:
         self.staging.create()
         self.lake.create()
 
+    def backlog(self, name_prefix: str | None = None) -> DataFrame:
+        """The ledger's staged rows, or those that match a prefix pattern. No others are read."""
+        return backlog(self.ledger.read(["waiting"]), name_prefix)
+
     def journal(self, step: str) -> str:
         """The journal of a step's transfers since the ledger last changed.
 

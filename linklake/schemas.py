@@ -45,4 +45,11 @@ RUN_LINKS = (
     "scraped_at timestamp_ntz"
 )
 
+# What a run keeps of each page that it has asked for.
+RUN_VISITS = (
+    "page_id bigint, page_url string, base_url string, start_id int, end_id int, http_status int, "
+    "error string, n_bytes bigint, anchors array<struct<href: string, label: string>>, "
+    "scraped_at timestamp_ntz"
+)
+
 LEDGER_COLUMNS = ("id", "name", "url", "download_date", "status", "staging_path", "lake_path")

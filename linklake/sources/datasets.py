@@ -16,6 +16,7 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def write_table(rows: DataFrame, data_dir: str, table: str) -> None:
-    """Add a table to a dataset that doesn't have it yet."""
-    rows.to(StructType.fromDDL(TABLES[table])).write.parquet(f"{data_dir}/{table}.parquet")
+def write_table(rows: DataFrame, data_dir: str, table: str, append: bool = False) -> None:
+    """Add a table to a dataset that doesn't have it yet, or `append` rows to one."""
+    declared = rows.to(StructType.fromDDL(TABLES[table]))
+    declared.write.parquet(f"{data_dir}/{table}.parquet", mode="append" if append else "error")

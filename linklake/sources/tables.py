@@ -11,18 +11,21 @@ A change writes only its own rows, and nothing is ever deleted. A table is meant
 at a time; a writer that finds another's change just before setting its marker gives up.
 """
 
+import json
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linklake.common import storage
 from linklake.common.joins import lookup
+from linklake.sources.folder import Folder
 
-_FOLDER = re.compile(r"(\d{10})-(snapshot|append|upsert)")
+_FOLDER = re.compile(r"\d{10}-(snapshot|append|upsert)")
 _MARKER = "_COMMITTED"
 _VERSION = "_version"
 
@@ -31,18 +34,21 @@ class ConcurrentChange(RuntimeError):
     """Another writer changed the table while this change was being prepared."""
 
 
-class _Change(NamedTuple):
+class Head(NamedTuple):
+    """What a marker holds: the `version`, the rows in each folder in use, and the `highest` id."""
+
     version: int
-    kind: str
-    path: str
+    folders: dict[str, int]
+    highest: int | None
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """A table under `root` with one row per `key`.
 
-    After `max_changes` appends and upserts they are folded into a new snapshot, so that reading
-    never has to merge more than that.
+    `part` is SQL for a plain word or number by which rows are partitioned. The highest value of the
+    column `serial` is kept at hand. Beyond `max_changes` folders, the latest are merged with each
+    other. An older one joins in only once they have half its size, so a row is rewritten rarely.
     """
 
     spark: SparkSession
@@ -50,51 +56,45 @@ class VersionedTable:
     schema: str
     key: tuple[str, ...]
     max_changes: int = 16
+    part: str | None = None
+    serial: str | None = None
+
+    def head(self) -> Head:
+        """The last committed state."""
+        markers = (storage.location(self.root, name, _MARKER) for name in self._folders()[::-1])
+        last = next(filter(storage.exists, markers), None)
+        return Head(**json.loads(storage.read_bytes(last))) if last else Head(0, {}, None)
 
     def version(self) -> int:
         """The number of the last committed change; 0 if the table doesn't exist."""
-        current = self._current()
-        return current[-1].version if current else 0
+        return self.head().version
 
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
         if not self.version():
             self.replace(self.read())
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later changes don't affect the returned DataFrame."""
-        current = self._current()
-        rows = self._scan([change for change in current if change.kind != "upsert"], self.schema)
-        upserts = [change for change in current if change.kind == "upsert"]
-        if not upserts:
-            return rows
-        changed = self._scan_with_versions(upserts)
-        unchanged = rows.join(changed.select(*self.key), list(self.key), "left_anti")
-        newest = self._newest(changed) if len(upserts) > 1 else changed.drop(_VERSION)
-        return unchanged.unionByName(newest).select(rows.columns)
-
-    def updated_by(self, changes: DataFrame, on: str) -> DataFrame:
-        """The rows that match `changes`, with its columns in place of their own, ready to upsert.
-
-        `changes` has one row per value of `on`, a column that upserts never alter. So rows can be
-        matched first, and only those have their versions merged.
-        """
-        current = self._current()
-        stored = self._scan_with_versions(current).drop(*changes.drop(on).columns)
-        matched = lookup(stored, changes, on, "inner")
-        has_upserts = any(change.kind == "upsert" for change in current)
-        return self._newest(matched) if has_upserts else matched.drop(_VERSION)
+    def read(self, parts: Iterable | None = None) -> DataFrame:
+        """The rows as of now, or those of some `parts`. Later changes don't affect the result."""
+        return self._merged(list(self.head().folders), parts)
 
     def read_unmerged(self) -> DataFrame:
         """The rows together with some that they have replaced.
 
         This is a plain scan, and enough to learn the values of columns that upserts never change.
         """
-        return self._scan(self._current(), self.schema)
+        return self._scan(self.head().folders).drop(_VERSION)
+
+    def updated_by(self, changes: DataFrame, on: str) -> DataFrame:
+        """The rows that match `changes`, with its columns in place of their own, ready to upsert.
+
+        `changes` has one row per value of `on`.
+        """
+        return lookup(self.read().drop(*changes.drop(on).columns), changes, on, "inner")
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
-        self._commit(rows, "snapshot")
+        self._commit(rows, "snapshot", Head(self.version(), {}, None))
 
     def append(self, rows: DataFrame, based_on: int | None = None) -> None:
         """Add rows whose keys the table doesn't have.
@@ -102,66 +102,63 @@ class VersionedTable:
         `based_on` is the version in which the keys were found to be new. If the table has changed
         since, they may not be any more, and nothing is added.
         """
-        self._commit(rows, "append", based_on)
+        head = self.head()
+        self._commit(rows, "append", head if based_on is None else head._replace(version=based_on))
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows or replace those with the same key. `rows` holds each key at most once."""
-        self._commit(rows, "upsert")
+        self._commit(rows, "upsert", self.head())
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer reads, for a retention policy to remove."""
-        current = self._current()
-        version = current[-1].version if current else 0
-        return [
-            change.path
-            for change in self._changes()
-            if change.version < version and change not in current
-        ]
-
-    def _commit(self, rows: DataFrame, kind: str, based_on: int | None = None) -> None:
-        based_on = self.version() if based_on is None else based_on
-        # Numbers of unfinished changes are skipped, so what a crash left is never written into.
-        version = max((change.version for change in self._changes()), default=0) + 1
-        path = storage.location(self.root, f"{version:010d}-{kind}")
-        declared = StructType.fromDDL(self.schema)
-        rows = rows.select(declared.names).to(declared)
-        if kind == "upsert":
-            rows = rows.withColumn(_VERSION, F.lit(version).cast("bigint"))
-        rows.write.parquet(path)
-        if self.version() != based_on:
-            raise ConcurrentChange(f"{self.root} has changed since version {based_on}.")
-        storage.write_bytes(f"{path}/{_MARKER}", b"")
-        if sum(change.kind != "snapshot" for change in self._current()) >= self.max_changes:
-            self.replace(self.read())
+        in_use = self.head().folders
+        older = (name for name in self._folders() if name < max(in_use, default=""))
+        return [storage.location(self.root, name) for name in older if name not in in_use]
 
-    def _changes(self) -> list[_Change]:
-        names = (_FOLDER.fullmatch(entry.base_name) for entry in storage.list_folder(self.root))
-        return [
-            _Change(int(name[1]), name[2], storage.location(self.root, name[0]))
-            for name in names
-            if name
-        ]
-
-    def _current(self) -> list[_Change]:
-        """The last committed snapshot and the committed changes after it, oldest first."""
-        current = []
-        for change in reversed(self._changes()):
-            if storage.exists(f"{change.path}/{_MARKER}"):
-                current.append(change)
-                if change.kind == "snapshot":
-                    break
-        return current[::-1]
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        row = F.max_by(F.struct(*versions.drop(_VERSION).columns), F.zeroifnull(_VERSION))
-        return versions.groupBy(*self.key).agg(row.alias("row")).select("row.*")
-
-    def _scan_with_versions(self, changes: list[_Change]) -> DataFrame:
-        """Only upserts store their version. Any other row comes before them, and has null."""
-        return self._scan(changes, f"{self.schema}, {_VERSION} bigint")
-
-    def _scan(self, changes: list[_Change], schema: str) -> DataFrame:
-        if not changes:
+    def _commit(self, rows: DataFrame, kind: str, onto: Head) -> None:
+        # Numbers of unfinished changes are skipped, so what a crash left is never written into.
+        version = int(max(self._folders(), default="0")[:10]) + 1
+        name, declared = f"{version:010d}-{kind}", StructType.fromDDL(self.schema)
+        highest = F.greatest(F.max(self.serial or F.lit(None)), F.lit(onto.highest).cast("bigint"))
+        totals, path = Observation(), storage.location(self.root, name)
+        rows = rows.select(declared.names).to(declared).withColumn(_VERSION, F.expr(f"{version}L"))
+        rows = rows.observe(totals, F.count("*").alias("n_rows"), highest.alias("highest"))
+        parts = {"part": F.expr(self.part)} if self.part else {}
+        rows.withColumns(parts).write.parquet(path, partitionBy=list(parts))
+        if self.version() != onto.version:
+            raise ConcurrentChange(f"{self.root} has changed since version {onto.version}.")
+
+        head = Head(version, onto.folders | {name: totals.get["n_rows"]}, totals.get["highest"])
+        Folder(path, "_partial").write(_MARKER, [json.dumps(head._asdict()).encode()])
+        if sum(not name.endswith("snapshot") for name in head.folders) >= self.max_changes:
+            self._merge_latest(head)
+
+    def _merge_latest(self, head: Head) -> None:
+        names, sizes = list(head.folders), list(head.folders.values())
+        outgrown = (n for n in range(len(names) // 2) if sizes[n] <= 2 * sum(sizes[n + 1 :]))
+        n_kept = next(outgrown, max(len(names) // 2 - 1, 0))
+        kept = head._replace(folders=dict(zip(names[:n_kept], sizes)))
+        self._commit(self._merged(names[n_kept:]), "upsert" if n_kept else "snapshot", kept)
+
+    def _folders(self) -> list[str]:
+        names = (entry.base_name for entry in storage.list_folder(self.root))
+        return list(filter(_FOLDER.fullmatch, names))
+
+    def _merged(self, folders: list[str], parts: Iterable | None = None) -> DataFrame:
+        rows = self._scan(folders, parts).alias("row")
+        if upserts := [name for name in folders[1:] if name.endswith("upsert")]:
+            same_key = [f"row.{name} = later.{name}" for name in self.key]
+            replaces = F.expr(" AND ".join([*same_key, f"row.{_VERSION} < later.{_VERSION}"]))
+            rows = rows.join(self._scan(upserts).alias("later"), replaces, "left_anti")
+        return rows.drop(_VERSION)
+
+    def _scan(self, folders: Iterable[str], parts: Iterable | None = None) -> DataFrame:
+        paths = [storage.location(self.root, name) for name in folders]
+        if parts is not None:
+            wanted = [f"{path}/part={part}" for part in parts for path in paths]
+            paths = list(filter(storage.exists, wanted))
+        schema = f"{self.schema}, {_VERSION} bigint"
+        if not paths:
             # The limit lets the optimizer see that there are no rows.
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(change.path for change in changes))
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)

@@ -104,3 +104,21 @@ def page_text(html_only: bool) -> Column:
 def failure_cause(error: Column) -> Column:
     """The cause with which an `error` starts."""
     return F.substring_index(error, ":", 1)
+
+
+def logged_error(error: Column) -> Column:
+    """A request's or download's `error` in the words of a transfer log."""
+    cause, detail = failure_cause(error), F.regexp_extract(error, "(?s): (.*)", 1)
+    # The live web names an exception, while a recording uses the log's words already.
+    no_answer = (
+        F.when((cause == "unrecorded") | (detail == "no status"), "connection")
+        .when(~detail.rlike("^[A-Z][A-Za-z]*[a-z]$"), detail)
+        .when(detail.contains("Timeout"), "timeout")
+        .when(detail.isin("InvalidURL", "InvalidSchema", "MissingSchema"), "invalid_url")
+        .otherwise("connection")
+    )
+    return (
+        F.when(cause.isin("client", "server"), "http")
+        .when(cause.isin("transport", "unrecorded"), no_answer)
+        .when(error.isNotNull(), "write")
+    )

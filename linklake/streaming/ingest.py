@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linklake.common.joins import lookup, lookup_content
+from linklake.common.joins import lookup, lookup_content, rows_with_keys
 from linklake.common.scratch import materialize
+from linklake.functions.content import byte_length, sha256
 from linklake.functions.names import KEY_PREFIX, is_safe_name, lake_key
 from linklake.functions.statuses import ERROR, UPLOADED
 from linklake.operators.ledger import backlog
@@ -52,26 +53,43 @@ def start_publish_arrivals(
 ) -> StreamingQuery:
     """Publish a stream of `staging_path` and `content` for the staged rows that await them.
 
-    Files that no staged row records are passed over, and rows that share a name and a path share
-    one copy. The ledger is read as it is at the start, and is not changed.
+    Files that no staged row records are passed over. Of the files that come for one name, the lake
+    keeps that of the row with the highest id, in whatever order they come. The ledger is read once,
+    at the start, and is not changed.
     """
-    file = ["name", "staging_path"]
-    waiting = backlog(ledger).select("id", *file)
-    name, is_copied = F.col("name"), F.col("error").isNull()
-    key = F.when(is_safe_name(name), lake_key(name, key_prefix))
-    awaited = materialize(waiting.select(*file).distinct().withColumn("key", key))
+    waiting = materialize(backlog(ledger).select("id", "name", "staging_path"))
+    name, content = F.col("name"), F.col("content")
+    key = F.when(is_safe_name(name) & F.isnotnull("sha256"), lake_key(name, key_prefix))
 
     def publish(batch: DataFrame) -> None:
-        arrived = batch.select("staging_path", "content")
-        work = lookup_content(awaited, arrived, "staging_path", "inner")
+        measures = byte_length(content).alias("n_bytes"), sha256(content).alias("sha256")
+        measured = batch.select("staging_path", *measures).dropDuplicates(["staging_path"])
+        rows = materialize(lookup(waiting, measured, "staging_path", "inner").withColumn("key", key))
+        work = materialize(_last_files(rows.where("key IS NOT NULL"), receipts.read_unmerged()))
+        work = lookup_content(work, batch.select("staging_path", content), "staging_path", "inner")
         copies = transfer(work, RowContent(), "staging_path", lake, "key").rows
-        outcomes = copies.dropDuplicates(file).withColumns(
-            {
-                "status": F.when(is_copied, UPLOADED).otherwise(ERROR),
-                "lake_path": F.when(is_copied, F.col("key")),
-            }
+        failures = copies.groupBy("name").agg(F.max("error").alias("error"))
+
+        is_uploaded = F.isnotnull("key") & F.isnull("error")
+        facts = {"lake_path": "key", "n_bytes": "n_bytes", "sha256": "sha256"}
+        receipts.upsert(
+            lookup(rows, failures, "name")
+            .withColumn("status", F.when(is_uploaded, UPLOADED).otherwise(ERROR))
+            .withColumns({fact: F.when(is_uploaded, F.col(facts[fact])) for fact in facts})
         )
-        receipts.upsert(lookup(waiting, outcomes, file, "inner"))
 
     lake.create()
     return run.start(files, publish)
+
+
+def _last_files(arrived: DataFrame, receipts: DataFrame) -> DataFrame:
+    """For each name, the file of its highest id, unless that of a higher one is in the lake."""
+    uploaded = receipts.where(F.col("status") == UPLOADED).select("id", "name")
+    rivals = rows_with_keys(uploaded, arrived.select("name").distinct(), "name")
+    return (
+        arrived.unionByName(rivals, allowMissingColumns=True)
+        .groupBy("name")
+        .agg(F.max(F.struct("id", "staging_path", "key")).alias("last"))
+        .select("name", "last.staging_path", "last.key")
+        .where("key IS NOT NULL")
+    )

@@ -4,14 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linklake.common.joins import lookup
+from linklake.common.joins import lookup, rows_with_keys
 from linklake.common.ordering import Timeline
-from linklake.common.rows import drop_nearby_copies
+from linklake.common.scratch import materialize_counted
 from linklake.sources.tables import VersionedTable
 from linklake.streaming.runner import StreamRun
 
 PUBLISH_WITHIN_HOURS = 24
 
+_WEEK = "unix_date(date(window_start)) div 7"
+
 
 def hourly_table(spark: SparkSession, root: str) -> VersionedTable:
     """Attempts, failures, bytes and the longest time for each clock hour and step."""
@@ -22,26 +24,46 @@ def hourly_table(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, root, schema, ("window_start", "step"))
 
 
-def start_hourly(attempts: DataFrame, run: StreamRun, table: VersionedTable) -> StreamingQuery:
+def attempts_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The attempts counted so far, partitioned by the week in which they started."""
+    schema = (
+        "attempt_id bigint, window_start timestamp_ntz, step string, failed boolean, "
+        "n_bytes bigint, elapsed_ms bigint"
+    )
+    return VersionedTable(spark, root, schema, ("attempt_id",), part=_WEEK)
+
+
+def start_hourly(
+    attempts: DataFrame, run: StreamRun, table: VersionedTable, counted: VersionedTable
+) -> StreamingQuery:
     """Keep `hourly_table` current. Each attempt counts once, however late it comes again.
 
-    That takes one state entry per attempt, which is why `get_session` keeps state in RocksDB.
+    A batch adds its unseen attempts to an `attempts_table` and sums up anew the hours that it
+    touches. Other weeks aren't read, and other hours aren't shuffled.
     """
-    received = F.when(F.col("error").isNull(), F.col("n_bytes"))
-    measured = attempts.select("attempt_id", "started_at", "step", "error", "n_bytes", "elapsed_ms")
-    hours = (
-        drop_nearby_copies(measured, "attempt_id")
-        .dropDuplicates(["attempt_id"])
-        .groupBy(F.window("started_at", "1 hour"), "step")
-        .agg(
-            F.count("*").alias("attempts"),
-            F.count("error").alias("failures"),
-            F.zeroifnull(F.sum(received)).alias("n_bytes"),
-            F.max("elapsed_ms").alias("max_ms"),
+
+    def merge(batch: DataFrame) -> None:
+        weeks = F.collect_set(F.expr(_WEEK))
+        batch, totals = materialize_counted(batch.distinct(), weeks=weeks)
+        hours = batch.select("window_start").distinct()
+        earlier = rows_with_keys(counted.read(totals["weeks"]), hours, "window_start")
+        unseen = batch.join(earlier, "attempt_id", "left_anti")
+        table.upsert(
+            unseen.unionByName(earlier)
+            .groupBy("window_start", "step")
+            .agg(
+                F.count("*").alias("attempts"),
+                F.count_if("failed").alias("failures"),
+                F.zeroifnull(F.sum(F.when(~F.col("failed"), F.col("n_bytes")))).alias("n_bytes"),
+                F.max("elapsed_ms").alias("max_ms"),
+            )
         )
-        .withColumn("window_start", F.col("window.start"))
-    )
-    return run.start(hours, table.upsert, "update")
+        counted.append(unseen)
+
+    hour = F.window("started_at", "1 hour")["start"].alias("window_start")
+    failed = F.isnotnull("error").alias("failed")
+    measured = attempts.select("attempt_id", hour, "step", failed, "n_bytes", "elapsed_ms")
+    return run.start(measured, merge)
 
 
 def matches_table(spark: SparkSession, root: str) -> VersionedTable:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linklake.common.joins import rows_with_keys
+from linklake.common.scratch import materialize
 from linklake.operators.ledger import last_updates
 from linklake.operators.links import SCRAPE_ORDER, parse_pages, with_links
 from linklake.schemas import LEDGER
@@ -48,16 +50,17 @@ def listings_table(spark: SparkSession, root: str) -> VersionedTable:
 def start_listings(captures: DataFrame, run: StreamRun, table: VersionedTable) -> StreamingQuery:
     """Keep `listings_table` current from a stream of captures. Failed visits are ignored.
 
-    Stored captures compete with the batch's without their HTML, and win ties. So only a capture
-    that is its page's newest so far is parsed.
+    The stored captures of the batch's pages compete with it without their HTML, and win ties. So
+    only a capture that is its page's newest so far is parsed, and other pages aren't shuffled.
     """
     capture = F.struct("page_id", "captured_at", "html")
     is_stored = F.col("html").isNull()
 
     def merge(batch: DataFrame) -> None:
         stored = table.read_unmerged().drop("links").withColumnRenamed("page_url", "url")
+        rivals = rows_with_keys(stored, materialize(batch.select("url").distinct()), "url")
         newer = (
-            batch.unionByName(stored, allowMissingColumns=True)
+            batch.unionByName(rivals, allowMissingColumns=True)
             .groupBy("url")
             .agg(F.max_by(capture, F.struct("captured_at", "page_id", is_stored)).alias("newest"))
             .select("url", "newest.*")

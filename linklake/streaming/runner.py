@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,14 +63,14 @@ def replay(
 ) -> None:
     """Backfill a streaming job from a stored table, in order of the non-null number `arrival`.
 
-    All rows are delivered to a new inbox under `folder`, in `batches` parts of about equal size.
-    The stream stops after each part, and resumes from its saved progress for the next.
+    All rows are written to a new inbox under `folder` in one pass, in `batches` parts of about equal
+    size. The stream is shown one more part each time, and resumes from its saved progress.
     """
     shares = [n / batches for n in range(1, batches + 1)]
     ends = sorted(set(table.agg(F.percentile_approx(arrival, shares)).first()[0] or []))[:-1]
-    reached = [F.lit(True), *(arrival > end for end in ends), F.lit(False)]
-
     inbox, run = location(folder, "inbox"), StreamRun(location(folder, "progress"))
-    for this_part, next_part in pairwise(reached):
-        table.where(this_part & ~next_part).write.mode("append").parquet(inbox)
-        start(read_inbox(table.sparkSession, inbox, table.schema), run).awaitTermination()
+    part = sum(((arrival > end).cast("int") for end in ends), F.lit(0))
+    table.withColumn("delivery", part).write.parquet(inbox, "append", partitionBy="delivery")
+    for n_parts in range(1, len(ends) + 2):
+        delivered = f"{inbox}/delivery={{{','.join(map(str, range(n_parts)))}}}"
+        start(read_inbox(table.sparkSession, delivered, table.schema), run).awaitTermination()

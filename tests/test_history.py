@@ -14,7 +14,8 @@ FILES = {"http://h/a": Answer(b"123"), "http://h/b": Answer(b"1"), "http://h/c":
 
 
 def test_two_runs_give_a_dataset_that_the_jobs_can_read(spark, workspace, tmp_path):
-    watch_list = frame(spark, [(7, "http://h/", None, None, None)], WATCH_LIST)
+    watched = [(7, "http://h/", None, None, None), (8, "http://down/", None, None, None)]
+    watch_list = frame(spark, watched, WATCH_LIST)
 
     def run(day, names, **options):
         listing = page(*((name, name) for name in names))
@@ -31,6 +32,10 @@ def test_two_runs_give_a_dataset_that_the_jobs_can_read(spark, workspace, tmp_pa
     assert_rows(
         history.transfer_log(workspace).select("step", "name", "http_status", "n_bytes", "error"),
         [
+            ("page", None, 200, 34, None),
+            ("page", None, 200, 61, None),
+            ("page", None, None, None, "timeout"),
+            ("page", None, None, None, "timeout"),
             ("download", "a", None, 3, None),
             ("download", "b", None, 1, None),
             ("upload", "a", None, 3, None),
@@ -41,7 +46,7 @@ def test_two_runs_give_a_dataset_that_the_jobs_can_read(spark, workspace, tmp_pa
     )
     assert_rows(ledger.outcome_reconcile(spark, data_dir), [])
     health = hosts.host_health(spark, data_dir).groupBy("host").sum("attempts", "timeouts")
-    assert_rows(health, [("h", 4, 1)])
+    assert_rows(health, [("h", 6, 1), ("down", 2, 2)])
     changes = listings.listing_changes(spark, data_dir).select("scrape_id", "name", "change")
     assert_rows(changes, [(2, "b", "removed"), (2, "c", "added"), (2, "silent", "added")])
 

@@ -16,6 +16,7 @@ TESTED_ELSEWHERE = {
     "approx_transfer_quantiles": "test_estimates",
     "archive_link_classifier": "test_models",
     "archive_members": "test_archives",
+    "archive_revisions": "test_archives",
     "archive_shipments": "test_archives",
     "download_failure_model": "test_models",
     "download_time_model": "test_models",

@@ -71,8 +71,7 @@ def in_folder(folder, files):
 
 
 def with_ledger(workspace, kind):
-    ledger = workspace.ledger
-    return replace(workspace, ledger=kind(ledger.spark, ledger.root, ledger.schema, ledger.key))
+    return replace(workspace, ledger=kind(**vars(workspace.ledger)))
 
 
 def test_a_run_collects_each_name_once_and_a_second_changes_nothing(spark, workspace, sites):
@@ -83,6 +82,7 @@ def test_a_run_collects_each_name_once_and_a_second_changes_nothing(spark, works
     version = workspace.ledger.version()
     second = ingest_watch_list(workspace, watch_list, sites.web(), OPTIONS)
 
+    assert first.pages == (2, 1)
     assert first.counts() == {"discovered": 7, "downloaded": 2, "uploaded": 2}
     assert second.counts() == {"discovered": 7, "downloaded": 0, "uploaded": 0}
     assert workspace.ledger.version() == version

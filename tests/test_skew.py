@@ -1,16 +1,13 @@
 """The tools for hot keys give what plain joins and windows give, in tasks of even size."""
 
-from collections import Counter
-
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from linklake.common.bloom import likely_matches
-from linklake.common.joins import absent_from, lookup, lookup_content
+from linklake.common.joins import absent_from, lookup, lookup_content, rows_with_keys
 from linklake.common.ordering import Timeline, number_rows
 from linklake.common.partitions import spread_if_small, task_count
-from linklake.common.rows import drop_nearby_copies
 from linklake.common.sizes import estimated_bytes, fits_broadcast
 from tests.support import (
     LIKE_LARGE_DATA,
@@ -137,11 +134,12 @@ def test_absent_keys_are_found_whichever_side_is_small(spark, threshold):
     assert_rows(absent, [(key, -key) for key in (2, 4, 6, 8)])
 
 
-def test_copies_are_thinned_without_a_shuffle(spark):
-    thinned = drop_nearby_copies(skewed(spark), "key")
-    counts = Counter(key for key, _ in rows_of(thinned))
-    assert counts.keys() == {0, *range(1, 500, 2)}
-    assert counts[0] <= spark.sparkContext.defaultParallelism and "Exchange" not in plan_of(thinned)
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_rows_are_picked_out_of_a_table_before_any_shuffle(spark, threshold):
+    session = session_with(spark, {THRESHOLD: threshold})
+    picked = rows_with_keys(labels(session, 10**6), labels(session, 3).select("key"), "key")
+    assert "BroadcastHashJoin LeftSemi" in plan_of(picked)
+    assert_rows(picked, [(0, 0), (1, -1), (2, -2)])
 
 
 def test_rows_are_numbered_without_gaps_in_many_tasks(wide_spark):

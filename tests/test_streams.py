@@ -8,11 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from linklake.jobs import dataset, sql
+from linklake.schemas import LEDGER
 from linklake.sources.datasets import read_table
 from linklake.sources.files import FileStore
 from linklake.streaming import ingest, monitors, registers
 from linklake.streaming.runner import StreamRun, read_inbox, replay
-from tests.support import arrow_table, assert_matches_sql, digest, files_under, rows_of
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    digest,
+    files_under,
+    frame,
+    ledger_row,
+    rows_of,
+)
 
 
 class StutteringRun(StreamRun):
@@ -61,9 +71,23 @@ def test_publishing_arrivals(spark, awkward_dir, tmp_path, deliver, check):
     deliver("staging_files", start)
 
     check(receipts.read(), "stream_publish_arrivals")
-    promised = set(rows_of(receipts.read().dropna(), "lake_path", "sha256"))
-    stored = {key: digest(content) for key, content in files_under(lake.root).items()}
-    assert stored.keys() == dict(promised).keys() and stored.items() <= promised
+    by_highest_id = dict(rows_of(receipts.read().dropna().orderBy("id"), "lake_path", "sha256"))
+    assert {key: digest(file) for key, file in files_under(lake.root).items()} == by_highest_id
+
+
+@pytest.mark.parametrize("arrivals", [(1, 2), (2, 1), (1, 1)], ids=["last", "first", "together"])
+def test_the_file_of_a_names_highest_id_wins_whenever_it_comes(spark, tmp_path, arrivals):
+    rows = [ledger_row(1, "a", staging_path="low"), ledger_row(2, "a", staging_path="high")]
+    receipts = ingest.receipts_table(spark, str(tmp_path / "receipts"))
+    ledger, lake = frame(spark, rows, LEDGER), FileStore(str(tmp_path / "lake"))
+    start = partial(ingest.start_publish_arrivals, ledger=ledger, lake=lake, receipts=receipts)
+    files = zip(("low", "high"), (b"1", b"22"), arrivals)
+    arriving = frame(spark, files, "staging_path string, content binary, arrival int")
+
+    replay(arriving, F.col("arrival"), str(tmp_path), start, batches=2)
+
+    assert files_under(lake.root) == {"raw/a": b"22"}
+    assert_rows(receipts.read().select("id", "status", "n_bytes"), [(1, "uploaded", 1), (2, "uploaded", 2)])
 
 
 def test_sightings(spark, tmp_path, deliver, check):
@@ -87,7 +111,8 @@ def test_status_merge(spark, awkward_dir, tmp_path, deliver, check):
 
 def test_hourly_figures(spark, tmp_path, deliver, check):
     table = monitors.hourly_table(spark, str(tmp_path / "table"))
-    deliver("transfer_log", partial(monitors.start_hourly, table=table))
+    counted = monitors.attempts_table(spark, str(tmp_path / "attempts"))
+    deliver("transfer_log", partial(monitors.start_hourly, table=table, counted=counted))
     check(table.read(), "stream_transfer_windows")
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from linklake.common.scratch import materialize, removing_intermediates, shared_folder
 from linklake.common.storage import location
+from linklake.schemas import LEDGER
 from linklake.sources.tables import ConcurrentChange, VersionedTable
-from tests.support import assert_rows, frame, local_path
+from tests.support import assert_rows, frame, ledger_row, local_path
 
 SCHEMA = "id bigint, text string"
 
@@ -47,6 +48,30 @@ def test_changes_are_folded_into_a_snapshot(table, rows):
     assert len(table.superseded()) == 4
 
 
+def test_small_changes_are_merged_with_each_other_and_never_rewrite_the_base(table, rows):
+    expected = dict.fromkeys(range(1000), "base")
+    table.replace(rows(*expected.items()))
+    base = set(table.read().inputFiles())
+    for number in range(20):
+        change = (number // 4, str(number)) if number % 2 else (1000 + number, "new")
+        (table.upsert if number % 2 else table.append)(rows(change))
+        expected.update([change])
+        assert len(table.head().folders) <= 4
+    assert_rows(table.read(), expected.items())
+    assert base < set(table.read().inputFiles())
+
+
+def test_the_backlog_and_the_next_id_are_found_without_reading_settled_rows(spark, workspace):
+    ledger = [ledger_row(7, "a", "uploaded"), ledger_row(2, "b"), ledger_row(3, "c", None)]
+    workspace.ledger.replace(frame(spark, ledger, LEDGER))
+    workspace.ledger.append(frame(spark, [ledger_row(4, "d")], LEDGER))
+    workspace.ledger.upsert(frame(spark, [ledger_row(2, "b", "error"), ledger_row(3, "c")], LEDGER))
+
+    assert_rows(workspace.backlog(), [ledger_row(3, "c"), ledger_row(4, "d")])
+    assert not any("snapshot/part=settled" in file for file in workspace.backlog().inputFiles())
+    assert workspace.ledger.head().highest == 7
+
+
 def test_a_failed_write_never_becomes_current(table, rows):
     table.replace(rows((1, "a"), (2, "b")))
     fails_halfway = F.when(F.col("id") == 2, F.raise_error("disk full")).otherwise("x")
