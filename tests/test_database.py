@@ -44,3 +44,10 @@ def test_the_command_stores_the_table_as_the_ledger(spark, store, tmp_path, rows
     source = ["--jdbc-url", store(rows), "--table", "files", "--lake-path-column", "object_key"]
     main(["import-ledger", "--root", str(tmp_path), *source])
     assert_rows(Workspace.at(spark, str(tmp_path)).ledger.read(), rows)
+
+
+def test_the_command_rebases_absolute_staging_paths(spark, store, tmp_path):
+    url = store([ledger_row(1, "a", staging_path="/tmp/old/a")])
+    source = ["--jdbc-url", url, "--table", "files", "--lake-path-column", "object_key"]
+    main(["import-ledger", "--root", str(tmp_path), *source, "--staging-folder", "/tmp/old"])
+    assert_rows(Workspace.at(spark, str(tmp_path)).backlog(), [ledger_row(1, "a")])

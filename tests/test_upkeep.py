@@ -1,12 +1,18 @@
 """Repairs of a workspace, judged by the requests they send and the files they leave."""
 
+from dataclasses import replace
+
 import pytest
 
 from linklake.plans import upkeep
+from linklake.plans.adopt import adopt_installation
 from linklake.plans.stage import stage_links, stage_skipped_addresses
 from linklake.schemas import LEDGER
+from linklake.sources.files import FileStore
+from linklake.sources.folder import CHUNK_BYTES
+from tests.bucket import bucket
 from tests.sites import Answer, Sites
-from tests.support import assert_rows, digest, files_under, frame, ledger_row, rows_of
+from tests.support import assert_rows, digest, files_under, frame, ledger_row, local_path, rows_of
 
 FILES = "key string, content binary"
 
@@ -98,3 +104,29 @@ def test_merging_keeps_the_original_rows_aside(spark, workspace):
     merged = ledger_row(1, "a", "uploaded", url="first")
     assert_rows(workspace.ledger.read(), [merged, ledger_row(2, "b")])
     assert_rows(spark.read.parquet(f"{workspace.root}/merged/*"), repeated)
+
+
+def test_an_imported_backlog_with_absolute_paths_reaches_an_object_store(spark, workspace, tmp_path):
+    large = bytes(3 * CHUNK_BYTES)
+    staged = {"staging/large": large, "staging/stray": b"1"}
+    workspace.staging.unpack(frame(spark, staged.items(), FILES), "key")
+    workspace = replace(workspace, lake=FileStore("s3a://lake", filesystem=bucket(tmp_path)))
+    real_path = str(local_path(workspace.staging.root) / "staging" / "stray")
+    paths = {"large": "/old/in/large", "stray": real_path, "other": "/old/inbox/x", "none": None}
+    rows = [ledger_row(n, name, staging_path=paths[name]) for n, name in enumerate(paths)]
+
+    adopted = adopt_installation(workspace, frame(spark, rows, LEDGER), "/old/in")
+    version = workspace.ledger.version()
+    adopt_installation(workspace, frame(spark, rows, LEDGER), "/old/in")
+
+    assert_rows(
+        adopted.select("name", "status", "staging_path", "rebased", "sha256"),
+        [
+            ("large", "uploaded", "staging/large", True, digest(large)),
+            ("stray", "missing", real_path, False, None),
+            ("other", "missing", "/old/inbox/x", False, None),
+            ("none", "error", None, False, None),
+        ],
+    )
+    assert files_under(tmp_path / "objects") == {"lake/raw/large": large}
+    assert files_under(tmp_path / "copies") == {} and workspace.ledger.version() == version
