@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 ZIP_MAGIC = b"PK"
 HTML_TYPE = "text/html"
 
-# How each format starts, as patterns over bytes read as ISO-8859-1. A ZIP file starts with a member,
-# with the end of an empty directory, or with the mark of a split archive. A web page may have a byte
-# order mark, an XML declaration and comments before its first tag.
+# How each format starts, as patterns over bytes read as ISO-8859-1. A ZIP file starts with a
+# member, with the end of an empty directory, or with the mark of a split archive. A web page may
+# have a byte order mark, an XML declaration and comments before its first tag.
 _SIGNATURES = {
     "zip": r"PK(\x03\x04|\x05\x06|\x07\x08)",
     "pdf": "%PDF-",
     "gzip": r"\x1F\x8B",
-    "html": r"(?is)(\xEF\xBB\xBF)?(?>\s+|<\?xml.*?>|<!--.*?-->)*+<(!doctype\s+html|html|head|body)\b",
+    "html": r"(?is)(\xEF\xBB\xBF)?(?>\s+|<\?xml.*?>|<!--.*?-->)*+"
+    r"<(!doctype\s+html|html|head|body)\b",
 }
 # The kind of content that each file extension promises. Plain text has no signature of its own.
 _KINDS_BY_EXTENSION = {

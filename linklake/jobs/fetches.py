@@ -42,11 +42,10 @@ def log_page_visits(spark: SparkSession, data_dir: str, root: str | None = None)
     attempts, counts = visit_pages(pages, web, dataset.RUN_AT, last_id or 0, wait=lambda _: None)
     write_table(attempts, history, "transfer_log", append=True)
     figures = counts._asdict() | {"run_failed": counts.all_failed}
-    summary = spark.range(1, numPartitions=1).select([F.lit(v).alias(k) for k, v in figures.items()])
+    summary = spark.range(1, numPartitions=1).select([F.lit(figures[n]).alias(n) for n in figures])
     summary.write.parquet(workspace.new_record("page_counts"))
-    return attempts.select(
-        "url", "try_no", "attempt_id", "started_at", "step", "host", "http_status", "n_bytes", "error"
-    )
+    first_columns = ["url", "try_no", "attempt_id"]
+    return attempts.select(*first_columns, *attempts.drop(*first_columns).columns)
 
 
 def fetch_files(spark: SparkSession, data_dir: str) -> DataFrame:

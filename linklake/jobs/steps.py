@@ -82,7 +82,8 @@ def status_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the key under which each waiting row would be published; an unsafe name has none."""
-    key = F.when(names.is_safe_name(F.col("name")), names.lake_key(F.col("name"))).alias("lake_path")
+    name = F.col("name")
+    key = F.when(names.is_safe_name(name), names.lake_key(name)).alias("lake_path")
     return status_filter(spark, data_dir).select("id", "name", key)
 
 

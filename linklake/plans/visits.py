@@ -1,4 +1,4 @@
-"""Checking that the watched pages load, and logging every attempt so that failures leave a trace."""
+"""Checking that the watched pages load, with a log of every attempt so that failures show."""
 
 import logging
 import time

@@ -24,7 +24,8 @@ def archive_revisions(ledger: DataFrame, objects: DataFrame, web: RecordedWeb) -
 
     def records(contents: DataFrame, key: str, is_new: bool) -> DataFrame:
         archives = lookup_content(changed, contents.toDF(key, "content"), key, "inner")
-        return read_member_records(archives, "lake_path", ".csv").withColumn("is_new", F.lit(is_new))
+        lines = read_member_records(archives, "lake_path", ".csv")
+        return lines.withColumn("is_new", F.lit(is_new))
 
     old = records(objects.select("lake_path", "content"), "lake_path", is_new=False)
     new = records(web.responses.select("url", "body"), "url", is_new=True)

@@ -40,8 +40,8 @@ def export_csv(rows: DataFrame, store: FileStore, key: str) -> None:
     """Write the folder `key` as CSV files, each with the header, in place of an earlier export.
 
     Spark writes a new folder, which is swapped in as a whole, so the two exports are never mixed.
-    The earlier one is kept under `_replaced`. A folder that holds anything but an export is refused,
-    so a mistyped key can't displace a part of the lake.
+    The earlier one is kept under `_replaced`. A folder that holds anything but an export is
+    refused, so a mistyped key can't displace a part of the lake.
     """
     earlier = storage.list_folder(storage.location(store.root, key), store.filesystem)
     if any(not entry.base_name.startswith(("part-", "_", ".")) for entry in earlier):
@@ -49,7 +49,8 @@ def export_csv(rows: DataFrame, store: FileStore, key: str) -> None:
     with store.partial_folder() as work:
         _write_parts(rows, store, work, header=True)
         if earlier:
-            _move_folder(rows.sparkSession, store, key, f"{_REPLACED}/{storage.unique_name()}/{key}")
+            aside = f"{_REPLACED}/{storage.unique_name()}/{key}"
+            _move_folder(rows.sparkSession, store, key, aside)
         _move_folder(rows.sparkSession, store, f"{work}/parts", key)
 
 

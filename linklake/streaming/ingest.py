@@ -64,7 +64,8 @@ def start_publish_arrivals(
     def publish(batch: DataFrame) -> None:
         measures = byte_length(content).alias("n_bytes"), sha256(content).alias("sha256")
         measured = batch.select("staging_path", *measures).dropDuplicates(["staging_path"])
-        rows = materialize(lookup(waiting, measured, "staging_path", "inner").withColumn("key", key))
+        matched = lookup(waiting, measured, "staging_path", "inner")
+        rows = materialize(matched.withColumn("key", key))
         work = materialize(_last_files(rows.where("key IS NOT NULL"), receipts.read_unmerged()))
         work = lookup_content(work, batch.select("staging_path", content), "staging_path", "inner")
         copies = transfer(work, RowContent(), "staging_path", lake, "key").rows

@@ -63,8 +63,8 @@ def replay(
 ) -> None:
     """Backfill a streaming job from a stored table, in order of the non-null number `arrival`.
 
-    All rows are written to a new inbox under `folder` in one pass, in `batches` parts of about equal
-    size. The stream is shown one more part each time, and resumes from its saved progress.
+    All rows are written to a new inbox under `folder` in one pass, in `batches` parts of about
+    equal size. The stream is shown one more part each time, and resumes from its saved progress.
     """
     shares = [n / batches for n in range(1, batches + 1)]
     ends = sorted(set(table.agg(F.percentile_approx(arrival, shares)).first()[0] or []))[:-1]

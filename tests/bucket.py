@@ -9,7 +9,7 @@ from pyarrow import fs
 
 
 def bucket(folder: Path) -> fs.FileSystem:
-    """Objects lie in `folder/objects`, and `folder/copies` gets a note of each one that is moved."""
+    """Objects lie in `folder/objects`, and `folder/copies` gets a note of each that is moved."""
     for part in ("objects", "copies"):
         (folder / part).mkdir(parents=True)
     return fs.PyFileSystem(_Handler(folder))

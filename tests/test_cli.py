@@ -38,7 +38,7 @@ def test_the_life_of_a_workspace(run, recording, tmp_path):
     settings = "--url", "http://h/", "--end-id", 3, "--name-prefix", "a"
 
     counts = run("ingest", *root, *recording, *settings)
-    assert counts == {"discovered": 4, "downloaded": 2, "uploaded": 1, "pages": 1, "failed_pages": 0}
+    assert counts == dict(discovered=4, downloaded=2, uploaded=1, pages=1, failed_pages=0)
     assert run("status", *root) == {"error": 1, "staged": 1, "uploaded": 1}
     assert run("publish-archives", *root) == {"not_zip": 1}
     assert run("retry", *root, *recording) == {"error": 1, "staged": 1}
@@ -62,7 +62,8 @@ def test_a_run_in_which_no_page_loads_fails_and_says_why(run, recording, tmp_pat
     with pytest.raises(SystemExit, match="None of the 2 pages"):
         run("ingest", "--root", tmp_path, *recording, "--url", "http://down/1", "http://down/2")
     run("query", "--root", tmp_path, "--output", tmp_path / "why", "SELECT error FROM visits")
-    assert pq.read_table(tmp_path / "why")["error"].to_pylist() == ["unrecorded: no such address"] * 2
+    errors = pq.read_table(tmp_path / "why")["error"].to_pylist()
+    assert errors == ["unrecorded: no such address"] * 2
 
 
 def test_a_job_that_writes_must_be_told_where(run, sample_dir):

@@ -62,7 +62,7 @@ def statuses(spark, root):
 def test_daily_runs(given, root, stored, statuses):
     late_scrape, beyond_range = scrape(9, 1, "a", "gone"), (2, 1001, "far", "u", "h", "p", day(3))
     data = given(
-        link_feed=[*scrape(2, 3, "b", "a", "gone", "old"), beyond_range, *late_scrape, *late_scrape],
+        link_feed=[*scrape(2, 3, "b", "a", "gone", "old"), beyond_range, *late_scrape * 2],
         file_ledger=[ledger_row(5, "old")],
         staging_files=files("staging", old=b"0"),
         web_responses=[response("http://h/a", b"1"), response("http://h/b", b"2")],
@@ -76,7 +76,7 @@ def test_daily_runs(given, root, stored, statuses):
 
 def test_publishing_by_prefix(given, root, statuses):
     data = given(
-        file_ledger=[ledger_row(n, name) for n, name in enumerate(["ma1", "mb1", "m_2", "mc", "Ma"])],
+        file_ledger=[ledger_row(*row) for row in enumerate(["ma1", "mb1", "m_2", "mc", "Ma"])],
         staging_files=files("staging", ma1=b"1", m_2=b"2", mc=None, Ma=b"3"),
         publish_rules=[(30, "m"), (10, "m\\_"), (20, "m_1"), (40, "ma")],
     )
@@ -101,7 +101,11 @@ def test_an_unsafe_name_has_no_lake_key(given):
     assert_rows(steps.lake_key(*given(file_ledger=rows)), expected)
 
 
-LEDGER = [ledger_row(1, "a"), ledger_row(2, "a", "error"), ledger_row(3, "b", None, download_date=day(3))]
+LEDGER = [
+    ledger_row(1, "a"),
+    ledger_row(2, "a", "error"),
+    ledger_row(3, "b", None, download_date=day(3)),
+]
 UPDATES = [
     (1, "a", "staged", None, day(2)),
     (2, "a", "uploaded", "raw/a", day(4)),
@@ -148,7 +152,8 @@ def test_daily_backlog(given):
 
 
 def test_host_outages(given):
-    log = [attempt(1, "http", "a"), attempt(2, "timeout", step="page"), attempt(3, None, step="upload")]
+    log = [attempt(1, "http", "a"), attempt(2, "timeout", step="page")]
+    log += [attempt(3, None, step="upload")]
     log += [attempt(4, None, host="other"), attempt(5, "http", "a"), attempt(6, None)]
     log += [attempt(7, "http"), attempt(8, "http"), attempt(8, "http"), attempt(9, None)]
     log += [attempt(n, "connection", f"f{n}") for n in (10, 11, 12)]
@@ -159,7 +164,8 @@ def test_host_outages(given):
 
 
 def test_link_lifetimes(given):
-    feed = scrape(4, 1, "a", "a") + scrape(1, 2, "a", "b") + scrape(2, 5, "b") + scrape(3, 6, "a", "b")
+    feed = scrape(4, 1, "a", "a") + scrape(1, 2, "a", "b")
+    feed += scrape(2, 5, "b") + scrape(3, 6, "a", "b")
     assert_rows(
         listings.link_lifetimes(*given(link_feed=feed)),
         [
@@ -221,7 +227,7 @@ def test_name_validation(given, root, stored):
 
 
 def test_staging_cleanup_plan(given, root, stored):
-    uploaded = [ledger_row(n, name, "uploaded") for n, name in enumerate(["same", "differs", "twice"])]
+    uploaded = [ledger_row(*row, "uploaded") for row in enumerate(["same", "differs", "twice"])]
     data = given(
         file_ledger=[*uploaded, ledger_row(9, "twice", None)],
         staging_files=files("staging", same=b"123", differs=b"1", twice=b"1", stray=b"1"),
@@ -305,9 +311,10 @@ def test_a_key_that_leaves_the_lake_is_refused(given, root, tmp_path):
 
 
 def test_archive_revisions(given):
-    old = zip_bytes(("a.csv", b"head\nkept\ntwice\ntwice\n\n"), ("b.CSV", "año\r\n".encode("latin-1")))
+    latin = "año\r\n".encode("latin-1")
+    old = zip_bytes(("a.csv", b"head\nkept\ntwice\ntwice\n\n"), ("b.CSV", latin))
     new = zip_bytes(("c.csv", "twice\r\naño\nkept\nhead\n a\rb\r\r".encode()), ("d.txt", b"no"))
-    versions = {"changed": (old, new), "same": (old, old), "emptied": (zip_bytes(("a.csv", b"x")), None)}
+    versions = {"new": (old, new), "same": (old, old), "empty": (zip_bytes(("a.csv", b"x")), None)}
     data = given(
         file_ledger=[ledger_row(n, name, "uploaded") for n, name in enumerate([*versions, "gone"])],
         lake_objects=files("raw", gone=old, **{name: pair[0] for name, pair in versions.items()}),
@@ -316,7 +323,7 @@ def test_archive_revisions(given):
     )
     assert_rows(
         lake.archive_revisions(*data),
-        [("raw/changed", "twice", 2, 1), ("raw/changed", " a\rb\r", 0, 1), ("raw/emptied", "x", 1, 0)],
+        [("raw/new", "twice", 2, 1), ("raw/new", " a\rb\r", 0, 1), ("raw/empty", "x", 1, 0)],
     )
 
 
@@ -338,7 +345,7 @@ def test_a_rebuilt_ledger_is_stored_and_leaves_a_list_of_strays(given, root, sto
 @pytest.mark.parametrize(("status", "n_failed"), [(200, 1), (503, 2)])
 def test_page_visits_are_added_to_the_log(spark, given, root, stored, status, n_failed):
     data = given(
-        watch_list=[(n, url, None, None, None) for n, url in enumerate(["http://A/", "down", "down"])],
+        watch_list=[(*row, None, None, None) for row in enumerate(["http://A/", "down", "down"])],
         web_responses=[response("http://A/", b"abc", status)],
         transfer_log=[attempt(7, None)],
     )

@@ -87,7 +87,8 @@ def test_the_file_of_a_names_highest_id_wins_whenever_it_comes(spark, tmp_path,
     replay(arriving, F.col("arrival"), str(tmp_path), start, batches=2)
 
     assert files_under(lake.root) == {"raw/a": b"22"}
-    assert_rows(receipts.read().select("id", "status", "n_bytes"), [(1, "uploaded", 1), (2, "uploaded", 2)])
+    expected = [(1, "uploaded", 1), (2, "uploaded", 2)]
+    assert_rows(receipts.read().select("id", "status", "n_bytes"), expected)
 
 
 def test_sightings(spark, tmp_path, deliver, check):

@@ -106,10 +106,11 @@ def test_an_object_store_gets_no_second_copy_and_keeps_no_partial_object(tmp_pat
 
 def test_a_workspace_has_its_own_endpoint_and_region(spark, tmp_path):
     # The endpoint is made up, and nothing is sent to it.
-    settings = {"lake_root": "s3a://lake/in", "endpoint": "store.example:9000", "region": "eu-south-2"}
-    workspace = Workspace.at(spark, str(tmp_path), **settings)
-    assert workspace.lake.filesystem == connect_s3("store.example:9000", "eu-south-2")
-    assert cloudpickle.loads(cloudpickle.dumps(workspace.lake.open_folder))().path("a") == "lake/in/a"
+    settings = {"endpoint": "store.example:9000", "region": "eu-south-2"}
+    workspace = Workspace.at(spark, str(tmp_path), lake_root="s3a://lake/in", **settings)
+    assert workspace.lake.filesystem == connect_s3(**settings)
+    open_in_a_task = cloudpickle.loads(cloudpickle.dumps(workspace.lake.open_folder))
+    assert open_in_a_task().path("a") == "lake/in/a"
     assert workspace.staging.filesystem is None
 
 

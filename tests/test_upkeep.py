@@ -106,7 +106,7 @@ def test_merging_keeps_the_original_rows_aside(spark, workspace):
     assert_rows(spark.read.parquet(f"{workspace.root}/merged/*"), repeated)
 
 
-def test_an_imported_backlog_with_absolute_paths_reaches_an_object_store(spark, workspace, tmp_path):
+def test_a_backlog_with_absolute_paths_reaches_an_object_store(spark, workspace, tmp_path):
     large = bytes(3 * CHUNK_BYTES)
     staged = {"staging/large": large, "staging/stray": b"1"}
     workspace.staging.unpack(frame(spark, staged.items(), FILES), "key")
