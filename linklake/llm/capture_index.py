@@ -35,7 +35,7 @@ _LINES_PER_BATCH = 4096
 
 
 def target_uri(url: str | Column) -> Column:
-    """An address as a header can hold it: spaces and controls are `%20`, and none is `about:blank`."""
+    """An address fit for a header: spaces and controls become `%20`, and none is `about:blank`."""
     given = F.coalesce(F.nullif(whole_text(url), F.lit("")), F.lit("about:blank"))
     return F.regexp_replace(given, r"[\x00-\x20\x7F]", "%20")
 
@@ -145,7 +145,7 @@ def _that_may_hold(first_keys: list[str], prefix: str) -> range:
 
 
 def _starting_with(ordered: list[str], prefix: str) -> slice:
-    """Where the strings with a prefix lie. A prefix ends with a separator, which has a successor."""
+    """Where the strings with a prefix lie. Every prefix ends with an ASCII separator."""
     beyond = prefix[:-1] + chr(ord(prefix[-1]) + 1)
     return slice(bisect_left(ordered, prefix), bisect_left(ordered, beyond))
 

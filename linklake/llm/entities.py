@@ -52,7 +52,7 @@ def _entity(kind: str, value: str) -> str:
 
 @dataclass(frozen=True)
 class _Detector:
-    """The `value` group of `pattern` is a find. `gate` is a cheap pattern that any match implies."""
+    """The `value` group of `pattern` is a find. Any match implies one of the cheaper `gate`."""
 
     kind: str
     gate: str
@@ -78,7 +78,8 @@ class _NameDetector:
         self._word = rf"\b{word}"
         self._person = (
             rf"\b(?:(?P<title>{titles})\.? (?:(?P<given>{word}) )?|(?P<given>{given}) )"
-            rf"(?:(?P<given>{given}) |\p{{Lu}}\. ){{0,3}}(?P<surname>{word})(?:-(?P<surname>{word}))?"
+            rf"(?:(?P<given>{given}) |\p{{Lu}}\. ){{0,3}}"
+            rf"(?P<surname>{word})(?:-(?P<surname>{word}))?"
         )
 
     def spans(self, text: str) -> Iterator[_Span]:
@@ -182,7 +183,7 @@ def find_entities(text: str | Column = "text") -> Column:
     """The finds in each whole text, in order and without overlaps; none in a null text.
 
     Each has a `kind`, an `entity`, and the code points from `start` up to `end` that identify it.
-    Parts that identify nobody, such as a calling code or the prefix of a key, lie outside that span.
+    Parts that identify nobody, such as a calling code or a key's prefix, lie outside that span.
     """
     return sliced(_find_all, _FINDS, whole_text(text))
 

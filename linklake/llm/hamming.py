@@ -3,7 +3,8 @@
 The method is that of Norouzi, Punjani and Fleet (2012). If two fingerprints differ in at most `d`
 bits, one of `m` segments differs in at most `d // m`. So each segment gets a table, every value in
 it looks up the small Hamming ball around itself, and the matches are verified on all 64 bits. No
-link is missed. With two segments of 32 bits, unrelated fingerprints rarely meet even among billions.
+link is missed. With two segments of 32 bits, unrelated fingerprints rarely meet even among
+billions.
 """
 
 from collections.abc import Iterator

@@ -49,7 +49,7 @@ class Rule:
 def standard_rules() -> list[Rule]:
     """The rules that come with the library, in order."""
     return [
-        Rule(None if label == "-" else label, tuple(keywords.split("|")), pattern, -tier, confidence)
+        Rule(label.strip("-") or None, tuple(keywords.split("|")), pattern, -tier, confidence)
         for tier, (table, confidence) in enumerate(TIERS)
         for label, keywords, pattern in (line.split(None, 2) for line in table.splitlines() if line)
     ]
@@ -88,8 +88,8 @@ class _Scanner:
         self._keywords = frozenset(self._gated)
 
     def scan_all(self, texts: pa.Array) -> pa.Array:
-        scans = map(self._scan, as_objects(texts))
-        return pa.array(scans, pa.struct({"n_words": pa.int64(), "detections": pa.list_(_DETECTION)}))
+        scan_type = pa.struct({"n_words": pa.int64(), "detections": pa.list_(_DETECTION)})
+        return pa.array(map(self._scan, as_objects(texts)), scan_type)
 
     def _scan(self, text: bytes) -> tuple[int, list[tuple]]:
         words = text.translate(_FOLDED).split()
@@ -113,13 +113,13 @@ class _Scanner:
 
     def _resolved(self, matches: list[tuple[int, int, int]]) -> list[tuple]:
         """Let the matches claim their words, strongest first, and mark those that come too late."""
-        matches.sort(key=lambda match: (-self._rules[match[2]].priority, match[0] - match[1], match))
+        matches.sort(key=lambda span: (-self._rules[span[2]].priority, span[0] - span[1], span))
         priority_at: dict[int, int] = {}
         claimed_until: dict[int, int] = defaultdict(int)
         detections = []
         for start, end, number in matches:
             rule, covered = self._rules[number], range(start, end)
-            outranked = any(priority_at.get(word, rule.priority) > rule.priority for word in covered)
+            outranked = any(priority_at.get(n, rule.priority) > rule.priority for n in covered)
             suppressed = outranked or claimed_until[start] >= end
             for word in () if suppressed else covered:
                 priority_at.setdefault(word, rule.priority)

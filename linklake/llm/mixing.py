@@ -226,7 +226,9 @@ def _bit(column: str, n: int) -> Column:
     return F.shiftright(column, n).bitwiseAND(1)
 
 
-def _with_offsets(rows: DataFrame, keys: list[str], tie: str, amount: str, n_rows: int) -> DataFrame:
+def _with_offsets(
+    rows: DataFrame, keys: list[str], tie: str, amount: str, n_rows: int
+) -> DataFrame:
     """Add `offset`, the `amount` of the rows with the same `keys` that come earlier by `order`.
 
     `order` is a hash, whose leading bits cut a key into even buckets. Both the rows of a bucket
@@ -235,12 +237,12 @@ def _with_offsets(rows: DataFrame, keys: list[str], tie: str, amount: str, n_row
     rows = rows.withColumn("bucket", F.shiftright("order", 63 - n_rows.bit_length() // 2))
     by_bucket = [*keys, "bucket"]
     so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before_bucket = F.sum("total").over(so_far.partitionBy(*keys).orderBy("bucket")) - F.col("total")
+    up_to_bucket = F.sum("total").over(so_far.partitionBy(*keys).orderBy("bucket"))
     in_bucket = F.sum(amount).over(so_far.partitionBy(*by_bucket).orderBy("order", tie))
     starts = (
         rows.groupBy(*by_bucket)
         .agg(F.sum(amount).alias("total"))
-        .select(*by_bucket, before_bucket.alias("offset"))
+        .select(*by_bucket, (up_to_bucket - F.col("total")).alias("offset"))
     )
     return (
         rows.join(starts, by_bucket)

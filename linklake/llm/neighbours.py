@@ -179,8 +179,8 @@ def _shard_search(
 ) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The search of one shard for one block of queries.
 
-    For each find it also tells how many pivots (`probe`) and how many vectors of the shard (`depth`)
-    come before it for that query.
+    For each find it also tells how many pivots (`probe`) and how many vectors of the shard
+    (`depth`) come before it for that query.
     """
 
     def finds(shard: pa.Table, queries: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:

@@ -19,7 +19,7 @@ class Pivots:
 
     @classmethod
     def choose(cls, sample: np.ndarray, n_pivots: int) -> Self:
-        """Up to `n_pivots` of a sample, each the farthest from those before, so never two copies."""
+        """Up to `n_pivots` of a sample, each the farthest from those before, so never a copy."""
         candidates = _unit(sample)
         closeness, chosen = np.full(len(sample), -1.0, np.float32), []
         while len(chosen) < n_pivots and closeness.min(initial=1) < _SAME_DIRECTION:
@@ -87,4 +87,5 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     # Dividing by the largest component first keeps the squares of extreme ones in range.
     largest = np.abs(vectors).max(axis=1, keepdims=True, initial=np.finfo(float).smallest_subnormal)
     scaled = vectors / largest
-    return (scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)).astype(np.float32)
+    lengths = np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)
+    return (scaled / lengths).astype(np.float32)

@@ -38,10 +38,11 @@ def replace_personal_data(docs: DataFrame, secret: bytes, spans: str = "replacem
         .withColumn(row, F.monotonically_increasing_id())
     )
     mentions = affected.select(row, F.inline(finds))
+    edit = F.struct("start", "end", "kind", "surrogate")
     edits_by_row = (
         lookup(mentions, surrogate_table(mentions, secret), "entity", "inner")
         .groupBy(row)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind", "surrogate"))).alias(edits))
+        .agg(F.sort_array(F.collect_list(edit)).alias(edits))
     )
     editable = F.struct(whole_text().alias("text"), F.col(edits).alias("edits"))
     rewritten = (

@@ -81,9 +81,8 @@ def _with_first_of_group(
     rows = materialize(
         docs.select(member.alias("member"), simhash("text", shingle_words).alias("fingerprint"))
     )
-    distinct = materialize(
-        rows.groupBy("fingerprint").agg(F.min("member").alias("first"), F.count("*").alias("n_rows"))
-    )
+    first = F.min("member").alias("first")
+    distinct = materialize(rows.groupBy("fingerprint").agg(first, F.count("*").alias("n_rows")))
     linked = connected_components(spanning_links(distinct, max_distance))
     # Most documents are alone in their group and need no entry.
     in_groups = materialize(

@@ -79,7 +79,7 @@ def _scrambled(value: str, random: Random) -> str:
 
 
 def _sort_of(character: str) -> str:
-    """The characters near one in Unicode that share its script and case, and are vowels if it is."""
+    """The characters near one in Unicode with its script and case that are vowels if it is one."""
 
     def traits(one: str) -> tuple:
         is_vowel = unicodedata.normalize("NFD", one)[0].lower() in _VOWELS

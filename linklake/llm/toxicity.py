@@ -115,7 +115,7 @@ class ToxicityClassifier:
         max_terms: int = 10_000_000,
         rank: int = 8,
     ) -> Self:
-        """Learn from `doc_id` and `text` of `docs`, and `doc_id` and `label` (1: toxic) of `labels`.
+        """Learn from `doc_id` and `text` of `docs` and `doc_id` and `label` (1: toxic) of `labels`.
 
         At most `max_examples` labelled documents are used (see `labelled_examples`), always whole.
         If they have more than `max_terms` terms between them, they are thinned to about that many.

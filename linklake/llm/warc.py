@@ -33,7 +33,9 @@ RECORDS = (
 )
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _END = b"\r\n\r\n"
 _BYTES_PER_STRETCH = 1 << 18
 _BYTES_PER_BATCH = 4 << 20
@@ -145,7 +147,7 @@ def _write_records(
             for page, payload in zip(batch.drop_columns("payload").to_pylist(), batch["payload"]):
                 record_type, record = _record(payload.as_py(), date, **page)
                 place = dict(zip(("file", "offset", "length"), writer.append(record), strict=True))
-                captures.append({"url": page["url"], "date": date, "record_type": record_type} | place)
+                captures.append(dict(url=page["url"], date=date, record_type=record_type, **place))
             yield pa.RecordBatch.from_pylist(captures)
 
 
@@ -162,7 +164,8 @@ def _record(
     """The type and the bytes of a page's record."""
 
     def record_id(number: int | None, address: str) -> str:
-        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{address} {date} {number} {sha256.hex()}').urn}>"
+        capture = f"{address} {date} {number} {sha256.hex()}"
+        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, capture).urn}>"
 
     is_revisit = original_url is not None and (original_id, original_url) != (page_id, url)
     block = _HTTP_HEAD % len(payload) + (b"" if is_revisit else payload)
@@ -209,7 +212,7 @@ def _parsed(record: bytes) -> dict:
     if headers["WARC-Type"] == "response":
         payload = rest[rest.index(_END) + len(_END) : int(headers["Content-Length"])]
         if _digest(payload) != digest:
-            raise ValueError(f"The payload of {headers['WARC-Record-ID']} doesn't match its digest.")
+            raise ValueError(f"The payload of {headers['WARC-Record-ID']} has another digest.")
     return {
         "page_id": int(headers["Page-ID"]) if "Page-ID" in headers else None,
         "url": headers["WARC-Target-URI"],

@@ -104,7 +104,8 @@ def test_the_sample_is_bounded_and_keeps_the_proportions_of_the_classes(spark):
     labels = [(n, int(n < 10)) for n in range(1000)] + [(0, 0), (5000, 1)]
     docs = documents(spark, map(str, range(1000)))
     examples = labelled_examples(docs, frame(spark, labels, LABELS), F.length("text"), 100)
-    assert_rows(examples.groupBy("label").agg(F.count("*"), F.sum("weight")), [(0.0, 50, 990.0), (1.0, 9, 9.0)])
+    classes = examples.groupBy("label").agg(F.count("*"), F.sum("weight"))
+    assert_rows(classes, [(0.0, 50, 990.0), (1.0, 9, 9.0)])
 
 
 def test_words_in_like_contexts_get_like_vectors_however_the_corpus_is_split(spark):

@@ -71,7 +71,7 @@ def test_priority_beats_length_and_containment_settles_the_rest(spark):
     rules = [rule("a b c", 1), rule("c d", 2), rule("a b", 1), rule("x y z", 1), rule("y", 1)]
     rules += [rule("z w", 1), Rule("second", ("z",), "z (w)", 1, 0.9)]
     (row,) = scan_licenses(documents(spark, ["A b, c-d x y z w"]), rules).collect()
-    assert [(found.start, found.end, found.label, found.suppressed) for found in row.detections] == [
+    assert [(each.start, each.end, each.label, each.suppressed) for each in row.detections] == [
         (0, 2, "a b", False),
         (0, 3, "a b c", True),
         (2, 4, "c d", False),

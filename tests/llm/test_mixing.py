@@ -72,10 +72,11 @@ def test_the_job_meets_its_targets_without_python(spark, sample_dir):
 
 def test_odd_texts_and_sources_meet_their_targets(wide_spark):
     sources = [None, "", "Z", "a", "é", "￿", "😀"]
-    rows = [(n, text, sources[n % 7]) for n, text in enumerate([*ODD_TEXTS, *map(prose, range(30))])]
+    texts = [*ODD_TEXTS, *map(prose, range(30))]
+    rows = [(n, text, sources[n % 7]) for n, text in enumerate(texts)]
     rows += [(-1, None, "only null"), (-2, "word", "tiny"), (-3, prose(0, 30_000), "long")]
-    docs = with_clashing_columns(frame(wide_spark, rows, "doc_id bigint, text string, source string"))
-    check_report(jobs.training_mix(docs).report(), rows)
+    docs = frame(wide_spark, rows, "doc_id bigint, text string, source string")
+    check_report(jobs.training_mix(with_clashing_columns(docs)).report(), rows)
 
 
 def test_the_schedule_is_the_sequence_ranked_by_source(mix):

@@ -37,7 +37,8 @@ def test_junk_goes_and_good_documents_stay(results, sample_dir):
 def test_the_first_of_each_group_stays(results):
     groups = jobs.near_duplicate_groups(results["quality"])
     kept = rows_of(results["near_duplicates"], "doc_id")
-    assert sorted(kept) == sorted(set(rows_of(groups, "component_id"))) and len(kept) < groups.count()
+    assert sorted(kept) == sorted(set(rows_of(groups, "component_id")))
+    assert len(kept) < groups.count()
 
 
 def test_personal_data_is_replaced_and_no_document_lost(results):
@@ -57,7 +58,8 @@ def test_the_mix_repeats_and_drops_whole_documents(results):
 
 def test_every_row_of_the_mix_is_encoded(spark, results, sample_dir, tokenizer_dir):
     library = tokenizers.Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json")
-    expected = [(n, library.encode(text).ids) for n, text in rows_of(results["mix"], "doc_id", "text")]
+    mixed = rows_of(results["mix"], "doc_id", "text")
+    expected = [(doc_id, library.encode(text).ids) for doc_id, text in mixed]
     whole_run = corpus_pipeline.run(spark, sample_dir)
     assert sorted(rows_of(whole_run, "doc_id", "token_ids")) == sorted(expected)
 

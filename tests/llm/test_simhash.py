@@ -54,7 +54,8 @@ def test_crowded_tables_lose_no_link_and_give_far_fewer_edges(wide_spark, max_di
         chain = [base := base ^ (7 << shift) for shift in range(0, 60, 10)]
         scattered = (base ^ sum(1 << n for n in random.sample(range(63), 4)) for _ in range(40))
         prints |= {*chain, *scattered, base ^ -(1 << 63), *(base ^ low for low in range(256))}
-    links = [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= max_distance]
+    pairs = combinations(prints, 2)
+    links = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= max_distance]
 
     table = frame(wide_spark, zip(prints), "fingerprint bigint")
     edges = rows_of(spanning_links(table, max_distance, n_segments, chunk_size=64))

@@ -1,4 +1,4 @@
-"""Archives hold standard records, and the index leads to exactly the captures that are asked for."""
+"""Archives hold standard records, and the index leads to just the captures that are asked for."""
 
 import gzip
 from datetime import UTC, datetime
@@ -77,7 +77,8 @@ def test_a_lookup_gives_whole_pages_for_all_captures_of_an_address(wide_spark, a
 
 
 def test_a_domain_lookup_covers_subdomains_and_ports_but_no_longer_name(wide_spark, archive):
-    domains = frame(wide_spark, zip(["Site1.example.com", "blog.site1.example.com", None]), "domain string")
+    asked = ["Site1.example.com", "blog.site1.example.com", None]
+    domains = frame(wide_spark, zip(asked), "domain string")
     expected = [(url,) for _, url, _ in ROWS if "site1." in url]
     assert_rows(archive.index.find_domains(domains).select("url"), expected)
 
