@@ -1,10 +1,10 @@
 """Reading and writing a store's files from within one task."""
 
+import ctypes
 import errno
 import hashlib
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import suppress
 from itertools import chain, count, islice
 from typing import Protocol
 
@@ -22,8 +22,6 @@ PRESENT = "present"
 UNFIT_KEY = (errno.EINVAL, errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST)
 
 CHUNK_BYTES = 1 << 20
-# The largest object that S3 copies in one request, which is how it moves one.
-_MAX_COPY_BYTES = 5 * 10**9
 
 
 class Files(Protocol):
@@ -86,17 +84,15 @@ class Folder:
                 yield file.read(min(CHUNK_BYTES, size - start))
 
     def write(self, key: str, chunks: Iterable[bytes]) -> tuple[int, str]:
-        """Replace the file and return its size and SHA-256. A failure leaves no part of it."""
+        """Replace the file and return its size and SHA-256. It appears whole or not at all."""
         path, chunks = self.path(key), iter(chunks)
-        start = list(islice(chunks, 2))
-        # On an object store a move is a second copy. It is only worth that to keep an old object
-        # safe from an origin that breaks off.
-        if self._is_object_store and len(start) < 2:
-            return self._put(path, start)
-        if self._is_object_store and not self._holds_a_copyable_object(path):
-            return self._put_or_withdraw(path, chain(start, chunks))
+        # Most origins that fail do so at once, and then nothing has been opened yet.
+        chunks = chain(list(islice(chunks, 2)), chunks)
+        if self._is_object_store:
+            return self._upload(path, chunks)
         temporary = self._with_folder(f"{self._partial}/{next(self._serial)}")
-        measures = self._put(temporary, chain(start, chunks))
+        with self._fs.open_output_stream(temporary, compression=None) as stream:
+            measures = measure(chunks, stream.write)
         self._fs.move(temporary, self._with_folder(path))
         return measures
 
@@ -108,24 +104,18 @@ class Folder:
         """Leave an entry that exists and can't be read as a file: an empty folder."""
         self._fs.create_dir(self.path(key))
 
-    def _put(self, path: str, chunks: Iterable[bytes]) -> tuple[int, str]:
-        with self._fs.open_output_stream(path, compression=None) as stream:
-            return measure(chunks, stream.write)
-
-    def _put_or_withdraw(self, path: str, chunks: Iterable[bytes]) -> tuple[int, str]:
-        """`pyarrow` can't abort an upload, only finish it. So one that broke off is taken back."""
+    def _upload(self, path: str, chunks: Iterable[bytes]) -> tuple[int, str]:
+        """Send an object straight to its key, where it appears once the stream is closed."""
         stream = self._fs.open_output_stream(path, compression=None)
         try:
-            with stream:
-                return measure(chunks, stream.write)
+            measures = measure(chunks, stream.write)
         except BaseException:
-            with suppress(FileNotFoundError):
-                self._fs.delete_file(path)
+            # `pyarrow` can't abort an upload, and closes a stream that is collected. So one that
+            # broke off is kept alive for good, and the store never completes it.
+            ctypes.pythonapi.Py_IncRef(ctypes.py_object(stream))
             raise
-
-    def _holds_a_copyable_object(self, path: str) -> bool:
-        info = self._fs.get_file_info(path)
-        return info.is_file and info.size <= _MAX_COPY_BYTES
+        stream.close()
+        return measures
 
     def _with_folder(self, path: str) -> str:
         folder = path.rpartition("/")[0]

@@ -1,4 +1,5 @@
 import errno
+import gc
 import os
 from contextlib import nullcontext
 from dataclasses import dataclass
@@ -94,14 +95,13 @@ def test_an_object_store_gets_no_second_copy_and_keeps_no_partial_object(tmp_pat
     folder = Folder("s3a://lake", "_partial", bucket(tmp_path))
     assert folder.write("small", [b"whole"]) == (5, digest(b"whole"))
     assert folder.write("large", [b"in ", b"many ", b"parts"]) == (13, digest(b"in many parts"))
-    assert files_under(tmp_path / "copies") == {}
 
     for key, n_chunks in product(["small", "large", "new"], range(4)):
         with pytest.raises(ConnectionResetError):
             folder.write(key, breaking_off(n_chunks))
-    objects = files_under(tmp_path / "objects" / "lake").items()
-    kept = {key: content for key, content in objects if not key.startswith("_partial")}
-    assert kept == {"small": b"whole", "large": b"in many parts"}
+    gc.collect()
+    stored = {"objects/lake/small": b"whole", "objects/lake/large": b"in many parts"}
+    assert files_under(tmp_path) == stored
 
 
 def test_a_workspace_has_its_own_endpoint_and_region(spark, tmp_path):
