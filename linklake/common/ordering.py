@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linklake.common.scratch import Counted, checkpoint_counted, materialize_counted
+from linklake.common.sizes import fits_broadcast
 
 _RANGE = "_range"
 _INDEX = "_index"
@@ -27,10 +28,10 @@ def number_rows(
     """Add `column` with the numbers `after + 1`, `after + 2`, ... in `order`, without gaps.
 
     With `as_table` the rows are kept as Parquet and not as a checkpoint, so that a join that
-    follows knows their true size.
+    follows knows their true size. Rows that are few enough to broadcast make a single range.
     """
     indexed = (
-        df.repartitionByRange(*order)
+        (df.coalesce(1) if fits_broadcast(df) else df.repartitionByRange(*order))
         .sortWithinPartitions(*order)
         .withColumn(_INDEX, F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK))
     )

@@ -16,6 +16,7 @@ from linklake.plans.discover import visited_links
 from linklake.plans.workspace import Workspace
 from linklake.schemas import LINK_FEED, RUN_LINKS, RUN_VISITS, TRANSFER_LOG
 from linklake.sources.datasets import write_table
+from linklake.sources.folder import ABSENT
 from linklake.sources.transfers import read_receipts
 from linklake.sources.web import logged_error
 
@@ -52,11 +53,12 @@ def transfer_log(workspace: Workspace) -> DataFrame:
         }
     )
     outcome, journals = F.col("outcome"), workspace.journals("upload")
+    is_missing = (outcome == MISSING) | (error == ABSENT)
     failed = (outcome != UPLOADED) | error.isNotNull()
     uploads = read_receipts(workspace.spark, journals, "name string, outcome string").withColumns(
         {
             "step": F.lit("upload"),
-            "error": F.when(outcome == MISSING, "not_found").when(failed, "write"),
+            "error": F.when(is_missing, "not_found").when(failed, "write"),
         }
     )
     # A restarted run stores again the receipts that it takes from the journal.

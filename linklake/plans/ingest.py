@@ -23,7 +23,7 @@ from linklake.plans.discover import (
     visit_watched,
     visited_links,
 )
-from linklake.plans.publish import Published, publish_backlog
+from linklake.plans.publish import Published, publish_backlog, publish_new
 from linklake.plans.stage import Staged, stage_links
 from linklake.plans.visits import PageCounts
 from linklake.plans.workspace import Workspace
@@ -135,7 +135,10 @@ def _dated(found: DataFrame, options: RunOptions) -> DataFrame:
 def _collect(
     workspace: Workspace, links: DataFrame, web: Web, options: RunOptions
 ) -> tuple[Staged, Published]:
+    was_drained = workspace.is_drained()
     staged = stage_links(workspace, links.where("selected"), web, run_at=options.run_at)
+    if was_drained:
+        return staged, publish_new(workspace, staged.rows, options.name_prefix)
     return staged, publish_backlog(workspace, options.name_prefix)
 
 

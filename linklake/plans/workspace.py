@@ -5,7 +5,15 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linklake.common.storage import connect_s3, is_s3, list_folder, location, unique_name
+from linklake.common.storage import (
+    connect_s3,
+    exists,
+    is_s3,
+    list_folder,
+    location,
+    make_folder,
+    unique_name,
+)
 from linklake.functions.names import KEY_PREFIX, STAGING_PREFIX
 from linklake.functions.statuses import STAGED
 from linklake.operators.ledger import backlog
@@ -81,6 +89,14 @@ class Workspace:
         """The ledger's staged rows, or those that match a prefix pattern. No others are read."""
         return backlog(self.ledger.read(["waiting"]), name_prefix)
 
+    def is_drained(self) -> bool:
+        """Whether the ledger is known to have no staged row, without reading any of it."""
+        return exists(self.journal("drained"))
+
+    def mark_drained(self) -> None:
+        """Note that the ledger has no staged row. That is forgotten at its next change."""
+        make_folder(self.journal("drained"))
+
     def journal(self, step: str) -> str:
         """The journal of a step's transfers since the ledger last changed.
 

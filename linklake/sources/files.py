@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from linklake.common import storage
 from linklake.common.partitions import spread, spread_if_small
 from linklake.common.rows import map_rows
-from linklake.sources.folder import PRESENT, UNFIT_KEY, UNREADABLE, Files, Folder, measure
-from linklake.sources.sink import Sink
+from linklake.sources.folder import ABSENT, PRESENT, UNFIT_KEY, UNREADABLE, Files, Folder, measure
+from linklake.sources.sink import Sink, TransferError
 
 _REMOTE_THREADS = 16
 
@@ -78,7 +78,7 @@ class FileStore:
 
         def open_reader():
             folder = open_folder()
-            return nullcontext(lambda key: closing(folder.chunks(key)))
+            return nullcontext(lambda key: closing(_chunks_to_send(folder, key)))
 
         return sink.receive(spread(work), open_reader, threads=self.threads)
 
@@ -113,6 +113,13 @@ class FileStore:
                 filesystem.delete_dir(f"{base}/{name}")
 
 
+def _chunks_to_send(folder: Files, key: str) -> Iterator[bytes]:
+    try:
+        yield from folder.chunks(key)
+    except FileNotFoundError as failure:
+        raise TransferError(ABSENT) from failure
+
+
 def _scan_file(folder: Files, key: str | None) -> tuple:
     state = folder.state(key)
     if state != PRESENT:

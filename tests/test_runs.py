@@ -5,8 +5,9 @@ from dataclasses import replace
 import pytest
 
 from linklake import RunOptions, Workspace, ingest_pages, ingest_watch_list
+from linklake.operators.links import discover_links
 from linklake.plans.history import download_receipts
-from linklake.plans.publish import publish_backlog
+from linklake.plans.publish import publish_backlog, publish_new
 from linklake.plans.stage import stage_links
 from linklake.schemas import LEDGER, PAGES, WATCH_LIST
 from linklake.sources.tables import VersionedTable
@@ -56,6 +57,11 @@ class StopsBeforeRecordingUploads(VersionedTable):
         raise Stop
 
 
+class OnlyListsNames(VersionedTable):
+    def read(self, parts=None):
+        raise AssertionError("The ledger's rows were read.")
+
+
 @pytest.fixture
 def sites(tmp_path):
     return Sites(ANSWERS, tmp_path / "log")
@@ -121,6 +127,26 @@ def test_a_run_without_pages_publishes_what_a_prefix_held_back(workspace, sites,
     assert_rows(workspace.ledger.read(), FINAL_LEDGER)
 
 
+def test_after_a_complete_run_the_next_reads_only_the_ledgers_names(workspace, sites, pages):
+    ingest_pages(workspace, pages, sites.web(), replace(OPTIONS, end_id=1))
+
+    later = ingest_pages(with_ledger(workspace, OnlyListsNames), pages, sites.web(), OPTIONS)
+
+    assert later.counts() == {"discovered": 7, "downloaded": 1, "uploaded": 1}
+    assert_rows(workspace.ledger.read(), FINAL_LEDGER)
+    assert files_under(workspace.lake.root) == in_folder("raw", FILES)
+
+
+def test_a_new_file_that_vanishes_is_missing_and_a_prefix_leaves_a_backlog(workspace, sites, pages):
+    added = stage_links(workspace, discover_links(pages), sites.web()).rows
+    (local_path(workspace.staging.root) / "staging" / "ma1.zip").unlink()
+
+    published = publish_new(workspace, added, "ma")
+
+    assert_rows(published.names.select("name", "status"), [("ma1.zip", "missing")])
+    assert not workspace.is_drained() and rows_of(workspace.backlog(), "name") == [("x1.zip",)]
+
+
 def test_a_stopped_run_goes_on_without_moving_any_file_twice(workspace, sites, pages):
     with pytest.raises(Stop):
         ingest_pages(with_ledger(workspace, StopsBeforeRegistering), pages, sites.web(), OPTIONS)
