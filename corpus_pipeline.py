@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linklake.common.scratch import materialize
 from linklake.llm import jobs
 from linklake.llm.batches import spare_name
-from linklake.llm.bpe import decode_tokens, encode_texts
+from linklake.llm.bpe import round_trip
 from linklake.llm.pii import replace_personal_data
 from linklake.llm.simhash import drop_near_duplicates
 
@@ -43,8 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its token ids, none for a null text, and a digest of what they decode to."""
-    tokenizer = jobs.word_tokenizer()
-    return decode_tokens(encode_texts(docs, tokenizer), tokenizer).select(
+    return round_trip(docs, jobs.word_tokenizer()).select(
         "doc_id", "source", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256")
     )
 

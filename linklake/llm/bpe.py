@@ -16,15 +16,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from linklake.common.storage import read_bytes
-from linklake.llm.batches import Ragged, as_objects, sliced, whole_text
+from linklake.llm.batches import Ragged, as_objects, sliced, spare_name, whole_text
 from linklake.llm.merges import UNUSED, Merges
 
 _PACKED_ID = np.dtype("<u4")
+# The type of `token_ids` and how rows of ids take it on, by whether they are packed.
+_ID_FORMS = {
+    False: ("array<int>", Ragged.to_lists),
+    True: ("binary", partial(Ragged.to_packed, dtype=_PACKED_ID)),
+}
 # How byte-level vocabularies cut a text into words, unless their file has a pattern of its own.
 _BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Vocabulary files write these bytes as themselves, and the others as the characters from U+0100.
@@ -133,14 +138,9 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, *, packed: bool = False)
     value, as training shards hold them. A null or empty text has no tokens. A special token that
     is spelled out in a text is recognised, and none is added. Every row keeps its place.
     """
-
-    def encode(texts: pa.Array) -> pa.Array:
-        tokens = tokenizer.encode(texts)
-        return tokens.to_packed(_PACKED_ID) if packed else tokens.to_lists()
-
-    ids = sliced(encode, "binary" if packed else "array<int>", whole_text())
-    n_tokens = F.length("token_ids") / _PACKED_ID.itemsize if packed else F.size("token_ids")
-    return docs.withColumn("token_ids", ids).withColumn("n_tokens", n_tokens.cast("bigint"))
+    id_type, to_arrow = _ID_FORMS[packed]
+    ids = sliced(lambda texts: to_arrow(tokenizer.encode(texts)), id_type, whole_text())
+    return docs.withColumn("token_ids", ids).withColumn("n_tokens", _n_tokens(packed))
 
 
 def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -159,6 +159,29 @@ def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return rows.withColumn("decoded", sliced(decode, "string", ids))
 
 
+def round_trip(docs: DataFrame, tokenizer: Tokenizer, *, packed: bool = False) -> DataFrame:
+    """What `encode_texts` and then `decode_tokens` give, with one Python worker in place of two."""
+    (id_type, to_arrow), both = _ID_FORMS[packed], spare_name(docs, "round_trip")
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        tokens = tokenizer.encode(texts)
+        columns = to_arrow(tokens), tokenizer.decode(tokens)
+        return pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
+
+    result = sliced(there_and_back, f"token_ids {id_type}, decoded string", whole_text())
+    return (
+        docs.withColumn(both, result)
+        .withColumn("token_ids", F.col(both)["token_ids"])
+        .withColumns({"n_tokens": _n_tokens(packed), "decoded": F.col(both)["decoded"]})
+        .drop(both)
+    )
+
+
+def _n_tokens(packed: bool) -> Column:
+    n_tokens = F.length("token_ids") / _PACKED_ID.itemsize if packed else F.size("token_ids")
+    return n_tokens.cast("bigint")
+
+
 def _steps(setting: dict | None, plural: str) -> list[dict]:
     """The single steps of a setting that may be absent or a sequence."""
     if setting and setting["type"] == "Sequence":
