@@ -62,7 +62,9 @@ def spanning_links(
         .join(tables, ["key", "chunk"])
     )
     verify = partial(_verified_forest, max_distance=max_distance)
-    return matches.select("probing", "members").mapInArrow(verify, "left bigint, right bigint")
+    forests = matches.select("probing", "members").mapInArrow(verify, "left bigint, right bigint")
+    # A task that is run again may choose another forest, and parts of two need not connect.
+    return materialize(forests)
 
 
 def _table_keys(width: int) -> Column:

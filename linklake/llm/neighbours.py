@@ -53,7 +53,7 @@ class PermutationIndex:
     pivots: Pivots
     prefix: int
     entries: DataFrame
-    shards_of_pivots: Ragged
+    shard_ranges: np.ndarray
 
     @classmethod
     def build(
@@ -89,9 +89,7 @@ class PermutationIndex:
             "embedding",
             "nearest",
         )
-        first, last = starts // length, (starts + sizes - 1) // length
-        shards = pa.array(map(np.arange, first, last + 1), pa.list_(pa.int64()))
-        return cls(pivots, prefix, entries, Ragged.of_lists(shards))
+        return cls(pivots, prefix, entries, np.stack([starts, starts + sizes - 1]) // length)
 
     def tune(
         self, queries: DataFrame, k: int, recall: float = 0.97, max_queries: int = 256
@@ -122,7 +120,7 @@ class PermutationIndex:
         return best.select("query_id", "rank", "vec_id", "score")
 
     def _best(self, queries: DataFrame, k: int, effort: Effort, block_size: int) -> DataFrame:
-        route = partial(_shards_to_visit, self.pivots, self.shards_of_pivots, effort.n_probes)
+        route = partial(_shards_to_visit, self.pivots, self.shard_ranges, effort.n_probes)
         routed = queries.withColumn("shard", sliced(route, "array<bigint>", F.col("embedding")))
         visits = materialize(routed).withColumn("shard", F.explode("shard"))
         n_blocks = F.ceil(F.count("*") / block_size).alias("n_blocks")
@@ -161,7 +159,12 @@ def _nearest_pivots(pivots: Pivots, prefix: int) -> Column:
     return sliced(nearest, "array<int>", F.col("embedding"))
 
 
-def _shards_to_visit(pivots: Pivots, shards: Ragged, n_probes: int, queries: pa.Array) -> pa.Array:
+def _shards_to_visit(
+    pivots: Pivots, shard_ranges: np.ndarray, n_probes: int, queries: pa.Array
+) -> pa.Array:
+    """`shard_ranges` has the first and the last shard of each pivot."""
+    first, last = shard_ranges
+    shards = Ragged.of_lists(pa.array(map(np.arange, first, last + 1), pa.list_(pa.int64())))
     probed = _each_with_nearest(as_matrix(queries, pivots.dimensions), pivots, n_probes)
     visited = [np.unique(shards.take(nearest).values) for _, nearest in probed]
     return pa.array(visited, pa.list_(pa.int64()))
@@ -204,7 +207,8 @@ def _shard_search(
 
     def search(shard: pa.Table, queries: pa.Table) -> pa.Table:
         nothing = [np.empty(0, kind) for kind in _FOUND_TYPES.values()]
-        found = finds(shard.sort_by("vec_id"), queries) if len(shard) and len(queries) else []
+        in_order = shard.sort_by("vec_id"), queries.sort_by("vec_id")
+        found = finds(*in_order) if len(shard) and len(queries) else []
         return pa.table(list(map(np.concatenate, zip(nothing, *found))), list(_FOUND_TYPES))
 
     return search
