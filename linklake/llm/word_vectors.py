@@ -63,8 +63,9 @@ class WordVectors:
     def pool(self, texts: pa.Array) -> np.ndarray:
         """A row for each text: the mean of its tokens' vectors, and four numbers on their spread.
 
-        Those are the length of the mean, the mean cosine of tokens one and two places apart, and
-        the logarithm of the number of tokens. A text without tokens gets zeros.
+        Those are the mean cosine of neighbouring tokens, the mean of a high power of it, which
+        shows repetition, the length of the mean vector, and the logarithm of the number of tokens.
+        A text without tokens gets zeros.
         """
         tokens = _token_buckets(texts, len(self.table).bit_length() - 1)
         pooled = np.zeros((len(texts), self.n_pooled), np.float32)
@@ -77,11 +78,10 @@ class WordVectors:
     def _sums(self, buckets: np.ndarray, step: int = 4096) -> np.ndarray:
         sums = np.zeros(self.table.shape[1] + 2)
         for start in range(0, len(buckets), step):
-            vectors = self.table[buckets[start : start + step + 2]]
+            vectors = self.table.take(buckets[start : start + step + 1], axis=0)
+            cosines = np.einsum("td,td->t", vectors[:-1], vectors[1:])
             sums[:-2] += vectors[:step].sum(axis=0)
-            for gap in (1, 2):
-                later = vectors[gap : step + gap]
-                sums[-gap] += np.einsum("ij,ij", vectors[: len(later)], later)
+            sums[-2:] += cosines.sum(), np.square(np.square(np.square(cosines))).sum()
         return sums
 
 
