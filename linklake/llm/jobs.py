@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linklake.common.joins import lookup
 from linklake.common.scratch import materialize, new_folder
-from linklake.llm.bpe import Tokenizer, decode_tokens, encode_texts
+from linklake.llm.bpe import Tokenizer, round_trip
 from linklake.llm.licenses import scan_licenses
 from linklake.llm.mixing import Mix, cycled_weights
 from linklake.llm.neighbours import PermutationIndex
@@ -63,9 +63,8 @@ def token_digests(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every document, and return its number of tokens and digests of both."""
-    tokenizer = word_tokenizer(tokenizer_dir)
-    encoded = encode_texts(read_corpus(spark, data_dir), tokenizer, packed=True)
-    return decode_tokens(encoded, tokenizer).select(
+    docs, tokenizer = read_corpus(spark, data_dir), word_tokenizer(tokenizer_dir)
+    return round_trip(docs, tokenizer, packed=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

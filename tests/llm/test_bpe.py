@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from linklake.llm import jobs
 from linklake.llm.batches import Ragged
-from linklake.llm.bpe import Tokenizer, decode_tokens, encode_texts
+from linklake.llm.bpe import Tokenizer, decode_tokens, encode_texts, round_trip
 from linklake.llm.merges import UNUSED, Merges
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_rows, plan_of, rows_of, table_rows
@@ -38,8 +38,10 @@ def expected(library, text):
 def test_odd_long_and_repeated_texts_match_the_library(spark, pair, packed):
     ours, library = pair
     texts = [*ODD_TEXTS, *SPECIAL_TEXTS, *SPECIAL_TEXTS, "the" * 500, prose(1, 30_000)]
-    encoded = encode_texts(with_clashing_columns(documents(spark, texts)), ours, packed=packed)
-    result = rows_of(decode_tokens(encoded, ours), "text", "token_ids", "n_tokens", "decoded", "key")
+    docs = with_clashing_columns(documents(spark, texts))
+    columns = "text", "token_ids", "n_tokens", "decoded", "key"
+    result = rows_of(decode_tokens(encode_texts(docs, ours, packed=packed), ours), *columns)
+    assert rows_of(round_trip(docs, ours, packed=packed), *columns) == result
     assert [text for text, *_ in result] == texts
     for text, ids, n_tokens, decoded, other_column in result:
         ids = np.frombuffer(ids, "<u4").tolist() if packed else ids
@@ -109,4 +111,4 @@ def test_the_job_digests_every_document_without_a_shuffle(spark, sample_dir, tok
 
     result = jobs.token_digests(spark, sample_dir)
     assert_rows(result, map(digests, table_rows(sample_dir, "documents")))
-    assert "Exchange" not in plan_of(result) and plan_of(result).count(") ArrowEvalPython") == 2
+    assert "Exchange" not in plan_of(result) and plan_of(result).count(") ArrowEvalPython") == 1
