@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from linklake.common.joins import lookup
 from linklake.common.scratch import materialize, new_folder
 from linklake.llm.bpe import Tokenizer, round_trip
+from linklake.llm.fingerprints import with_fingerprints
 from linklake.llm.licenses import scan_licenses
 from linklake.llm.mixing import Mix, cycled_weights
 from linklake.llm.neighbours import PermutationIndex
@@ -47,7 +48,7 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
 
 
 def training_mix(docs: DataFrame) -> Mix:
-    """One and a half times the corpus, from sources that weigh 3, 1, 2, ... and repeat once at most."""
+    """150% of the corpus, from sources that weigh 3, 1 and 2 in turn and repeat once at most."""
     return Mix.plan(docs, cycled_weights(docs, (3, 1, 2)), budget=1.5, max_epochs=2)
 
 
@@ -138,6 +139,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score_report(scored, in_fold(*_QUALITY_HELD_OUT))
 
 
+def weighted_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a fingerprint from which its likeness to any other can be estimated."""
+    return with_fingerprints(read_corpus(spark, data_dir)).select("doc_id", "fingerprint")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, and mark those whose labels were held out."""
     docs, held_out = read_corpus(spark, data_dir), in_fold(*_TOXICITY_HELD_OUT)

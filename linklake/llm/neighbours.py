@@ -18,11 +18,13 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linklake.common.joins import lookup
 from linklake.common.scratch import materialize, materialize_counted
+from linklake.common.storage import location
+from linklake.llm.arrays import load_arrays, save_arrays
 from linklake.llm.batches import Ragged, runs, sliced
 from linklake.llm.permutations import InvertedFiles, Pivots, as_matrix
 from linklake.llm.sampling import bounded_sample
@@ -91,6 +93,18 @@ class PermutationIndex:
         )
         return cls(pivots, prefix, entries, np.stack([starts, starts + sizes - 1]) // length)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The index that `save` stored."""
+        arrays, entries = load_arrays(folder), spark.read.parquet(location(folder, "entries"))
+        return cls(Pivots(arrays["pivots"]), int(arrays["prefix"]), entries, arrays["shard_ranges"])
+
+    def save(self, folder: str) -> None:
+        """Store the index in a new folder, for later runs."""
+        self.entries.write.parquet(location(folder, "entries"))
+        pivots = self.pivots.directions
+        save_arrays(folder, pivots=pivots, prefix=self.prefix, shard_ranges=self.shard_ranges)
+
     def tune(
         self, queries: DataFrame, k: int, recall: float = 0.97, max_queries: int = 256
     ) -> Effort:

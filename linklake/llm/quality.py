@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linklake.llm.arrays import load_arrays, save_arrays
 from linklake.llm.batches import Ragged, sliced, whole_text
 from linklake.llm.sampling import labelled_examples
 from linklake.llm.training import (
@@ -133,6 +134,18 @@ class QualityClassifier:
         network = Network.fit(inputs[fitted], classes[fitted], weights[fitted], emphasis)
         return cls(vectors, network.calibrated(inputs[~fitted], classes[~fitted], weights[~fitted]))
 
+    @classmethod
+    def load(cls, folder: str) -> Self:
+        """The classifier that `save` stored."""
+        arrays = load_arrays(folder)
+        vectors, only_label = WordVectors(arrays.pop("table")), float(arrays.pop("only_label"))
+        return cls(vectors, Network(**arrays) if arrays else None, only_label)
+
+    def save(self, folder: str) -> None:
+        """Store the classifier for later runs."""
+        layers = vars(self.network) if self.network else {}
+        save_arrays(folder, table=self.vectors.table, only_label=self.only_label, **layers)
+
     def score(self, text: str | Column = "text") -> Column:
         """The score of each whole text. Equal texts get equal scores."""
         return sliced(self._scores, "double", whole_text(text))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linklake.common.scratch import materialize_counted
+from linklake.llm.arrays import load_arrays, save_arrays
 from linklake.llm.batches import Ragged, sliced, whole_text
 from linklake.llm.sampling import labelled_examples
 from linklake.llm.terms import Tokens, count_terms, in_buckets
@@ -129,6 +130,16 @@ class ToxicityClassifier:
         features, classes, importance = collect_examples(thinned)
         return cls._of_examples(Ragged.of_lists(features), classes, importance, rank)
 
+    @classmethod
+    def load(cls, folder: str) -> Self:
+        """The classifier that `save` stored."""
+        arrays = load_arrays(folder)
+        return cls(pd.Index(arrays.pop("vocabulary")), FactorizationMachine(**arrays))
+
+    def save(self, folder: str) -> None:
+        """Store the classifier for later runs."""
+        save_arrays(folder, vocabulary=self.vocabulary.to_numpy(), **vars(self.machine))
+
     def score(self, text: str | Column = "text") -> Column:
         """The score of each whole text. Equal texts get equal scores."""
         return sliced(self._scores, "double", whole_text(text))

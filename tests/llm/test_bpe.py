@@ -19,7 +19,7 @@ from linklake.llm.merges import UNUSED, Merges
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_rows, plan_of, rows_of, table_rows
 
-SPECIAL_TEXTS = ["a<|endoftext|>b <|startoftext|><|endoftext|>", "<|ENDOFTEXT|> <|endof", "It'S we'll"]
+SPECIAL_TEXTS = ["a<|endoftext|>b <|startoftext|><|endoftext|>", "<|ENDOFTEXT|> <|endof It'S we'll"]
 PIECES = [*"abet '.1\n\t\xa0éΣİ漢😀́", "the", "ing", "'s", "<|endoftext|>"]
 
 
@@ -70,7 +70,7 @@ def test_short_and_long_words_take_the_leftmost_lowest_rank(patterns):
     ranks = {(left, right): rank for rank, (left, right, _) in enumerate(rules)}
 
     def merged(word):
-        while options := [(ranks[two], at) for at, two in enumerate(pairwise(word)) if two in ranks]:
+        while options := [(ranks[two], n) for n, two in enumerate(pairwise(word)) if two in ranks]:
             rank, at = min(options)
             word = [*word[:at], rules[rank][2], *word[at + 2 :]]
         return word
@@ -84,7 +84,7 @@ def test_short_and_long_words_take_the_leftmost_lowest_rank(patterns):
 
 def test_null_and_unknown_ids_are_skipped(spark, pair):
     ours, library = pair
-    rows = spark.createDataFrame([(None,), ([],), ([None, -5, 320, 10**6],)], "token_ids array<int>")
+    rows = spark.createDataFrame(zip([None, [], [None, -5, 320, 10**6]]), "token_ids array<int>")
     decoded = rows_of(decode_tokens(rows, ours), "decoded")
     assert decoded == [("",), ("",), (library.decode([320]),)]
 

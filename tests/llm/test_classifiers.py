@@ -73,13 +73,15 @@ def test_an_insult_at_the_end_of_a_very_long_text_is_found(spark):
 
 
 @pytest.mark.parametrize("kind", [QualityClassifier, ToxicityClassifier])
-def test_odd_and_repeated_rows_are_learnt_from_and_scored(wide_spark, kind):
+def test_odd_and_repeated_rows_are_learnt_from_and_scored(wide_spark, tmp_path, kind):
     texts = [*ODD_TEXTS, prose(0, 30_000), *map(prose, range(20))]
     docs = with_clashing_columns(documents(wide_spark, texts))
     docs = docs.union(docs).union(docs.withColumn("doc_id", F.lit(None)))
     labels = [(n, n % 2) for n in range(40)] + [(None, 1), (3, None), (4, 7), (5, 0)]
-    scored = kind.fit(docs, frame(wide_spark, labels, LABELS)).classify(docs)
-    rows = rows_of(scored, "text", "score", "label")
+    classifier = kind.fit(docs, frame(wide_spark, labels, LABELS))
+    rows = rows_of(classifier.classify(docs), "text", "score", "label")
+    classifier.save(str(tmp_path))
+    assert rows_of(kind.load(str(tmp_path)).classify(docs), "text", "score", "label") == rows
     assert len(rows) == 3 * len(texts) and len(set(rows)) == len(texts)
     assert all(0 <= score <= 1 and label == "own" for _, score, label in rows)
 
@@ -93,9 +95,10 @@ def test_odd_and_repeated_rows_are_learnt_from_and_scored(wide_spark, kind):
         (ToxicityClassifier, [(1, 1)], [1.0, 1.0]),
     ],
 )
-def test_without_both_classes_the_score_is_constant(spark, kind, labels, scores):
+def test_without_both_classes_the_score_is_constant(spark, tmp_path, kind, labels, scores):
     docs, nothing = documents(spark, [None, "some words"]), documents(spark, [])
-    classifier = kind.fit(docs if labels else nothing, frame(spark, labels, LABELS))
+    kind.fit(docs if labels else nothing, frame(spark, labels, LABELS)).save(str(tmp_path))
+    classifier = kind.load(str(tmp_path))
     assert rows_of(classifier.classify(docs), "score") == list(zip(scores))
     assert classifier.classify(nothing).collect() == []
 

@@ -64,6 +64,14 @@ def test_tuning_reaches_the_recall_over_even_shards(wide_spark, shape):
         assert effort.n_probes < len(index.pivots) / 10 and effort.depth < 100
 
 
+def test_a_stored_index_finds_the_same(spark, tmp_path):
+    table = embeddings(spark, enumerate(np.random.default_rng(2).normal(size=(300, 8))))
+    index = PermutationIndex.build(table, shard_size=100)
+    index.save(str(tmp_path))
+    found = PermutationIndex.load(spark, str(tmp_path)).search(table, 3, Effort(4, 10))
+    assert_rows(found, rows_of(index.search(table, 3, Effort(4, 10))))
+
+
 def test_the_footrule_from_postings_equals_its_definition():
     vectors = np.random.default_rng(1).normal(size=(60, 8))
     lists = Pivots.choose(vectors, 20).nearest(vectors, 6)
