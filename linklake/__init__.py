@@ -19,7 +19,7 @@ __all__ = [
     "ingest_pages",
     "ingest_watch_list",
 ]
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 # The few helpers that run in Python workers travel with their tasks, so executors don't need
 # the package installed.
