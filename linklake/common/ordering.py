@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linklake.common.scratch import Counted, checkpoint_counted, materialize_counted
-from linklake.common.sizes import fits_broadcast
 
 _RANGE = "_range"
 _INDEX = "_index"
@@ -23,15 +22,20 @@ _INDEX_MASK = (1 << 33) - 1
 
 
 def number_rows(
-    df: DataFrame, order: Sequence[str], column: str, after: int = 0, as_table: bool = False
+    df: DataFrame,
+    order: Sequence[str],
+    column: str,
+    after: int = 0,
+    as_table: bool = False,
+    is_small: bool = False,
 ) -> DataFrame:
     """Add `column` with the numbers `after + 1`, `after + 2`, ... in `order`, without gaps.
 
     With `as_table` the rows are kept as Parquet and not as a checkpoint, so that a join that
-    follows knows their true size. Rows that are few enough to broadcast make a single range.
+    follows knows their true size. A table that the caller has found to be small makes one range.
     """
     indexed = (
-        (df.coalesce(1) if fits_broadcast(df) else df.repartitionByRange(*order))
+        (df.coalesce(1) if is_small else df.repartitionByRange(*order))
         .sortWithinPartitions(*order)
         .withColumn(_INDEX, F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK))
     )

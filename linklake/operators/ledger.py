@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from linklake.common.joins import absent_from, lookup
 from linklake.common.ordering import number_rows
+from linklake.common.sizes import fits_broadcast
 from linklake.functions import names
 from linklake.functions.statuses import ERROR, MISSING, STAGED, UPLOADED, has_status, progress_rank
 from linklake.functions.times import time_literal
@@ -71,7 +72,7 @@ def number_new_links(
 ) -> DataFrame:
     """The first link of each unseen name, with the `id` after `last_id` that it gets."""
     unseen = unregistered(first_link_per_name(links, order), ledger)
-    return number_rows(unseen, order, "id", after=last_id, as_table=True)
+    return number_rows(unseen, order, "id", last_id, as_table=True, is_small=fits_broadcast(unseen))
 
 
 def new_rows(
