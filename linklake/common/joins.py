@@ -78,9 +78,10 @@ def lookup_content(work: DataFrame, table: DataFrame, key: str, how: str = "left
 
 
 def rows_with_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows of a large `table` that have one of some distinct `keys`; others aren't shuffled."""
-    candidates = table if fits_broadcast(keys) else likely_matches(table, keys, key)
-    return candidates.join(keys, key, "left_semi")
+    """The rows of a large `table` that have one of the `keys`. Others aren't shuffled."""
+    if fits_broadcast(keys):
+        return table.join(keys, key, "left_semi")
+    return likely_matches(table, keys, key).join(keys.distinct(), key, "left_semi")
 
 
 def absent_from(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

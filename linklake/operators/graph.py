@@ -5,7 +5,8 @@ size of its plan, and over repeated self-joins that estimate grows without bound
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linklake.common.joins import absent_from, lookup, rows_with_keys
+from linklake.common.joins import lookup, rows_with_keys
 from linklake.common.rows import rebatched
-from linklake.common.scratch import Counted, materialize, materialize_counted
+from linklake.common.scratch import Counted, materialize, materialize_counted, new_folder
+from linklake.common.storage import location
 
 _EDGES_PER_CLUSTERING = 500_000
 _ENDS = ("left", "right")
@@ -27,17 +29,18 @@ def breadth_first(graph: DataFrame, sources: DataFrame) -> DataFrame:
     The graph has one row per `node`, with its `targets` and a `value`, and is stored once. A hop
     picks the frontier's rows out of a scan of it, so it shuffles only what the frontier touches.
     """
-    graph = materialize(graph)
-    frontier = materialize(sources.select("node").distinct())
-    seen, levels = frontier, []
-    while True:
-        level = rows_with_keys(graph, frontier, "node").withColumn("depth", F.lit(len(levels)))
-        levels.append(materialize(level))
-        targets = levels[-1].select(F.explode("targets").alias("node")).distinct()
-        frontier, totals = materialize_counted(absent_from(targets, seen, "node"))
+    spark, graph, frontier = graph.sparkSession, materialize(graph), sources.select("node")
+    folder, level = new_folder(spark, "levels"), rows_with_keys(graph, frontier, "node")
+    for depth in count():
+        level, totals = materialize_counted(
+            level.withColumn("depth", F.lit(depth)), location(folder, str(depth))
+        )
+        reached = spark.read.schema(level.schema).parquet(folder, recursiveFileLookup=True)
         if not totals["n_rows"]:
-            return reduce(DataFrame.union, levels).drop("targets")
-        seen = seen.union(frontier)
+            return reached.drop("targets")
+        frontier = level.select(F.explode("targets").alias("node"))
+        met_again = rows_with_keys(reached.select("node"), frontier, "node")
+        level = rows_with_keys(graph, frontier, "node").join(met_again, "node", "left_anti")
 
 
 def follow_pointers(pointers: DataFrame, max_hops: int) -> DataFrame:
