@@ -102,7 +102,13 @@ def runs(sizes: np.ndarray) -> Iterator[slice]:
 
 def whole_text(column: str | Column = "text") -> Column:
     """A text that Python can read: null is empty, and bytes that aren't UTF-8 become U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(column, F.lit("")))
+    return F.make_valid_utf8(text_bytes(column).cast("string"))
+
+
+def text_bytes(column: str | Column = "text") -> Column:
+    """A text's bytes as they are stored. Null is empty, even in a column that has no type."""
+    text = F.col(column) if isinstance(column, str) else column
+    return F.coalesce(text.cast("string"), F.lit("")).cast("binary")
 
 
 def as_objects(values: pa.Array) -> np.ndarray:

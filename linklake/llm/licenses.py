@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklake.llm.batches import as_objects, sliced, spare_name
+from linklake.llm.batches import as_objects, sliced, spare_name, text_bytes
 from linklake.llm.license_rules import TIERS
 
 _DETECTION = pa.struct(
@@ -65,10 +65,9 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
     A null or empty text has no words and no detections, and scores 0.
     """
     scanner, scan = _Scanner(standard_rules() if rules is None else rules), spare_name(docs, "scan")
-    as_bytes = F.coalesce("text", F.lit("")).cast("binary")
     standing = F.expr("filter(detections, found -> NOT found.suppressed)")
     return (
-        docs.withColumn(scan, sliced(scanner.scan_all, _SCAN, as_bytes))
+        docs.withColumn(scan, sliced(scanner.scan_all, _SCAN, text_bytes()))
         .withColumns({name: F.col(scan)[name] for name in ("n_words", "detections")})
         .withColumn("licenses", F.array_sort(F.array_distinct(F.array_compact(standing["label"]))))
         .withColumn("score", F.coalesce(F.array_max(standing["confidence"]), F.lit(0.0)))

@@ -32,6 +32,7 @@ def replace_personal_data(docs: DataFrame, secret: bytes, spans: str = "replacem
     and `secret` give the same result.
     """
     finds, row, edits = (spare_name(docs, stem) for stem in ("finds", "row", "edits"))
+    docs = docs.withColumn("text", F.col("text").cast("string"))
     affected = materialize(
         docs.withColumn(finds, find_entities())
         .where(F.size(finds) > 0)

@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 
 from linklake.common.joins import lookup
 from linklake.common.scratch import materialize, materialize_counted
-from linklake.llm.batches import as_objects, sliced, spare_name
+from linklake.llm.batches import as_objects, sliced, spare_name, text_bytes
 from linklake.llm.hamming import spanning_links
 from linklake.operators.graph import connected_components
 
@@ -31,8 +31,7 @@ def simhash(text: str | Column = "text", shingle_words: int = 3) -> Column:
     the XXH64 of more than half of the shingles, repeats included. A text with too few words is one
     shingle, and a null, empty or blank one has the fingerprint 0.
     """
-    as_bytes = F.coalesce(text, F.lit("")).cast("binary")
-    return sliced(partial(_fingerprints, shingle_words=shingle_words), "bigint", as_bytes)
+    return sliced(partial(_fingerprints, shingle_words=shingle_words), "bigint", text_bytes(text))
 
 
 def near_duplicate_groups(

@@ -81,7 +81,9 @@ def test_a_stage_accepts_nulls_repeats_and_clashing_columns(spark, tmp_path, nam
     assert result.count() == n_rows if n_rows else 0 < result.count() <= 40
 
 
-def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
+@pytest.mark.parametrize("n_rows", [0, 2])
+def test_a_corpus_without_texts_gives_an_empty_result(spark, tmp_path, n_rows):
     no_labels = frame(spark, [], "doc_id bigint, quality int")
-    folder = write_corpus(tmp_path, documents=documents(spark, []), labels=no_labels)
+    untyped = documents(spark, [None] * n_rows).withColumn("text", F.lit(None))
+    folder = write_corpus(tmp_path, documents=untyped, labels=no_labels)
     assert corpus_pipeline.run(spark, folder).collect() == []
