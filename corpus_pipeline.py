@@ -58,8 +58,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to shared storage and read again."""
+    """Apply the stages to `documents`. Between two stages, the rows are stored as Parquet."""
     docs = jobs.read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
+    *earlier, last = (stage for _, stage in STAGES)
+    for stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
