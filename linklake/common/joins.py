@@ -22,6 +22,8 @@ from linklake.common.sizes import fits_broadcast
 
 _SALT = "_join_salt"
 _PROBE_FRACTION = 0.02
+# So few rows never overfill a task, however many partitions there are.
+_MIN_FAIR_SHARE = 32
 
 
 def lookup(
@@ -129,10 +131,10 @@ def _salts_of_hot_keys(rows: DataFrame, keys: list[str], fraction: float = 1.0)
     hashes = rows.select(F.xxhash64(*keys).alias("key"))
     counts = (hashes.sample(fraction, seed=0) if fraction < 1 else hashes).rollup("key").count()
     largest = dict(counts.orderBy(F.desc("count"), "key").take(n_partitions + 1))
-    fair_share = max(1.0, largest.pop(None, 0) / n_partitions)
+    fair_share = max(_MIN_FAIR_SHARE, largest.pop(None, 0) / n_partitions)
     return {
         # Twice the salts that would just do, since a hash puts some of them into one partition.
-        key: min(count, ceil(2 * count / fair_share))
+        key: ceil(2 * count / fair_share)
         for key, count in largest.items()
         if count - 3 * (count * (1 - fraction)) ** 0.5 > fair_share
     }

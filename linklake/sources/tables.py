@@ -1,18 +1,18 @@
 """Parquet tables that change atomically, for the ledger and for the results of streams.
 
 Plain Parquet has no row updates, and overwriting a folder is neither atomic nor safe while the
-folder is read. So each change is a new numbered folder that counts once it holds a marker:
+folder is read. So each change is a new folder, which counts once the file `_HEAD` names it:
 
-    0000000001-snapshot/   all rows
-    0000000002-append/     rows with new keys
-    0000000003-upsert/     rows that replace those with the same key
+    0000000001-<tag>-snapshot/   all rows
+    0000000002-<tag>-append/     rows with new keys
+    0000000003-<tag>-upsert/     rows that replace those with the same key
 
 A change writes only its own rows, and nothing is ever deleted. A table is meant to have one writer
-at a time; a writer that finds another's change just before setting its marker gives up.
+at a time; a writer that finds another's change just before committing its own gives up.
 """
 
 import json
-import re
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -25,8 +25,7 @@ from linklake.common import storage
 from linklake.common.joins import lookup
 from linklake.sources.folder import Folder
 
-_FOLDER = re.compile(r"\d{10}-(snapshot|append|upsert)")
-_MARKER = "_COMMITTED"
+_HEAD = "_HEAD"
 _VERSION = "_version"
 
 
@@ -35,7 +34,7 @@ class ConcurrentChange(RuntimeError):
 
 
 class Head(NamedTuple):
-    """What a marker holds: the `version`, the rows in each folder in use, and the `highest` id."""
+    """A table's `version`, the rows in each folder in use, and the `highest` id."""
 
     version: int
     folders: dict[str, int]
@@ -61,9 +60,9 @@ class VersionedTable:
 
     def head(self) -> Head:
         """The last committed state."""
-        markers = (storage.location(self.root, name, _MARKER) for name in self._folders()[::-1])
-        last = next(filter(storage.exists, markers), None)
-        return Head(**json.loads(storage.read_bytes(last))) if last else Head(0, {}, None)
+        if not storage.exists(path := storage.location(self.root, _HEAD)):
+            return Head(0, {}, None)
+        return Head(**json.loads(storage.read_bytes(path)))
 
     def version(self) -> int:
         """The number of the last committed change; 0 if the table doesn't exist."""
@@ -112,13 +111,14 @@ class VersionedTable:
     def superseded(self) -> list[str]:
         """The folders that the table no longer reads, for a retention policy to remove."""
         in_use = self.head().folders
-        older = (name for name in self._folders() if name < max(in_use, default=""))
+        names = (entry.base_name for entry in storage.list_folder(self.root))
+        older = (name for name in names if "0" < name < max(in_use, default=""))
         return [storage.location(self.root, name) for name in older if name not in in_use]
 
     def _commit(self, rows: DataFrame, kind: str, onto: Head) -> None:
-        # Numbers of unfinished changes are skipped, so what a crash left is never written into.
-        version = int(max(self._folders(), default="0")[:10]) + 1
-        name, declared = f"{version:010d}-{kind}", StructType.fromDDL(self.schema)
+        version, declared = onto.version + 1, StructType.fromDDL(self.schema)
+        # With a tag of its own, a change never writes into what a crash has left.
+        name = f"{version:010d}-{uuid.uuid4().hex[:8]}-{kind}"
         highest = F.greatest(F.max(self.serial or F.lit(None)), F.lit(onto.highest).cast("bigint"))
         totals, path = Observation(), storage.location(self.root, name)
         rows = rows.select(declared.names).to(declared).withColumn(_VERSION, F.expr(f"{version}L"))
@@ -129,7 +129,7 @@ class VersionedTable:
             raise ConcurrentChange(f"{self.root} has changed since version {onto.version}.")
 
         head = Head(version, onto.folders | {name: totals.get["n_rows"]}, totals.get["highest"])
-        Folder(path, "_partial").write(_MARKER, [json.dumps(head._asdict()).encode()])
+        Folder(self.root, f"{name}/_partial").write(_HEAD, [json.dumps(head._asdict()).encode()])
         if sum(not name.endswith("snapshot") for name in head.folders) >= self.max_changes:
             self._merge_latest(head)
 
@@ -140,10 +140,6 @@ class VersionedTable:
         kept = head._replace(folders=dict(zip(names[:n_kept], sizes)))
         self._commit(self._merged(names[n_kept:]), "upsert" if n_kept else "snapshot", kept)
 
-    def _folders(self) -> list[str]:
-        names = (entry.base_name for entry in storage.list_folder(self.root))
-        return list(filter(_FOLDER.fullmatch, names))
-
     def _merged(self, folders: list[str], parts: Iterable | None = None) -> DataFrame:
         rows = self._scan(folders, parts).alias("row")
         if upserts := [name for name in folders[1:] if name.endswith("upsert")]:

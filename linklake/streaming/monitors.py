@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linklake.common.joins import lookup, rows_with_keys
+from linklake.common.joins import lookup
 from linklake.common.ordering import Timeline
 from linklake.common.scratch import materialize_counted
 from linklake.sources.tables import VersionedTable
@@ -12,7 +12,8 @@ from linklake.streaming.runner import StreamRun
 
 PUBLISH_WITHIN_HOURS = 24
 
-_WEEK = "unix_date(date(window_start)) div 7"
+_HOUR = "(unix_date(date(window_start)) * 24 + hour(window_start))"
+_HOURS_PER_PART = 7 * 24
 
 
 def hourly_table(spark: SparkSession, root: str) -> VersionedTable:
@@ -30,7 +31,8 @@ def attempts_table(spark: SparkSession, root: str) -> VersionedTable:
         "attempt_id bigint, window_start timestamp_ntz, step string, failed boolean, "
         "n_bytes bigint, elapsed_ms bigint"
     )
-    return VersionedTable(spark, root, schema, ("attempt_id",), part=_WEEK)
+    week = f"floor({_HOUR} / {_HOURS_PER_PART})"
+    return VersionedTable(spark, root, schema, ("attempt_id",), part=week)
 
 
 def start_hourly(
@@ -43,10 +45,11 @@ def start_hourly(
     """
 
     def merge(batch: DataFrame) -> None:
-        weeks = F.collect_set(F.expr(_WEEK))
-        batch, totals = materialize_counted(batch.distinct(), weeks=weeks)
-        hours = batch.select("window_start").distinct()
-        earlier = rows_with_keys(counted.read(totals["weeks"]), hours, "window_start")
+        batch, totals = materialize_counted(batch.distinct(), hours=F.collect_set(F.expr(_HOUR)))
+        if not (hours := totals["hours"]):
+            return
+        weeks = counted.read({hour // _HOURS_PER_PART for hour in hours})
+        earlier = weeks.where(f"{_HOUR} IN ({', '.join(map(str, hours))})")
         unseen = batch.join(earlier, "attempt_id", "left_anti")
         table.upsert(
             unseen.unionByName(earlier)

@@ -72,7 +72,7 @@ def test_a_hot_address_is_spread_when_the_content_is_large(spark, monkeypatch, t
 @pytest.mark.parametrize("threshold", ["-1", "10m"], ids=["long list", "short list"])
 def test_content_is_not_repeated_for_even_keys(spark, monkeypatch, threshold):
     monkeypatch.setattr("linklake.common.partitions._CONTENT_BYTES_PER_TASK", 1)
-    session = session_with(spark, {THRESHOLD: threshold, PARTITIONS: "200"})
+    session = session_with(spark, {THRESHOLD: threshold, PARTITIONS: "2000"})
     work = session.range(4000).selectExpr("id % 200 AS key", "id")
     assert "Generate" not in plan_of(lookup_content(work, labels(session), "key"))
     assert "Generate" not in plan_of(lookup(work, labels(session), "key"))
