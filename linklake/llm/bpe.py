@@ -136,7 +136,8 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, *, packed: bool = False)
 
     The ids are an array or, if `packed`, little-endian unsigned 32-bit integers in one binary
     value, as training shards hold them. A null or empty text has no tokens. A special token that
-    is spelled out in a text is recognised, and none is added. Every row keeps its place.
+    is spelled out in a text is recognised, and none is added. Other columns and repeated rows stay
+    as they are, and an empty table stays empty.
     """
     id_type, to_arrow = _ID_FORMS[packed]
     ids = sliced(lambda texts: to_arrow(tokenizer.encode(texts)), id_type, whole_text())

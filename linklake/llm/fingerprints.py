@@ -33,7 +33,10 @@ def fingerprint(text: str | Column = "text", n_samples: int = DEFAULT_SAMPLES) -
 
 
 def with_fingerprints(docs: DataFrame, n_samples: int = DEFAULT_SAMPLES) -> DataFrame:
-    """Add or replace `fingerprint` for the `text` of every row."""
+    """Add or replace `fingerprint` for the whole `text` of every row; all zeros if it has no word.
+
+    Other columns and repeated rows stay as they are, and an empty table stays empty.
+    """
     return docs.withColumn("fingerprint", fingerprint("text", n_samples))
 
 

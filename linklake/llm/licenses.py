@@ -62,7 +62,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
     covers the words from `start` up to `end`, counted from 0. It is `suppressed` if one that stands
     contains it, or overlaps it and has a higher priority; of equal ones, the earlier rule's stands.
     `licenses` are the sorted labels of those that stand, and `score` is their highest confidence.
-    A null or empty text has no words and no detections, and scores 0.
+    A null or empty text has no words and no detections, and scores 0. Other columns and repeated
+    rows stay as they are, and an empty table stays empty.
     """
     scanner, scan = _Scanner(standard_rules() if rules is None else rules), spare_name(docs, "scan")
     standing = F.expr("filter(detections, found -> NOT found.suppressed)")

@@ -59,7 +59,8 @@ class Mix:
         Null is a source like any other, and one without a positive weight gives nothing. Words are
         split at ASCII white space, so a null or blank text has none. Rows with the same id and
         source are one document, whose size is their sum. A row without an id is left out. The same
-        input and `seed` give the same mix, however the input is partitioned.
+        input and `seed` give the same mix, however the input is partitioned. Other columns are
+        ignored, and an empty table gives an empty mix.
         """
         n_words = F.zeroifnull(F.regexp_count("text", F.lit(_WORD)))
         sizes, corpus = materialize_counted(

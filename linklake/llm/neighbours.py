@@ -49,7 +49,8 @@ class PermutationIndex:
 
     A row takes no part, indexed or as a query, if its id is null or its vector is null, empty, zero
     or holds a null or non-finite component. Vectors of different lengths are filled up with zeros.
-    Of several rows with one id, that with the smallest vector counts.
+    Of several rows with one id, that with the smallest vector counts. Other columns are ignored,
+    and in an empty index nothing is found.
     """
 
     pivots: Pivots

@@ -29,7 +29,8 @@ def replace_personal_data(docs: DataFrame, secret: bytes, spans: str = "replacem
     The column `spans` is added or replaced. It gives the `kind` of each surrogate, and its code
     points from `start` up to `end` in the new text. A text without finds, such as a null or empty
     one, is left exactly as it is. Rows need no id, and repeated rows stay repeated. The same corpus
-    and `secret` give the same result.
+    and `secret` give the same result. Other columns pass through, whatever their names, and an
+    empty table stays empty.
     """
     finds, row, edits = (spare_name(docs, stem) for stem in ("finds", "row", "edits"))
     docs = docs.withColumn("text", F.col("text").cast("string"))

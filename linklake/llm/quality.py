@@ -151,7 +151,10 @@ class QualityClassifier:
         return sliced(self._scores, "double", whole_text(text))
 
     def classify(self, docs: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-        """Add or replace `score` and `predicted` for the `text` of every row."""
+        """Add or replace `score` and `predicted` for the `text` of every row.
+
+        Other columns and repeated rows stay as they are, and an empty table stays empty.
+        """
         return with_scores(docs, self.score(), threshold)
 
     def keep_good(self, docs: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

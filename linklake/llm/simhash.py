@@ -42,6 +42,7 @@ def near_duplicate_groups(
     Fingerprints that differ in at most `max_distance` bits are linked, and `component_id` is the
     smallest id that links lead to. Texts without words form one group. A row without an id is
     linked like any other, but never names its group. A repeated row is repeated in the result.
+    Other columns are ignored, and an empty table has no groups.
     """
     grouped = _with_first_of_group(docs, F.col("doc_id"), shingle_words, max_distance)
     return grouped.select(
@@ -56,7 +57,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns: that with the smallest `doc_id`.
 
-    Rows without an id come last. That also holds if ids or whole rows are repeated.
+    Rows without an id come last. That also holds if ids or whole rows are repeated. An empty table
+    stays empty.
     """
     no_id, text_hash = F.isnull("doc_id").alias("no_id"), F.xxhash64("text").alias("text_hash")
     member, name = F.struct(no_id, "doc_id", text_hash), spare_name(docs, "member")

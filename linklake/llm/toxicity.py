@@ -32,7 +32,6 @@ from linklake.llm.training import (
 _HASH_BITS = 31
 # A word also stands for its beginnings, so that unseen inflections of an insult are recognised.
 _STEM_LENGTHS = (4, 5, 6, 7)
-_MAX_VOCABULARY = 1 << 16
 _STEPS, _BATCH = 300, 128
 _RATE, _SPARSITY, _FLOOR = 0.2, 2e-5, 1e-2
 _PAIR_RATE, _PAIR_DECAY = 0.05, 1e-3
@@ -114,13 +113,15 @@ class ToxicityClassifier:
         labels: DataFrame,
         max_examples: int = 16_000,
         max_terms: int = 10_000_000,
+        max_vocabulary: int = 65_536,
         rank: int = 8,
     ) -> Self:
         """Learn from `doc_id` and `text` of `docs` and `doc_id` and `label` (1: toxic) of `labels`.
 
         At most `max_examples` labelled documents are used (see `labelled_examples`), always whole.
         If they have more than `max_terms` terms between them, they are thinned to about that many.
-        `rank` is the length of a term's vector; with 0 the model is linear.
+        The model knows the `max_vocabulary` terms that are most common in the toxic ones. `rank` is
+        the length of a term's vector; with 0 the model is linear.
         """
         terms = sliced(lambda texts: hashed_terms(texts).to_lists(), "array<int>", whole_text())
         examples, totals = materialize_counted(
@@ -128,7 +129,8 @@ class ToxicityClassifier:
         )
         thinned = examples.where(F.col("order") < max_terms / (totals["n_terms"] or 1))
         features, classes, importance = collect_examples(thinned)
-        return cls._of_examples(Ragged.of_lists(features), classes, importance, rank)
+        rows = Ragged.of_lists(features)
+        return cls._of_examples(rows, classes, importance, max_vocabulary, rank)
 
     @classmethod
     def load(cls, folder: str) -> Self:
@@ -145,12 +147,15 @@ class ToxicityClassifier:
         return sliced(self._scores, "double", whole_text(text))
 
     def classify(self, docs: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-        """Add or replace `score` and `predicted` for the `text` of every row."""
+        """Add or replace `score` and `predicted` for the `text` of every row.
+
+        Other columns and repeated rows stay as they are, and an empty table stays empty.
+        """
         return with_scores(docs, self.score(), threshold)
 
     @classmethod
     def _of_examples(
-        cls, terms: Ragged, labels: np.ndarray, importance: np.ndarray, rank: int
+        cls, terms: Ragged, labels: np.ndarray, importance: np.ndarray, n_terms: int, rank: int
     ) -> Self:
         if len(np.unique(labels)) < 2:
             bias = np.array([_CERTAIN if labels.any() else -_CERTAIN])
@@ -159,7 +164,7 @@ class ToxicityClassifier:
 
         is_in_toxic = np.repeat(labels == 1, terms.lengths)
         hashes, in_toxic = np.unique(terms.values[is_in_toxic], return_counts=True)
-        commonest = np.argsort(-in_toxic, kind="stable")[:_MAX_VOCABULARY]
+        commonest = np.argsort(-in_toxic, kind="stable")[:n_terms]
         vocabulary, in_toxic = pd.Index(hashes[commonest]), in_toxic[commonest]
         rows = _numbered(terms, vocabulary)
         in_clean = np.bincount(rows.values, minlength=len(vocabulary)) - in_toxic

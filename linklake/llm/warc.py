@@ -67,7 +67,8 @@ class WarcArchive:
         The payload is the html in UTF-8, and empty for null. Of pages with equal payloads of at
         least `min_revisit_bytes`, that with the smallest id (null last, then by address) is the
         response and the others revisit it. A page that is repeated in all three columns is archived
-        once. Addresses are kept as `target_uri` gives them.
+        once. Addresses are kept as `target_uri` gives them. Other columns are ignored, and an empty
+        table gives an archive without records.
         """
         date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
         make_folder(folder := location(root, "records"))

@@ -1,6 +1,7 @@
 """Archives hold standard records, and the index leads to just the captures that are asked for."""
 
 import gzip
+import os
 from datetime import UTC, datetime
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import PythonException
 
 from linklake.llm import jobs, sql
 from linklake.llm.capture_index import url_key
+from linklake.llm.gzip_members import MemberWriter
 from linklake.llm.warc import WarcArchive
 from tests.llm.corpus import ODD_TEXTS, prose, run_corpus_sql, with_clashing_columns, write_corpus
 from tests.support import assert_rows, files_under, frame, largest_share, local_path, rows_of
@@ -94,6 +96,24 @@ def test_a_lookup_reads_only_its_own_blocks_and_notices_damage(spark, tmp_path):
         archive.index.find(pages.where("page_id = 3")).collect()
 
 
+def test_a_writer_that_dies_halfway_leaves_a_whole_archive(spark, tmp_path, monkeypatch):
+    died = tmp_path / "died"
+
+    class DiesOnce(MemberWriter):
+        def append(self, content):
+            place = super().append(content)
+            if b"Page-ID: 70\r" in content and not died.exists():
+                died.touch()
+                os._exit(1)
+            return place
+
+    monkeypatch.setattr("linklake.llm.warc.MemberWriter", DiesOnce)
+    pages = frame(spark, ROWS[:200], PAGES)
+    archive = WarcArchive.write(pages, str(tmp_path / "archive"), max_file_bytes=2000)
+    assert died.exists()
+    assert_rows(archive.pages(archive.index.find(pages)), ROWS[:200])
+
+
 def test_small_payloads_are_stored_again_and_repeated_rows_are_not(spark, tmp_path):
     rows = [(2, "u", "long"), (2, "u", "long"), (1, "v", "long"), (None, "a", "long")]
     pages = frame(spark, [*rows, (3, "w", "ab"), (4, "x", "ab"), (4, "x", "ab")], PAGES)
