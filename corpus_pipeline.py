@@ -1,7 +1,9 @@
 """From raw documents to token ids: filter, de-duplicate, pseudonymise, mix and encode.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder, and works on all that
-the stage before it kept. All but the last return the columns of `documents`.
+the stage before it kept. All but the last return the columns of `documents`. Further columns pass
+through them, whatever their names. Any column may hold nulls, texts are never cut, and an empty
+table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
