@@ -18,6 +18,7 @@ from math import inf
 from typing import Self
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from linklake.llm.gzip_members import MemberReader, MemberWriter
 
 CAPTURES = "url string, date string, record_type string, file string, offset bigint, length bigint"
 
-_SHARDS = "first_key string, last_key string, name string"
+_SHARDS = "number bigint, name string, key string"
 _URL = r"(?s)^[a-z][a-z0-9+.-]*://(?:[^/?]*@)?(?:www\d*\.)?([^/?]*?)\.?(:\d*)?(/[^?]*)?(?:\?(.*))?$"
 _LINES_PER_BATCH = 4096
 
@@ -81,7 +82,7 @@ class CaptureIndex:
     def open(cls, spark: SparkSession, folder: str) -> Self:
         """Open an index that `write` finished."""
         shards = sorted(spark.read.schema(_SHARDS).parquet(location(folder, "shards")).collect())
-        return cls(folder, [shard.name for shard in shards], [shard.first_key for shard in shards])
+        return cls(folder, [shard.name for shard in shards], [shard.key for shard in shards])
 
     def find(self, urls: DataFrame) -> DataFrame:
         """The `CAPTURES` that have the key of any `url`, each once."""
@@ -162,7 +163,7 @@ def _write_shard(
     if directory:
         listing = "\n".join("\t".join(map(str, entry)) for entry in directory)
         write_bytes(location(folder, f"{name}.idx"), listing.encode())
-        shard = {"first_key": directory[0][0], "last_key": _key_of(block[-1]), "name": name}
+        shard = {"number": TaskContext.get().partitionId(), "name": name, "key": directory[0][0]}
         yield pa.RecordBatch.from_pylist([shard])
 
 
