@@ -6,7 +6,6 @@ A side is broadcast only if it is within the session's threshold, and there is a
 """
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +17,10 @@ from linklake.common.partitions import (
     shuffle_partitions,
     spread_if_small,
 )
+from linklake.common.salting import SALT, salts_of_hot_keys, with_salts
 from linklake.common.sizes import fits_broadcast
 
-_SALT = "_join_salt"
 _PROBE_FRACTION = 0.02
-# So few rows never overfill a task, however many partitions there are.
-_MIN_FAIR_SHARE = 32
 
 
 def lookup(
@@ -48,8 +45,8 @@ def lookup(
     keys_like = rows if keys_like is None else keys_like
     if fits_broadcast(keys_like):
         return rows.join(table if how == "inner" else _matching(table, keys_like, keys), keys, how)
-    rows, table = _salted(rows, table, keys, _salts_of_hot_keys(keys_like, keys, _PROBE_FRACTION))
-    return rows.join(table, [*keys, _SALT], how).drop(_SALT)
+    rows, table = with_salts(rows, table, keys, salts_of_hot_keys(keys_like, keys, _PROBE_FRACTION))
+    return rows.join(table, [*keys, SALT], how).drop(SALT)
 
 
 def lookup_content(work: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -61,17 +58,17 @@ def lookup_content(work: DataFrame, table: DataFrame, key: str, how: str = "left
     repeated only for a hot key, once for each task that the key's work fills.
     """
     if not fits_broadcast(work):
-        salts = _salts_of_hot_keys(work, [key])
-        salted, wanted = _salted(work, likely_matches(table, work, key), [key], salts)
-        joined = salted.join(wanted.hint("merge"), [key, _SALT], how).drop(_SALT)
+        salts = salts_of_hot_keys(work, [key])
+        salted, wanted = with_salts(work, likely_matches(table, work, key), [key], salts)
+        joined = salted.join(wanted.hint("merge"), [key, SALT], how).drop(SALT)
         return spread_if_small(joined, table)
 
     is_large = fills_the_cores(table)
-    if is_large and (salts := _salts_of_hot_keys(work, [key])):
+    if is_large and (salts := salts_of_hot_keys(work, [key])):
         wanted = table.join(F.broadcast(work.select(key)), key, "left_semi")
-        salted, wanted = _salted(work, wanted, [key], salts)
-        dealt = wanted.repartition(shuffle_partitions(work.sparkSession), key, _SALT)
-        joined = F.broadcast(salted).join(dealt, [key, _SALT]).drop(_SALT)
+        salted, wanted = with_salts(work, wanted, [key], salts)
+        dealt = wanted.repartition(shuffle_partitions(work.sparkSession), key, SALT)
+        joined = F.broadcast(salted).join(dealt, [key, SALT]).drop(SALT)
     else:
         joined = F.broadcast(work).join(table, key)
     if how == "left":
@@ -101,40 +98,3 @@ def _matching(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     whole table shuffled to meet it.
     """
     return table.join(rows.select(*keys), keys, "left_semi")
-
-
-def _salted(
-    rows: DataFrame, table: DataFrame, keys: list[str], salts: dict[int, int]
-) -> tuple[DataFrame, DataFrame]:
-    """Each of `rows` with one of its key's salts, and each row of `table` with all of them."""
-    n_salts = F.lit(1)
-    if salts:
-        by_hash = F.expr(f"map({', '.join(f'{key}L, {n}' for key, n in salts.items())})")
-        n_salts = F.when(F.xxhash64(*keys).isin(*salts), by_hash[F.xxhash64(*keys)]).otherwise(1)
-    # Unlike a random number this is the same when a task is retried, and it still parts copies.
-    columns = (f"`{name.replace('`', '``')}`" for name, kind in rows.dtypes if _is_hashable(kind))
-    scattered = F.pmod(F.hash(F.spark_partition_id(), *columns), n_salts) if salts else F.lit(0)
-    all_salts = F.explode(F.sequence(F.lit(0), n_salts - 1)) if salts else F.lit(0)
-    return rows.withColumn(_SALT, scattered), table.withColumn(_SALT, all_salts)
-
-
-def _is_hashable(kind: str) -> bool:
-    return "map<" not in kind and "variant" not in kind
-
-
-def _salts_of_hot_keys(rows: DataFrame, keys: list[str], fraction: float = 1.0) -> dict[int, int]:
-    """By hash, the keys that would overfill a partition, and how many partitions each needs.
-
-    With a `fraction` they are estimated from a sample; a wrong estimate only affects speed.
-    """
-    n_partitions = shuffle_partitions(rows.sparkSession)
-    hashes = rows.select(F.xxhash64(*keys).alias("key"))
-    counts = (hashes.sample(fraction, seed=0) if fraction < 1 else hashes).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count"), "key").take(n_partitions + 1))
-    fair_share = max(_MIN_FAIR_SHARE, largest.pop(None, 0) / n_partitions)
-    return {
-        # Twice the salts that would just do, since a hash puts some of them into one partition.
-        key: ceil(2 * count / fair_share)
-        for key, count in largest.items()
-        if count - 3 * (count * (1 - fraction)) ** 0.5 > fair_share
-    }
