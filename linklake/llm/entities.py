@@ -161,13 +161,13 @@ _DETECTORS = (
         "phone",
         "[0-9]{3}[ .-][0-9]{4}",
         r"(?<![\w+]|[0-9][.-]|\+[0-9]{2,3} )(?:\+?1[ .-]?)?"
-        r"(?P<value>(?:\([0-9]{3}\) ?|[2-9][0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4})(?!\w|[.-][0-9])",
+        r"(?P<value>(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})(?!\w|[.-][0-9])",
     ),
     _Detector(
         "phone",
         r"\+[0-9]",
         rf"(?<![\w+])\+{_CALLING_CODE}[ .-]?(?:\(0\) ?)?"
-        r"(?P<value>(?:\([0-9]{1,4}\)|[0-9]{2})(?:[ .-]?[0-9]){6,10})\b",
+        r"(?P<value>(?:\([0-9]{1,4}\)[ .-]?[0-9]{2}|[0-9](?:[ .-]?[0-9]){3})(?:[ .-]?[0-9]){4,8})\b",
     ),
     _Detector(
         "phone",

@@ -130,14 +130,14 @@ apache-1.1         apache           apache (software )?licen[sc]e (version |v ?)
 apache-2.0         apache           apache (software )?licen[sc]e (version |v ?)?2( 0)?
 apache-2.0         apache           apache (v ?)?2( 0)? licen[sc]ed?|under (the )?apache (v ?)?2 0
 gpl-1.0            general          general public licen[sc]e (gpl )?(version |v ?)1( 0)?
-gpl-2.0            general          general public licen[sc]e (gpl )?(version |v ?)?2( 0)?
-gpl-3.0            general          general public licen[sc]e (gpl )?(version |v ?)?3( 0)?
+gpl-2.0            general          general public licen[sc]e (gpl )?((version |v ?)2( 0)?|2 0)
+gpl-3.0            general          general public licen[sc]e (gpl )?((version |v ?)3( 0)?|3 0)
 gpl-2.0            general          version 2 of the gnu general public licen[sc]e
 gpl-3.0            general          version 3 of the gnu general public licen[sc]e
 gpl-2.0-or-later   later            (general public licen[sc]e |gpl ?)(version |v ?)?2( 0)? or (any )?later
 gpl-3.0-or-later   later            (general public licen[sc]e |gpl ?)(version |v ?)?3( 0)? or (any )?later
-gpl-2.0            gpl|gplv2|gpl2   gpl( version | v ?|v| )?2( 0)?
-gpl-3.0            gpl|gplv3|gpl3   gpl( version | v ?|v| )?3( 0)?
+gpl-2.0            gpl|gplv2|gpl2   gpl(( version | v ?|v)?2( 0)?| 2 0)
+gpl-3.0            gpl|gplv3|gpl3   gpl(( version | v ?|v)?3( 0)?| 3 0)
 lgpl-2.0           general          (library|lesser) general public licen[sc]e (lgpl )?(version |v ?)?2( 0)?( or (any )?later)?
 lgpl-2.1           lesser           lesser general public licen[sc]e (lgpl )?(version |v ?)?2 1( or (any )?later)?
 lgpl-3.0           lesser           lesser general public licen[sc]e (lgpl )?(version |v ?)?3( 0)?( or (any )?later)?

@@ -23,6 +23,7 @@ STATEMENTS = {
     "// SPDX-License-Identifier: GPL-2.0-or-later": ["gpl-2.0-or-later"],
     "Licensed under the Apache License, Version 2.0.": ["apache-2.0"],
     "the GNU General Public License, version 3.": ["gpl-3.0"],
+    "as in the GNU GPL.\n\n2. Conveying": ["gpl"],
     "the GNU Lesser General Public License": ["lgpl"],
     "GNU Lesser General Public\n * License version 2.1 or later": ["lgpl-2.1"],
     "GNU Affero General Public License v3.0": ["agpl-3.0"],
