@@ -31,7 +31,10 @@ from linklake.llm.gzip_members import MemberReader, MemberWriter
 CAPTURES = "url string, date string, record_type string, file string, offset bigint, length bigint"
 
 _SHARDS = "number bigint, name string, key string"
-_URL = r"(?s)^[a-z][a-z0-9+.-]*://(?:[^/?]*@)?(?:www\d*\.)?([^/?]*?)\.?(:\d*)?(/[^?]*)?(?:\?(.*))?$"
+_URL = (
+    r"(?s)^[a-z][a-z0-9+.-]*://(?:[^/?]*@)?(?:www\d*\.)?"
+    r"([^/?]+?)\.?(:\d*)?(/[^?]*)?(?:\?(.*))?\z"
+)
 _LINES_PER_BATCH = 4096
 
 
@@ -46,16 +49,22 @@ def url_key(url: str | Column) -> Column:
 
     The key of anything without a host is its `target_uri` in lower case, without the fragment.
     """
+
+    def key(parts: Column) -> Column:
+        host, port, path, query = (parts[n] for n in range(4))
+        reordered = F.concat(
+            _reversed_host(host),
+            F.when(port.isin(":", ":80", ":443"), "").otherwise(port),
+            F.when(path == "", ")/").otherwise(F.concat(F.lit(")"), path)),
+            F.when(query == "", "").otherwise("?"),
+            F.array_join(F.sort_array(F.split(query, "&")), "&"),
+        )
+        return F.when(F.size(parts) == 1, host).otherwise(reordered)
+
     cleaned = F.substring_index(F.lower(target_uri(url)), "#", 1)
-    host, port, path, query = (F.regexp_extract(cleaned, _URL, part) for part in range(1, 5))
-    key = F.concat(
-        _reversed_host(host),
-        F.when(port.isin(":", ":80", ":443"), "").otherwise(port),
-        F.when(path == "", ")/").otherwise(F.concat(F.lit(")"), path)),
-        F.when(query == "", "").otherwise("?"),
-        F.array_join(F.sort_array(F.split(query, "&")), "&"),
-    )
-    return F.when(host == "", cleaned).otherwise(key)
+    # As the argument of a lambda the address is parsed once, and not again for each use of a part.
+    parsed = F.split(F.regexp_replace(cleaned, _URL, "$1 $2 $3 $4"), " ")
+    return F.transform(F.array(parsed), key)[0]
 
 
 @dataclass(frozen=True)
