@@ -87,9 +87,15 @@ class VersionedTable:
     def updated_by(self, changes: DataFrame, on: str) -> DataFrame:
         """The rows that match `changes`, with its columns in place of their own, ready to upsert.
 
-        `changes` has one row per value of `on`.
+        `changes` has one row per value of `on`, a column that upserts never alter. So rows can be
+        matched first, and only those have their versions merged.
         """
-        return lookup(self.read().drop(*changes.drop(on).columns), changes, on, "inner")
+        stored = self._scan(folders := self.head().folders).drop(*changes.drop(on).columns)
+        matched = lookup(stored, changes, on, "inner")
+        if any(name.endswith("upsert") for name in folders):
+            newest = F.max_by(F.struct(*matched.columns), _VERSION).alias("row")
+            matched = matched.groupBy(*self.key).agg(newest).select("row.*")
+        return matched.drop(_VERSION)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""

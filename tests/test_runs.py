@@ -58,9 +58,11 @@ class StopsBeforeRecordingUploads(VersionedTable):
 
 
 class OnlyListsNames(VersionedTable):
-    def read(self, parts=None):
+    def read(self, *arguments):
         raise AssertionError("The ledger's rows were read.")
 
+    updated_by = read
+
 
 @pytest.fixture
 def sites(tmp_path):
