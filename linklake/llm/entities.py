@@ -167,7 +167,8 @@ _DETECTORS = (
         "phone",
         r"\+[0-9]",
         rf"(?<![\w+])\+{_CALLING_CODE}[ .-]?(?:\(0\) ?)?"
-        r"(?P<value>(?:\([0-9]{1,4}\)[ .-]?[0-9]{2}|[0-9](?:[ .-]?[0-9]){3})(?:[ .-]?[0-9]){4,8})\b",
+        r"(?P<value>(?:\([0-9]{1,4}\)[ .-]?[0-9]{2}|[0-9](?:[ .-]?[0-9]){3})"
+        r"(?:[ .-]?[0-9]){4,8})\b",
     ),
     _Detector(
         "phone",
