@@ -3,6 +3,7 @@
 A job takes `(spark, data_dir)`, reads whole tables and returns a DataFrame.
 """
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,8 @@ from linklake.llm.simhash import near_duplicate_groups
 from linklake.llm.toxicity import ToxicityClassifier
 from linklake.llm.warc import WarcArchive
 
+log = logging.getLogger(__name__)
+
 SECRET_SETTING = "spark.linklake.surrogateSecret"
 
 # The plain phrases that a license report counts wherever they stand, even inside a longer name.
@@ -57,7 +60,9 @@ def surrogate_secret(spark: SparkSession) -> bytes:
 
     The default is public, so with it anyone can test a guess at a replaced value. It is for trials.
     """
-    return spark.conf.get(SECRET_SETTING, "linklake trial").encode()
+    if not (secret := spark.conf.get(SECRET_SETTING, None)):
+        log.warning("%s is not set, so surrogates are drawn with a public key.", SECRET_SETTING)
+    return (secret or "linklake trial").encode()
 
 
 def token_digests(

@@ -106,13 +106,16 @@ class QualityClassifier:
     only_label: float = 1.0
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 40_000) -> Self:
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 40_000, vector_bits: int = 16
+    ) -> Self:
         """Learn from `doc_id` and `text` of `docs`, and `doc_id` and `label` (1: good) of `labels`.
 
         At most `max_examples` labelled documents are used (see `labelled_examples`): a fifth of
-        each class to calibrate, and the rest to fit.
+        each class to calibrate, and the rest to fit. Tokens are hashed to `2 ** vector_bits`
+        vectors.
         """
-        vectors = WordVectors.learn(docs)
+        vectors = WordVectors.learn(docs, vector_bits)
 
         def pool(texts: pa.Array) -> pa.Array:
             lengths = np.full(len(texts), vectors.n_pooled)
