@@ -1,13 +1,10 @@
 """Byte-pair encoding and decoding with a ready-made vocabulary.
 
 Both directions are plain maps without a shuffle. A task merges each distinct word of a slice of
-texts once (see `merges`) and copies its tokens to wherever it occurs. Which characters are letters,
-and how they compose and change case, follows the Unicode tables of the Python on the executors.
+texts once (see `merges`) and copies its tokens to wherever it occurs.
 """
 
 import json
-import unicodedata
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -23,6 +20,13 @@ from pyspark.sql.types import BinaryType
 from linklake.common.storage import read_bytes
 from linklake.llm.batches import Ragged, as_objects, sliced, spare_name, whole_text
 from linklake.llm.merges import UNUSED, Merges
+from linklake.llm.pretokenizer import (
+    BYTE_OF_LETTER,
+    Pretokenizer,
+    bytes_of_letters,
+    require,
+    single_steps,
+)
 
 _PACKED_ID = np.dtype("<u4")
 # The type of `token_ids` and how rows of ids take it on, by whether they are packed.
@@ -30,14 +34,6 @@ _ID_FORMS = {
     False: ("array<int>", Ragged.to_lists),
     True: ("binary", partial(Ragged.to_packed, dtype=_PACKED_ID)),
 }
-# How byte-level vocabularies cut a text into words, unless their file has a pattern of its own.
-_BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Vocabulary files write these bytes as themselves, and the others as the characters from U+0100.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
-_BYTE_OF_LETTER = {chr(byte): byte for byte in _PRINTABLE} | {
-    chr(0x100 + n): byte for n, byte in enumerate(_UNPRINTABLE)
-}
 # No UTF-8 holds this byte, so it tells a special token from a word with the same spelling.
 _SPECIAL = b"\xff"
 
@@ -46,8 +42,7 @@ _SPECIAL = b"\xff"
 class Tokenizer:
     """A byte-level BPE vocabulary, with or without marks for the ends of words."""
 
-    normalizers: list[Callable[[str], str]]
-    word: "regex.Pattern"
+    pretokenizer: Pretokenizer
     special: "regex.Pattern"
     special_ids: dict[bytes, int]
     inner_byte_ids: np.ndarray
@@ -65,24 +60,23 @@ class Tokenizer:
         """
         settings = json.loads(read_bytes(path))
         model, added = settings["model"], settings.get("added_tokens") or []
-        decoders = [step["type"] for step in _steps(settings.get("decoder"), "decoders")]
-        _require(model["type"] == "BPE" and decoders in ([], ["ByteLevel"]), "model or decoder")
+        decoders = [step["type"] for step in single_steps(settings.get("decoder"), "decoders")]
+        require(model["type"] == "BPE" and decoders in ([], ["ByteLevel"]), "model or decoder")
         for option in ("dropout", "continuing_subword_prefix", "ignore_merges"):
-            _require(not model.get(option), option)
+            require(not model.get(option), option)
         for option in ("single_word", "lstrip", "rstrip", "normalized"):
-            _require(not any(token.get(option) for token in added), option)
+            require(not any(token.get(option) for token in added), option)
 
         ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
-        letters = sorted(_BYTE_OF_LETTER, key=_BYTE_OF_LETTER.get)
-        _require(all(c in ids and c + word_end in ids for c in letters), "bytes without a token")
+        letters = sorted(BYTE_OF_LETTER, key=BYTE_OF_LETTER.get)
+        require(all(c in ids and c + word_end in ids for c in letters), "bytes without a token")
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         specials = {token["content"]: token["id"] for token in added}
         longest_first = "|".join(map(regex.escape, sorted(specials, key=len, reverse=True)))
-        spell = _bytes_of_letters if decoders else str.encode
+        spell = bytes_of_letters if decoders else str.encode
         spellings = {token_id: spell(token) for token, token_id in (ids | specials).items()}
         return cls(
-            normalizers=list(map(_normalizer, _steps(settings.get("normalizer"), "normalizers"))),
-            word=_word_pattern(_steps(settings.get("pre_tokenizer"), "pretokenizers")),
+            pretokenizer=Pretokenizer.of(settings),
             special=regex.compile(f"({longest_first or '(?!)'})"),
             special_ids={_SPECIAL + token.encode(): n for token, n in specials.items()},
             inner_byte_ids=np.array([ids[letter] for letter in letters], np.int32),
@@ -111,12 +105,7 @@ class Tokenizer:
     def _words(self, text: str) -> list[str | bytes]:
         words = []
         for n, piece in enumerate(self.special.split(text)):
-            if n % 2:
-                words.append(_SPECIAL + piece.encode())
-                continue
-            for normalize in self.normalizers:
-                piece = normalize(piece)
-            words += self.word.findall(piece, concurrent=False)
+            words += [_SPECIAL + piece.encode()] if n % 2 else self.pretokenizer.words(piece)
         return words
 
     def _encode_words(self, words: pa.BinaryArray) -> Ragged:
@@ -181,47 +170,3 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer, *, packed: bool = False) -
 def _n_tokens(packed: bool) -> Column:
     n_tokens = F.length("token_ids") / _PACKED_ID.itemsize if packed else F.size("token_ids")
     return n_tokens.cast("bigint")
-
-
-def _steps(setting: dict | None, plural: str) -> list[dict]:
-    """The single steps of a setting that may be absent or a sequence."""
-    if setting and setting["type"] == "Sequence":
-        return [step for member in setting[plural] for step in _steps(member, plural)]
-    return [setting] if setting else []
-
-
-def _normalizer(step: dict) -> Callable[[str], str]:
-    match step:
-        case {"type": "NFC" | "NFD" | "NFKC" | "NFKD" as form}:
-            return partial(unicodedata.normalize, form)
-        case {"type": "Lowercase"}:
-            # Each character is lowered alone, so a sigma at the end of a word is no final sigma.
-            return lambda text: text.replace("Σ", "σ").lower()
-        case {"type": "Replace", "pattern": {"String": old}, "content": new}:
-            return lambda text: text.replace(old, new)
-        case {"type": "Replace", "pattern": {"Regex": old}, "content": new}:
-            pattern, literal = regex.compile(old), new.replace("\\", r"\\")
-            return lambda text: pattern.sub(literal, text, concurrent=False)
-    raise ValueError(f"Unsupported tokenizer setting: normalizer {step['type']}")
-
-
-def _word_pattern(steps: list[dict]) -> "regex.Pattern":
-    match steps:
-        case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
-            return regex.compile(_BYTE_LEVEL_WORD)
-        case [
-            {"type": "Split", "pattern": {"Regex": word}, "behavior": "Removed", "invert": True},
-            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-        ] if not regex.compile(word).groups and not regex.fullmatch(word, ""):
-            return regex.compile(word)
-    raise ValueError("Unsupported tokenizer setting: pre_tokenizer")
-
-
-def _bytes_of_letters(token: str) -> bytes:
-    is_spelled_in_bytes = _BYTE_OF_LETTER.keys() >= set(token)
-    return bytes(map(_BYTE_OF_LETTER.get, token)) if is_spelled_in_bytes else token.encode()
-
-
-def _require(is_supported: bool, setting: str) -> None:
-    if not is_supported:
-        raise ValueError(f"Unsupported tokenizer setting: {setting}")

@@ -3,7 +3,7 @@
 import hashlib
 import json
 import struct
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +58,24 @@ def test_generated_texts_match_the_library(pair, texts):
     assert list(found) == [expected(library, text) for text in texts]
 
 
+def test_characters_of_recent_unicode_versions_match_the_library(spark, pair):
+    ours, library = pair
+    # A new capital, two signs that compose, a mark that moves, and letters of the latest versions.
+    texts = ["\ua7cb", "\U00011935\U00011930", "a\u1df9\u0301", "a\U00010940b", "a\U000323b0b 1"]
+    found = rows_of(round_trip(documents(spark, texts), ours), "token_ids", "decoded")
+    assert found == [expected(library, text) for text in texts]
+
+
+def test_every_character_that_is_cut_without_the_library_matches_it(pair):
+    ours, library = pair
+    settled = np.flatnonzero(ours.pretokenizer.is_settled)
+    characters = [chr(code) for code in settled if not 0xD800 <= code < 0xE000]
+    texts = [" ".join(f"a{c}\u0301{c}1{c}" for c in some) for some in batched(characters, 64)]
+    encodings = library.encode_batch(texts, add_special_tokens=False)
+    rows = zip(texts, ours.encode(pa.array(texts)).rows(), encodings, strict=True)
+    assert [text for text, ids, encoding in rows if ids.tolist() != encoding.ids] == []
+
+
 def test_a_byte_level_vocabulary_gives_every_text_back(tokenizer_dir):
     tokenizer, texts = Tokenizer.load(f"{tokenizer_dir}/byte_bpe_50k.json"), ODD_TEXTS[1:]
     assert tokenizer.decode(tokenizer.encode(pa.array(texts))).to_pylist() == texts
