@@ -5,11 +5,15 @@ bits, one of `m` segments differs in at most `d // m`. So each segment gets a ta
 it looks up the small Hamming ball around itself, and the matches are verified on all 64 bits. No
 link is missed. With two segments of 32 bits, unrelated fingerprints rarely meet even among
 billions.
+
+A large group of near copies crowds a few table entries. Their members are not compared pair by
+pair, but searched in the same way, with Hamming balls over the bits outside the segment.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -24,7 +28,7 @@ from linklake.operators.graph import lowest_connected
 
 
 def spanning_links(
-    fingerprints: DataFrame, max_distance: int, n_segments: int = 2, chunk_size: int = 512
+    fingerprints: DataFrame, max_distance: int, n_segments: int = 2, chunk_size: int = 16_384
 ) -> DataFrame:
     """Edges `left` and `right` that connect just what the links between distinct fingerprints do.
 
@@ -48,10 +52,10 @@ def spanning_links(
         .agg(F.collect_list("fingerprint").alias("members"))
     )
     # A link can be found from either end, so a chunk only looks at those that come before it.
-    ball = F.lit(_hamming_ball(width, max_distance // n_segments)).cast("array<bigint>")
+    ball = _hamming_ball(range(width), max_distance // n_segments).tolist()
     probes = (
         tables.toDF("own_key", "own_chunk", "probing")
-        .withColumn("flipped", F.explode(ball))
+        .withColumn("flipped", F.explode(F.lit(ball).cast("array<bigint>")))
         .withColumn("key", F.col("own_key").bitwiseXOR(F.col("flipped")))
         .where("key <= own_key")
     )
@@ -61,7 +65,7 @@ def spanning_links(
         .where("key < own_key OR chunk < own_chunk OR chunk = own_chunk AND size(probing) > 1")
         .join(tables, ["key", "chunk"])
     )
-    verify = partial(_verified_forest, max_distance=max_distance)
+    verify = partial(_verified_forests, max_distance=max_distance, width=width)
     forests = matches.select("probing", "members").mapInArrow(verify, "left bigint, right bigint")
     # A task that is run again may choose another forest, and parts of two need not connect.
     return materialize(forests)
@@ -76,23 +80,77 @@ def _table_keys(width: int) -> Column:
     return F.array(*segments)
 
 
-def _hamming_ball(width: int, radius: int) -> list[int]:
-    """Every way to flip at most `radius` of `width` bits."""
-    choices = (bits for n in range(radius + 1) for bits in combinations(range(width), n))
-    return [sum(1 << bit for bit in bits) for bits in choices]
+def _hamming_ball(bits: Sequence[int], radius: int) -> np.ndarray:
+    """Every way to flip at most `radius` of the `bits`, the fewest flips first."""
+    choices = (flipped for n in range(radius + 1) for flipped in combinations(bits, n))
+    masks = [sum(1 << bit for bit in flipped) for flipped in choices]
+    return np.array(masks, np.uint64).view(np.int64)
+
 
+def _n_set_bits(numbers: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(numbers.view(np.uint64))
 
-def _verified_forest(
-    batches: Iterator[pa.RecordBatch], max_distance: int
+
+def _verified_forests(
+    batches: Iterator[pa.RecordBatch], max_distance: int, width: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         probing, members = Ragged.of_lists(batch["probing"]), Ragged.of_lists(batch["members"])
-        for run in runs(probing.lengths * members.lengths):
-            rows = np.arange(run.start, run.stop)
-            left = probing.take(rows)
-            right = members.take(rows[left.owners()])
-            ends = np.stack([np.repeat(left.values, right.lengths), right.values])
-            is_link = np.bitwise_count((ends[0] ^ ends[1]).view(np.uint64)) <= max_distance
-            numbers, nodes = pd.factorize(ends[:, is_link].ravel())
+        forest = np.empty((2, 0), np.int64)
+        for ends in _candidates(probing, members, max_distance, width):
+            is_link = _n_set_bits(ends[0] ^ ends[1]) <= max_distance
+            numbers, nodes = pd.factorize(np.hstack([forest, ends[:, is_link]]).ravel())
             roots = nodes[lowest_connected(*numbers.reshape(2, -1), len(nodes))]
-            yield pa.record_batch({"left": roots[roots != nodes], "right": nodes[roots != nodes]})
+            forest = np.stack([roots, nodes])[:, roots != nodes]
+        yield pa.record_batch({"left": forest[0], "right": forest[1]})
+
+
+def _candidates(
+    probing: Ragged, members: Ragged, max_distance: int, width: int
+) -> Iterator[np.ndarray]:
+    """The two ends of pairs to verify. Members are fetched whole where that beats probing them."""
+    reach = min(1, max_distance // 2)
+    n_posted, n_probes = (
+        sum(comb(64 - width, n) for n in range(radius + 1))
+        for radius in (reach, max_distance - reach)
+    )
+    probing_cost = probing.lengths * float(n_probes) + members.lengths * n_posted
+    is_dense = probing.lengths * members.lengths > probing_cost
+    sparse, dense = np.flatnonzero(~is_dense), np.flatnonzero(is_dense)
+    yield from _fetched(probing.take(sparse), members.take(sparse))
+    for chunks in zip(probing.take(dense).rows(), members.take(dense).rows(), strict=True):
+        yield from _probed(*chunks, max_distance, reach)
+
+
+def _fetched(probing: Ragged, members: Ragged) -> Iterator[np.ndarray]:
+    """Each probing fingerprint with the members in its row."""
+    rows = probing.owners()
+    for run in runs(members.lengths[rows]):
+        fetched = members.take(rows[run])
+        yield np.stack([np.repeat(probing.values[run], fetched.lengths), fetched.values])
+
+
+def _probed(
+    probing: np.ndarray, members: np.ndarray, max_distance: int, reach: int
+) -> Iterator[np.ndarray]:
+    """Each probing fingerprint with enough of the members near it to connect it to them all.
+
+    Members are posted under every value within `reach` of them, and a probe covers the rest of the
+    distance. A value keeps only its nearest member: the others are within twice `reach` of that
+    one, so they are connected to it when the chunk probes itself.
+    """
+    varying = np.bitwise_or.reduce(members ^ members[0])
+    bits = [bit for bit in range(64) if varying >> bit & 1]
+    posted = pd.Index((_hamming_ball(bits, reach)[:, None] ^ (members & varying)).ravel())
+    firsts = np.flatnonzero(~posted.duplicated())
+    table, nearest = posted[firsts], members[firsts % len(members)]
+
+    # Bits on which all members agree take the same toll of a probe's distance to each.
+    tolls = _n_set_bits((probing ^ members[0]) & ~varying)
+    for toll in range(max_distance + 1):
+        some = probing[tolls == toll]
+        ball = _hamming_ball(bits, max(max_distance - toll - reach, 0))
+        for run in runs(np.full(len(some), len(ball))):
+            found = table.get_indexer(((some[run, None] & varying) ^ ball).ravel())
+            hits = np.flatnonzero(found >= 0)
+            yield np.stack([some[run][hits // len(ball)], nearest[found[hits]]])

@@ -4,6 +4,7 @@ import re
 from itertools import combinations
 from random import Random
 
+import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -63,6 +64,26 @@ def test_crowded_tables_lose_no_link_and_give_far_fewer_edges(wide_spark, max_di
     assert max_distance == 1 or len(edges) < len(links) / 4
 
 
+@pytest.mark.parametrize("max_distance", [1, 2, 3])
+def test_thousands_in_one_table_entry_are_grouped_as_by_all_pairs(wide_spark, max_distance):
+    # Many small clusters share their upper half but for one bit, so two entries hold them all.
+    random, prints = Random(max_distance), set()
+    for _ in range(700):
+        center = (-5 << 32) | random.getrandbits(32)
+        for _ in range(12):
+            flipped = sum(1 << n for n in random.sample(range(32), random.randrange(1, 4)))
+            prints.add(center ^ flipped ^ random.getrandbits(1) << 40)
+    values = np.array(list(prints))
+    near = (np.bitwise_count((values ^ one).view(np.uint64)) <= max_distance for one in prints)
+    links = [(one, other) for one, row in zip(prints, near) for other in values[row].tolist()]
+    expected = lowest_connected(prints, links)
+    assert 700 <= len(set(expected.values())) < len(prints)
+
+    table = frame(wide_spark, zip(prints), "fingerprint bigint")
+    edges = rows_of(spanning_links(table, max_distance, chunk_size=2500))
+    assert lowest_connected(prints, edges) == expected
+
+
 def test_one_row_of_each_group_stays_whatever_is_repeated_or_null(wide_spark):
     texts = [(5, prose(1)), (3, prose(1).upper()), (3, prose(1).upper()), (None, prose(1))]
     texts += [(None, prose(2)), (None, prose(2)), (5, prose(3)), (9, None), (8, ""), (7, prose(4))]
