@@ -16,11 +16,19 @@ import regex
 from pyspark.sql import Column
 
 from linklake.llm.batches import as_objects, sliced, whole_text
-from linklake.llm.person_names import GENDERED_ENDING, NAMES, TITLES
+from linklake.llm.person_names import CASELESS_TITLES, GENDERED_ENDING, HAN_TITLES, NAMES, TITLES
 
 # The kinds whose entity is only their letters and digits.
 SEPARATED_KINDS = ("card", "iban", "mac_address", "phone", "ssn")
 
+# Words for a street in English, German, and French or Spanish, and the particles in its name.
+_STREET_AFTER = r"Street|St\.|Avenue|Ave\.|Road|Rd\.|Boulevard|Blvd\.|Lane|Drive|Terrace"
+_STREET_ENDING = r"straße|strasse|str\.|gasse|allee"
+_STREET_BEFORE = r"[Rr]ue|[Aa]venue|[Bb]oulevard|[Ii]mpasse|[Cc]alle|[Aa]venida|[Pp]aseo"
+_PARTICLE = r"de|del|des|du|la|las|los"
+# What identifies nobody in the entity of a street address.
+STREET_WORDS = rf"(?:{_STREET_ENDING}|\b(?:{_STREET_BEFORE}|{_PARTICLE}))(?= )"
+
 _FINDS = "array<struct<start int, end int, kind string, entity string>>"
 _FIND = pa.struct({"start": "int32", "end": "int32", "kind": "string", "entity": "string"})
 _Span = tuple[int, int, str]
@@ -71,7 +79,8 @@ class _NameDetector:
     def __init__(self):
         self._kinds = {name: kind for kind in TITLES for name in NAMES[kind]}
         self._titles = {title: kind for kind, titles in TITLES.items() for title in titles}
-        given = "|".join(form for name in self._kinds for form in (name.title(), name.upper()))
+        cased = filter(str.islower, self._kinds)
+        given = "|".join(form for name in cased for form in (name.title(), name.upper()))
         titles = "|".join(self._titles)
         word = rf"(?!(?:{titles})\b)(?:\p{{Lu}}['’])?\p{{Lu}}[\p{{L}}\p{{M}}]{{1,40}}\b"
         self.gate = rf"(?:{titles}|{given})\.? \p{{Lu}}"
@@ -96,10 +105,62 @@ class _NameDetector:
                 yield word.start(), word.end() - (len(ending[0]) if ending else 0), kind
 
 
+class _CaselessNameDetector:
+    """Arabic and Devanagari: a word after a title, or a known given name before a known surname.
+
+    Without capitals, nothing else tells a name from a word. They are found wherever else they
+    stand, too.
+    """
+
+    def __init__(self):
+        listed = ((name, kind) for kind, names in NAMES.items() for name in names)
+        is_caseless = regex.compile(r"\p{Arabic}|\p{Devanagari}").match
+        self._kinds = {name: kind for name, kind in listed if is_caseless(name)}
+        titles = "|".join(CASELESS_TITLES)
+        given = "|".join(name for name, kind in self._kinds.items() if kind != "surname")
+        surnames = "|".join(name for name, kind in self._kinds.items() if kind == "surname")
+        self.gate = f"(?:{titles}|{given}) "
+        self._person = (
+            rf"\b(?:(?P<title>{titles}) (?P<name>[\p{{L}}\p{{M}}]{{2,40}})"
+            rf"(?: (?P<name>{surnames}))?|(?P<name>{given}) (?P<name>{surnames}))\b"
+        )
+
+    def spans(self, text: str) -> Iterator[_Span]:
+        kinds = {
+            name: self._kinds.get(name) or CASELESS_TITLES[person["title"]]
+            for person in regex.finditer(self._person, text)
+            for name in person.captures("name")
+        }
+        for word in regex.finditer(r"[\p{L}\p{M}]+", text) if kinds else ():
+            if kind := kinds.get(word[0]):
+                yield *word.span(), kind
+
+
+class _HanNameDetector:
+    """Chinese: a known surname, perhaps a given name, and a title; and that full name elsewhere."""
+
+    def __init__(self):
+        self.gate = "|".join(HAN_TITLES)
+        self._surname = f"[{''.join(name for name in NAMES['surname'] if len(name) == 1)}]"
+        self._person = rf"(?P<name>{self._surname}\p{{Han}}{{0,2}}?)(?P<title>{self.gate})"
+
+    def spans(self, text: str) -> Iterator[_Span]:
+        people = list(regex.finditer(self._person, text))
+        kinds = {one["name"]: HAN_TITLES[one["title"]] for one in people if len(one["name"]) > 1}
+        yield from ((one.start(), one.start() + 1, "surname") for one in people)
+        for surname in regex.finditer(self._surname, text) if kinds else ():
+            names = (text[surname.start() : surname.end() + n_given] for n_given in (2, 1))
+            if name := next(filter(kinds.get, names), None):
+                yield *surname.span(), "surname"
+                yield surname.end(), surname.start() + len(name), kinds[name]
+
+
 _LABELS = r"(?i:password|passwd|passwort|pwd|secret|token|(?:api|access|secret|private)[ _-]?key)"
 _KEY_PREFIXES = r"gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_(?:live|test)_|sk-|AIza|Bearer "
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _CALLING_CODE = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})"
+_HOUSE_NUMBER = r"(?<!\w|[0-9][.,:/-])[1-9][0-9]{0,4}[A-Za-z]?(?!\w|[.,:/-][0-9])"
+_STREET_NAME = r"\p{Lu}\p{Ll}{1,30}(?:[ -]\p{Lu}\p{Ll}{1,30}){0,2}\b"
 # Where finds overlap, the earlier detector wins.
 _DETECTORS = (
     _Detector("secret", "PRIVATE KEY-", r"PRIVATE KEY-----\s*+(?P<value>[\w+/=\s]++)-----END"),
@@ -176,7 +237,25 @@ _DETECTORS = (
         r"(?<![\w.,/-])0(?P<value>[1-9][0-9]{0,3}([ ./-])[0-9]{2,8}(?:\2[0-9]{2,4}){0,3})(?![\w:])",
         lambda value: 9 <= len(value) <= 11,
     ),
+    _Detector(
+        "street_address",
+        f" (?:{_STREET_AFTER})",
+        rf"(?P<value>{_HOUSE_NUMBER} {_STREET_NAME}) (?:{_STREET_AFTER})(?!\w)",
+    ),
+    _Detector(
+        "street_address",
+        f"(?:{_STREET_ENDING}) [1-9]",
+        rf"\b(?P<value>\p{{Lu}}\p{{Ll}}{{2,30}}(?:{_STREET_ENDING}) {_HOUSE_NUMBER})",
+    ),
+    _Detector(
+        "street_address",
+        rf"\b(?:{_STREET_BEFORE}) ",
+        rf"(?P<value>(?P<number>{_HOUSE_NUMBER},? )?\b(?:{_STREET_BEFORE}) "
+        rf"(?:(?:{_PARTICLE}) ){{0,2}}{_STREET_NAME}(?(number)|,? {_HOUSE_NUMBER}))",
+    ),
     _NameDetector(),
+    _CaselessNameDetector(),
+    _HanNameDetector(),
 )
 
 

@@ -1,16 +1,19 @@
 """Making up a value of the same kind as a real one, and writing it in the layout of a mention."""
 
 import hmac
+import re
 import unicodedata
 from random import Random
 
-from linklake.llm.entities import SEPARATED_KINDS, iban_remainder, luhn_remainder
+from linklake.llm.entities import SEPARATED_KINDS, STREET_WORDS, iban_remainder, luhn_remainder
 from linklake.llm.person_names import NAMES, SOUNDS
 
 _LISTED_NAME_ATTEMPTS = 2
 _SAME_LENGTH_ATTEMPTS = 8
+_VALID_ADDRESS_ATTEMPTS = 24
 _VOWELS = "aeiouаеиоуыэюяαεηιουω"
 _OCTETS_BY_LENGTH = {1: range(1, 10), 2: range(10, 100), 3: range(100, 256)}
+_IDEOGRAPHS = range(0x4E00, 0x9FA6)
 _HEX_SORTS = {digit: sort for sort in ("0123456789", "abcdef", "ABCDEF") for digit in sort}
 _alike: dict[str, str] = {}
 
@@ -34,14 +37,16 @@ def invent(secret: bytes, kind: str, entity: str, attempt: int) -> str:
             country, account = entity[:2], _scrambled(entity[4:], random) + extra
             return f"{country}{98 - iban_remainder(f'{country}00{account}'):02}{account}"
         case "ipv4":
-            first, *others = (_OCTETS_BY_LENGTH[len(octet)] for octet in entity.split("."))
-            unicast = range(first.start, min(first.stop, 224))
-            return ".".join(str(random.choice(octets)) for octets in (unicast, *others)) + extra
+            return _ipv4(entity, attempt, random)
         case "ipv6":
             return entity[:2] + _scrambled(entity[2:], random) + extra
         case "phone" | "ssn":
             return random.choice("2345678") + _scrambled(entity[1:], random) + extra
-        case _ if kind in NAMES:
+        case "street_address":
+            return _street_address(entity, extra, random)
+        case _ if kind in NAMES and _script(entity[0]) == "CJK":
+            return _han_name(kind, entity + extra, attempt, random)
+        case _ if kind in NAMES and _script(entity[0]) in SOUNDS:
             return _name(kind, _script(entity[0]), attempt, random)
     return _scrambled(entity, random) + extra
 
@@ -61,11 +66,42 @@ def written_like(mention: str, kind: str, surrogate: str) -> str:
     return "".join(new.upper() if old.isupper() else new for old, new in cases)
 
 
+def _ipv4(entity: str, attempt: int, random: Random) -> str:
+    """Octets of the same lengths or, where those are used up, of any."""
+    keeps_lengths = attempt < _SAME_LENGTH_ATTEMPTS
+    lengths = map(len, entity.split("."))
+    first, *others = (_OCTETS_BY_LENGTH[n] if keeps_lengths else range(1, 256) for n in lengths)
+    unicast = range(first.start, min(first.stop, 224))
+    further = [range(256)] * max(0, attempt + 1 - _VALID_ADDRESS_ATTEMPTS)
+    return ".".join(str(random.choice(octets)) for octets in (unicast, *others, *further))
+
+
+def _street_address(entity: str, extra_digits: str, random: Random) -> str:
+    """Another name and house number, on the same sort of street."""
+
+    def replaced(part: re.Match) -> str:
+        if part["number"]:
+            return random.choice("123456789") + _scrambled(part[0][1:], random) + extra_digits
+        return part["kept"] or random.choice(_sort_of(part[0]))
+
+    return re.sub(rf"(?P<kept>{STREET_WORDS})|(?P<number>[0-9]+)|\w", replaced, entity)
+
+
+def _han_name(kind: str, like: str, attempt: int, random: Random) -> str:
+    """A listed name or else any characters, of which a given name's last shows its gender."""
+    listed = [name for name in NAMES[kind] if _script(name[0]) == "CJK"]
+    as_long = [name for name in listed if len(name) == len(like) and name != like]
+    if as_long and attempt < _LISTED_NAME_ATTEMPTS:
+        return random.choice(as_long)
+    ending = random.choice(listed)[-1] if len(like) > 1 else ""
+    return "".join(map(chr, random.choices(_IDEOGRAPHS, k=len(like) - len(ending)))) + ending
+
+
 def _name(kind: str, script: str, attempt: int, random: Random) -> str:
     listed = [name for name in NAMES[kind] if _script(name[0]) == script]
     if listed and attempt < _LISTED_NAME_ATTEMPTS:
         return random.choice(listed)
-    consonants, vowels, female, male = SOUNDS.get(script, SOUNDS["LATIN"])
+    consonants, vowels, female, male = SOUNDS[script]
     endings = {"female_name": female, "male_name": male}.get(kind, [""])
     sounds = [consonants, *[vowels, consonants] * (1 + attempt // 2), endings]
     return "".join(map(random.choice, sounds))
