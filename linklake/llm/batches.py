@@ -1,4 +1,4 @@
-"""Column functions that work on a few megabytes of whole texts at a time."""
+"""Column functions that work on about a megabyte of whole texts at a time."""
 
 from collections.abc import Callable, Iterator
 from itertools import count, pairwise, starmap
@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SLICE_SIZE = 2 << 20
+_SLICE_SIZE = 1 << 20
 
 
 class Ragged(NamedTuple):
@@ -81,20 +81,22 @@ def sliced(compute: Callable[[pa.Array], pa.Array], return_type: str, values: Co
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, slices(batch))
+        # The worker lives on after the task, and may wait long for the next.
+        pa.default_memory_pool().release_unused()
 
     # The result is repeatable. The mark keeps the optimizer from computing it once for each use.
     return F.arrow_udf(run, return_type).asNondeterministic()(values)
 
 
 def slices(values: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive runs of `values` with about two million bytes or elements each."""
+    """Consecutive runs of `values` with about a million bytes or elements each."""
     sized = values.field(0) if pa.types.is_struct(values.type) else values
     measure = pc.list_value_length if pa.types.is_nested(sized.type) else pc.binary_length
     return (values[run] for run in runs(measure(sized).to_numpy()))
 
 
 def runs(sizes: np.ndarray) -> Iterator[slice]:
-    """Consecutive runs of rows whose `sizes` add up to about two million."""
+    """Consecutive runs of rows whose `sizes` add up to about a million."""
     run = np.cumsum(sizes, dtype=np.int64) // _SLICE_SIZE
     starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
     return starmap(slice, pairwise([*starts, len(sizes)]))
