@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from linklake.common.joins import lookup
+from linklake.common.joins import lookup, lookup_sorted
 from linklake.common.ordering import Timeline
 from linklake.common.scratch import checkpoint, checkpoint_counted, materialize
 from linklake.functions.statuses import STAGED, UPLOADED, has_status
@@ -18,6 +18,11 @@ from linklake.sources.web import Web, failure_cause
 VISIT_INTERVALS = (1, 2, 7, 15, 30)
 
 _SCRAPE = ["page_url", "scraped_at", "scrape_id"]
+_PAGE = ["site", "page_url"]
+_PAGE_BLOCK = [*_PAGE, "block_start"]
+
+# A block of days has one for each bit of a bigint but the sign. Days are numbered from 1970.
+_BLOCK_DAYS = 63
 
 
 def dead_links(link_feed: DataFrame, web: Web) -> DataFrame:
@@ -126,30 +131,31 @@ def visit_interval_losses(
     A page's time is cut into such periods from its first day on, and the first scraped day of each
     is the visit. An offer is a name on a page. One that no visit sees is waiting if the page still
     had it on its last day, and is otherwise missed for good.
+
+    An offer's days are packed as bits while the feed is read, so it takes one row for each block of
+    days however often it was seen.
     """
-    page = ["site", "page_url"]
-    sightings = link_feed.select(*page, "name", _day())
-    days = Window.partitionBy(*page).orderBy("day")
-    first_day = F.first("day").over(days)
-    age, earlier_age = F.datediff("day", first_day), F.datediff(F.lag("day").over(days), first_day)
-    is_visit = [~F.floor(age / n).eqNullSafe(F.floor(earlier_age / n)) for n in intervals]
-    calendar = materialize(
-        sightings.drop("name")
-        .distinct()
-        .withColumns({"is_visit": F.array(is_visit), "is_last": F.lead("day").over(days).isNull()})
+    day, place = F.col("day"), F.pmod("day", F.lit(_BLOCK_DAYS))
+    offers = materialize(
+        link_feed.select(*_PAGE, "name", F.unix_date(_day()).alias("day"))
+        .withColumn("block_start", day - place)
+        .groupBy(*_PAGE_BLOCK, "name")
+        .agg(F.bit_or(_bit_of(day)).alias("seen"))
     )
+    seen = F.col("seen")
 
     def outcome(index: int, interval: int) -> Column:
-        collected_on = F.min(F.when(F.col("is_visit")[index], F.col("day")))
-        delay = F.datediff(collected_on, F.min("day"))
+        collected_on = F.min(_first_day(seen.bitwiseAND(F.col("visits")[index])))
+        delay = collected_on - F.min(_first_day(seen))
         return F.struct(F.lit(interval).alias("interval_days"), delay.alias("delay"))
 
     outcomes = F.array([outcome(*numbered) for numbered in enumerate(intervals)])
+    on_last_day = seen.bitwiseAND(F.col("last")) != 0
     is_unseen, is_offered = F.col("delay").isNull(), F.col("still_offered")
     return (
-        lookup(sightings, calendar, [*page, "day"], "inner")
-        .groupBy(*page, "name")
-        .agg(outcomes.alias("outcomes"), F.bool_or("is_last").alias("still_offered"))
+        lookup_sorted(offers, _visit_calendar(offers, intervals), _PAGE_BLOCK)
+        .groupBy(*_PAGE, "name")
+        .agg(outcomes.alias("outcomes"), F.bool_or(on_last_day).alias("still_offered"))
         .select("site", "still_offered", F.inline("outcomes"))
         .groupBy("site", "interval_days")
         .agg(
@@ -187,6 +193,48 @@ def _days_of_page() -> WindowSpec:
     return Window.partitionBy("page_url").orderBy("day")
 
 
+def _bit_of(day: Column) -> Column:
+    """The bit that stands for a day of the row's block."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), day - F.col("block_start"))
+
+
+def _first_day(bits: Column) -> Column:
+    """The earliest of some days of the row's block, or null if there are none."""
+    return F.when(bits != 0, F.col("block_start") + F.bit_count(bits.bitwiseXOR(bits - 1)) - 1)
+
+
+def _visit_calendar(offers: DataFrame, intervals: Sequence[int]) -> DataFrame:
+    """For each page and block, as bits: the `visits` at each interval and the page's `last` day."""
+    start, days = F.col("block_start"), F.col("days")
+    whole_block = F.sequence(start, start + _BLOCK_DAYS - 1)
+    blocks = Window.partitionBy(*_PAGE).orderBy("block_start")
+
+    def visits(interval: int) -> Column:
+        def period(day: Column) -> Column:
+            return F.floor((day - F.col("first_day")) / interval)
+
+        def is_visit(day: Column, index: Column) -> Column:
+            return ~period(day).eqNullSafe(period(F.coalesce(F.get(days, index - 1), "day_before")))
+
+        no_days = F.lit(0).cast("bigint")
+        return F.aggregate(F.filter(days, is_visit), no_days, lambda bits, day: bits + _bit_of(day))
+
+    last = F.when(F.lead(start).over(blocks).isNull(), _bit_of(F.array_max(days))).otherwise(0)
+    return (
+        offers.groupBy(*_PAGE_BLOCK)
+        .agg(F.bit_or("seen").alias("scraped"))
+        .withColumn("days", F.filter(whole_block, lambda _, n: F.bit_get("scraped", n) == 1))
+        .withColumns(
+            {
+                "first_day": F.first(F.array_min(days)).over(blocks),
+                "day_before": F.lag(F.array_max(days)).over(blocks),
+                "last": last,
+            }
+        )
+        .select(*_PAGE_BLOCK, F.array([visits(n) for n in intervals]).alias("visits"), "last")
+    )
+
+
 def _last_scrapes(links: DataFrame) -> DataFrame:
     last = links.groupBy("page_url").agg(F.max(F.struct("scraped_at", "scrape_id")).alias("last"))
     return lookup(links, materialize(last.select("page_url", "last.*")), _SCRAPE, "left_semi")
