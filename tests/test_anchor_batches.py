@@ -2,11 +2,14 @@
 
 import inspect
 import tracemalloc
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from linklake.functions.html import anchors, find_anchors, register_anchors
+from linklake.operators.links import discover_links
+from linklake.schemas import PAGES
 from tests.support import assert_rows, frame, rows_of
 
 
@@ -38,6 +41,27 @@ def test_pages_of_any_size_are_parsed_whole_and_stay_in_their_rows(spark):
     ]
 
 
+def test_discovery_gets_every_link_of_a_large_batch_in_small_parts(spark, monkeypatch):
+    arrow_udf = F.arrow_udf
+
+    def watched_udf(parse, return_type):
+        def watched(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for part in parse(batches):
+                if len(part) > 4:
+                    raise ValueError(f"{len(part)} large pages were parsed at once")
+                yield part
+
+        return arrow_udf(watched, return_type)
+
+    monkeypatch.setattr(F, "arrow_udf", watched_udf)
+    rows = [(n, "http://h", page(n, 250_000)) for n in range(30)]
+    assert_rows(
+        discover_links(frame(spark, rows + rows[:2], PAGES)),
+        [(n, 1, "first", f"http://h/{n}") for n in range(30)]
+        + [(n, 2, "last ñ", "http://h/z") for n in range(30)],
+    )
+
+
 def test_two_columns_can_be_parsed_in_one_statement(spark):
     register_anchors(spark)
     pages = frame(spark, [("<a>x", "<a>y<a>z")], "earlier string, later string")
