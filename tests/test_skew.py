@@ -8,6 +8,7 @@ from linklake.common.bloom import likely_matches
 from linklake.common.joins import absent_from, lookup, lookup_content, rows_with_keys
 from linklake.common.ordering import Timeline, number_rows
 from linklake.common.partitions import spread_if_small, task_count
+from linklake.common.salting import salts_of_hot_keys
 from linklake.common.sizes import estimated_bytes, fits_broadcast
 from tests.support import (
     LIKE_LARGE_DATA,
@@ -51,6 +52,13 @@ def test_a_lookup_spreads_a_hot_key(wide_spark):
     assert largest_share(lookup(rows, table, "key")) < 0.2
 
 
+def test_a_sample_gives_the_same_salts_every_time(spark):
+    rows = session_with(spark, {PARTITIONS: "200"}).range(200_000).selectExpr("id % 20 AS key")
+    first, second = (salts_of_hot_keys(rows, ["key"], 0.02) for _ in range(2))
+    assert len(first) == 20
+    assert first == second
+
+
 def test_content_is_cut_down_in_its_scan_and_none_that_is_wanted_is_lost(wide_spark):
     work, table = skewed(wide_spark), labels(wide_spark, 50_000)
     assert likely_matches(table, work, "key").count() < 500
