link_lifetimes: compare scrapes by name alone

Symptom: link_lifetimes wrote 272 MB of shuffle and read 386 MB for a link feed of 0.04 GB.
Evidence: The join to the changed scrapes (107 MB) and their comparison (102 MB) carried every link's address and position, though a spell only depends on names.
Fix: Leave both columns out of these two shuffles. A feed with a null in either keeps them, so its result stays the same; listing_changes still compares addresses.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 572 -> 466 s, shuffle 2.99 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.72 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 673 -> 673 MB; at 6 GB of input CPU 1869 -> 1287 s, shuffle 18.53 -> 11.61 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 4.33 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 638 -> 776 MB; with hot keys, at 1 GB of input CPU 777 -> 640 s, shuffle 5.46 -> 3.36 GB, spill 0.03 -> 0.10 GB, read 0.94 -> 0.73 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 944 -> 1116 MB.

@@ -76,7 +76,7 @@ def link_lifetimes(link_feed: DataFrame) -> DataFrame:
     the event after it.
     """
     events = (
-        _differences(link_feed)
+        _differences(link_feed, needs_urls=False)
         .where(F.col("old_url").isNull() | F.col("new_url").isNull())
         .select("page_url", "name", "step", "earlier_at", "scraped_at")
     )
@@ -240,16 +240,18 @@ def _last_scrapes(links: DataFrame) -> DataFrame:
     return lookup(links, materialize(last.select("page_url", "last.*")), _SCRAPE, "left_semi")
 
 
-def _differences(link_feed: DataFrame) -> DataFrame:
+def _differences(link_feed: DataFrame, needs_urls: bool = True) -> DataFrame:
     """The names whose address differs between a page's consecutive scrapes.
 
     `step` is the later scrape's place in the page's history and `earlier_at` the other one's time.
     `old_url` or `new_url` is null where a side lacks the name. An empty scrape is assumed before
     the first and after the last; the one after has a null `scraped_at` and `scrape_id`.
+    Unless the caller `needs_urls`, it may only rely on which of the two is null.
     """
     links = link_feed.select(*_SCRAPE, "link_id", "name", "url")
+    compared = links if needs_urls else _names_only(links)
     seen_at = F.col("scraped_at").alias("seen_at")
-    sided = lookup(links, _changed_scrapes(links), _SCRAPE, "inner").select(
+    sided = lookup(compared, _changed_scrapes(links), _SCRAPE, "inner").select(
         "page_url", "name", "link_id", "url", seen_at, F.inline("sides")
     )
     is_later = F.col("is_later")
@@ -264,6 +266,17 @@ def _differences(link_feed: DataFrame) -> DataFrame:
     )
 
 
+def _names_only(links: DataFrame) -> DataFrame:
+    """The links with a constant position and address, so that neither is read or shuffled.
+
+    If any link lacks one of the two, all keep theirs, as a name is only on offer if its first link
+    has an address. Parquet's statistics rule out such links without a scan.
+    """
+    if not links.where(F.isnull("link_id") | F.isnull("url")).isEmpty():
+        return links
+    return links.withColumns({"link_id": F.lit(1), "url": F.lit(True)})
+
+
 def _changed_scrapes(links: DataFrame) -> DataFrame:
     """The scrapes that differ from a neighbour, with the `sides` that they take in comparisons.
 

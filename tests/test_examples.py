@@ -176,6 +176,27 @@ def test_link_lifetimes(given):
     )
 
 
+def test_moves_and_copies_do_not_end_a_spell(given):
+    feed = scrape(1, 1, "a", None) + scrape(2, 2, None, ("a", "moved")) * 2 + scrape(3, 3, "a")
+    feed += scrape(4, 1, "a", page_url=None)
+    assert_rows(
+        listings.link_lifetimes(*given(link_feed=feed)),
+        [("p", "a", 1, day(1), day(3), 3, None), ("p", None, 1, day(1), day(2), 2, day(3))],
+    )
+
+
+@pytest.mark.parametrize(
+    "links", [[(2, None), (3, "u")], [(None, "u")]], ids=["no address", "no position"]
+)
+def test_an_incomplete_first_link_ends_a_spell(given, links):
+    feed = scrape(1, 1, "a", "b") + scrape(2, 2, "a")
+    feed += [(2, link_id, name, url, "h", "p", day(2)) for link_id, url in links for name in "ab"]
+    assert_rows(
+        listings.link_lifetimes(*given(link_feed=feed)),
+        [("p", "a", 1, day(1), day(2), 2, None), ("p", "b", 1, day(1), day(1), 1, day(2))],
+    )
+
+
 def test_release_cadence(given):
     feed = scrape(1, 1, "a") + scrape(2, 2, "b", "c") + scrape(3, 3, "a") + scrape(4, 4, "d")
     feed += scrape(5, 9, "e", "b") + scrape(6, 9, "a", page_url="quiet")

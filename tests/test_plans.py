@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from linklake.common.ordering import Timeline
 from linklake.functions.html import register_anchors
 from linklake.jobs import catalogue
 from linklake.operators.ledger import backlog
@@ -19,6 +20,18 @@ def exchanged_columns(plan, exchange="Exchange"):
     return set(re.findall(r"(\w+)#", ", ".join(inputs)))
 
 
+def plans_passed_to(monkeypatch, owner, name):
+    """Collects the plans that a function is given, since a checkpoint hides them afterwards."""
+    plans, function = [], getattr(owner, name)
+
+    def recording(df, *others):
+        plans.append(plan_of(df))
+        return function(df, *others)
+
+    monkeypatch.setattr(owner, name, recording)
+    return plans
+
+
 def test_a_page_is_parsed_once(spark, sample_dir):
     links = discover_links(read_table(spark, sample_dir, "page_captures"), distinct=False)
     assert plan_of(links.where(in_range())).count(") ArrowEvalPython") == 1
@@ -49,6 +62,13 @@ def test_bytes_are_measured_before_any_shuffle(large_spark, sample_dir, job):
     assert shuffled and not shuffled & {"body", "content"}
 
 
+def test_lifetimes_shuffle_no_address_or_position(large_spark, sample_dir, monkeypatch):
+    plans = plans_passed_to(monkeypatch, Timeline, "of")
+    catalogue()["link_lifetimes"](large_spark, sample_dir)
+    shuffled = exchanged_columns("".join(plans))
+    assert "name" in shuffled and not shuffled & {"url", "link_id"}
+
+
 def test_judging_links_reads_no_body(large_spark, sample_dir):
     assert "body:binary" not in plan_of(catalogue()["dead_links"](large_spark, sample_dir))
 
