link_lifetimes: cut only hot keys into ranges

Symptom: link_lifetimes still read 247 MB of shuffle while writing 178 MB.
Evidence: Each of its two timelines shuffled all rows into ranges and then again for the window, and sampling the range bounds ran the aggregation before it a second time.
Fix: Timeline stores its input once and cuts only keys that would overfill a task into ranges; the others go straight to the window. A null key that is cut is joined up like any other.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 572 -> 466 s, shuffle 2.99 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.72 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 673 -> 673 MB; at 6 GB of input CPU 1869 -> 1287 s, shuffle 18.53 -> 11.61 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 4.33 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 638 -> 776 MB; with hot keys, at 1 GB of input CPU 777 -> 640 s, shuffle 5.46 -> 3.36 GB, spill 0.03 -> 0.10 GB, read 0.94 -> 0.73 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 944 -> 1116 MB.

@@ -17,11 +17,9 @@ from linklake.common.partitions import (
     shuffle_partitions,
     spread_if_small,
 )
-from linklake.common.salting import SALT, salts_of_hot_keys, with_salts
+from linklake.common.salting import PROBE_FRACTION, SALT, salts_of_hot_keys, with_salts
 from linklake.common.sizes import fits_broadcast
 
-_PROBE_FRACTION = 0.02
-
 
 def lookup(
     rows: DataFrame,
@@ -45,7 +43,7 @@ def lookup(
     keys_like = rows if keys_like is None else keys_like
     if fits_broadcast(keys_like):
         return rows.join(table if how == "inner" else _matching(table, keys_like, keys), keys, how)
-    rows, table = with_salts(rows, table, keys, salts_of_hot_keys(keys_like, keys, _PROBE_FRACTION))
+    rows, table = with_salts(rows, table, keys, salts_of_hot_keys(keys_like, keys, PROBE_FRACTION))
     return rows.join(table, [*keys, SALT], how).drop(SALT)
 
 
@@ -54,7 +52,7 @@ def lookup_sorted(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFra
 
     It is for tables whose values repeat so much that they are far larger in memory than on disk.
     """
-    rows, table = with_salts(rows, table, keys, salts_of_hot_keys(rows, keys, _PROBE_FRACTION))
+    rows, table = with_salts(rows, table, keys, salts_of_hot_keys(rows, keys, PROBE_FRACTION))
     return rows.join(table.hint("merge"), [*keys, SALT]).drop(SALT)
 
 

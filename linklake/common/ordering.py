@@ -4,7 +4,6 @@ Both tools cut the sorted rows into ranges of even size, work within each range,
 what the other ranges contribute. That correction has a row or two per range, whatever the data.
 """
 
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
@@ -13,9 +12,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from linklake.common.scratch import Counted, checkpoint_counted, materialize_counted
+from linklake.common.salting import PROBE_FRACTION, salts_of_hot_keys
+from linklake.common.scratch import Counted, checkpoint, checkpoint_counted, materialize_counted
 
 _RANGE = "_range"
+_KEY = "_key"
 _INDEX = "_index"
 # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
 _INDEX_MASK = (1 << 33) - 1
@@ -51,7 +52,7 @@ def number_rows(
 class Timeline:
     """Rows in order within each key, like a window, but with large keys split over tasks.
 
-    Keys must not be null, and `order` must tell the rows of a key apart.
+    `order` must tell the rows of a key apart.
     """
 
     ranges: DataFrame
@@ -61,15 +62,19 @@ class Timeline:
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Cut `df` into ranges and note, by hash, the keys that lie in more than one."""
-        partitioned = df.repartitionByRange(*keys, *order)
+        """Cut the keys that would overfill a task into ranges, and note them by hash.
+
+        Every other key is one range as it stands, so its rows are only shuffled for the window.
+        """
+        rows = checkpoint(df)
+        whole = rows.withColumn(_RANGE, F.lit(0))
+        hot_keys = list(salts_of_hot_keys(rows, list(keys), PROBE_FRACTION))
+        if not hot_keys:
+            return cls(whole, keys, order, [])
+        is_hot = F.xxhash64(*keys).isin(*hot_keys)
+        partitioned = rows.where(is_hot).repartitionByRange(*keys, *order)
         ranges, are_several = _fixed_ranges(partitioned, checkpoint_counted)
-        if not are_several:
-            return cls(ranges, keys, order, [])
-        key = F.struct(*keys)
-        edges = ranges.groupBy(_RANGE).agg(F.xxhash64(F.min(key)), F.xxhash64(F.max(key)))
-        at_edge = Counter(key for _, first, last in edges.collect() for key in {first, last})
-        return cls(ranges, keys, order, [key for key, n_ranges in at_edge.items() if n_ranges > 1])
+        return cls(whole.where(~is_hot).union(ranges), keys, order, hot_keys if are_several else [])
 
     @property
     def rows(self) -> DataFrame:
@@ -106,7 +111,7 @@ class Timeline:
         if position:
             whole[position] = F.col(position) + F.coalesce("_outside._rows_before", F.lit(0))
         outside = F.broadcast(self._from_other_ranges(previous, following))
-        joined = annotated.join(outside, [_RANGE, *self.keys], "left")
+        joined = annotated.select("*", self._key()).join(outside, [_RANGE, _KEY], "left")
         return replace(self, ranges=joined.withColumns(whole).select(annotated.columns))
 
     def _from_other_ranges(
@@ -114,14 +119,14 @@ class Timeline:
     ) -> DataFrame:
         """For each range of a split key, what the key's other ranges hold.
 
-        Only a range's first and last key can be split, which bounds the size of the result.
+        Neither split keys nor ranges outnumber the partitions, which bounds the size of the result.
         """
 
         def place(value: Column) -> Column:
             return F.when(value.isNotNull(), F.struct(*self.order))
 
         summaries = (
-            self.ranges.where(F.xxhash64(F.struct(*self.keys)).isin(*self.split_keys))
+            self.ranges.where(F.xxhash64(*self.keys).isin(*self.split_keys))
             .groupBy(_RANGE, *self.keys)
             .agg(
                 F.count("*").alias("_rows"),
@@ -135,7 +140,11 @@ class Timeline:
             *(F.last(name, True).over(before).alias(name) for name in previous),
             *(F.last(name, True).over(after).alias(name) for name in following),
         )
-        return summaries.select(_RANGE, *self.keys, outside.alias("_outside"))
+        return summaries.select(_RANGE, self._key(), outside.alias("_outside"))
+
+    def _key(self) -> Column:
+        """The keys as one value, in which a null equals a null as it does in a window."""
+        return F.struct(*self.keys).alias(_KEY)
 
 
 def _fixed_ranges(partitioned: DataFrame, store: Callable[..., Counted]) -> tuple[DataFrame, bool]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linklake.common.partitions import shuffle_partitions
 
 SALT = "_join_salt"
+PROBE_FRACTION = 0.02
 
 # So few rows never overfill a task, however many partitions there are.
 _MIN_FAIR_SHARE = 32

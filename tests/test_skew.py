@@ -179,3 +179,28 @@ def test_a_timeline_equals_a_window(wide_spark, n_rows):
 def test_a_timeline_spreads_a_hot_key(wide_spark):
     numbered = Timeline.of(skewed(wide_spark), ["key"], ["id"]).annotate(position="n").rows
     assert largest_share(numbered.where("n > 0")) < 0.3
+
+
+@pytest.mark.parametrize(("kept", "expected"), [("true", {(0,)}), ("key != 0", set())])
+def test_a_timeline_only_shuffles_hot_keys_into_ranges(wide_spark, monkeypatch, kept, expected):
+    rows, ranged = skewed(wide_spark, 20_000).where(kept), set()
+    by_range = type(rows).repartitionByRange
+
+    def recording(df, *columns):
+        ranged.update(rows_of(df, "key"))
+        return by_range(df, *columns)
+
+    monkeypatch.setattr(type(rows), "repartitionByRange", recording)
+    Timeline.of(rows, ["key"], ["id"])
+    assert ranged == expected
+
+
+@pytest.mark.parametrize("null_key", [0, 1], ids=["hot", "rare"])
+def test_a_null_key_has_a_timeline_like_any_other(wide_spark, null_key):
+    rows = skewed(wide_spark, 20_000).withColumn("key", F.nullif("key", F.lit(null_key)))
+    annotated = Timeline.of(rows, ["key"], ["id"]).annotate(
+        previous={"a": F.col("id")}, following={"b": F.col("id")}, position="n"
+    )
+    window = Window.partitionBy("key").orderBy("id")
+    columns = (column.over(window) for column in (F.lag("id"), F.lead("id"), F.row_number()))
+    assert_rows(annotated.rows, rows_of(rows.select("*", *columns)))
