known_name_lookup: shuffle the links once

Symptom: known_name_lookup wrote and read 112 MB of shuffle for 0.05 GB of input.
Evidence: Every link was shuffled twice, once to drop repeated rows (54 MB) and once to meet the ledger (53 MB).
Fix: lookup can now drop copies in the join's own shuffle and sort, over twice the session's partitions. Hot names are still salted, and a row whose copies would overfill a task is combined first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 275 -> 306 s, shuffle 1.16 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.35 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 273 -> 235 MB; at 6 GB of input CPU 1040 -> 809 s, shuffle 7.12 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 2.11 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 286 -> 338 s, shuffle 1.09 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.32 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 273 -> 235 MB.

@@ -7,7 +7,7 @@ A side is broadcast only if it is within the session's threshold, and there is a
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linklake.common.bloom import likely_matches
@@ -18,6 +18,7 @@ from linklake.common.partitions import (
     spread_if_small,
 )
 from linklake.common.salting import PROBE_FRACTION, SALT, salts_of_hot_keys, with_salts
+from linklake.common.scratch import checkpoint
 from linklake.common.sizes import fits_broadcast
 
 
@@ -27,6 +28,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     keys_like: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row per key, however often a key occurs in `rows`.
 
@@ -35,15 +37,22 @@ def lookup(
     rows is salted over as many partitions as it needs. A large table makes this read `rows` twice;
     if that is costly, name in `keys_like` a cheaper DataFrame that has all its keys.
 
+    With `distinct`, copies among `rows` are dropped, in the same shuffle that the join takes.
+
     Adaptive execution alone wouldn't do: it can't split a join whose table is an aggregate.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    kept = rows.distinct() if distinct else rows
     if fits_broadcast(table):
-        return rows.join(table, keys, how)
+        return kept.join(table, keys, how)
     keys_like = rows if keys_like is None else keys_like
     if fits_broadcast(keys_like):
-        return rows.join(table if how == "inner" else _matching(table, keys_like, keys), keys, how)
-    rows, table = with_salts(rows, table, keys, salts_of_hot_keys(keys_like, keys, PROBE_FRACTION))
+        return kept.join(table if how == "inner" else _matching(table, keys_like, keys), keys, how)
+    if distinct:
+        rows, table = _salted_without_copies(rows, table, keys)
+    else:
+        salts = salts_of_hot_keys(keys_like, keys, PROBE_FRACTION)
+        rows, table = with_salts(rows, table, keys, salts)
     return rows.join(table, [*keys, SALT], how).drop(SALT)
 
 
@@ -98,6 +107,30 @@ def absent_from(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return rows.join(known, key, "left_anti")
 
 
+def _salted_without_copies(
+    rows: DataFrame, table: DataFrame, keys: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with their salts, and `rows` distinct and already partitioned for the join.
+
+    All copies of a row meet in one task. If they would overfill it, they are combined beforehand.
+    """
+    sample = checkpoint(rows.sample(fraction=PROBE_FRACTION, seed=0))
+    salts = salts_of_hot_keys(sample, keys)
+    if salts and (hot_rows := salts_of_hot_keys(sample, rows.columns)):
+        is_hot = F.xxhash64(*rows.columns).isin(*hot_rows)
+        rows = rows.where(~is_hot).union(rows.where(is_hot).distinct())
+    salted, table = with_salts(rows, table, keys, salts, part_copies=False)
+
+    # Spark leaves a constant salt out of the join's keys, and the partitions must match those.
+    join_keys = [*keys, SALT] if salts else keys
+    # Twice the usual tasks, so that they stay as small as without copies if every row comes twice.
+    dealt = salted.repartition(2 * shuffle_partitions(rows.sparkSession), *join_keys)
+    # The join sorts the rows anyway. A window shares that sort, where `distinct` adds hash tables.
+    copies = Window.partitionBy(*join_keys, *rows.drop(*keys).columns).orderBy(*keys)
+    numbered = dealt.withColumn("_copy", F.row_number().over(copies))
+    return numbered.where(F.col("_copy") == 1).drop("_copy"), table
+
+
 def _matching(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     """A large table cut down to the keys of a few rows.
 

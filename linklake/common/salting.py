@@ -35,16 +35,24 @@ def salts_of_hot_keys(rows: DataFrame, keys: list[str], fraction: float = 1.0) -
 
 
 def with_salts(
-    rows: DataFrame, table: DataFrame, keys: list[str], salts: dict[int, int]
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    salts: dict[int, int],
+    part_copies: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
-    """Each of `rows` with one of its key's salts, and each row of `table` with all of them."""
+    """Each of `rows` with one of its key's salts, and each row of `table` with all of them.
+
+    Without `part_copies`, equal rows get the same salt.
+    """
     n_salts = F.lit(1)
     if salts:
         by_hash = F.expr(f"map({', '.join(f'{key}L, {n}' for key, n in salts.items())})")
         n_salts = F.when(F.xxhash64(*keys).isin(*salts), by_hash[F.xxhash64(*keys)]).otherwise(1)
     # Unlike a random number this is the same when a task is retried, and it still parts copies.
+    task = F.spark_partition_id() if part_copies else F.lit(0)
     columns = (f"`{name.replace('`', '``')}`" for name, kind in rows.dtypes if _is_hashable(kind))
-    scattered = F.pmod(F.hash(F.spark_partition_id(), *columns), n_salts) if salts else F.lit(0)
+    scattered = F.pmod(F.hash(task, *columns), n_salts) if salts else F.lit(0)
     all_salts = F.explode(F.sequence(F.lit(0), n_salts - 1)) if salts else F.lit(0)
     return rows.withColumn(SALT, scattered), table.withColumn(SALT, all_salts)
 

@@ -19,8 +19,8 @@ def known_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     Status plays no part: a name whose download failed is known too, and runs pass it over.
     """
     link_feed, ledger = read_tables(spark, data_dir, "link_feed", "file_ledger")
-    distinct = link_feed.select(*SCRAPE_ORDER, "name").distinct()
-    return with_ledger_id(distinct, ledger, keys_like=link_feed)
+    scraped = link_feed.select(*SCRAPE_ORDER, "name")
+    return with_ledger_id(scraped, ledger, keys_like=link_feed, distinct=True)
 
 
 def known_name_prefilter(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

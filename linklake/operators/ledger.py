@@ -25,11 +25,14 @@ _RULES_PER_SCAN = 200
 
 
 def with_ledger_id(
-    links: DataFrame, ledger: DataFrame, keys_like: DataFrame | None = None
+    links: DataFrame, ledger: DataFrame, keys_like: DataFrame | None = None, distinct: bool = False
 ) -> DataFrame:
-    """Add `known` and `ledger_id`, the first id under which the link's name was registered."""
+    """Add `known` and `ledger_id`, the first id under which the link's name was registered.
+
+    `distinct` drops repeated links on the way, which takes one shuffle less than doing so before.
+    """
     first_ids = ledger.groupBy("name").agg(F.min("id").alias("ledger_id"))
-    return lookup(links, first_ids, "name", keys_like=keys_like).select(
+    return lookup(links, first_ids, "name", keys_like=keys_like, distinct=distinct).select(
         *links.columns, F.col("ledger_id").isNotNull().alias("known"), "ledger_id"
     )
 
