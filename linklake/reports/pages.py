url_repair_outcomes: drop repeated pages without their labels

Symptom: url_repair_outcomes wrote and read 73 MB of shuffle for 0.03 GB of input.
Evidence: The largest shuffle (28 MB) drops repeated pages and carried every anchor with its label, though the report only needs the addresses of links.
Fix: Pick the links out before that shuffle and send only their addresses. One page still counts for each id.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 257 -> 268 s, shuffle 0.80 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 180 -> 111 MB; at 6 GB of input CPU 798 -> 779 s, shuffle 4.96 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 35 -> 31 s, peak JVM execution memory of a task 453 -> 520 MB; with hot keys, at 1 GB of input CPU 265 -> 264 s, shuffle 0.80 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 180 -> 111 MB.

@@ -112,7 +112,8 @@ def watch_list_audit(watch_list: DataFrame, web: Web) -> DataFrame:
 
 def url_repair_outcomes(pages: DataFrame, web: Web) -> DataFrame:
     """For each site and way of writing an address: links, repaired addresses and failing ones."""
-    links = list_links(parse_pages(pages.select("page_id", "url", "html")))
+    parsed = parse_pages(pages.select("page_id", "url", "html"), distinct=False)
+    links = list_links(_distinct_without_labels(parsed))
     urls = checkpoint(links.groupBy("base", href_form(F.col("href")).alias("form"), "url").count())
     return (
         web.measure(urls)
@@ -123,3 +124,19 @@ def url_repair_outcomes(pages: DataFrame, web: Web) -> DataFrame:
             F.count("error").alias("n_failing"),
         )
     )
+
+
+def _distinct_without_labels(parsed: DataFrame) -> DataFrame:
+    """One parsed page per id, with only the anchors that are links, all under the same label.
+
+    Labels are judged before the copies are dropped, so that only addresses are shuffled for that.
+    """
+    links = F.filter("anchors", lambda anchor: is_link(anchor["href"], anchor["label"]))
+    anchors = F.transform(
+        "hrefs", lambda href: F.struct(href.alias("href"), F.lit("link").alias("label"))
+    )
+    return (
+        parsed.select("page_id", "page_url", links["href"].alias("hrefs"))
+        .dropDuplicates(["page_id"])
+        .select("page_id", "page_url", anchors.alias("anchors"))
+    )

@@ -197,6 +197,26 @@ def test_an_incomplete_first_link_ends_a_spell(given, links):
     )
 
 
+@pytest.mark.parametrize("page_id", [1, None])
+def test_repair_outcomes_count_one_page_for_each_id(given, page_id):
+    html = '<a href="/a">a</a><a href="/a">b</a><a href="">c</a><a href="/x">&nbsp;</a><a>y</a>'
+    captures = [(page_id, "http://g/", f'<a href="{href}">x</a>', T0) for href in ("one", "two")]
+    captures += [(2, "http://h/p", html, T0)] * 3
+    captures += [(3, "http://h/q", None, T0), (4, "http://h/r", "", T0)]
+    captures += [(5, None, '<a href="/a">a</a><a href="http://h//a">b</a>', T0)]
+    web = [response("http://h//a", b"a"), response("http://h/", b"", 404)]
+    assert_rows(
+        pages.url_repair_outcomes(*given(page_captures=captures, web_responses=web)),
+        [
+            ("http://g", "relative", 1, 1, 1),
+            ("http://h", "rooted", 2, 1, 0),
+            ("http://h", "relative", 1, 1, 1),
+            (None, "rooted", 1, 1, 1),
+            (None, "absolute", 1, 1, 0),
+        ],
+    )
+
+
 def test_release_cadence(given):
     feed = scrape(1, 1, "a") + scrape(2, 2, "b", "c") + scrape(3, 3, "a") + scrape(4, 4, "d")
     feed += scrape(5, 9, "e", "b") + scrape(6, 9, "a", page_url="quiet")

@@ -10,6 +10,7 @@ from linklake.functions.html import register_anchors
 from linklake.jobs import catalogue
 from linklake.operators.ledger import backlog
 from linklake.operators.links import discover_links, in_range
+from linklake.reports import pages as page_reports
 from linklake.sources.datasets import read_table
 from linklake.sources.web import RecordedWeb
 from tests.support import assert_rows, largest_share, plan_of, session_with
@@ -69,6 +70,13 @@ def test_lifetimes_shuffle_no_address_or_position(large_spark, sample_dir, monke
     assert "name" in shuffled and not shuffled & {"url", "link_id"}
 
 
+def test_judging_repairs_parses_once_and_shuffles_no_label(spark, sample_dir, monkeypatch):
+    plans = plans_passed_to(monkeypatch, page_reports, "checkpoint")
+    catalogue()["url_repair_outcomes"](spark, sample_dir)
+    assert set(re.findall(r"partial_first\((\w+)#", plans[0])) == {"page_url", "hrefs"}
+    assert plans[0].count(") ArrowEvalPython") == 1
+
+
 def test_judging_links_reads_no_body(large_spark, sample_dir):
     assert "body:binary" not in plan_of(catalogue()["dead_links"](large_spark, sample_dir))
 
