url_repair_outcomes: parse pages where they are read

Symptom: url_repair_outcomes still wrote and read 60 MB of shuffle for 0.03 GB of input.
Evidence: 22 MB was whole HTML, dealt out to six cores although the table lay in eight files that four tasks were already reading.
Fix: Deal its pages out only if most cores would get no file. A table in one file is spread as before, and so is the input of every other job.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 257 -> 268 s, shuffle 0.80 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 180 -> 111 MB; at 6 GB of input CPU 798 -> 779 s, shuffle 4.96 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 35 -> 31 s, peak JVM execution memory of a task 453 -> 520 MB; with hot keys, at 1 GB of input CPU 265 -> 264 s, shuffle 0.80 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 180 -> 111 MB.

@@ -47,9 +47,19 @@ def one_task_per_core(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def spread_if_small(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+def spread_if_small(
+    rows: DataFrame, source: DataFrame | None = None, count_files: bool = False
+) -> DataFrame:
     """Deal out rows that carry content, unless there is enough of it to fill the cores anyway.
 
     The size of a join's result is hard to tell, so name the `source` of its content instead.
+
+    For rows straight from a table, pass `count_files`. Each file can be read by a task of its own,
+    so the content is then only shuffled if most of the cores would get no file.
     """
-    return rows if fills_the_cores(rows if source is None else source) else one_task_per_core(rows)
+    if fills_the_cores(rows if source is None else source):
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if count_files and len(rows.inputFiles()) >= cores / 2:
+        return rows
+    return one_task_per_core(rows)

@@ -23,15 +23,18 @@ PAGE_ORDER = ("page_id", "link_id")
 SCRAPE_ORDER = ("scrape_id", "link_id")
 
 
-def parse_pages(pages: DataFrame, distinct: bool = True, spread: bool = True) -> DataFrame:
+def parse_pages(
+    pages: DataFrame, distinct: bool = True, spread: bool = True, count_files: bool = False
+) -> DataFrame:
     """Replace each page's `html` by its `anchors`, and rename its `url` to `page_url`.
 
     Pages delivered twice are dropped after parsing, so that only anchors are shuffled. Pass
     `distinct=False` to save that shuffle where there are no copies or they do no harm, and
-    `spread=False` for pages that are dealt out to the cores already.
+    `spread=False` for pages that are dealt out to the cores already. With `count_files`, a small
+    table that lies in enough files is parsed where it is read, as a large one is.
     """
     parsed = (
-        (spread_if_small(pages) if spread else pages)
+        (spread_if_small(pages, count_files=count_files) if spread else pages)
         .withColumn("anchors", anchors(F.col("html")))
         .drop("html")
         .withColumnRenamed("url", "page_url")

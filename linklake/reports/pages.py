@@ -112,7 +112,7 @@ def watch_list_audit(watch_list: DataFrame, web: Web) -> DataFrame:
 
 def url_repair_outcomes(pages: DataFrame, web: Web) -> DataFrame:
     """For each site and way of writing an address: links, repaired addresses and failing ones."""
-    parsed = parse_pages(pages.select("page_id", "url", "html"), distinct=False)
+    parsed = parse_pages(pages.select("page_id", "url", "html"), distinct=False, count_files=True)
     links = list_links(_distinct_without_labels(parsed))
     urls = checkpoint(links.groupBy("base", href_form(F.col("href")).alias("form"), "url").count())
     return (

@@ -11,9 +11,9 @@ from linklake.jobs import catalogue
 from linklake.operators.ledger import backlog
 from linklake.operators.links import discover_links, in_range
 from linklake.reports import pages as page_reports
-from linklake.sources.datasets import read_table
+from linklake.sources.datasets import read_table, write_table
 from linklake.sources.web import RecordedWeb
-from tests.support import assert_rows, largest_share, plan_of, session_with
+from tests.support import assert_rows, largest_share, plan_of, rows_of, session_with
 
 
 def exchanged_columns(plan, exchange="Exchange"):
@@ -77,6 +77,21 @@ def test_judging_repairs_parses_once_and_shuffles_no_label(spark, sample_dir, mo
     assert plans[0].count(") ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize(("n_files", "is_dealt_out"), [(1, True), (4, False)])
+def test_judging_repairs_only_deals_out_pages_from_few_files(
+    spark, sample_dir, tmp_path, monkeypatch, n_files, is_dealt_out
+):
+    captures = read_table(spark, sample_dir, "page_captures")
+    write_table(captures.repartition(n_files), str(tmp_path), "page_captures")
+    web = RecordedWeb(read_table(spark, sample_dir, "web_responses"))
+    expected = rows_of(page_reports.url_repair_outcomes(captures, web))
+
+    plans = plans_passed_to(monkeypatch, page_reports, "checkpoint")
+    in_files = read_table(spark, str(tmp_path), "page_captures")
+    assert_rows(page_reports.url_repair_outcomes(in_files, web), expected)
+    assert ("html" in exchanged_columns(plans[0])) is is_dealt_out
+
+
 def test_judging_links_reads_no_body(large_spark, sample_dir):
     assert "body:binary" not in plan_of(catalogue()["dead_links"](large_spark, sample_dir))
 
